@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymark.operators.comparison import field_differences, row_differences
 from tallymark.plans.customers import identity
 from tallymark.plans.customers.history import CustomerHistory
+from tallymark.plans.customers.matching import find_duplicate_people
 from tallymark.plans.quality.systems import CRM
 from tallymark.sources.lake import Lake
 from tallymark.sources.tables import BILLING_CUSTOMERS, CRM_CUSTOMERS, CRM_UPDATES
@@ -53,3 +54,9 @@ def crm_resolve_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CRM ids, grouped where shared emails link them."""
     return identity.email_clusters(CRM_CUSTOMERS.read(spark, data_dir))
+
+
+def fuzzy_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CRM and billing records that describe one person under different ids."""
+    billing = CRM.clean(BILLING_CUSTOMERS.read(spark, data_dir))
+    return find_duplicate_people({"crm": CRM.read_clean(spark, data_dir), "billing": billing})
