@@ -8,7 +8,9 @@ from tallymark.functions.columns import ColumnOrName, column
 MONEY = "decimal(20,2)"
 
 _MILLION = 1e6
-_FIXED_POINT_LIMIT = 1e9
+
+# Doubles of this size and above are whole numbers.
+_WHOLE_FROM = 2.0**52
 
 
 def money_sum(amount: ColumnOrName) -> Column:
@@ -30,16 +32,18 @@ def exact_sum(amount: ColumnOrName, copies: Column | None = None) -> Column:
     """The sum of amounts held as doubles, each taken ``copies`` times; null without values.
 
     A floating-point sum changes with the order of its terms, which can move a rounded total by a
-    cent from one run to the next. So amounts are added as whole millionths. Only what those can't
-    hold (further decimal places, amounts of a billion or more) is added in floating point.
+    cent from one run to the next. Doubles do add whole numbers exactly, so each amount is split
+    into whole units and whole millionths. Only places beyond the sixth are left to rounding.
     """
     amount = column(amount)
-    millionths = F.when(F.abs(amount) < _FIXED_POINT_LIMIT, F.rint(amount * _MILLION)).otherwise(0)
-    fixed = millionths.cast("bigint").cast("decimal(18,0)")
-    rest = amount - millionths / _MILLION
-    if copies is not None:
-        fixed, rest = fixed * copies, rest * copies
-    return F.sum(fixed).cast("double") / _MILLION + F.sum(rest)
+    has_fraction = F.abs(amount) < _WHOLE_FROM
+    units = F.rint(amount)
+    millionths = F.when(has_fraction, F.rint((amount - units) * _MILLION)).otherwise(0)
+    rest = F.when(has_fraction, amount - F.rint(amount * _MILLION) / _MILLION).otherwise(0)
+    units, millionths, rest = (
+        F.sum(part if copies is None else part * copies) for part in (units, millionths, rest)
+    )
+    return (units * _MILLION + millionths) / _MILLION + rest
 
 
 def exact_mean(amount: ColumnOrName) -> Column:

@@ -31,19 +31,22 @@ def plain_name(name: ColumnOrName) -> Column:
     return plain_words(F.regexp_replace(own, r"\A([^,]*),([^,]*)\z", "$2 $1"))
 
 
-def spelling_keys(name: ColumnOrName) -> Column:
-    """Hashes of which two plain names share one if a slip, spacing or word order sets them apart.
+def spelling_count(name: ColumnOrName) -> Column:
+    """How many keys :func:`spelling_key` has for a plain name."""
+    letters = F.length(F.replace(column(name), F.lit(" ")))
+    return 2 + F.when(letters >= _SHORTEST_WITH_SLIP, letters).otherwise(0)
 
-    The keys are the name's letters, whole and with each one left out in turn. Leaving out the
-    right letters undoes a wrong, missing or extra letter as well as two swapped ones.
+
+def spelling_key(name: ColumnOrName, index: Column) -> Column:
+    """One of the hashes of a plain name. Names apart by a slip, spacing or word order share one.
+
+    Key 0 is of the name's letters and key 1 of its sorted words. Each further one leaves out a
+    letter, which undoes a wrong, missing or extra letter as well as two swapped ones.
     """
     name = column(name)
     letters = F.replace(name, F.lit(" "))
-    in_word_order = F.array_join(F.sort_array(F.split(name, " ")), "")
-    whole = F.array(F.xxhash64(letters), F.xxhash64(in_word_order))
-    shortened = F.transform(
-        F.sequence(F.lit(1), F.length(letters)),
-        lambda position: F.xxhash64(F.overlay(letters, F.lit(""), position, 1)),
+    return F.xxhash64(
+        F.when(index == 0, letters)
+        .when(index == 1, F.array_join(F.sort_array(F.split(name, " ")), ""))
+        .otherwise(F.overlay(letters, F.lit(""), index - 1, 1))
     )
-    long_enough = F.length(letters) >= _SHORTEST_WITH_SLIP
-    return F.array_distinct(F.when(long_enough, F.concat(whole, shortened)).otherwise(whole))

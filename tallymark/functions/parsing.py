@@ -1,7 +1,8 @@
 """Reading numbers and dates from text. Unreadable text gives null, also in ANSI mode.
 
 Spark's casts accept more than an export should hold (``NaN``, ``12d``, ``0x1p3``, seven-digit
-years), so each cast is guarded by the pattern of what counts as a value.
+years), so each cast is guarded by the pattern of what counts as a value. Patterns are slow, so
+text of the usual shape, which the cast judges rightly by itself, is let through without one.
 """
 
 import math
@@ -27,12 +28,18 @@ def _is_padded(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A\s*+{pattern}\s*+\z")
 
 
+def _between_digits(text: Column) -> Column:
+    """Whether the text starts with a digit other than 0 and ends with a digit."""
+    return text.between("1", "99999") & F.substring(text, -1, 1).between("0", "9")
+
+
 def parse_double(text: ColumnOrName) -> Column:
     """A decimal number with optional sign, point and exponent, if a double can hold it."""
-    text = column(text)
+    text = column(text).cast("string")
+    usual = _between_digits(text) & (F.substring(text, -3, 1) == ".")
     # The remainder by infinity is the number itself, or NaN if the number overflowed.
     finite = F.nanvl(text.try_cast("double") % math.inf, F.lit(None))
-    return F.when(_is_padded(text, DECIMAL_NUMBER), finite)
+    return F.when(usual | _is_padded(text, DECIMAL_NUMBER), finite)
 
 
 def parse_int(text: ColumnOrName) -> Column:
@@ -49,14 +56,8 @@ def parse_bigint(text: ColumnOrName) -> Column:
 def parse_date(text: ColumnOrName) -> Column:
     """A real date written ``yyyy[-M[-d]]``; a time after the day is dropped."""
     text = column(text).cast("string")
-    # Nearly all values start with a four-digit year and end in a digit. The cast judges those
-    # rightly by itself, which spares them the far slower pattern.
-    plain = (
-        text.between("1000", "9999")
-        & (F.substring(text, 5, 1) == "-")
-        & F.substring(text, -1, 1).between("0", "9")
-    )
-    return F.when(plain | _is_padded(text, _ISO_DATE), text.try_cast("date"))
+    usual = _between_digits(text) & (F.substring(text, 5, 1) == "-")
+    return F.when(usual | _is_padded(text, _ISO_DATE), text.try_cast("date"))
 
 
 def parse_price(text: ColumnOrName, decoration: str = PRICE_DECORATION) -> Column:

@@ -1,11 +1,11 @@
 """Keys for choosing one row of a group with ``min_by``.
 
 Unlike a window, an aggregate chooses within each task first, so a huge group sends only one
-candidate per task through the shuffle. In every key the preferred value is the smallest, and
-null loses against any value.
+candidate per task through the shuffle. In every key, null loses against any value.
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,14 +19,19 @@ def smallest(value: ColumnOrName) -> Column:
     return F.struct(value.isNull(), value)
 
 
-def greatest(number: ColumnOrName) -> Column:
-    """Prefer the greatest whole number."""
-    return smallest(F.bitwise_not(column(number)))
-
-
 def latest(day: ColumnOrName) -> Column:
     """Prefer the latest date."""
-    return greatest(F.unix_date(column(day)))
+    return smallest(-F.unix_date(column(day)))
+
+
+def recency(day: ColumnOrName, serial: ColumnOrName) -> Column:
+    """One number that is greater for a later date, then for a greater 64-bit serial number.
+
+    Spark finds the greatest of a number with a hash table, but has to sort for that of a struct.
+    """
+    days = F.coalesce(F.unix_date(column(day)), F.lit(-(2**32))).cast("decimal(10,0)")
+    places = F.lit(Decimal(10**20))
+    return days * places + F.coalesce(column(serial), F.lit(Decimal(-(2**64))))
 
 
 def preferred_row(columns: Sequence[str], *preferences: Column) -> Column:

@@ -9,6 +9,11 @@ from tallymark.operators.reports import labelled
 from tallymark.operators.skew import balanced_join
 
 
+def matched(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows, repeats included, whose key occurs in ``other``."""
+    return balanced_join(rows, other.select(key).distinct(), key, "left_semi")
+
+
 def unmatched(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows, repeats included, whose key occurs nowhere in ``other``."""
     return balanced_join(rows, other.select(key).distinct(), key, "left_anti")

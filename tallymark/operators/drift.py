@@ -151,15 +151,15 @@ def track_quantiles(
     rows: DataFrame, day: str, amount: str, limits: DriftLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """The rough median and upper quantiles of an amount per period, and the median's shift."""
-    usable = rows.select(day, amount).dropna()
-    period = _period(F.col(day), usable.agg(F.max(day)).scalar(), limits.period_days)
+    latest = rows.agg(F.max(F.when(F.col(amount).isNotNull(), F.col(day)))).scalar()
     periods = (
-        usable.withColumn("period", period)
+        rows.withColumn("period", _period(F.col(day), latest, limits.period_days))
         .groupBy("period")
         .agg(
-            F.count("*").alias("row_count"),
+            F.count_if(F.col("period").isNotNull() & F.col(amount).isNotNull()).alias("row_count"),
             *approx_quantiles(amount, {"p50": 0.5, "p90": 0.9, "p99": 0.99}),
         )
+        .where(F.col("row_count") > 0)
     )
     return (
         with_preceding(periods, -F.col("period"), 1, {"before": F.max("p50")})

@@ -5,13 +5,11 @@ partitioned and may hold fewer clusters than were asked for. Starting from a kno
 runs repeatable, and the result is never looser than that grouping.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-Point = Sequence[float]
-
 
 def standardized(rows: DataFrame, features: Sequence[Column]) -> list[Column]:
     """The features scaled to mean 0 and variance 1 over ``rows``; a constant one becomes 0."""
@@ -34,9 +32,20 @@ def refine_clusters(
 
     A pass is one aggregation that returns one row per cluster. The passes end when at most a
     share of ``tolerance`` of the points lie nearer to another cluster's mean than to their own.
+    A cluster that falls empty starts anew at a corner of the widest one.
     """
-    assignment = start
-    clusters = _summaries(points, features, assignment, assignment)
+    summary = [
+        F.count("*").alias("size"),
+        F.count_if(F.col("number") != F.col("previous")).alias("arrivals"),
+        F.array(*map(F.avg, features)).alias("mean"),
+        (F.count("*") * sum(map(F.var_pop, features))).alias("spread"),
+    ]
+
+    def summarize(assignment: Column, previous: Column) -> list[Row]:
+        assigned = points.select(*features, assignment.alias("number"), previous.alias("previous"))
+        return sorted(assigned.groupBy("number").agg(*summary).collect())
+
+    assignment, clusters = start, summarize(start, start)
     if not clusters:
         return start
     size = sum(cluster.size for cluster in clusters)
@@ -45,39 +54,19 @@ def refine_clusters(
         widest = max(clusters, key=lambda cluster: cluster.spread)
         splitting = len(centres) < count and widest.spread > 0
         if splitting:
-            centres[min(set(range(count)) - set(centres))] = widest.corner
+            members = points.where(assignment == widest.number).select(*features)
+            centres[min(set(range(count)) - set(centres))] = members.orderBy(*features).first()
         nearest = _nearest(features, centres)
-        clusters = _summaries(points, features, nearest, assignment)
+        clusters = summarize(nearest, assignment)
         if not splitting and sum(cluster.arrivals for cluster in clusters) <= tolerance * size:
             return assignment
         assignment = nearest
     raise RuntimeError(f"the clusters are still moving after {max_passes} passes")
 
 
-def _summaries(
-    points: DataFrame, features: Sequence[str], assignment: Column, previous: Column
-) -> list[Row]:
-    return sorted(
-        points.select(*features, assignment.alias("number"), previous.alias("previous"))
-        .groupBy("number")
-        .agg(
-            F.count("*").alias("size"),
-            F.count_if(F.col("number") != F.col("previous")).alias("arrivals"),
-            F.array(*map(F.avg, features)).alias("mean"),
-            (F.count("*") * sum(map(F.var_pop, features))).alias("spread"),
-            F.max(F.array(*features)).alias("corner"),
-        )
-        .collect()
-    )
-
-
-def _nearest(features: Sequence[str], centres: dict[int, Point]) -> Column:
-    def squared_distance(centre: Point) -> Column:
-        gaps = [F.col(name) - value for name, value in zip(features, centre)]
-        return sum(gap * gap for gap in gaps)
+def _nearest(features: Sequence[str], centres: Mapping[int, Sequence[float]]) -> Column:
+    def distance(centre: Sequence[float]) -> str:
+        return " + ".join(f"pow(`{name}` - {value!r}D, 2)" for name, value in zip(features, centre))
 
-    choices = (
-        F.struct(squared_distance(centre).alias("distance"), F.lit(number).alias("number"))
-        for number, centre in centres.items()
-    )
-    return F.array_min(F.array(*choices))["number"]
+    choices = ", ".join(f"struct({distance(at)}, {n} AS number)" for n, at in centres.items())
+    return F.expr(f"array_min(array({choices})).number")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.functions.arithmetic import holds
 from tallymark.functions.columns import month_of
+from tallymark.operators.duplicates import key_counts
 from tallymark.sources.scratch import materialize
 
 # Squares are summed around a centre. If the mean lies more deviations from it than this, too
@@ -14,6 +14,44 @@ _OFF_CENTRE = 100
 # Rounding must not push out an amount that lies exactly on a bound.
 _ROUNDING_SLACK = 1 + 1e-12
 
+_MEASURE = """
+    WITH sums AS (
+        SELECT /*+ BROADCAST(b) */
+            month, row_count, rounds, centre,
+            sum(copies) AS kept,
+            sum(copies * (amount - centre)) AS offsets,
+            sum(copies * (amount - centre) * (amount - centre)) AS squares,
+            min(amount) AS min_amount,
+            max(amount) AS max_amount
+        FROM {amounts} JOIN {bounds} b USING (month)
+        WHERE amount BETWEEN low AND high
+        GROUP BY month, row_count, rounds, centre
+    )
+    SELECT
+        month, row_count, row_count - kept AS outlier_rows, rounds,
+        centre + offsets / kept AS mean_amount,
+        sqrt(try_divide(greatest(squares - offsets * offsets / kept, 0), kept - 1)) AS std_amount,
+        min_amount, max_amount, centre
+    FROM sums
+"""
+
+_TIGHTEN = """
+    WITH judged AS (
+        SELECT
+            *,
+            abs(mean_amount - centre) > :off_centre * coalesce(std_amount, 0) AS imprecise,
+            if(imprecise, NULL, :deviations * nanvl(nullif(std_amount, 0), NULL)) AS reach,
+            greatest(min_amount, mean_amount - reach) AS low,
+            least(max_amount, mean_amount + reach) AS high,
+            low > min_amount OR high < max_amount AS removes
+        FROM {measured}
+    )
+    SELECT
+        month, row_count, rounds + int(removes) AS rounds, low, high,
+        mean_amount AS centre, removes OR imprecise AS moving
+    FROM judged
+"""
+
 
 def monthly_normal_range(
     rows: DataFrame, day: str, amount: str, deviations: float = 3.0
@@ -26,70 +64,20 @@ def monthly_normal_range(
     """
     if deviations < 1:
         raise ValueError("fewer than one deviation could remove all amounts of a month")
-    amounts = materialize(
-        rows.groupBy(month_of(day).alias("month"), F.col(amount).alias("amount")).agg(
-            F.count("*").alias("copies")
-        )
-    ).dropna()
+    spark = rows.sparkSession
+    counts = key_counts(rows, month_of(day), amount).toDF("month", "amount", "copies")
+    amounts = materialize(counts).dropna()
     bounds = amounts.groupBy("month").agg(
         F.sum("copies").alias("row_count"),
         F.lit(0).alias("rounds"),
         F.min("amount").alias("low"),
         F.max("amount").alias("high"),
         F.avg("amount").alias("centre"),
-        F.lit(True).alias("moving"),
     )
+    limits = {"off_centre": _OFF_CENTRE, "deviations": deviations * _ROUNDING_SLACK}
     while True:
-        state = _tightened(_measured(amounts, bounds), deviations).toArrow()
-        bounds = rows.sparkSession.createDataFrame(state)
+        measured = spark.sql(_MEASURE, amounts=amounts, bounds=bounds)
+        state = spark.sql(_TIGHTEN, limits, measured=measured).toArrow()
         if not any(state["moving"].to_pylist()):
-            break
-    return _measured(amounts, bounds).select(
-        "month",
-        "row_count",
-        (F.col("row_count") - F.col("kept")).alias("outlier_rows"),
-        "rounds",
-        "mean_amount",
-        "std_amount",
-        "min_amount",
-        "max_amount",
-    )
-
-
-def _measured(amounts: DataFrame, bounds: DataFrame) -> DataFrame:
-    """The bounds with the statistics of the amounts that lie within them."""
-    offset, copies = F.col("amount") - F.col("centre"), F.col("copies")
-    kept = F.sum(copies)
-    shift = F.sum(offset * copies) / kept
-    squares = F.greatest(F.sum(offset * offset * copies) - kept * shift * shift, F.lit(0.0))
-    return (
-        amounts.join(F.broadcast(bounds), "month")
-        .where(F.col("amount").between(F.col("low"), F.col("high")))
-        .groupBy("month")
-        .agg(
-            *(F.first(name).alias(name) for name in ("row_count", "rounds", "centre")),
-            kept.alias("kept"),
-            (F.first("centre") + shift).alias("mean_amount"),
-            F.sqrt(F.try_divide(squares, kept - 1)).alias("std_amount"),
-            F.min("amount").alias("min_amount"),
-            F.max("amount").alias("max_amount"),
-        )
-    )
-
-
-def _tightened(measured: DataFrame, deviations: float) -> DataFrame:
-    """The bounds for the next pass; a month stops ``moving`` once a pass removes nothing."""
-    mean, std = F.col("mean_amount"), F.col("std_amount")
-    least, greatest = F.col("min_amount"), F.col("max_amount")
-    imprecise = F.abs(mean - F.col("centre")) > _OFF_CENTRE * F.zeroifnull(std)
-    reach = F.when(~imprecise & (std > 0) & ~F.isnan(std), deviations * _ROUNDING_SLACK * std)
-    removes = holds((least < mean - reach) | (greatest > mean + reach))
-    return measured.select(
-        "month",
-        "row_count",
-        (F.col("rounds") + removes.cast("int")).alias("rounds"),
-        F.greatest(least, mean - reach).alias("low"),
-        F.least(greatest, mean + reach).alias("high"),
-        mean.alias("centre"),
-        (removes | imprecise).alias("moving"),
-    )
+            return measured.drop("centre")
+        bounds = spark.createDataFrame(state)

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallymark.session import shuffle_width
 from tallymark.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -71,11 +72,14 @@ def best_per_group(rows: DataFrame, groups: Sequence[str], value: str) -> DataFr
 def _sliced(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column]
 ) -> tuple[DataFrame, Sequence[str]]:
+    width = shuffle_width(rows.sparkSession)
     # The input partition comes last in the range, so that even a long run of ties is cut.
-    ranged = rows.withColumn(_SLICE, F.spark_partition_id()).repartitionByRange(*groups, *order, _SLICE)
+    tagged = rows.withColumn(_SLICE, F.spark_partition_id())
+    ranged = tagged.repartitionByRange(width, *groups, *order, _SLICE)
     numbered = ranged.withColumns({_SLICE: F.spark_partition_id(), _WHOLE_TABLE: F.lit(True)})
     # Spark samples the borders of the ranges anew for every read; storing the slices fixes them.
-    return materialize(numbered), groups or [_WHOLE_TABLE]
+    stored = materialize(numbered).repartitionById(width, _SLICE)
+    return stored, groups or [_WHOLE_TABLE]
 
 
 def _within_slice(groups: Sequence[str], order: Sequence[Column]) -> WindowSpec:

@@ -12,12 +12,12 @@ _REACHES_PER_BLOCK = 12
 
 
 def rows_per_day(rows: DataFrame, day: str) -> DataFrame:
-    """``row_count`` per ``date``, leaving out undated rows. Works on streams too."""
-    return key_counts(rows.select(F.col(day).alias("date")).dropna(), "date")
+    """``row_count`` per ``date``, of a table or a stream."""
+    return key_counts(rows, F.col(day).alias("date"))
 
 
 def fill_calendar(counts: DataFrame) -> DataFrame:
-    """Add the days without rows between the first and last ``date``, so that outages show."""
+    """The count of every day from the first ``date`` to the last, so that outages show as 0."""
     counts = materialize(counts.select("date", "row_count"))
     span = counts.agg(F.min("date").alias("first"), F.max("date").alias("last"))
     offsets = F.explode(F.sequence(F.lit(0), F.datediff("last", "first")))

@@ -11,13 +11,13 @@ misspelt word is rare, which sets "Mraia Rossi" apart from both Maria and Mario
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymark.functions.names import plain_name, plain_words, spelling_keys
+from tallymark.functions.names import plain_name, plain_words, spelling_count, spelling_key
 from tallymark.functions.parsing import PLACEHOLDERS
 from tallymark.operators.components import connected_components
-from tallymark.operators.duplicates import key_counts, repeated_keys
+from tallymark.operators.duplicates import key_counts
 from tallymark.operators.reports import labelled
 from tallymark.operators.skew import balanced_join
 from tallymark.plans.customers.identity import DETAILS, mailbox
@@ -65,10 +65,10 @@ def _comparable(records: DataFrame) -> DataFrame:
         "city": F.nullif(plain_words(_stated("city")), F.lit("")),
         "signup_date": F.col("signup_date").cast("string"),
     }
-    tagged = (F.concat(F.lit(f"{kind}:"), value) for kind, value in clues.items())
+    tagged = (F.ifnull(F.concat(F.lit(f"{kind}:"), value), F.lit("")) for kind, value in clues.items())
     distinct = records.select("source", "customer_id", *DETAILS).dropna(subset="customer_id").distinct()
     prepared = distinct.withColumns(
-        {"plain_name": plain_name(_stated("name")), "clues": F.array_compact(F.array(*tagged))}
+        {"plain_name": plain_name(_stated("name")), "clues": F.array_remove(F.array(*tagged), "")}
     )
     return materialize(prepared).where(F.col("plain_name") != "")
 
@@ -79,15 +79,21 @@ def _stated(name: str) -> Column:
 
 
 def _spellings(records: DataFrame) -> DataFrame:
-    """Each name with its own key and those that another name has too; the rest can't match."""
-    keys = (
+    """Each name with its own key and those that another name has too; the rest can't match.
+
+    The window runs over distinct names, so a key holds only the ways to spell one name.
+    """
+    index, sharers = F.col("index"), Window.partitionBy("spelling")
+    return (
         records.select("plain_name")
         .distinct()
-        .select("plain_name", F.posexplode(spelling_keys("plain_name")).alias("index", "spelling"))
+        .withColumn("index", F.explode(F.sequence(F.lit(0), spelling_count("plain_name") - 1)))
+        .withColumn("spelling", spelling_key("plain_name", index))
+        .withColumn("sharers", F.count("*").over(sharers))
+        .where((index == 0) | (F.col("sharers") > 1))
+        .select("plain_name", "spelling")
+        .distinct()
     )
-    keys = materialize(keys)
-    shared = keys.where(F.col("index") > 0).join(repeated_keys(keys, "spelling"), "spelling", "left_semi")
-    return materialize(keys.where(F.col("index") == 0).unionByName(shared).drop("index"))
 
 
 def _sharing_a_key(mentions: DataFrame, spellings: DataFrame) -> DataFrame:

@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from tallymark.functions.csv_text import fields_of, header_of, lines_of
 from tallymark.functions.parsing import DECIMAL_NUMBER, WHOLE_NUMBER, parse_bigint, parse_date
 from tallymark.plans.quality.systems import BILLING, SYSTEMS, TECHNICAL_PREFIX, System
-from tallymark.session import cached
 from tallymark.sources.lake import Lake
 
-LOADED = "landing/billing"
-REJECTED = "landing/billing_rejected"
+DELIVERED_BILLING = "landing/billing"
 
 _BILLING_RULES = {"transaction_id": parse_bigint, "customer_id": parse_bigint, **BILLING.rules}
 
@@ -50,14 +48,14 @@ def header_drift(files: DataFrame, systems: Sequence[System] = SYSTEMS) -> DataF
 def records(files: DataFrame) -> DataFrame:
     """Each non-empty line below a header, with its ``fields``; null if it is malformed."""
     content = F.col("content")
-    return (
+    lines = (
         files.withColumn("header", header_of(content))
         .select("file_name", "header", F.posexplode(lines_of(content)).alias("index", "line"))
         .where((F.col("index") > 0) & (F.col("line") != ""))
-        .withColumns({"line_no": F.col("index") + 1, "fields": fields_of(F.col("line"))})
-        .withColumn("fields", F.when(F.size("fields") == F.size("header"), F.col("fields")))
-        .drop("index")
+        .withColumn("fields", fields_of(F.col("line")))
     )
+    complete = F.when(F.size("fields") == F.size("header"), F.col("fields"))
+    return lines.withColumns({"line_no": F.col("index") + 1, "fields": complete}).drop("index")
 
 
 def infer_types(files: DataFrame) -> DataFrame:
@@ -70,7 +68,7 @@ def infer_types(files: DataFrame) -> DataFrame:
     }
     narrowest = F.coalesce(*(F.when(F.every(kind), kind) for kind in fits), F.lit("string"))
     names = files.select("file_name", F.posexplode(header_of(F.col("content"))).alias("index", "name"))
-    values = records(files).select("file_name", F.posexplode("fields").alias("index", "value"))
+    values = records(files).select("file_name", F.posexplode_outer("fields").alias("index", "value"))
     return (
         names.unionByName(values.where(value != ""), allowMissingColumns=True)
         .withColumns({kind: F.when(value.isNotNull(), fit) for kind, fit in fits.items()})
@@ -84,7 +82,11 @@ def infer_types(files: DataFrame) -> DataFrame:
 
 
 def judge_billing_lines(files: DataFrame) -> DataFrame:
-    """Each line of the billing files with its ``outcome`` and, if ``loaded``, its typed values."""
+    """Each line of the billing files with its ``outcome``.
+
+    A ``loaded`` line has its typed values. Any other keeps its text instead, and a ``bad_value``
+    names the first column at fault.
+    """
     texts = records(files.where(F.col("dataset") == BILLING.name)).withColumns(
         {f"{name}_text": _field_named(name) for name in BILLING.expected}
     )
@@ -99,23 +101,22 @@ def judge_billing_lines(files: DataFrame) -> DataFrame:
         .when(bad_column.isNotNull(), "bad_value")
         .otherwise("loaded")
     )
-    return typed.select(
-        "file_name", "line_no", outcome.alias("outcome"), *BILLING.expected, bad_column.alias("bad_column"), "line"
+    is_loaded = F.col("outcome") == "loaded"
+    return typed.withColumns({"outcome": outcome, "bad_column": bad_column}).select(
+        "file_name",
+        "line_no",
+        "outcome",
+        *(F.when(is_loaded, F.col(name)).alias(name) for name in BILLING.expected),
+        "bad_column",
+        F.when(~is_loaded, F.col("line")).alias("line"),
     )
 
 
 def load_billing(lake: Lake, files: DataFrame) -> DataFrame:
-    """Replace the tables of loaded rows and of rejected lines, and return what became of each line."""
-    is_loaded = F.col("outcome") == "loaded"
-    evidence = ("bad_column", "line")
-    with cached(judge_billing_lines(files)) as lines:
-        loaded, rejected = lake.replace_all(
-            {
-                LOADED: lines.where(is_loaded).drop(*evidence),
-                REJECTED: lines.where(~is_loaded).drop(*BILLING.expected),
-            }
-        )
-    return loaded.unionByName(rejected.drop(*evidence), allowMissingColumns=True)
+    """Replace the tables of loaded rows and of rejected lines; return what became of each line."""
+    lines, is_loaded = judge_billing_lines(files), F.col("outcome") == "loaded"
+    loaded, rejected = lake.replace_pair(DELIVERED_BILLING, lines, is_loaded, ("loaded", "rejected"))
+    return loaded.unionByName(rejected).drop("bad_column", "line")
 
 
 def _field_named(name: str) -> Column:

@@ -1,6 +1,6 @@
 """Daily billing figures that are kept current delivery by delivery."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tallymark.functions.arithmetic import exact_sum, total
 from tallymark.operators.reports import stacked
 from tallymark.plans.quality.billing import completed, is_late
+from tallymark.session import in_parallel
 from tallymark.sources.lake import Lake
-from tallymark.sources.versions import VersionedTable
 
 _DAY_SCHEMA = """
     date date, customers bigint, revenue double, amounts bigint,
@@ -19,7 +19,6 @@ _DAY_SCHEMA = """
 _PAYER = ["date", "customer_id"]
 
 
-@dataclass(frozen=True)
 class DailyLedger:
     """A stored table of daily figures into which cleaned billing deliveries are merged.
 
@@ -27,12 +26,17 @@ class DailyLedger:
     of who paid on which date, and a later one counts only the payers that are new to a date.
     """
 
-    lake: Lake
-    name: str = "gold/daily_billing"
-
-    @property
-    def _days(self) -> VersionedTable:
-        return self.lake.versioned(f"{self.name}/days", _DAY_SCHEMA)
+    def __init__(self, lake: Lake, name: str = "gold/daily_billing") -> None:
+        self._lake = lake
+        self._name = name
+        self._days = lake.versioned(f"{name}/days", _DAY_SCHEMA)
+        # These add up rows to payers just as they add up payers and stored days to days.
+        self._totals = [
+            exact_sum("revenue").alias("revenue"),
+            total("amounts").alias("amounts"),
+            total("late_rows").alias("late_rows"),
+            F.max("last_received_on").alias("last_received_on"),
+        ]
 
     def figures(self) -> DataFrame:
         """The figures per date over all deliveries so far."""
@@ -45,56 +49,57 @@ class DailyLedger:
             "last_received_on",
         )
 
-    def apply(self, delivery: DataFrame, label: str) -> None:
-        """Merge a delivery, revising the dates of its late rows. A label counts only once."""
-        applied = [version.label for version in self._days.versions()]
-        if label in applied:
-            return
-        payers, dates = self._store_payers(delivery, label)
-        newcomers = self._without_earlier(payers.select(*_PAYER).dropna(), applied, dates)
-        parts = [self._days.read(), payers, newcomers.withColumn("customers", F.lit(1))]
-        days = stacked(parts).groupBy("date").agg(
-            total("customers").alias("customers"),
-            exact_sum("revenue").alias("revenue"),
-            total("amounts").alias("amounts"),
-            total("late_rows").alias("late_rows"),
-            F.max("last_received_on").alias("last_received_on"),
-        )
-        self._days.add(days, label)
+    def apply(self, deliveries: Mapping[str, DataFrame]) -> None:
+        """Merge labelled deliveries in order, revising the dates of their late rows.
 
-    def backfill(self, billing: DataFrame) -> None:
-        """Merge past rows as one delivery per calendar quarter of ``received_on``, oldest first."""
-        start = F.trunc("received_on", "quarter")
-        quarters = billing.groupBy(start).agg(F.max("received_on")).collect()
-        for first, last in sorted(quarters):
-            delivery = billing.where(F.col("received_on").between(first, last))
-            self.apply(delivery, f"quarter-{first}")
+        Each delivery gives the table a new version. One whose label is already there is skipped,
+        so a stopped run can simply be started again.
+        """
+        applied = [version.label for version in self._days.versions()]
+        due = [label for label in deliveries if label not in applied]
+        reduced = in_parallel(self._lake.spark, lambda n: self._store_payers(deliveries[n], n), due)
+        for label, (payers, dates) in zip(due, reduced):
+            newcomers = self._without_earlier(payers.select(*_PAYER).dropna(), applied, dates)
+            parts = stacked([self._days.read(), payers, newcomers.withColumn("customers", F.lit(1))])
+            days = parts.groupBy("date").agg(total("customers").alias("customers"), *self._totals)
+            self._days.add(days, label)
+            applied.append(label)
 
     def _store_payers(self, delivery: DataFrame, label: str) -> tuple[DataFrame, list[date]]:
         """Store the delivery's totals per date and customer, and name the dates it touches."""
-        payers = (
-            completed(delivery)
-            .groupBy(F.col("transaction_date").alias("date"), "customer_id")
-            .agg(
-                exact_sum("amount").alias("revenue"),
-                F.count("amount").alias("amounts"),
-                F.count_if(is_late()).alias("late_rows"),
-                F.max("received_on").alias("last_received_on"),
-            )
-            .sortWithinPartitions("date")
+        rows = completed(delivery).select(
+            F.col("transaction_date").alias("date"),
+            "customer_id",
+            F.col("amount").alias("revenue"),
+            F.col("amount").isNotNull().cast("int").alias("amounts"),
+            is_late().cast("int").alias("late_rows"),
+            F.col("received_on").alias("last_received_on"),
         )
+        payers = rows.groupBy(*_PAYER).agg(*self._totals).sortWithinPartitions("date")
         touched = Observation()
         watched = payers.observe(touched, F.collect_set("date").alias("dates"))
-        return self.lake.replace(self._payers_of(label), watched), touched.get["dates"]
+        return self._lake.replace(self._payers_of(label), watched), touched.get["dates"]
 
-    def _without_earlier(self, payers: DataFrame, labels: list[str], dates: list[date]) -> DataFrame:
-        if not labels:
+    def _without_earlier(
+        self, payers: DataFrame, labels: Sequence[str], dates: Sequence[date]
+    ) -> DataFrame:
+        if not labels or not dates:
             return payers
-        history = self.lake.read(*map(self._payers_of, labels), schema=payers.schema)
+        history = self._lake.read(*map(self._payers_of, labels), schema=payers.schema)
         # The files are sorted by date, so this filter skips most of the history unread. The semi
         # join then lets a small delivery be checked without shuffling what remains.
-        repeats = history.where(F.col("date").isin(dates)).join(payers, _PAYER, "left_semi")
+        listed = ", ".join(f"DATE '{day}'" for day in dates)
+        repeats = history.where(f"date IN ({listed})").join(payers, _PAYER, "left_semi")
         return payers.join(repeats, _PAYER, "left_anti")
 
     def _payers_of(self, label: str) -> str:
-        return f"{self.name}/payers/{label}"
+        return f"{self._name}/payers/{label}"
+
+
+def by_quarter(billing: DataFrame) -> dict[str, DataFrame]:
+    """Past rows as one delivery per calendar quarter of ``received_on``, oldest first."""
+    quarters = billing.groupBy(F.trunc("received_on", "quarter")).agg(F.max("received_on"))
+    return {
+        f"quarter-{first}": billing.where(F.col("received_on").between(first, last))
+        for first, last in sorted(quarters.collect())
+    }

@@ -7,7 +7,7 @@ from tallymark.operators.duplicates import repeated_key_variants
 from tallymark.operators.reports import labelled, stacked
 from tallymark.plans.quality import bronze, comparison, reconciliation, silver, triage
 from tallymark.plans.quality.billing import daily_figures
-from tallymark.plans.quality.incremental import DailyLedger
+from tallymark.plans.quality.incremental import DailyLedger, by_quarter
 from tallymark.plans.quality.systems import ANALYTICS, BILLING, CRM, SYSTEMS
 from tallymark.plans.quality.trust import assess_trust
 from tallymark.sources.lake import Lake
@@ -112,7 +112,7 @@ def mismatch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily figures after billing has been merged in quarter by quarter."""
     ledger = DailyLedger(Lake.scratch(spark))
-    ledger.backfill(clean_billing(spark, data_dir))
+    ledger.apply(by_quarter(clean_billing(spark, data_dir)))
     return ledger.figures()
 
 

@@ -4,7 +4,7 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.arithmetic import (
@@ -14,6 +14,7 @@ from tallymark.functions.arithmetic import (
     percentage,
     relative_difference,
 )
+from tallymark.functions.columns import as_rows
 from tallymark.operators.comparison import flag_unmatched
 from tallymark.operators.duplicates import key_counts
 from tallymark.plans.quality.billing import completed, daily_figures, is_late
@@ -54,6 +55,11 @@ def align_days(billed: DataFrame, analytics: DataFrame) -> DataFrame:
     return analytics.select("date", *_REPORTED).join(billed.select("date", *_BILLED), "date", "full")
 
 
+def is_one_sided() -> Column:
+    """Whether an aligned day lacks either side's customer count."""
+    return F.col(CUSTOMERS.reported).isNull() | F.col(CUSTOMERS.billed).isNull()
+
+
 def compare_days(
     billed: DataFrame, analytics: DataFrame, tolerance: float = TOLERANCE
 ) -> DataFrame:
@@ -63,12 +69,25 @@ def compare_days(
     count. A missing revenue alone raises no flag; :func:`strict_verdicts` closes that gap.
     """
     differences = {f.difference: relative_difference(f.reported, f.billed) for f in FIGURES}
-    one_sided = F.col(CUSTOMERS.reported).isNull() | F.col(CUSTOMERS.billed).isNull()
     return (
         align_days(billed, analytics)
         .withColumns(differences)
-        .withColumn("mismatch_flag", one_sided | holds(F.greatest(*differences) > tolerance))
+        .withColumn("mismatch_flag", is_one_sided() | holds(F.greatest(*differences) > tolerance))
+    )
+
+
+def by_figure(days: DataFrame) -> DataFrame:
+    """The result of :func:`compare_days` with one row per day and figure."""
+    figures = as_rows(
+        {
+            "figure": figure.reported,
+            "reported": F.col(figure.reported).cast("double"),
+            "billed": F.col(figure.billed).cast("double"),
+            "difference": F.col(figure.difference),
+        }
+        for figure in FIGURES
     )
+    return days.select("date", figures)
 
 
 def summarize_days(days: DataFrame) -> DataFrame:

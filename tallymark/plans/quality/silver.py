@@ -67,3 +67,21 @@ def completeness(system: System, delivered: DataFrame) -> DataFrame:
             for index, name in enumerate(system.expected)
         )
     )
+
+
+def discarded_values(system: System, delivered: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """What cleaning turns into null in these columns, by ``shape``: the text with 9 for each digit.
+
+    A frequent shape points to a format that the source system should be asked to change.
+    """
+    values = delivered.select(
+        as_rows(
+            {"column_name": name, "value": F.col(name), "lost": system.rules[name](name).isNull()}
+            for name in columns
+        )
+    )
+    return (
+        values.where(F.col("lost") & F.col("value").isNotNull())
+        .groupBy("column_name", F.regexp_replace("value", r"\d", "9").alias("shape"))
+        .agg(F.count("*").alias("row_count"), F.min("value").alias("example"))
+    )

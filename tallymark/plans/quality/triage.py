@@ -7,11 +7,9 @@ from tallymark.functions.columns import month_of
 from tallymark.operators.comparison import flag_unmatched
 from tallymark.operators.skew import flag_first
 from tallymark.plans.quality.billing import is_late
-from tallymark.session import cached
 from tallymark.sources.lake import Lake
 
-TRUSTED = "gold/trusted_billing"
-QUARANTINE = "gold/quarantined_billing"
+TRIAGED_BILLING = "gold/billing"
 
 # Of a transaction's records, the greatest in these columns is the current one.
 _PRECEDENCE = ("received_on", "amount", "transaction_date", "customer_id", "status")
@@ -35,11 +33,8 @@ def with_verdicts(billing: DataFrame, crm: DataFrame) -> DataFrame:
 
 def quarantine(lake: Lake, billing: DataFrame, crm: DataFrame) -> DataFrame:
     """Replace the tables of trusted and of quarantined rows, and return the rows of both."""
-    is_trusted = F.col("verdict") == "trusted"
-    with cached(with_verdicts(billing, crm)) as judged:
-        trusted, held = lake.replace_all(
-            {TRUSTED: judged.where(is_trusted), QUARANTINE: judged.where(~is_trusted)}
-        )
+    judged, is_trusted = with_verdicts(billing, crm), F.col("verdict") == "trusted"
+    trusted, held = lake.replace_pair(TRIAGED_BILLING, judged, is_trusted, ("trusted", "quarantine"))
     return trusted.unionByName(held)
 
 

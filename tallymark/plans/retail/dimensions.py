@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.arithmetic import money_times
-from tallymark.functions.preference import greatest, latest, preferred_row, smallest
+from tallymark.functions.preference import preferred_row, recency, smallest
 from tallymark.operators.skew import balanced_join
 from tallymark.plans.retail.star import Star
 from tallymark.sources.lake import Lake
@@ -28,11 +28,13 @@ def current_products(export: DataFrame) -> DataFrame:
 
 
 def _current(export: DataFrame, key: str, details: Sequence[str]) -> DataFrame:
-    newest = preferred_row(details, latest("order_date"), greatest("row_id"), *map(smallest, details))
+    newest = preferred_row(details, -F.col("last_seen"), *map(smallest, details))
     return (
         export.dropna(subset=key)
+        .groupBy(key, *details)
+        .agg(F.max(recency("order_date", "row_id")).alias("last_seen"))
         .groupBy(key)
-        .agg(newest.alias("newest"), F.count_distinct(F.struct(*details)).alias("variants"))
+        .agg(newest.alias("newest"), F.count("*").alias("variants"))
         .select(key, "newest.*", "variants")
     )
 

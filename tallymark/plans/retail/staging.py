@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.arithmetic import money_sum
 from tallymark.operators.validation import first_overlong
-from tallymark.session import cached
 from tallymark.sources.csv_files import read_csv
 from tallymark.sources.lake import Lake
 from tallymark.sources.tables import STORE_LINES
 
 STAGING = "retail/staging"
-REJECTED = "retail/staging_rejected"
 
 # The most characters that each text column of the staging table takes.
 TEXT_LIMITS = {
@@ -54,8 +52,7 @@ class Staged(NamedTuple):
 def load_export(lake: Lake, path: str, multiline: bool = True) -> Staged:
     """Replace the staging table from CSV files. A row that doesn't fit is set aside, never cut."""
     export = read_csv(lake.spark, path, STORE_LINES.types, multiline).select(*STORE_LINES.columns)
-    overlong = first_overlong(export.columns, TEXT_LIMITS)
-    with cached(export.withColumn("overlong_column", overlong)) as rows:
-        fits = rows.overlong_column.isNull()
-        tables = {STAGING: rows.where(fits).drop("overlong_column"), REJECTED: rows.where(~fits)}
-        return Staged(*lake.replace_all(tables))
+    rows = export.withColumn("overlong_column", first_overlong(export.columns, TEXT_LIMITS))
+    fits = F.col("overlong_column").isNull()
+    loaded, rejected = lake.replace_pair(STAGING, rows, fits, ("loaded", "rejected"))
+    return Staged(loaded.drop("overlong_column"), rejected)

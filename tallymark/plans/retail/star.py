@@ -63,6 +63,12 @@ class Star:
         """Replace the three stored tables and return them."""
         return Star(*lake.replace_all({f"retail/{n}": rows for n, rows in self.tables.items()}))
 
+    def publish(self, lake: Lake, database: str) -> None:
+        """Replace the three tables in a database of the session's catalog, for use from SQL."""
+        lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{at}}", at=lake.path(database))
+        for name, rows in self.tables.items():
+            rows.write.saveAsTable(f"`{database}`.{name}", lake.table_format, mode="overwrite")
+
     def attach(self, dimension: DataFrame, figures: DataFrame, key: str) -> DataFrame:
         """Give each row of a dimension the figures of its id, however many rows the id has."""
         return balanced_join(dimension, figures, key, probe=self.export)

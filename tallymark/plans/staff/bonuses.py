@@ -12,6 +12,8 @@ from tallymark.sources.tables import EMPLOYEES
 BONUS_TABLE = "staff/bonuses"
 BONUS_CSV = "staff/bonuses_csv"
 
+PAYROLL_COLUMNS = ("id", "name", "age", "salary")
+
 
 @dataclass(frozen=True)
 class BonusScheme:
@@ -27,13 +29,10 @@ class BonusScheme:
 
     def awards(self, employees: DataFrame) -> DataFrame:
         """The eligible employees with their bonus, complete or not."""
-        return self.eligible(employees).select(
-            "id",
-            "name",
-            "age",
-            F.col("salary").alias("emp_salary"),
-            (F.col("salary") * self.rate).alias("bonus"),
-            F.lit(self.tag).alias("constant_col"),
+        return (
+            self.eligible(employees.select(*PAYROLL_COLUMNS))
+            .withColumns({"bonus": F.col("salary") * self.rate, "constant_col": F.lit(self.tag)})
+            .withColumnRenamed("salary", "emp_salary")
         )
 
 

@@ -10,6 +10,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the folders matching a glob whose write has run to its end."""
     file_system, markers = _locate(spark, f"{pattern}/_SUCCESS")

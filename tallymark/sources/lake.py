@@ -3,10 +3,12 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymark.session import in_parallel
+from tallymark.sources.filesystem import exists
 from tallymark.sources.scratch import scratch_folder
 from tallymark.sources.versions import VersionedTable
 
@@ -15,7 +17,7 @@ from tallymark.sources.versions import VersionedTable
 class Lake:
     """The tables of a job, with names such as ``bronze/crm`` or ``gold/daily_reconciliation``.
 
-    ``table_format`` may be any format that the session can read and write by path.
+    ``table_format`` is one of Spark's file formats with typed columns, such as ``parquet`` or ``orc``.
     """
 
     spark: SparkSession
@@ -30,28 +32,48 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.base.rstrip('/')}/{name}"
 
+    def has(self, name: str) -> bool:
+        return exists(self.spark, self.path(name))
+
     def read(self, *names: str, schema: StructType | str | None = None) -> DataFrame:
-        """A table, or several of one layout. A known schema spares Parquet a job to look it up."""
-        reader = self.spark.read.format(self.table_format)
-        if schema is not None and self.table_format == "parquet":
-            reader = reader.schema(schema)
-        return reader.load([self.path(name) for name in names])
+        """A table, or several of one layout. Passing the schema saves a job to look it up."""
+        return self.spark.read.load([self.path(name) for name in names], self.table_format, schema)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table and return it as stored.
 
         ``rows`` must not be computed from that same table; keep such a table :meth:`versioned`.
         """
-        rows.write.save(self.path(name), self.table_format, mode="overwrite")
+        rows.write.save(
+            self.path(name),
+            self.table_format,
+            mode="overwrite",
+            partitionBy=partition_by,
+            partitionOverwriteMode="static",
+        )
         return self.read(name, schema=rows.schema)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Replace several tables side by side and return them as stored, in order."""
         return in_parallel(self.spark, lambda name: self.replace(name, tables[name]), tables)
 
-    def append_batch(self, name: str, label: str, rows: DataFrame) -> DataFrame:
+    def replace_pair(
+        self, folder: str, rows: DataFrame, passes: Column, names: tuple[str, str]
+    ) -> list[DataFrame]:
+        """Replace a table of the rows that pass a test and a table of the rest, and return both.
+
+        They lie at ``<folder>/table=<name>``. One write makes both, so the rows are computed
+        once and the two tables always stem from the same run.
+        """
+        routed = rows.withColumn("table", F.when(passes, names[0]).otherwise(names[1]))
+        stored = self.replace(folder, routed, partition_by="table")
+        return [stored.where(F.col("table") == name).drop("table") for name in names]
+
+    def append_batch(
+        self, name: str, label: str, rows: DataFrame, partition_by: str | None = None
+    ) -> DataFrame:
         """Add one batch to a growing table. Adding it again replaces it, so retries are safe."""
-        return self.replace(f"{name}/batch={label}", rows)
+        return self.replace(f"{name}/batch={label}", rows, partition_by)
 
     def versioned(self, name: str, schema: str | None = None) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name), schema)

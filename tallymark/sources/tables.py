@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymark.sources.filesystem import exists
+
 # A backlog is taken in micro-batches of this size, so that a failure repeats little work.
 BYTES_PER_BATCH = 64 * 2**30
 
@@ -27,16 +29,21 @@ class Table:
     def schema(self) -> str:
         return schema_of(self.types)
 
+    def path(self, data_dir: str) -> str:
+        return f"{data_dir}/{self.name}.parquet"
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table with its declared columns."""
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def read_as_stored(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table with whatever columns its files have, for checks of the schema itself."""
-        return spark.read.parquet(f"{data_dir}/{self.name}.parquet")
+        return spark.read.parquet(self.path(data_dir))
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's files, present and future, as a stream."""
+        if not exists(spark, self.path(data_dir)):
+            raise FileNotFoundError(self.path(data_dir))
         reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # A stream takes a folder or a glob; the braces make a glob that also fits a single file.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")

@@ -1,18 +1,20 @@
 """Feeding the bronze and silver tables as rows arrive."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymark.functions.arithmetic import exact_sum
+from tallymark.functions.columns import month_of
+from tallymark.functions.parsing import parse_date
 from tallymark.plans.quality.bronze import with_lineage
-from tallymark.plans.quality.systems import System
+from tallymark.plans.quality.systems import BILLING, System
 from tallymark.sources.csv_files import stream_csv
 from tallymark.sources.lake import Lake
 from tallymark.streaming.runner import batch_label, start
 
+DISTINCT_BILLING = "live/distinct/billing"
+
 
 def bronze_table(system: System) -> str:
     return f"live/bronze/{system.name}"
@@ -22,10 +24,6 @@ def silver_table(system: System) -> str:
     return f"live/silver/{system.name}"
 
 
-def distinct_table(system: System) -> str:
-    return f"live/distinct/{system.name}"
-
-
 def ingest_files(lake: Lake, system: System, inbox: str, every: str | None = None) -> StreamingQuery:
     """Append each CSV file that arrives in ``inbox`` to bronze, once, with its lineage."""
     arriving = stream_csv(lake.spark, inbox, system.export.types)
@@ -44,31 +42,27 @@ def _append(lake: Lake, table: str, rows: DataFrame, every: str | None) -> Strea
     return start(writer, lake, table, every)
 
 
-def drop_redeliveries(
-    lake: Lake, system: System, bronze: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Append each record the first time that it arrives, and never again."""
-    table = distinct_table(system)
-
-    def append_new(records: DataFrame, batch_id: int) -> None:
-        lake.append_batch(table, batch_label(batch_id), records.where("is_new").drop("is_new"))
-
-    sightings = _sightings(bronze, system.expected)
-    return start(sightings.writeStream.outputMode("update").foreachBatch(append_new), lake, table, every)
-
+def drop_redeliveries(lake: Lake, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Append each raw billing record the first time that it arrives, and never again.
 
-def _sightings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each record of a micro-batch once, with whether this is the only batch that has held it.
-
-    ``dropDuplicates`` would send every copy of a record to the one task that keeps its state. An
-    aggregate merges the copies before the shuffle. The timestamp is that of the micro-batch,
-    which Spark keeps when it repeats one.
+    A repeat may come any time later, so ``dropDuplicates`` would have to keep a second copy of
+    the whole table as state. Instead the stored table is the memory. A repeat bears the date of
+    its first copy, so a micro-batch is checked only against the months that it has rows for.
     """
-    return (
-        rows.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
+
+    def append_new(rows: DataFrame, batch_id: int) -> None:
+        label, records = batch_label(batch_id), rows.distinct()
+        if lake.has(DISTINCT_BILLING):
+            months = [month for (month,) in rows.select("month").distinct().collect()]
+            stored = lake.read(DISTINCT_BILLING, schema=f"{rows.schema.toDDL()}, batch string")
+            earlier = stored.where(F.col("month").isin(months) & (F.col("batch") != label))
+            same = [records[name].eqNullSafe(earlier[name]) for name in BILLING.expected]
+            records = records.join(earlier, same, "left_anti")
+        lake.append_batch(DISTINCT_BILLING, label, records, partition_by="month")
+
+    month = F.coalesce(month_of(parse_date("transaction_date")).cast("string"), F.lit("undated"))
+    records = bronze.select(*BILLING.expected, month.alias("month"))
+    return start(records.writeStream.foreachBatch(append_new), lake, DISTINCT_BILLING, every)
 
 
 def delivery_days(silver_billing: DataFrame) -> DataFrame:

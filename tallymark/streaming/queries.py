@@ -26,8 +26,8 @@ def stream_deduplicate_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billing records, each passed on once however often and late it is delivered again."""
     lake = Lake.scratch(spark)
     bronze = BILLING_TRANSACTIONS.stream(spark, data_dir)
-    layers.drop_redeliveries(lake, BILLING, bronze).awaitTermination()
-    return lake.read(layers.distinct_table(BILLING)).select(*BILLING.expected)
+    layers.drop_redeliveries(lake, bronze).awaitTermination()
+    return lake.read(layers.DISTINCT_BILLING, schema=bronze.schema).select(*BILLING.expected)
 
 
 def stream_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,8 @@
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallymark.session import default_settings
 from tallymark.sources.lake import Lake
 
-# State may outgrow the heap, so it is kept on disk, and only its changes are checkpointed.
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start(writer: DataStreamWriter, lake: Lake, table: str, every: str | None) -> StreamingQuery:
     """Start the stream that feeds ``table``, with its checkpoint in the same lake.
@@ -21,9 +12,7 @@ def start(writer: DataStreamWriter, lake: Lake, table: str, every: str | None) -
     arrived so far and stops, which suits a scheduler.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", lake.path(f"checkpoints/{table}"))
-    with default_settings(lake.spark, _STATE_STORE):
-        return writer.start()
+    return writer.trigger(**trigger).start(checkpointLocation=lake.path(f"checkpoints/{table}"))
 
 
 def batch_label(batch_id: int) -> str:

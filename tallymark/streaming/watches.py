@@ -42,7 +42,7 @@ class ReconciliationWatch:
 
         def revise(rows: DataFrame, batch_id: int) -> None:
             label = batch_label(batch_id)
-            ledger.apply(rows, label)
+            ledger.apply({label: rows})
             self._table.add(compare_days(ledger.figures(), analytics, self.tolerance), label)
 
         return start(completed(billing).writeStream.foreachBatch(revise), self.lake, COMPARISON, every)
