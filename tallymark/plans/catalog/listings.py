@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.arithmetic import differs_beyond
@@ -10,8 +10,11 @@ from tallymark.functions.parsing import parse_price
 from tallymark.operators.cleaning import blanks_to_null
 from tallymark.operators.duplicates import select_from_distinct
 from tallymark.sources.csv_files import read_csv, write_csv
+from tallymark.sources.lake import Lake
 from tallymark.sources.tables import PRODUCT_LISTINGS
 
+CATALOG = "catalog/listings"
+
 # The fraction of the discounted price by which the shown one may be off.
 PRICE_TOLERANCE = 0.02
 
@@ -43,9 +46,10 @@ def clean_listings(listings: DataFrame, columns: Sequence[str] | None = None) ->
     return with_prices(select_from_distinct(rows, [*columns, *_PRICE_COLUMNS]))
 
 
-def export_catalog(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Clean the listings in CSV files into a CSV folder, and return what was exported."""
-    return write_csv(clean_listings(read_csv(spark, source, PRODUCT_LISTINGS.types)), target)
+def export_catalog(lake: Lake, path: str) -> DataFrame:
+    """Replace the CSV catalog with the cleaned listings of CSV files, and return it."""
+    fetched = read_csv(lake.spark, path, PRODUCT_LISTINGS.types)
+    return write_csv(clean_listings(fetched), lake.path(CATALOG))
 
 
 def check_prices(listings: DataFrame, tolerance: float = PRICE_TOLERANCE) -> DataFrame:

@@ -109,10 +109,10 @@ def _sharing_a_key(mentions: DataFrame, spellings: DataFrame) -> DataFrame:
 
 
 def _coincidences(candidates: DataFrame, records: DataFrame) -> DataFrame:
-    """Per key: how many people would have its rarest name and its clue if all were dealt at random.
+    """Per key: how many others would have its rarest name and its clue, were all dealt at random.
 
-    Words and clues are counted per distinct name, so that one person's many ids don't make that
-    person look common.
+    Words and clues are counted over the other distinct names, so that neither a name itself nor
+    one person's many ids make it look common.
     """
     words = F.split("plain_name", " ")
     traits = records.select("plain_name", F.explode(F.concat(words, "clues")).alias("trait"))
@@ -122,10 +122,11 @@ def _coincidences(candidates: DataFrame, records: DataFrame) -> DataFrame:
 
     claims = candidates.select(*_KEY, "plain_name").distinct()
     claimed = claims.withColumn("trait", F.explode(F.array_union(words, F.array("clue"))))
+    others = F.col("row_count") - 1
     return (
         balanced_join(claimed, bearers, "trait")
         .groupBy(*_KEY, "plain_name")
-        .agg((population * F.product(F.col("row_count") / population)).alias("chance"))
+        .agg((population * F.product(others / population)).alias("chance"))
         .groupBy(*_KEY)
         .agg(F.min("chance").alias("chance"))
     )

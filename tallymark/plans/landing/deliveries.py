@@ -119,6 +119,15 @@ def load_billing(lake: Lake, files: DataFrame) -> DataFrame:
     return loaded.unionByName(rejected).drop("bad_column", "line")
 
 
+def run_intake(lake: Lake, files: DataFrame) -> DataFrame:
+    """Store each file's header drift and column types, then :func:`load_billing`."""
+    files = lake.replace("landing/files", files)
+    lake.replace_all(
+        {"landing/header_drift": header_drift(files), "landing/column_types": infer_types(files)}
+    )
+    return load_billing(lake, files)
+
+
 def _field_named(name: str) -> Column:
     """The value under the first header field of this name; null if it is absent or empty."""
     index = F.array_position("header", name).cast("int") - 1

@@ -11,6 +11,8 @@ from tallymark.session import in_parallel
 from tallymark.sources.csv_files import read_csv
 from tallymark.sources.lake import Lake
 
+LINEAGE_SCHEMA = "_ingested_at timestamp, _source_file string"
+
 
 def with_lineage(files: DataFrame) -> DataFrame:
     """Add the load time and the source file to rows read from files, as a batch or a stream."""

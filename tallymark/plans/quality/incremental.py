@@ -28,7 +28,7 @@ class DailyLedger:
 
     def __init__(self, lake: Lake, name: str = "gold/daily_billing") -> None:
         self._lake = lake
-        self._name = name
+        self._payers = f"{name}/payers"
         self._days = lake.versioned(f"{name}/days", _DAY_SCHEMA)
         # These add up rows to payers just as they add up payers and stored days to days.
         self._totals = [
@@ -78,23 +78,20 @@ class DailyLedger:
         payers = rows.groupBy(*_PAYER).agg(*self._totals).sortWithinPartitions("date")
         touched = Observation()
         watched = payers.observe(touched, F.collect_set("date").alias("dates"))
-        return self._lake.replace(self._payers_of(label), watched), touched.get["dates"]
+        return self._lake.append_batch(self._payers, label, watched), touched.get["dates"]
 
     def _without_earlier(
         self, payers: DataFrame, labels: Sequence[str], dates: Sequence[date]
     ) -> DataFrame:
         if not labels or not dates:
             return payers
-        history = self._lake.read(*map(self._payers_of, labels), schema=payers.schema)
+        history = self._lake.read_batches(self._payers, labels, payers.schema)
         # The files are sorted by date, so this filter skips most of the history unread. The semi
         # join then lets a small delivery be checked without shuffling what remains.
         listed = ", ".join(f"DATE '{day}'" for day in dates)
         repeats = history.where(f"date IN ({listed})").join(payers, _PAYER, "left_semi")
         return payers.join(repeats, _PAYER, "left_anti")
 
-    def _payers_of(self, label: str) -> str:
-        return f"{self._name}/payers/{label}"
-
 
 def by_quarter(billing: DataFrame) -> dict[str, DataFrame]:
     """Past rows as one delivery per calendar quarter of ``received_on``, oldest first."""

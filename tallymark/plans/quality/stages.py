@@ -1,4 +1,4 @@
-"""The quality job from raw files to gold, as four stages that share only stored tables."""
+"""The quality job from raw files to gold, as stages that share only stored tables."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -7,9 +7,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.operators import drift
 from tallymark.operators.reports import as_metrics, labelled
-from tallymark.plans.quality import bronze, comparison, reconciliation, silver
+from tallymark.plans.quality import bronze, comparison, reconciliation, silver, triage, trust
 from tallymark.sources.lake import Lake
+from tallymark.sources.versions import folder_safe
 
 _METRICS_SCHEMA = "metric string, value double"
 
@@ -20,8 +22,10 @@ class QualityJob:
 
     lake: Lake
     paths: Mapping[str, str] = field(default_factory=dict)
-    tolerance: float = reconciliation.TOLERANCE
     multiline: bool = True
+    tolerance: float = reconciliation.TOLERANCE
+    limits: drift.DriftLimits = drift.DEFAULT_LIMITS
+    weights: trust.TrustWeights = trust.DEFAULT_WEIGHTS
 
     def ingest(self) -> DataFrame:
         """From CSV files to bronze."""
@@ -41,8 +45,26 @@ class QualityJob:
         days = reconciliation.reconcile(self.lake, billing, analytics, self.tolerance)
         return reconciliation.summarize_days(days)
 
+    def score(self) -> DataFrame:
+        """From silver to the gold tables of drift and of the trust score, which is returned."""
+        crm, billing, analytics = map(self._silver, ("crm", "billing", "analytics"))
+        days = drift.daily_moments(billing, "transaction_date", "amount")
+        settings = (self.weights, self.tolerance, self.limits)
+        score, *_ = self.lake.replace_all(
+            {
+                "gold/trust_score": trust.assess_trust(crm, billing, analytics, *settings, days),
+                "gold/volume_drift": drift.score_volume(days, self.limits),
+                "gold/distribution_drift": drift.score_distribution(days, self.limits),
+            }
+        )
+        return score
+
+    def quarantine(self) -> DataFrame:
+        """From silver to the gold tables of trusted and quarantined billing rows."""
+        return triage.quarantine(self.lake, self._silver("billing"), self._silver("crm"))
+
     def run(self, run_id: str | None = None) -> DataFrame:
-        """Run all stages and return their figures as rows of ``stage``, ``metric`` and ``value``.
+        """Ingest, clean, compare and reconcile; return rows of ``stage``, ``metric`` and ``value``.
 
         A stage ends by storing its figures under ``runs/<run_id>``. Started again with the same
         id, a stopped run goes on after its last finished stage; a new id takes in fresh files.
@@ -53,7 +75,7 @@ class QualityJob:
             "compare": lambda: as_metrics(self.compare()),
             "reconcile": lambda: as_metrics(self.reconcile()),
         }
-        journal = self.lake.versioned(f"runs/{run_id or uuid4().hex}", _METRICS_SCHEMA)
+        journal = self.lake.versioned(f"runs/{folder_safe(run_id or uuid4().hex)}", _METRICS_SCHEMA)
         for name, stage in stages.items():
             if not journal.has(name):
                 journal.add(stage(), name)

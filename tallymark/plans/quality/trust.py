@@ -39,15 +39,17 @@ def assess_trust(
     weights: TrustWeights = DEFAULT_WEIGHTS,
     tolerance: float = TOLERANCE,
     limits: DriftLimits = DEFAULT_LIMITS,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """One row with four components from 0 to 1, and their weighted ``trust_score``.
 
     Each component is one minus a share of defects: missing emails, cities and amounts
     (completeness); repeated ids (uniqueness); orphans and mismatched days (consistency); drifting
     days and periods (stability). One that can't be measured is null, and the others take up its
-    weight.
+    weight. Pass billing's ``daily_moments`` as ``days`` if they are already at hand.
     """
-    days = daily_moments(billing, "transaction_date", "amount")
+    if days is None:
+        days = daily_moments(billing, "transaction_date", "amount")
     flagged = F.avg(F.col("drift_flag").cast("int"))
     found = side_by_side(
         comparison_summary(crm, billing),

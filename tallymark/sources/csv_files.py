@@ -33,7 +33,7 @@ def read_csv(
     """
     options = {**_DIALECT, **_STRICT, "multiLine": multiline}
     header = spark.read.options(**options).csv(path).columns or types
-    schema = schema_of({name: types.get(name, "string") for name in header})
+    schema = schema_of({name: types.get(name.lower(), "string") for name in header})
     return spark.read.options(**options).schema(schema).csv(path)
 
 
@@ -51,8 +51,9 @@ def stream_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> Data
 
 def write_csv(rows: DataFrame, path: str, header: bool = True) -> DataFrame:
     """Replace a folder of CSV files, one per task, and return the rows as read back from it."""
-    rows.write.mode("overwrite").options(**_DIALECT, header=header).csv(path)
+    options = {**_DIALECT, "header": header, "lineSep": "\n"}
+    rows.write.mode("overwrite").options(**options).csv(path)
     # Null is written as nothing and empty text as "". Naming a null marker that never occurs
     # stops the reader from taking one for the other.
-    options = {**_DIALECT, "header": header, "multiLine": True, "nullValue": uuid4().hex}
-    return rows.sparkSession.read.options(**options).schema(rows.schema).csv(path)
+    reader = rows.sparkSession.read.options(**options, multiLine=True, nullValue=uuid4().hex)
+    return reader.schema(rows.schema).csv(path)

@@ -1,6 +1,6 @@
 """Stored tables, addressed by name under one base path."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from tallymark.session import in_parallel
 from tallymark.sources.filesystem import exists
 from tallymark.sources.scratch import scratch_folder
-from tallymark.sources.versions import VersionedTable
+from tallymark.sources.tables import BYTES_PER_BATCH
+from tallymark.sources.versions import VersionedTable, folder_safe
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,11 @@ class Lake:
         """A table, or several of one layout. Passing the schema saves a job to look it up."""
         return self.spark.read.load([self.path(name) for name in names], self.table_format, schema)
 
+    def stream(self, name: str, schema: StructType | str) -> DataFrame:
+        """The rows of a growing table, present and future."""
+        reader = self.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        return reader.load(self.path(name), self.table_format, schema)
+
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table and return it as stored.
 
@@ -66,14 +72,22 @@ class Lake:
         once and the two tables always stem from the same run.
         """
         routed = rows.withColumn("table", F.when(passes, names[0]).otherwise(names[1]))
-        stored = self.replace(folder, routed, partition_by="table")
-        return [stored.where(F.col("table") == name).drop("table") for name in names]
+        self.replace(folder, routed, partition_by="table")
+        tables = [f"{folder}/table={name}" for name in names]
+        for table in tables:
+            if not self.has(table):
+                self.replace(table, rows.limit(0))
+        return [self.read(table, schema=rows.schema) for table in tables]
 
     def append_batch(
         self, name: str, label: str, rows: DataFrame, partition_by: str | None = None
     ) -> DataFrame:
         """Add one batch to a growing table. Adding it again replaces it, so retries are safe."""
-        return self.replace(f"{name}/batch={label}", rows, partition_by)
+        return self.replace(f"{name}/batch={folder_safe(label)}", rows, partition_by)
+
+    def read_batches(self, name: str, labels: Iterable[str], schema: StructType | str) -> DataFrame:
+        """Some of the batches of a growing table."""
+        return self.read(*(f"{name}/batch={label}" for label in labels), schema=schema)
 
     def versioned(self, name: str, schema: str | None = None) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name), schema)

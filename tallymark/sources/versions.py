@@ -1,5 +1,6 @@
 """Tables that change by gaining a new version, so that readers never see a half-made change."""
 
+import re
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -8,6 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymark.sources.filesystem import finished_folders
 
 
+def folder_safe(label: str) -> str:
+    """The label, checked so that as part of a folder's name it can't lead anywhere else."""
+    if not re.fullmatch(r"[\w-]+", label):
+        raise ValueError(f"a label may hold only letters, digits, - and _: {label!r}")
+    return label
+
+
 class Version(NamedTuple):
     """A version's number, from 0, and the label of the input that led to it."""
 
@@ -47,8 +55,6 @@ class VersionedTable:
 
     def add(self, rows: DataFrame, label: str) -> None:
         """Store ``rows`` as the next version, unless a version with this label is finished."""
-        if not label.replace("-", "").replace("_", "").isalnum():
-            raise ValueError(f"a label may hold only letters, digits, - and _: {label!r}")
         versions = self.versions()
         if all(version.label != label for version in versions):
             number = versions[-1].number + 1 if versions else 0
@@ -56,4 +62,4 @@ class VersionedTable:
             writer.mode("overwrite").parquet(self._folder(Version(number, label)))
 
     def _folder(self, version: Version) -> str:
-        return f"{self.path}/{version.number:06d}_{version.label}"
+        return f"{self.path}/{version.number:06d}_{folder_safe(version.label)}"

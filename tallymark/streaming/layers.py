@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymark.functions.arithmetic import exact_sum
 from tallymark.functions.columns import month_of
 from tallymark.functions.parsing import parse_date
-from tallymark.plans.quality.bronze import with_lineage
+from tallymark.plans.quality.bronze import LINEAGE_SCHEMA, with_lineage
 from tallymark.plans.quality.systems import BILLING, System
 from tallymark.sources.csv_files import stream_csv
 from tallymark.sources.lake import Lake
@@ -30,6 +30,11 @@ def ingest_files(lake: Lake, system: System, inbox: str, every: str | None = Non
     return _append(lake, bronze_table(system), with_lineage(arriving), every)
 
 
+def bronze_stream(lake: Lake, system: System) -> DataFrame:
+    """What :func:`ingest_files` has appended and will append."""
+    return lake.stream(bronze_table(system), f"{system.export.schema}, {LINEAGE_SCHEMA}")
+
+
 def refine_rows(
     lake: Lake, system: System, bronze: DataFrame, every: str | None = None
 ) -> StreamingQuery:

@@ -19,7 +19,8 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     bronze = BILLING_TRANSACTIONS.stream(spark, data_dir)
     layers.refine_rows(lake, BILLING, bronze).awaitTermination()
-    return layers.delivery_days(lake.read(layers.silver_table(BILLING)))
+    silver = lake.read(layers.silver_table(BILLING), schema=BILLING.clean(bronze).schema)
+    return layers.delivery_days(silver)
 
 
 def stream_deduplicate_billing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,17 @@
 
 import math
 import os
+import re
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}
 
@@ -15,6 +21,8 @@ def local_session(folder: Path) -> SparkSession:
     """A session whose shuffles stay split however few the rows, as they are on a cluster."""
     settings = {
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
@@ -40,6 +48,48 @@ def sql_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of these rows. Going through Arrow spares starting Python workers."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def write_text(path: Path, text: str) -> str:
+    """Write a file, line ends as given, and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+    return str(path)
+
+
+def merged_sets(links: Iterable[tuple]) -> list[set]:
+    """The sets that result from joining both ends of each link."""
+    sets: list[set] = []
+    for link in links:
+        touched = [members for members in sets if not members.isdisjoint(link)]
+        sets = [members for members in sets if members.isdisjoint(link)]
+        sets.append(set(link).union(*touched))
+    return sets
+
+
+def largest_partition_share(frame: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage puts out."""
+    sizes = Counter(row[0] for row in frame.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    helpers = frame.sparkSession._jvm.PythonSQLUtils
+    return helpers.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def assert_scalable_plan(frame: DataFrame) -> None:
+    """Assert that the plan pairs no rows at large and runs no Python on them."""
+    found = re.findall(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(frame))
+    assert not found, found
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows as plain tuples, in the frame's order."""
     return [tuple(row) for row in frame.collect()]
@@ -65,7 +115,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [repr(None if isinstance(value, float) else value) for value in row]
+    exact = [repr(float if isinstance(value, float) else value) for value in row]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
 
 
