@@ -10,17 +10,18 @@ from tallymark.functions.columns import ColumnOrName, column
 # Below this many letters, one slip too easily makes another real name.
 _SHORTEST_WITH_SLIP = 8
 
-# The lower-case Latin, Greek and Cyrillic letters that carry accents, each with its bare letter.
-_BARE_LETTERS = {
-    letter: unicodedata.normalize("NFD", letter)[0]
+# The lower-case Latin, Greek and Cyrillic letters that carry accents, and the same without them.
+_ACCENTED = "".join(
+    letter
     for letter in map(chr, [*range(0xC0, 0x500), *range(0x1E00, 0x1F00)])
-    if letter.islower() and unicodedata.normalize("NFD", letter) != letter
-}
+    if letter.islower() and not unicodedata.is_normalized("NFD", letter)
+)
+_BARE = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
 
 def plain_words(text: ColumnOrName) -> Column:
     """The words of a text in lower case, without accents or punctuation, one space apart."""
-    bare = F.translate(F.lower(column(text)), "".join(_BARE_LETTERS), "".join(_BARE_LETTERS.values()))
+    bare = F.translate(F.lower(column(text)), _ACCENTED, _BARE)
     joined = F.regexp_replace(bare, r"[\p{M}'’]", "")
     return F.trim(F.regexp_replace(joined, r"[^\p{L}\p{N}]+", " "))
 

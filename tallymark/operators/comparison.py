@@ -39,7 +39,7 @@ def field_differences(
         return texts.unpivot(key, list(fields), "field_name", name).distinct()
 
     pairs = balanced_join(
-        values(left, "left_value"), values(right, "right_value"), [key, "field_name"], probe=left
+        values(left, "left_value"), values(right, "right_value"), [key, "field_name"]
     )
     return pairs.where(~F.col("left_value").eqNullSafe(F.col("right_value")))
 

@@ -37,8 +37,9 @@ def upsert(target: DataFrame, changes: DataFrame, key: str, sequence: Sequence[s
         .select(key, "_newest.*", "_least_stored", "_greatest_stored")
     )
     least, greatest = F.col("_least_stored"), F.col("_greatest_stored")
-    action = F.when(least.isNull(), "inserted").when(F.col("_incoming"), "updated").otherwise("kept")
-    altered = least.isNull() | (least != greatest) | (least != F.struct(*values))
+    is_new = least.isNull()
+    action = F.when(is_new, "inserted").when(F.col("_incoming"), "updated").otherwise("kept")
+    altered = is_new | (least != greatest) | (least != F.struct(*values))
     return unchanged(untouched).unionByName(
         winners.select(*target.columns, action.alias("action"), altered.alias("altered"))
     )

@@ -47,7 +47,9 @@ def with_ranks(
     order = [F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)]
     sliced, groups = _sliced(rows, groups, order)
     within = _within_slice(groups, order)
-    ranked = sliced.withColumns({"_rank": F.rank().over(within), "_dense": F.dense_rank().over(within)})
+    ranked = sliced.withColumns(
+        {"_rank": F.rank().over(within), "_dense": F.dense_rank().over(within)}
+    )
     rank = F.coalesce(
         F.when(F.col("_rank") == 1, F.col("_rank_of_tie")),
         F.zeroifnull("_before") + F.col("_rank"),

@@ -20,8 +20,8 @@ def fill_calendar(counts: DataFrame) -> DataFrame:
     """The count of every day from the first ``date`` to the last, so that outages show as 0."""
     counts = materialize(counts.select("date", "row_count"))
     span = counts.agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    offsets = F.explode(F.sequence(F.lit(0), F.datediff("last", "first")))
-    calendar = span.withColumn("offset", offsets).select(F.date_add("first", "offset").alias("date"))
+    steps = span.withColumn("step", F.explode(F.sequence(F.lit(0), F.datediff("last", "first"))))
+    calendar = steps.select(F.date_add("first", "step").alias("date"))
     return calendar.join(counts, "date", "left").fillna({"row_count": 0})
 
 

@@ -7,7 +7,6 @@ hot keys themselves.
 
 import math
 from collections.abc import Mapping, Sequence
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,22 +17,23 @@ _SALT = "_salt"
 _PROBE_FRACTION = 0.01
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
-    """The keys that would fill over half a partition, each with the pieces to split it into.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hashes of the keys that would fill over half a partition, and their numbers of pieces.
 
     There are at most two such keys per shuffle partition, however large the table. Their shares
     are estimated from a sample, which affects the balance of the work but never its result.
     """
     pieces = 2 * shuffle_width(rows.sparkSession)
     counts = (
-        rows.select(key)
+        rows.select(*keys)
         .sample(_PROBE_FRACTION, seed=0)
-        .rollup(key)
-        .agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
+        .select(_hash_of(keys).alias("key"))
+        .rollup("key")
+        .agg(F.count("*").alias("rows"), F.grouping("key").alias("is_total"))
     )
     heaviest = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(pieces + 1)
-    needs = {row[key]: math.ceil(pieces * row.rows / heaviest[0].rows) for row in heaviest}
-    return {value: need for value, need in needs.items() if value is not None and need > 1}
+    needs = {row.key: math.ceil(pieces * row.rows / heaviest[0].rows) for row in heaviest}
+    return {key: need for key, need in needs.items() if key is not None and need > 1}
 
 
 def balanced_join(
@@ -43,7 +43,7 @@ def balanced_join(
     how: str = "inner",
     probe: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join for ``rows`` whose first join column may be hot.
+    """An inner, left, semi or anti join for ``rows`` that may have hot keys.
 
     A lookup within the session's broadcast limit is left to Spark, which then doesn't shuffle
     ``rows`` at all. Otherwise each hot key is split into pieces and its lookup rows are repeated
@@ -56,10 +56,9 @@ def balanced_join(
     if fits_broadcast(lookup):
         joined = rows.join(lookup, keys, how)
     else:
-        hot = hot_keys(rows if probe is None else probe, keys[0])
-        every_salt = F.explode(F.sequence(F.lit(0), _pieces(keys[0], hot) - 1))
-        repeated = lookup.withColumn(_SALT, every_salt)
-        joined = _salted(rows, keys[0], hot).join(repeated, [*keys, _SALT], how).drop(_SALT)
+        hot = hot_keys(rows if probe is None else probe, keys)
+        repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), _pieces(keys, hot) - 1)))
+        joined = _salted(rows, keys, hot).join(repeated, [*keys, _SALT], how).drop(_SALT)
     return joined.select(*rows.columns, *(c for c in joined.columns if c not in rows.columns))
 
 
@@ -67,9 +66,9 @@ def flag_first(
     rows: DataFrame, key: str, order: Sequence[Column], name: str, probe: DataFrame | None = None
 ) -> DataFrame:
     """Add a flag that is true on exactly one row per non-null key: its first in ``order``."""
-    hot = hot_keys(rows if probe is None else probe, key)
+    hot = hot_keys(rows if probe is None else probe, [key])
     leads_piece = F.row_number().over(Window.partitionBy(key, _SALT).orderBy(*order)) == 1
-    flagged = _salted(rows, key, hot).withColumn(name, F.col(key).isNotNull() & leads_piece)
+    flagged = _salted(rows, [key], hot).withColumn(name, F.col(key).isNotNull() & leads_piece)
     if hot:
         # The leaders of a key's pieces meet in a piece of their own to settle who is first.
         regrouped = flagged.withColumn(_SALT, F.when(F.col(name), -1).otherwise(F.col(_SALT)))
@@ -77,16 +76,22 @@ def flag_first(
     return flagged.drop(_SALT)
 
 
-def _pieces(key: str, hot: Mapping[object, int]) -> Column:
+def _hash_of(keys: Sequence[str]) -> Column:
+    """One number for a key of any columns; null if one of them is, as the key then matches none."""
+    has_null = F.greatest(F.lit(False), *map(F.isnull, keys))
+    return F.when(~has_null, F.xxhash64(*keys))
+
+
+def _pieces(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
     if not hot:
         return F.lit(1)
-    pieces = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
-    return F.when(F.col(key).isin(*hot), F.try_element_at(pieces, F.col(key))).otherwise(1)
+    pieces = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(_hash_of(keys).isin(*hot), F.try_element_at(pieces, _hash_of(keys))).otherwise(1)
 
 
-def _salted(rows: DataFrame, key: str, hot: Mapping[object, int]) -> DataFrame:
+def _salted(rows: DataFrame, keys: Sequence[str], hot: Mapping[int, int]) -> DataFrame:
     # The input partition tells apart even identical rows and, unlike a random number, is the
     # same when a lost task runs again. Null keys match nothing, so they may go anywhere.
     origin = F.spark_partition_id()
-    salt = F.when(F.col(key).isNull(), origin).otherwise(origin % _pieces(key, hot))
+    salt = F.when(_hash_of(keys).isNull(), origin).otherwise(origin % _pieces(keys, hot))
     return rows.withColumn(_SALT, salt)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymark.operators.cleaning import with_absent_columns
 from tallymark.operators.merge import unchanged, upsert
+from tallymark.operators.ranking import with_row_numbers
 from tallymark.operators.reports import stacked
 from tallymark.sources.lake import Lake
 from tallymark.sources.tables import CRM_CUSTOMERS, CRM_UPDATES, schema_of
@@ -72,3 +73,20 @@ class CustomerHistory:
             )
             for version in versions
         )
+
+
+def timeline(feed: DataFrame) -> DataFrame:
+    """Each change of a customer with the time for which it held; open-ended for the current one.
+
+    Versions show what was known after each batch. This shows what was true at each moment, late
+    changes included. The next change is found by its number rather than with ``lead``, which
+    would put all changes of a busy customer in one task.
+    """
+    changes = feed.dropna(subset="customer_id").select(*_ROW).distinct()
+    numbered = with_row_numbers(changes, list(map(F.col, _SEQUENCE)), "revision", ["customer_id"])
+    endings = numbered.selectExpr(
+        "customer_id", "revision - 1 AS revision", "changed_at AS valid_to"
+    )
+    return numbered.join(endings, ["customer_id", "revision"], "left").select(
+        *CRM_CUSTOMERS.columns, "revision", F.col("changed_at").alias("valid_from"), "valid_to"
+    )

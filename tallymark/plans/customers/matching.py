@@ -65,9 +65,9 @@ def _comparable(records: DataFrame) -> DataFrame:
         "city": F.nullif(plain_words(_stated("city")), F.lit("")),
         "signup_date": F.col("signup_date").cast("string"),
     }
-    tagged = (F.ifnull(F.concat(F.lit(f"{kind}:"), value), F.lit("")) for kind, value in clues.items())
-    distinct = records.select("source", "customer_id", *DETAILS).dropna(subset="customer_id").distinct()
-    prepared = distinct.withColumns(
+    tagged = (F.nvl(F.concat(F.lit(f"{kind}:"), text), F.lit("")) for kind, text in clues.items())
+    identified = records.select("source", "customer_id", *DETAILS).dropna(subset="customer_id")
+    prepared = identified.distinct().withColumns(
         {"plain_name": plain_name(_stated("name")), "clues": F.array_remove(F.array(*tagged), "")}
     )
     return materialize(prepared).where(F.col("plain_name") != "")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.operators.comparison import field_differences, row_differences
 from tallymark.plans.customers import identity
-from tallymark.plans.customers.history import CustomerHistory
+from tallymark.plans.customers.history import CustomerHistory, timeline
 from tallymark.plans.customers.matching import find_duplicate_people
 from tallymark.plans.quality.systems import CRM
 from tallymark.sources.lake import Lake
@@ -38,12 +38,17 @@ def version_diff(spark: SparkSession, data_dir: str, before: int = 2, after: int
     return row_differences(history.as_of(before), history.as_of(after))
 
 
+def customer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's changed details with the time from which and until which they held."""
+    return timeline(CRM_UPDATES.read(spark, data_dir))
+
+
 def value_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields in which the CRM and billing's copy of a customer differ."""
     crm = CRM.read_clean(spark, data_dir)
     billing = CRM.clean(BILLING_CUSTOMERS.read(spark, data_dir))
     differences = field_differences(crm, billing, "customer_id", identity.DETAILS)
-    return differences.withColumnsRenamed({"left_value": "crm_value", "right_value": "billing_value"})
+    return differences.toDF("customer_id", "field_name", "crm_value", "billing_value")
 
 
 def crm_resolve_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.csv_text import fields_of, header_of, lines_of
 from tallymark.functions.parsing import DECIMAL_NUMBER, WHOLE_NUMBER, parse_bigint, parse_date
+from tallymark.operators.reports import stacked
 from tallymark.plans.quality.systems import BILLING, SYSTEMS, TECHNICAL_PREFIX, System
 from tallymark.sources.lake import Lake
 
@@ -35,7 +36,9 @@ def header_drift(files: DataFrame, systems: Sequence[System] = SYSTEMS) -> DataF
     )
     header = F.col("header")
     missing = F.array_except(expected, header)
-    extra = F.filter(header, lambda name: ~name.startswith(TECHNICAL_PREFIX) & ~F.array_contains(expected, name))
+    extra = F.filter(
+        header, lambda name: ~name.startswith(TECHNICAL_PREFIX) & ~F.array_contains(expected, name)
+    )
     return files.withColumn("header", header_of(F.col("content"))).select(
         "file_name",
         "dataset",
@@ -67,11 +70,13 @@ def infer_types(files: DataFrame) -> DataFrame:
         "date": value.rlike(r"\A\d{4}-\d\d-\d\d\z") & parse_date(value).isNotNull(),
     }
     narrowest = F.coalesce(*(F.when(F.every(kind), kind) for kind in fits), F.lit("string"))
-    names = files.select("file_name", F.posexplode(header_of(F.col("content"))).alias("index", "name"))
-    values = records(files).select("file_name", F.posexplode_outer("fields").alias("index", "value"))
+    each_name = F.posexplode(header_of(F.col("content"))).alias("index", "name")
+    # A plain explode would make Spark parse each line once more, to see if it has any fields.
+    each_value = F.posexplode_outer("fields").alias("index", "value")
+    values = records(files).select("file_name", each_value).where(value != "").withColumns(fits)
     return (
-        names.unionByName(values.where(value != ""), allowMissingColumns=True)
-        .withColumns({kind: F.when(value.isNotNull(), fit) for kind, fit in fits.items()})
+        files.select("file_name", each_name)
+        .unionByName(values, allowMissingColumns=True)
         .groupBy("file_name", (F.col("index") + 1).alias("position"))
         .agg(
             F.max("name").alias("column_name"),
@@ -115,8 +120,8 @@ def judge_billing_lines(files: DataFrame) -> DataFrame:
 def load_billing(lake: Lake, files: DataFrame) -> DataFrame:
     """Replace the tables of loaded rows and of rejected lines; return what became of each line."""
     lines, is_loaded = judge_billing_lines(files), F.col("outcome") == "loaded"
-    loaded, rejected = lake.replace_pair(DELIVERED_BILLING, lines, is_loaded, ("loaded", "rejected"))
-    return loaded.unionByName(rejected).drop("bad_column", "line")
+    stored = lake.replace_pair(DELIVERED_BILLING, lines, is_loaded, ("loaded", "rejected"))
+    return stacked(stored).drop("bad_column", "line")
 
 
 def run_intake(lake: Lake, files: DataFrame) -> DataFrame:

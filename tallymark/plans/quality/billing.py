@@ -10,6 +10,9 @@ COMPLETED = "completed"
 # A record is due on the day after its transaction.
 DELIVERY_DAYS = 1
 
+# Of a transaction's records, the greatest in these columns is the current one.
+PRECEDENCE = ("received_on", "amount", "transaction_date", "customer_id", "status")
+
 
 def completed(billing: DataFrame) -> DataFrame:
     """The rows that count towards a day's figures, repeats and orphans included."""

@@ -47,8 +47,9 @@ def comparison_summary(crm: DataFrame, billing: DataFrame) -> DataFrame:
 def _by_customer(crm: DataFrame, billing: DataFrame) -> DataFrame:
     """Counting both systems' rows per id answers both anti joins with one combinable shuffle."""
     in_crm = F.col("in_crm")
+    sides = {True: crm.select("customer_id", "email", "city"), False: billing.select("customer_id")}
     ids = (
-        labelled("in_crm", {True: crm.select("customer_id", "email", "city"), False: billing.select("customer_id")})
+        labelled("in_crm", sides)
         .groupBy("customer_id")
         .agg(
             F.nullifzero(F.count_if(in_crm)).alias("crm_rows"),

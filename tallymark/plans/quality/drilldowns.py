@@ -26,14 +26,15 @@ from tallymark.sources.tables import BILLING_CUSTOMERS
 
 def source_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each export, to hold against what its system says it sent."""
-    return labelled("dataset", {s.name: key_counts(s.export.read(spark, data_dir)) for s in SYSTEMS})
+    sizes = {system.name: key_counts(system.export.read(spark, data_dir)) for system in SYSTEMS}
+    return labelled("dataset", sizes)
 
 
 def rows_per_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows lineage traces back to each file of each export."""
     traced = {s.name: bronze.with_lineage(s.export.read(spark, data_dir)) for s in SYSTEMS}
     source_file = F.col("_source_file").alias("source_file")
-    return labelled("dataset", {name: key_counts(rows, source_file) for name, rows in traced.items()})
+    return key_counts(labelled("dataset", traced), "dataset", source_file)
 
 
 def placeholder_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,8 @@ def duplicate_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
         CRM.name: key_counts(clean_crm(spark, data_dir), "customer_id"),
         BILLING.name: key_counts(clean_billing(spark, data_dir), "transaction_id"),
     }
-    return labelled("dataset", {n: rows.agg(surplus().alias("surplus_rows")) for n, rows in ids.items()})
+    beyond_first = surplus().alias("surplus_rows")
+    return labelled("dataset", {name: counts.agg(beyond_first) for name, counts in ids.items()})
 
 
 def repeated_crm_ids(spark: SparkSession, data_dir: str) -> DataFrame:

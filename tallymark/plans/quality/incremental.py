@@ -60,7 +60,8 @@ class DailyLedger:
         reduced = in_parallel(self._lake.spark, lambda n: self._store_payers(deliveries[n], n), due)
         for label, (payers, dates) in zip(due, reduced):
             newcomers = self._without_earlier(payers.select(*_PAYER).dropna(), applied, dates)
-            parts = stacked([self._days.read(), payers, newcomers.withColumn("customers", F.lit(1))])
+            newcomers = newcomers.withColumn("customers", F.lit(1))
+            parts = stacked([self._days.read(), payers, newcomers])
             days = parts.groupBy("date").agg(total("customers").alias("customers"), *self._totals)
             self._days.add(days, label)
             applied.append(label)

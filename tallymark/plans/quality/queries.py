@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymark.operators.comparison import unmatched
 from tallymark.operators.duplicates import repeated_key_variants
 from tallymark.operators.reports import labelled, stacked
-from tallymark.plans.quality import bronze, comparison, reconciliation, silver, triage
+from tallymark.plans.quality import bronze, comparison, reconciliation, redeliveries, silver, triage
 from tallymark.plans.quality.billing import daily_figures
 from tallymark.plans.quality.incremental import DailyLedger, by_quarter
 from tallymark.plans.quality.systems import ANALYTICS, BILLING, CRM, SYSTEMS
@@ -32,9 +32,8 @@ def clean_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the Parquet exports as bronze, refine them to silver and report their schema drift."""
     lake = Lake.scratch(spark)
-    lake.replace_all(
-        {f"bronze/{s.name}": bronze.with_lineage(s.export.read_as_stored(spark, data_dir)) for s in SYSTEMS}
-    )
+    exports = {f"bronze/{s.name}": s.export.read_as_stored(spark, data_dir) for s in SYSTEMS}
+    lake.replace_all({table: bronze.with_lineage(rows) for table, rows in exports.items()})
     return silver.standardize(lake)
 
 
@@ -127,6 +126,21 @@ def monthly_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.monthly_defects(clean_billing(spark, data_dir), clean_crm(spark, data_dir))
 
 
+def billing_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions that were sent again with another amount or status."""
+    return redeliveries.corrections(clean_billing(spark, data_dir))
+
+
+def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charges that seem to have been booked twice under different ids."""
+    return redeliveries.double_charges(clean_billing(spark, data_dir))
+
+
+def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days billing takes to deliver its rows."""
+    return redeliveries.delivery_lag(clean_billing(spark, data_dir))
+
+
 def trust_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trust score and its four components."""
     return assess_trust(*(system.read_clean(spark, data_dir) for system in SYSTEMS))

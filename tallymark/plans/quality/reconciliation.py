@@ -1,4 +1,4 @@
-"""Gold: the daily figures that analytics reports, against the same figures worked out from billing."""
+"""Gold: the daily figures that analytics reports, against those worked out from billing."""
 
 from functools import reduce
 from operator import or_
@@ -47,12 +47,14 @@ def reconcile(
     lake: Lake, billing: DataFrame, analytics: DataFrame, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """Replace the gold table of daily comparisons from cleaned rows, and return it."""
-    return lake.replace(DAILY_COMPARISON, compare_days(daily_figures(billing), analytics, tolerance))
+    days = compare_days(daily_figures(billing), analytics, tolerance)
+    return lake.replace(DAILY_COMPARISON, days)
 
 
 def align_days(billed: DataFrame, analytics: DataFrame) -> DataFrame:
     """Each analytics row beside its date's billed figures, plus the dates that only billing has."""
-    return analytics.select("date", *_REPORTED).join(billed.select("date", *_BILLED), "date", "full")
+    reported = analytics.select("date", *_REPORTED)
+    return reported.join(billed.select("date", *_BILLED), "date", "full")
 
 
 def is_one_sided() -> Column:

@@ -28,7 +28,9 @@ def standardize(lake: Lake, systems: Sequence[System] = SYSTEMS) -> DataFrame:
         bronze = lake.read(f"bronze/{system.name}")
         drift = system.drift(bronze)
         if drift.detected:
-            logger.warning("%s drifted: missing %s, extra %s", system.name, drift.missing, drift.extra)
+            logger.warning(
+                "%s drifted: missing %s, extra %s", system.name, drift.missing, drift.extra
+            )
         whole = with_absent_columns(bronze, {n: system.export.types[n] for n in system.expected})
         stored = lake.replace(f"silver/{system.name}", system.clean(whole))
         nulls = (F.count_if(F.col(name).isNull()) for name in system.rules)

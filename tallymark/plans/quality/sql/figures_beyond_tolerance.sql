@@ -1,3 +1,6 @@
-SELECT figure, count(difference) AS days_compared, count(*) FILTER (difference > 0.02) AS days_beyond
+SELECT
+    figure,
+    count(difference) AS days_compared,
+    count(*) FILTER (difference > 0.02) AS days_beyond
 FROM $figure_differences
 GROUP BY figure

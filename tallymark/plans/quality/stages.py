@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from itertools import dropwhile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from tallymark.plans.quality import bronze, comparison, reconciliation, silver,
 from tallymark.sources.lake import Lake
 from tallymark.sources.versions import folder_safe
 
-_METRICS_SCHEMA = "metric string, value double"
+_METRICS = "metric string, value double, run_id string"
 
 
 @dataclass(frozen=True)
@@ -66,8 +67,8 @@ class QualityJob:
     def run(self, run_id: str | None = None) -> DataFrame:
         """Ingest, clean, compare and reconcile; return rows of ``stage``, ``metric`` and ``value``.
 
-        A stage ends by storing its figures under ``runs/<run_id>``. Started again with the same
-        id, a stopped run goes on after its last finished stage; a new id takes in fresh files.
+        A stage ends by replacing its figures in ``reports/<stage>``, marked with the run's id.
+        Started again with the same id, a stopped run goes on after its last finished stage.
         """
         stages: dict[str, Callable[[], DataFrame]] = {
             "ingest": lambda: _per_dataset(self.ingest(), "row_count"),
@@ -75,15 +76,20 @@ class QualityJob:
             "compare": lambda: as_metrics(self.compare()),
             "reconcile": lambda: as_metrics(self.reconcile()),
         }
-        journal = self.lake.versioned(f"runs/{folder_safe(run_id or uuid4().hex)}", _METRICS_SCHEMA)
-        for name, stage in stages.items():
-            if not journal.has(name):
-                journal.add(stage(), name)
-        return labelled("stage", {v.label: journal.read(v.number) for v in journal.versions()})
+        run_id = folder_safe(run_id or uuid4().hex)
+        for name in dropwhile(lambda name: self._finished(name, run_id), stages):
+            figures = stages[name]().withColumn("run_id", F.lit(run_id))
+            self.lake.replace(f"reports/{name}", figures, partition_by="run_id")
+        reports = {name: self.lake.read(f"reports/{name}", schema=_METRICS) for name in stages}
+        return labelled("stage", reports).drop("run_id")
+
+    def _finished(self, stage: str, run_id: str) -> bool:
+        marks = (f"run_id={run_id}", "_SUCCESS")
+        return all(self.lake.has(f"reports/{stage}/{mark}") for mark in marks)
 
     def _silver(self, system: str) -> DataFrame:
         return self.lake.read(f"silver/{system}")
 
 
 def _per_dataset(report: DataFrame, figure: str) -> DataFrame:
-    return report.select(F.col("dataset").alias("metric"), F.col(figure).cast("double").alias("value"))
+    return report.select("dataset", F.col(figure).cast("double")).toDF("metric", "value")

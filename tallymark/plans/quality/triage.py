@@ -5,19 +5,17 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.columns import month_of
 from tallymark.operators.comparison import flag_unmatched
+from tallymark.operators.reports import stacked
 from tallymark.operators.skew import flag_first
-from tallymark.plans.quality.billing import is_late
+from tallymark.plans.quality.billing import PRECEDENCE, is_late
 from tallymark.sources.lake import Lake
 
 TRIAGED_BILLING = "gold/billing"
 
-# Of a transaction's records, the greatest in these columns is the current one.
-_PRECEDENCE = ("received_on", "amount", "transaction_date", "customer_id", "status")
-
 
 def with_verdicts(billing: DataFrame, crm: DataFrame) -> DataFrame:
     """Each cleaned billing row with the first reason to distrust it, or else ``trusted``."""
-    order = [F.desc_nulls_last(name) for name in _PRECEDENCE]
+    order = [F.desc_nulls_last(name) for name in PRECEDENCE]
     checked = flag_unmatched(billing, crm, "customer_id", "is_orphan")
     checked = flag_first(checked, "transaction_id", order, "is_current", probe=billing)
     verdict = (
@@ -34,8 +32,8 @@ def with_verdicts(billing: DataFrame, crm: DataFrame) -> DataFrame:
 def quarantine(lake: Lake, billing: DataFrame, crm: DataFrame) -> DataFrame:
     """Replace the tables of trusted and of quarantined rows, and return the rows of both."""
     judged, is_trusted = with_verdicts(billing, crm), F.col("verdict") == "trusted"
-    trusted, held = lake.replace_pair(TRIAGED_BILLING, judged, is_trusted, ("trusted", "quarantine"))
-    return trusted.unionByName(held)
+    stored = lake.replace_pair(TRIAGED_BILLING, judged, is_trusted, ("trusted", "quarantine"))
+    return stacked(stored)
 
 
 def monthly_defects(billing: DataFrame, crm: DataFrame) -> DataFrame:

@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.arithmetic import weighted_mean
-from tallymark.operators.drift import DEFAULT_LIMITS, DriftLimits, daily_moments, score_distribution, score_volume
+from tallymark.operators.drift import (
+    DEFAULT_LIMITS,
+    DriftLimits,
+    daily_moments,
+    score_distribution,
+    score_volume,
+)
 from tallymark.operators.reports import side_by_side
 from tallymark.plans.quality.billing import daily_figures
 from tallymark.plans.quality.comparison import comparison_summary

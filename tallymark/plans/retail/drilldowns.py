@@ -114,8 +114,8 @@ def loyalty_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customer_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best customer of each region, by where they are now; ties included."""
-    sales = _customers(spark, data_dir).select("region", "customer_id", "customer_name", "total_sales")
-    return best_per_group(sales, ["region"], "total_sales")
+    best = best_per_group(_customers(spark, data_dir), ["region"], "total_sales")
+    return best.select("region", "customer_id", "customer_name", "total_sales")
 
 
 def segment_sales(spark: SparkSession, data_dir: str) -> DataFrame:

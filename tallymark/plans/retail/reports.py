@@ -5,8 +5,6 @@ with a large share of the lines never burdens a join. Where a report counts an i
 each of its dimension rows, the total is multiplied rather than the lines.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,28 +95,28 @@ class SalesReports:
     def customer_leaderboard(self) -> DataFrame:
         """Figures and ranks by sales. Ids are ranked, so an id's rows share one place."""
         ranked = with_ranks(self.totals, "total_sales").withColumnsRenamed(_SALES_RANKS)
-        rows = self._with_details(ranked).select("sales_rank", *_CUSTOMER, *_TOTALS, "sales_dense_rank")
-        return rows.orderBy("sales_rank")
+        return (
+            self._with_details(ranked)
+            .select("sales_rank", *_CUSTOMER, *_TOTALS, "sales_dense_rank")
+            .orderBy("sales_rank")
+        )
 
     def customer_sales_rank(self) -> DataFrame:
         """Ranks per id, name and segment, with sales counted once for each address."""
-        sales = self._multiplied(self.star.customers, self._sales(), "customer_id", ["customer_name", "segment"])
-        ranked = with_ranks(sales.drop("customer_id"), "total_sales")
+        ranked = with_ranks(self._sales_per_name_and("segment"), "total_sales")
         return ranked.withColumnsRenamed(_SALES_RANKS).orderBy("sales_rank")
 
     def customer_region_rank(self) -> DataFrame:
         """Ranks within a region per id and name, with sales counted once for each row there."""
-        sales = self._multiplied(self.star.customers, self._sales(), "customer_id", ["customer_name", "region"])
-        ranked = with_ranks(sales.drop("customer_id"), "total_sales", groups=["region"])
+        ranked = with_ranks(self._sales_per_name_and("region"), "total_sales", groups=["region"])
         rows = ranked.drop("dense_rank").withColumnRenamed("rank", "region_rank")
         return rows.orderBy(F.asc_nulls_last("region"), "region_rank")
 
     def top_product_per_category(self) -> DataFrame:
         """Each category's best-selling products, with sales counted once for each product row."""
-        sold = totals_per(self.star.orders, "product_id").select("product_id", "total_sales")
-        sales = self._multiplied(self.star.products, sold, "product_id", ["category"])
-        best = best_per_group(sales, ["category"], "total_sales")
-        return best.select("category", "product_id", "total_sales")
+        products = self.star.products.select("category", "product_id")
+        sales = self._multiplied(products, totals_per(self.star.orders, "product_id"), "product_id")
+        return best_per_group(sales, ["category"], "total_sales")
 
     def sales_vs_average(self) -> DataFrame:
         """Each order line against the mean line, from the greatest difference down."""
@@ -134,7 +132,7 @@ class SalesReports:
     def customer_order_ranking(self) -> DataFrame:
         """Each customer's order lines, numbered from the highest sales down."""
         lines = self.star.orders.select("customer_id", "order_id", "order_date", "sales")
-        order = [F.desc_nulls_last("sales"), F.asc_nulls_last("order_id"), F.asc_nulls_last("order_date")]
+        order = [F.desc_nulls_last("sales"), *map(F.asc_nulls_last, ("order_id", "order_date"))]
         return with_row_numbers(lines, order, "order_rank", groups=["customer_id"])
 
     def _sales(self) -> DataFrame:
@@ -144,13 +142,19 @@ class SalesReports:
         return self.star.attach(self.star.customers, figures, "customer_id")
 
     def _first_by_sales(self, order: Column, count: int) -> DataFrame:
-        return _first(self._with_details(self._sales()).select(*_CUSTOMER, "total_sales"), order, count)
-
-    def _multiplied(
-        self, dimension: DataFrame, sales: DataFrame, key: str, details: Sequence[str]
-    ) -> DataFrame:
-        rows = self.star.attach(key_counts(dimension, key, *details), sales, key)
-        return rows.select(key, *details, money_times("total_sales", "row_count").alias("total_sales"))
+        rows = self._with_details(self._sales()).select(*_CUSTOMER, "total_sales")
+        return _first(rows, order, count)
+
+    def _sales_per_name_and(self, detail: str) -> DataFrame:
+        customers = self.star.customers.select("customer_id", "customer_name", detail)
+        return self._multiplied(customers, self.totals, "customer_id").drop("customer_id")
+
+    def _multiplied(self, dimension: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+        """Each distinct row of ``dimension``, with its id's sales once for every copy of it."""
+        copies = key_counts(dimension, *dimension.columns)
+        rows = self.star.attach(copies, totals.select(key, "total_sales"), key)
+        multiplied = money_times("total_sales", "row_count").alias("total_sales")
+        return rows.select(*dimension.columns, multiplied)
 
 
 def _first(rows: DataFrame, order: Column, count: int) -> DataFrame:

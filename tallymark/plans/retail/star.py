@@ -10,6 +10,7 @@ from tallymark.operators.duplicates import key_counts, repeated_keys
 from tallymark.operators.reports import labelled
 from tallymark.operators.skew import balanced_join
 from tallymark.sources.lake import Lake
+from tallymark.sources.versions import folder_safe
 
 # The columns of each table, its id first.
 LAYOUT = {
@@ -65,7 +66,8 @@ class Star:
 
     def publish(self, lake: Lake, database: str) -> None:
         """Replace the three tables in a database of the session's catalog, for use from SQL."""
-        lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{at}}", at=lake.path(database))
+        folder = lake.path(folder_safe(database))
+        lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{at}}", at=folder)
         for name, rows in self.tables.items():
             rows.write.saveAsTable(f"`{database}`.{name}", lake.table_format, mode="overwrite")
 
@@ -75,13 +77,13 @@ class Star:
 
     def describe(self) -> DataFrame:
         """Per table: its rows, and how many of its ids are distinct, repeated or null."""
-        return labelled(
-            "table_name", {name: _id_census(rows, LAYOUT[name][0]) for name, rows in self.tables.items()}
-        )
+        census = {name: _id_census(rows, LAYOUT[name][0]) for name, rows in self.tables.items()}
+        return labelled("table_name", census)
 
     def fanout(self) -> DataFrame:
         """The ids with several dimension rows, and the sales that a join with them overstates."""
-        return labelled("dimension", {name: self._fanout(name) for name in ("customers", "products")})
+        audits = {name: self._fanout(name) for name in ("customers", "products")}
+        return labelled("dimension", audits)
 
     def _fanout(self, dimension: str) -> DataFrame:
         key = LAYOUT[dimension][0]

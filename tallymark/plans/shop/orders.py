@@ -61,7 +61,7 @@ def revenue_trend(cleaned: DataFrame) -> DataFrame:
 
 
 def run_analytics(lake: Lake, path: str, multiline: bool = True) -> DataFrame:
-    """Clean a CSV export, save it as CSV, and answer the three standing reports from what was saved."""
+    """Clean a CSV export, save it as CSV, and answer three reports from the saved orders."""
     delivered = read_csv(lake.spark, path, SHOP_ORDERS.types, multiline)
     saved = write_csv(clean_orders(delivered), lake.path(CLEANED_ORDERS))
     active = active_per_month(saved).select(

@@ -24,16 +24,21 @@ def cohorts(orders: DataFrame) -> DataFrame:
     Both windows run over one row per month, however much a customer orders.
     """
     visits = orders.select("customer", month_of("order_date").alias("month")).dropna().distinct()
-    since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    since = _month_number("month") - _month_number("cohort_month")
+    cohort = Window.partitionBy("cohort_month")
     return (
         visits.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer")))
         .groupBy("cohort_month", since.alias("months_since"))
         .agg(F.count("*").alias("active_customers"))
-        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
+        .withColumn("cohort_size", F.max("active_customers").over(cohort))
         .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
     )
 
 
+def _month_number(day: str) -> Column:
+    return 12 * F.year(day) + F.month(day)
+
+
 def buying_habits(cleaned: DataFrame) -> DataFrame:
     """How recently, how often and how much each customer bought, as of the latest order of all."""
     habits = materialize(
@@ -60,7 +65,8 @@ def behaviour_clusters(cleaned: DataFrame, count: int = 4) -> DataFrame:
     scaled = standardized(habits, [F.log1p(F.greatest(name, F.lit(0))) for name in figures])
     features = {f"scaled_{name}": value for name, value in zip(figures, scaled)}
     numbered = with_row_numbers(habits, [F.col("recency_days"), F.col("customer")], "place")
-    points = materialize(numbered.withColumns({**features, "start": _tile(numbered, "place", count)}))
+    by_recency = _tile(numbered, "place", count)
+    points = materialize(numbered.withColumns({**features, "start": by_recency}))
     cluster = refine_clusters(points, list(features), F.col("start"), count)
     return points.select(*habits.columns, cluster.alias("cluster"))
 

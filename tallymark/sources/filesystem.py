@@ -18,7 +18,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the folders matching a glob whose write has run to its end."""
     file_system, markers = _locate(spark, f"{pattern}/_SUCCESS")
-    return [found.getPath().getParent().getName() for found in file_system.globStatus(markers) or ()]
+    found = file_system.globStatus(markers) or ()
+    return [marker.getPath().getParent().getName() for marker in found]
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -18,7 +18,7 @@ from tallymark.sources.versions import VersionedTable, folder_safe
 class Lake:
     """The tables of a job, with names such as ``bronze/crm`` or ``gold/daily_reconciliation``.
 
-    ``table_format`` is one of Spark's file formats with typed columns, such as ``parquet`` or ``orc``.
+    ``table_format`` is a file format with typed columns, such as ``parquet`` or ``orc``.
     """
 
     spark: SparkSession

@@ -51,7 +51,8 @@ class VersionedTable:
             return self.spark.read.load(self._folder(versions[-1]), "parquet", self.schema)
         if number is None and self.schema:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        raise LookupError(f"{self.path} has no finished version {'yet' if number is None else number}")
+        wanted = "yet" if number is None else number
+        raise LookupError(f"{self.path} has no finished version {wanted}")
 
     def add(self, rows: DataFrame, label: str) -> None:
         """Store ``rows`` as the next version, unless a version with this label is finished."""

@@ -1,18 +1,21 @@
-"""All billing streams together: from arriving CSV files through bronze and silver to the watches."""
+"""All billing streams: from arriving CSV files through bronze and silver to the watches."""
 
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymark.plans.quality.systems import BILLING
 from tallymark.sources.lake import Lake
+from tallymark.sources.scratch import materialize
 from tallymark.streaming import layers, watches
 
 
 def follow_billing(lake: Lake, inbox: str, every: str | None = None) -> None:
     """Take in what has arrived in ``inbox``; with an interval, go on until a stream fails.
 
-    The watches compare with the silver CRM and analytics tables of the batch job.
+    The watches compare with the batch job's silver CRM and analytics tables as they are at the
+    start. They work on copies, so that job may replace the tables meanwhile.
     """
-    crm, analytics = lake.read("silver/crm"), lake.read("silver/analytics")
+    crm = materialize(lake.read("silver/crm").select("customer_id"))
+    analytics = materialize(lake.read("silver/analytics"))
 
     def catch_up(*queries: StreamingQuery) -> None:
         wait = StreamingQuery.processAllAvailable if every else StreamingQuery.awaitTermination

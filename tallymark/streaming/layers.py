@@ -11,7 +11,7 @@ from tallymark.plans.quality.bronze import LINEAGE_SCHEMA, with_lineage
 from tallymark.plans.quality.systems import BILLING, System
 from tallymark.sources.csv_files import stream_csv
 from tallymark.sources.lake import Lake
-from tallymark.streaming.runner import batch_label, start
+from tallymark.streaming.runner import batch_label, start_stream
 
 DISTINCT_BILLING = "live/distinct/billing"
 
@@ -24,7 +24,9 @@ def silver_table(system: System) -> str:
     return f"live/silver/{system.name}"
 
 
-def ingest_files(lake: Lake, system: System, inbox: str, every: str | None = None) -> StreamingQuery:
+def ingest_files(
+    lake: Lake, system: System, inbox: str, every: str | None = None
+) -> StreamingQuery:
     """Append each CSV file that arrives in ``inbox`` to bronze, once, with its lineage."""
     arriving = stream_csv(lake.spark, inbox, system.export.types)
     return _append(lake, bronze_table(system), with_lineage(arriving), every)
@@ -44,7 +46,7 @@ def refine_rows(
 
 def _append(lake: Lake, table: str, rows: DataFrame, every: str | None) -> StreamingQuery:
     writer = rows.writeStream.format(lake.table_format).option("path", lake.path(table))
-    return start(writer, lake, table, every)
+    return start_stream(writer, lake, table, every)
 
 
 def drop_redeliveries(lake: Lake, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -61,13 +63,13 @@ def drop_redeliveries(lake: Lake, bronze: DataFrame, every: str | None = None) -
             months = [month for (month,) in rows.select("month").distinct().collect()]
             stored = lake.read(DISTINCT_BILLING, schema=f"{rows.schema.toDDL()}, batch string")
             earlier = stored.where(F.col("month").isin(months) & (F.col("batch") != label))
-            same = [records[name].eqNullSafe(earlier[name]) for name in BILLING.expected]
-            records = records.join(earlier, same, "left_anti")
+            # Finding the repeats first lets Spark check a small batch without shuffling history.
+            records = records.subtract(earlier.select(*rows.columns).intersect(records))
         lake.append_batch(DISTINCT_BILLING, label, records, partition_by="month")
 
     month = F.coalesce(month_of(parse_date("transaction_date")).cast("string"), F.lit("undated"))
     records = bronze.select(*BILLING.expected, month.alias("month"))
-    return start(records.writeStream.foreachBatch(append_new), lake, DISTINCT_BILLING, every)
+    return start_stream(records.writeStream.foreachBatch(append_new), lake, DISTINCT_BILLING, every)
 
 
 def delivery_days(silver_billing: DataFrame) -> DataFrame:

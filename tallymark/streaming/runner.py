@@ -5,7 +5,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallymark.sources.lake import Lake
 
 
-def start(writer: DataStreamWriter, lake: Lake, table: str, every: str | None) -> StreamingQuery:
+def start_stream(
+    writer: DataStreamWriter, lake: Lake, table: str, every: str | None
+) -> StreamingQuery:
     """Start the stream that feeds ``table``, with its checkpoint in the same lake.
 
     It looks for input at an interval such as ``"5 minutes"``. Without one, it takes what has

@@ -20,7 +20,7 @@ from tallymark.plans.quality.incremental import DailyLedger
 from tallymark.plans.quality.reconciliation import TOLERANCE, compare_days
 from tallymark.sources.lake import Lake
 from tallymark.sources.versions import VersionedTable
-from tallymark.streaming.runner import batch_label, start
+from tallymark.streaming.runner import batch_label, start_stream
 
 COMPARISON = "live/gold/daily_reconciliation"
 DAILY_BILLING = "live/gold/daily_billing"
@@ -36,7 +36,9 @@ class ReconciliationWatch:
     lake: Lake
     tolerance: float = TOLERANCE
 
-    def start(self, billing: DataFrame, analytics: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, billing: DataFrame, analytics: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         """Follow a stream of cleaned billing rows against a cleaned analytics table."""
         ledger = DailyLedger(self.lake, DAILY_BILLING)
 
@@ -45,7 +47,8 @@ class ReconciliationWatch:
             ledger.apply({label: rows})
             self._table.add(compare_days(ledger.figures(), analytics, self.tolerance), label)
 
-        return start(completed(billing).writeStream.foreachBatch(revise), self.lake, COMPARISON, every)
+        writer = completed(billing).writeStream.foreachBatch(revise)
+        return start_stream(writer, self.lake, COMPARISON, every)
 
     def current(self) -> DataFrame:
         return self._table.read()
@@ -69,7 +72,7 @@ class VolumeWatch:
             self._table.add(volume_alerts(counts, self.limits), batch_label(batch_id))
 
         writer = rows_per_day(billing, "transaction_date").writeStream.outputMode("complete")
-        return start(writer.foreachBatch(revise), self.lake, ALERTS, every)
+        return start_stream(writer.foreachBatch(revise), self.lake, ALERTS, every)
 
     def current(self) -> DataFrame:
         return self._table.read()
@@ -92,9 +95,11 @@ class OrphanWatch:
             label = batch_label(batch_id)
             if not self._table.has(label):
                 found = unmatched(rows, crm, "customer_id")
-                self._table.add(self._tally(self.lake.append_batch(ORPHAN_ROWS, label, found)), label)
+                stored = self.lake.append_batch(ORPHAN_ROWS, label, found)
+                self._table.add(self._tally(stored), label)
 
-        return start(billing.writeStream.foreachBatch(revise), self.lake, ORPHAN_TALLY, every)
+        writer = billing.writeStream.foreachBatch(revise)
+        return start_stream(writer, self.lake, ORPHAN_TALLY, every)
 
     def current(self) -> DataFrame:
         return self._table.read().withColumn("total_amount", F.round("total_amount", 2))
@@ -136,4 +141,4 @@ def follow_changes(
     def merge(rows: DataFrame, batch_id: int) -> None:
         history.merge(rows, batch_label(batch_id))
 
-    return start(changes.writeStream.foreachBatch(merge), history.lake, history.name, every)
+    return start_stream(changes.writeStream.foreachBatch(merge), history.lake, history.name, every)

@@ -109,7 +109,8 @@ def _delivered_file(rng: random.Random, name: str) -> tuple:
         "status": '"a,""b"" "',
     }
     strays = ["", '""', '"', 'a"b', '"a"b', "1e3", "2023-02-30", "2023-1-2", "9" * 20, "N/A", "\r"]
-    header = rng.choices([*usual, *usual, "_no", "Amount", " status", "", "note"], k=rng.randrange(6))
+    names = [*usual, *usual, "_no", "Amount", " status", "", "note"]
+    header = rng.choices(names, k=rng.randrange(6))
     lines = [",".join(header)]
     for _ in range(rng.randrange(5)):
         fields = [usual.get(n, "1") if rng.random() < 0.8 else rng.choice(strays) for n in header]

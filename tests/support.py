@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_SPARK_TYPES = {"varchar": "string", "integer": "int"}
+_SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def local_session(folder: Path) -> SparkSession:
@@ -109,7 +109,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     with sql_over(data_dir) as connection:
         expected = connection.sql(sql)
         kinds = (str(kind).lower() for kind in expected.types)
-        types = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, kinds)]
+        types = list(zip(expected.columns, (_SPARK_TYPES.get(kind, kind) for kind in kinds)))
         assert frame.dtypes == types, (frame.dtypes, types)
         assert_rows(frame, expected.fetchall())
 

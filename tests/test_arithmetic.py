@@ -32,7 +32,8 @@ def test_exact_sum_at_the_edges(spark, amounts, expected):
 
 def test_percentage_rounds_halves_up(spark):
     shares = frame_of(spark, [(1, 32), (107, 4000), (0, 5), (1, 0)], "part bigint, whole bigint")
-    assert rows_of(shares.select(percentage("part", "whole"))) == [(3.13,), (2.68,), (0.0,), (None,)]
+    percentages = rows_of(shares.select(percentage("part", "whole")))
+    assert percentages == [(3.13,), (2.68,), (0.0,), (None,)]
 
 
 def test_relative_difference_needs_a_baseline(spark):

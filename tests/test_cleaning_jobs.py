@@ -21,7 +21,8 @@ def exported(lake, name):
 def test_bonus_list_counts_the_eligible_before_dropping_the_incomplete(lake, tmp_path):
     staff = (
         "id,name,age,salary,department\n"
-        "1, Ada ,26,1000,\n1, Ada ,26,1000,\n2,Bo,25,1000,x\n3,,40,1000,x\n4,Cy,40,NaN,x\n5,Di,,1,x\n"
+        "1, Ada ,26,1000,\n1, Ada ,26,1000,\n"
+        "2,Bo,25,1000,x\n3,,40,1000,x\n4,Cy,40,NaN,x\n5,Di,,1,x\n"
     )
     result = bonuses.export_bonuses(lake, write_text(tmp_path / "staff.csv", staff))
     award = (1, " Ada ", 26, 1000.0, 100.0, "staff")

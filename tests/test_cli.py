@@ -62,7 +62,8 @@ def test_jobs_on_one_export(spark, run, lake, command, table, shows):
 
 def test_files_of_unknown_layout(run, lake):
     write_raw_files(lake)
-    assert "total_revenue  |3       |double" in run("profile", "--input", lake.path("raw/analytics"))
+    profile = run("profile", "--input", lake.path("raw/analytics"))
+    assert "total_revenue  |3       |double" in profile
     assert "bad_value|2" in run("landing", "--base", lake.base, "--input", lake.path("raw"))
 
 

@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallymark.operators.components import connected_components, shared_key_links
 from tests.support import assert_rows, frame_of, merged_sets
@@ -24,6 +23,6 @@ def test_components(spark, shape):
 
 
 def test_a_shared_key_gives_a_link_per_member_rather_than_per_pair(spark, no_broadcast):
-    members = spark.range(0, 6000, numPartitions=8).withColumn("key", F.when(F.col("id") < 2000, "k"))
+    members = spark.range(6000, numPartitions=8).selectExpr("id", "if(id < 2000, 'k', NULL) key")
     links = shared_key_links(members, "id", "key")
     assert_rows(links, [(0, member) for member in range(2000)])

@@ -45,7 +45,7 @@ def test_a_period_of_equal_amounts_has_no_deviation_to_shift_from(spark):
 @pytest.mark.parametrize("days", [1, 5, 100])
 def test_weekly_trend_is_the_least_squares_fit(spark, days):
     rng = random.Random(days)
-    counts = [50 + day + 9 * (day % 7) + rng.randrange(5) + 300 * (day == 40) for day in range(days)]
+    counts = [50 + d + 9 * (d % 7) + rng.randrange(5) + 300 * (d == 40) for d in range(days)]
     design = np.array([[day, *(day % 7 == weekday for weekday in range(7))] for day in range(days)])
     fitted = design @ np.linalg.lstsq(design, counts)[0]
     expected = [(START + timedelta(d), counts[d], float(fitted[d]), d == 40) for d in range(days)]

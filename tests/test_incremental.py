@@ -50,13 +50,14 @@ def test_late_rows_revise_their_day_and_no_delivery_counts_twice(spark, lake, mo
 def history(spark, lake):
     rows = [(1, "old"), (1, "older"), (2, "same"), (3, "idle"), (3, "idle"), (None, "no id")]
     history = CustomerHistory(lake)
-    history.start_from(frame_of(spark, [(*row, None, None, None) for row in rows], CRM_CUSTOMERS.schema))
+    history.start_from(frame_of(spark, rows, "customer_id bigint, name string"))
     return history
 
 
 @pytest.fixture
 def feed(spark):
-    changes = [(1, 5, 1, "new"), (1, 5, 2, "same"), (1, 5, None, "lost"), (3, 4, 1, "stale"), (3, 6, 4, "joined")]
+    changes = [(1, 5, 1, "new"), (1, 5, 2, "same"), (1, 5, None, "lost")]
+    changes += [(3, 4, 1, "stale"), (3, 6, 4, "joined")]
     rows = [
         (number, batch, datetime(2025, 1, day), customer, name, None, None, None)
         for number, (batch, day, customer, name) in enumerate(changes)
@@ -68,13 +69,20 @@ def test_a_late_older_change_overrides_nothing(history, feed):
     history.merge_batches(feed)
     assert_rows(
         history.table.read().select("customer_id", "name", "action").distinct(),
-        [(1, "new", "kept"), (2, "same", "kept"), (3, "idle", "kept"), (None, "no id", "kept"), (4, "joined", "inserted")],
+        [
+            (1, "new", "kept"),
+            (2, "same", "kept"),
+            (3, "idle", "kept"),
+            (4, "joined", "inserted"),
+            (None, "no id", "kept"),
+        ],
     )
     assert_rows(history.describe(), [(0, 6, 3, 0, False), (1, 5, 3, 1, False), (2, 6, 4, 1, True)])
     assert_rows(history.lake.read("crm/rejected_changes").select("name"), [("lost",)])
     assert_rows(row_differences(history.as_of(1), history.as_of(2)), [])
+    first_batch = row_differences(history.as_of(0), history.as_of(1))
     assert_rows(
-        row_differences(history.as_of(0), history.as_of(1)).select("name", "copies_before", "copies_after"),
+        first_batch.select("name", "copies_before", "copies_after"),
         [("old", 1, 0), ("older", 1, 0), ("new", 0, 1)],
     )
 

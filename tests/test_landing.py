@@ -30,8 +30,8 @@ def test_very_long_lines_are_read_whole(spark):
 
 
 def test_a_folder_of_files_is_inspected_and_loaded(spark, lake, tmp_path):
-    content = '\ufeffamount,transaction_date,note,_no\r\n"1.5",2024-1-2,x,1\r\n\r\nN/A,,,2\r\n1,"x\r\n'
-    write_text(tmp_path / "inbox/billing/a.csv", content)
+    lines = ["\ufeffamount,transaction_date,note,_no", '"1.5",2024-1-2,x,1', "", "N/A,,,2", '1,"x']
+    write_text(tmp_path / "inbox/billing/a.csv", "\r\n".join(lines) + "\r\n")
     write_text(tmp_path / "inbox/crm/a.csv", "city,signup_date,email,name,customer_id")
     deliveries.run_intake(lake, deliveries.read_deliveries(spark, str(tmp_path / "inbox")))
 

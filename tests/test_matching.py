@@ -30,6 +30,7 @@ def test_names_lose_what_does_not_tell_people_apart(spark):
 
 
 def test_a_match_needs_a_close_name_and_a_shared_clue(spark, no_broadcast):
+    no_names = ["unknown", "UNKNOWN", None, "", "?"]
     crm = [
         (1, "Marla Vossberg", "marla@example.com", None, "Elm Ford"),
         (1, "Marla Vossberg", "marla@example.com", None, "Elm Ford"),
@@ -37,8 +38,7 @@ def test_a_match_needs_a_close_name_and_a_shared_clue(spark, no_broadcast):
         (4, "Marla Vossberg", None, None, "Far Bay"),
         (5, "Odo Quillfeather", "marla@example.com", date(2020, 1, 1), "Elm Ford"),
         (None, "Marla Vossberg", "marla@example.com", None, "Elm Ford"),
-        *((number, name, None, None, "Elm Ford") for number, name in [(6, "unknown"), (7, "UNKNOWN")]),
-        *((number, name, None, None, "Elm Ford") for number, name in [(8, None), (9, ""), (10, "?")]),
+        *((number, name, None, None, "Elm Ford") for number, name in enumerate(no_names, 6)),
         *((number, "Ilse Tarnwick", None, None, " n/a") for number in (11, 12)),
     ]
     billing = [
@@ -70,7 +70,7 @@ def test_long_names_are_compared_to_their_end(spark):
 def test_keys_find_the_same_people_as_comparing_all_pairs(spark):
     rng = random.Random(2)
     records = [
-        (number, "".join(rng.choices("abc", k=rng.randint(7, 9))), None, None, rng.choice(["x", "y"]))
+        (number, "".join(rng.choices("abc", k=rng.randint(7, 9))), None, None, rng.choice("xy"))
         for number in range(250)
     ]
 
@@ -100,9 +100,10 @@ def test_planted_duplicates_are_found_and_namesakes_are_left_apart(spark):
         return name[:at] + rng.choice(slips) + name[at + 2 :]
 
     given, family, cities = words(60), words(300), words(40)
+    names = [f"{rng.choice(given)} {rng.choice(family)}" for _ in range(20_000)]
     people = [
-        (n, f"{rng.choice(given)} {rng.choice(family)}", f"{n}@example.com", None, rng.choice(cities))
-        for n in range(20_000)
+        (number, name, f"{number}@example.com", None, rng.choice(cities))
+        for number, name in enumerate(names)
     ]
     namesakes = len(people) - len({(person[1], person[4]) for person in people})
     assert namesakes > 200
@@ -118,5 +119,6 @@ def test_planted_duplicates_are_found_and_namesakes_are_left_apart(spark):
 
 def test_one_person_may_hold_a_third_of_all_ids(spark, no_broadcast):
     records = [(n, "Marla Vossberg", "m@example.com", None, None) for n in range(1000)]
-    records += [(n, f"Someone {n * 7919}", f"{n}@example.com", None, None) for n in range(1000, 3000)]
+    others = range(1000, 3000)
+    records += [(n, f"Someone {n * 7919}", f"{n}@example.com", None, None) for n in others]
     assert people_among(spark, records) == dict.fromkeys(range(1000), 0)

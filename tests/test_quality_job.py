@@ -34,7 +34,11 @@ METRICS = {
         "avg_revenue_diff_pct": 25,
     },
 }
-EXPECTED = [(s, name, float(value)) for s, named in METRICS.items() for name, value in named.items()]
+EXPECTED = [
+    (stage, metric, float(value))
+    for stage, figures in METRICS.items()
+    for metric, value in figures.items()
+]
 
 
 @pytest.fixture

@@ -63,10 +63,8 @@ def test_a_second_address_repeats_sales_unless_keys_are_made_unique(lake, export
 def test_a_published_star_answers_sql(spark, lake):
     for sales in (Decimal(1), Decimal(2)):
         export = lines(spark, {"customer_id": "c1", "region": "West", "sales": sales})
-        Star.split(export).publish(lake, "published_star")
-    answer = spark.sql(
-        "SELECT region, sales FROM published_star.orders JOIN published_star.customers USING (customer_id)"
-    )
+        Star.split(export).publish(lake, "shown")
+    answer = spark.sql("SELECT region, sales FROM shown.orders NATURAL JOIN shown.customers")
     assert_rows(answer, [("West", 2)])
 
 

@@ -18,7 +18,7 @@ def squared_error(groups):
 
 
 def check_clusters(cleaned):
-    customers = sorted(behaviour_clusters(cleaned).collect(), key=lambda c: (c.recency_days, c.customer))
+    customers = behaviour_clusters(cleaned).orderBy("recency_days", "customer").collect()
 
     orders = defaultdict(list)
     for order in cleaned.dropna(subset=["customer", "order_date"]).collect():

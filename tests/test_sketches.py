@@ -38,7 +38,8 @@ def test_summary_per_status(spark, data_dir):
     assert {row.status for row in summary} == set(amounts)
     for row in summary:
         values = amounts[row.status]
-        assert (row.value_count, row.min_value, row.max_value) == (len(values), min(values), max(values))
+        assert row.value_count == len(values)
+        assert (row.min_value, row.max_value) == (min(values), max(values))
         assert row.mean_value == pytest.approx(statistics.mean(values))
         assert row.std_value == pytest.approx(statistics.stdev(values))
         for name, share in {"p25": 0.25, "p50": 0.5, "p75": 0.75}.items():
@@ -51,7 +52,8 @@ def test_quantiles_per_period(spark, data_dir):
     amounts = defaultdict(list)
     for day, amount in rows:
         amounts[(latest - day).days // 90].append(amount)
-    periods = {row.period: row for row in monitoring.approx_quantile_drift(spark, data_dir).collect()}
+    tracked = monitoring.approx_quantile_drift(spark, data_dir).collect()
+    periods = {row.period: row for row in tracked}
     assert set(periods) == set(amounts)
     for period, row in periods.items():
         assert row.row_count == len(amounts[period])
@@ -68,7 +70,7 @@ def test_active_customers(spark, data_dir):
         if row.status == "completed" and None not in (row.customer_id, row.transaction_date):
             payers[row.transaction_date].append(row.customer_id)
     days = monitoring.approx_active_customers(spark, data_dir).collect()
-    assert {day.date: day.row_count for day in days} == {day: len(ids) for day, ids in payers.items()}
+    assert {day.date: day.row_count for day in days} == {d: len(ids) for d, ids in payers.items()}
     for day in days:
         window = (payers.get(day.date - timedelta(age), ()) for age in range(30))
         assert_about(day.daily_customers, len(set(payers[day.date])))
@@ -94,7 +96,8 @@ def test_cardinality_of_large_blank_and_null_columns(spark):
 
 def test_heavy_hitters_are_found_even_at_the_limit_among_many_rare_keys(spark):
     rows = spark.range(0, 40_000, numPartitions=7).selectExpr(
-        "CASE WHEN id % 200 = 0 THEN -1 WHEN id < 200 THEN -2 WHEN id % 3 = 0 THEN -3 ELSE id END AS key"
+        "CASE WHEN id % 200 = 0 THEN -1 WHEN id < 200 THEN -2 WHEN id % 3 = 0 THEN -3 "
+        "ELSE id END AS key"
     )
     counts = Counter(row.key for row in rows.collect())
     assert (counts[-1], counts[-2]) == (200, 199)

@@ -23,8 +23,9 @@ def lookup(spark):
 
 
 def test_only_the_hot_key_is_split(skewed):
-    assert list(hot_keys(skewed, "key")) == [7]
-    assert hot_keys(skewed.limit(0), "key") == {}
+    (hashed,) = skewed.where("key = 7").select(F.xxhash64("key")).first()
+    assert list(hot_keys(skewed, ["key"])) == [hashed]
+    assert hot_keys(skewed.limit(0), ["key"]) == {}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

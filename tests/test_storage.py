@@ -56,8 +56,8 @@ def test_versions_never_change(spark, lake):
 def test_an_unfinished_version_is_not_shown_and_is_written_anew(spark, lake):
     table = lake.versioned("numbers")
     table.add(spark.range(1), "first")
-    unfinished = spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(f"{table.path}/000001_second")
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    spark.range(9).write.options(**unmarked).parquet(f"{table.path}/000001_second")
     assert_rows(table.read(), [(0,)])
 
     table.add(spark.range(3, 4), "second")

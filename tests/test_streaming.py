@@ -1,5 +1,6 @@
 """Each stream ends up with the batch answer, whatever the cut into batches and despite failures."""
 
+from functools import partial
 from itertools import count
 
 import pytest
@@ -25,7 +26,7 @@ def feed(spark, odd_tables, tmp_path, monkeypatch):
     repeats a micro-batch whose output is already stored.
     """
 
-    def run(table, start, last_write=None):
+    def run(table, start, last_write=(VersionedTable, "add")):
         rows, inbox = table.read(spark, odd_tables).collect(), str(tmp_path / "inbox")
         for part in range(3):
             frame_of(spark, rows[part::3], table.schema).write.parquet(table.path(inbox), "append")
@@ -59,26 +60,26 @@ def test_each_file_is_ingested_once(lake, tmp_path):
 
 
 def test_silver_gets_every_row_once(lake, feed, odd_tables):
-    feed(BILLING_TRANSACTIONS, lambda rows: layers.refine_rows(lake, BILLING, rows))
+    feed(BILLING_TRANSACTIONS, lambda rows: layers.refine_rows(lake, BILLING, rows), None)
     silver = lake.read(layers.silver_table(BILLING))
     assert_matches_sql(silver, statement("clean_billing"), odd_tables)
 
 
 def test_redeliveries_are_dropped(lake, feed, odd_tables):
-    feed(BILLING_TRANSACTIONS, lambda rows: layers.drop_redeliveries(lake, rows), (Lake, "append_batch"))
+    feed(BILLING_TRANSACTIONS, partial(layers.drop_redeliveries, lake), (Lake, "append_batch"))
     records = lake.read(layers.DISTINCT_BILLING).select(*BILLING.expected)
     assert_matches_sql(records, statement("stream_deduplicate_billing"), odd_tables)
 
 
 def test_reconciliation_stays_current(spark, lake, feed, odd_tables):
     watch, analytics = watches.ReconciliationWatch(lake), ANALYTICS.read_clean(spark, odd_tables)
-    feed(BILLING_TRANSACTIONS, lambda rows: watch.start(BILLING.clean(rows), analytics), (VersionedTable, "add"))
+    feed(BILLING_TRANSACTIONS, lambda rows: watch.start(BILLING.clean(rows), analytics))
     assert_matches_sql(watch.current(), statement("daily_reconciliation"), odd_tables)
 
 
 def test_orphans_are_kept_and_tallied(spark, lake, feed, odd_tables, no_broadcast):
     watch, crm = watches.OrphanWatch(lake), CRM_CUSTOMERS.read(spark, odd_tables)
-    feed(BILLING_TRANSACTIONS, lambda rows: watch.start(BILLING.clean(rows), crm), (VersionedTable, "add"))
+    feed(BILLING_TRANSACTIONS, lambda rows: watch.start(BILLING.clean(rows), crm))
     assert_matches_sql(watch.current(), statement("stream_orphan_watch"), odd_tables)
     detail = lake.read(watches.ORPHAN_ROWS).drop("batch")
     assert_matches_sql(detail, statement("orphan_records"), odd_tables)
@@ -86,15 +87,16 @@ def test_orphans_are_kept_and_tallied(spark, lake, feed, odd_tables, no_broadcas
 
 def test_volume_alerts_match_the_batch_answer(lake, feed, odd_tables):
     watch = watches.VolumeWatch(lake)
-    feed(BILLING_TRANSACTIONS, lambda rows: watch.start(BILLING.clean(rows)), (VersionedTable, "add"))
+    feed(BILLING_TRANSACTIONS, lambda rows: watch.start(BILLING.clean(rows)))
     assert_matches_sql(watch.current(), statement("stream_volume_alerts"), odd_tables)
 
 
 def test_changes_merge_in_any_order(spark, lake, feed, odd_tables):
     history = CustomerHistory(lake)
     history.start_from(CRM_CUSTOMERS.read(spark, odd_tables))
-    feed(CRM_UPDATES, lambda rows: watches.follow_changes(history, rows), (VersionedTable, "add"))
-    merged = history.table.read().select(*CRM_CUSTOMERS.columns, F.col("change_id").alias("last_change_id"))
+    feed(CRM_UPDATES, lambda rows: watches.follow_changes(history, rows))
+    last_change = F.col("change_id").alias("last_change_id")
+    merged = history.table.read().select(*CRM_CUSTOMERS.columns, last_change)
     assert_matches_sql(merged, statement("stream_merge_upsert"), odd_tables)
     without_id = CRM_UPDATES.read(spark, odd_tables).where("customer_id IS NULL")
     assert lake.read("crm/rejected_changes").count() == without_id.count()
@@ -102,7 +104,7 @@ def test_changes_merge_in_any_order(spark, lake, feed, odd_tables):
 
 def test_a_late_row_withdraws_an_alert(spark, lake, tmp_path):
     watch, inbox = watches.VolumeWatch(lake), str(tmp_path / "inbox")
-    days = spark.range(33).selectExpr("id", "date_add(DATE '2024-01-01', int(id)) AS transaction_date")
+    days = spark.range(33).selectExpr("id", "DATE '2024-01-01' + int(id) AS transaction_date")
 
     def alerts_after(arriving):
         days.where(arriving).write.parquet(inbox, "append")
