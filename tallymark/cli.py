@@ -4,12 +4,14 @@ Each command is one job. It replaces its tables under --base and shows its repor
 """
 
 import inspect
+import json
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymark import registry
+from tallymark.operators.drift import DriftLimits
 from tallymark.operators.profiling import column_profile
 from tallymark.plans.catalog.listings import export_catalog
 from tallymark.plans.catalog.price_list import run_price_report
@@ -19,7 +21,9 @@ from tallymark.plans.quality.incremental import DailyLedger
 from tallymark.plans.quality.reconciliation import TOLERANCE
 from tallymark.plans.quality.stages import QualityJob
 from tallymark.plans.quality.systems import BILLING, SYSTEMS
+from tallymark.plans.quality.trust import TrustWeights
 from tallymark.plans.retail.analysis import run_analysis
+from tallymark.plans.retail.star import Star
 from tallymark.plans.shop.orders import run_analytics
 from tallymark.plans.staff.bonuses import DEFAULT_SCHEME, BonusScheme, export_bonuses
 from tallymark.sources.csv_files import read_csv, read_csv_inferring
@@ -56,9 +60,12 @@ _OPTIONS = {
         "help": "no value holds a line break, so large files may be split among tasks",
     },
     "--tolerance": {"type": float, "default": TOLERANCE, "help": "as a fraction of billing"},
+    "--weights": {"type": json.loads, "default": {}, "help": "as JSON, by trust component"},
+    "--limits": {"type": json.loads, "default": {}, "help": 'of drift, such as {"z_score": 4}'},
     "--run-id": {"help": "give a stopped run's id again to continue it"},
     "--label": {"required": True, "help": "names the delivery, which then counts only once"},
     "--unique-keys": {"action": "store_true", "help": "keep one dimension row per id"},
+    "--publish": {"metavar": "DATABASE", "help": "also store the star as catalog tables"},
     "--tag": {"default": DEFAULT_SCHEME.tag, "help": "marks the exported rows"},
     "--every": {"help": "keep running at an interval such as '5 minutes'; else catch up and stop"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
@@ -112,10 +119,11 @@ def quality(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.run(args.run_id)
 
 
-@_command(*_LAKE, "--tolerance")
+@_command(*_LAKE, "--tolerance", "--weights", "--limits")
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store billing's volume and distribution drift and the trust score, from silver."""
-    return QualityJob(_lake(spark, args), tolerance=args.tolerance).score()
+    settings = {"limits": DriftLimits(**args.limits), "weights": TrustWeights(**args.weights)}
+    return QualityJob(_lake(spark, args), tolerance=args.tolerance, **settings).score()
 
 
 @_command(*_LAKE)
@@ -149,10 +157,14 @@ def landing(spark: SparkSession, args: Namespace) -> DataFrame:
     return deliveries.run_intake(_lake(spark, args), files).groupBy("outcome").count()
 
 
-@_command(*_LAKE, "--input", "--unique-keys", "--single-line")
+@_command(*_LAKE, "--input", "--unique-keys", "--publish", "--single-line")
 def retail(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the retail export, split it into a star and store all its reports."""
-    return run_analysis(_lake(spark, args), args.input, args.unique_keys, args.multiline)
+    lake = _lake(spark, args)
+    control_totals = run_analysis(lake, args.input, args.unique_keys, args.multiline)
+    if args.publish:
+        Star.read(lake).publish(lake, args.publish)
+    return control_totals
 
 
 @_command(*_LAKE, "--input", "--single-line")

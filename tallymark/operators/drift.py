@@ -128,6 +128,7 @@ def score_distribution(days: DataFrame, limits: DriftLimits = DEFAULT_LIMITS) ->
 
 
 def _pooled(days: DataFrame, period_days: int) -> DataFrame:
+    """Each full period's moments: its variance is that within its days plus that between them."""
     span = days.agg(F.struct(F.min("date").alias("first"), F.max("date").alias("last"))).scalar()
     size, in_period = F.col("size"), Window.partitionBy("period")
     placed = (
@@ -152,6 +153,7 @@ def track_quantiles(
 ) -> DataFrame:
     """The rough median and upper quantiles of an amount per period, and the median's shift."""
     latest = rows.agg(F.max(F.when(F.col(amount).isNotNull(), F.col(day)))).scalar()
+    # Unusable rows are left out by the count, not by a filter, which would parse their text twice.
     periods = (
         rows.withColumn("period", _period(F.col(day), latest, limits.period_days))
         .groupBy("period")

@@ -34,7 +34,8 @@ class CustomerHistory:
 
     def start_from(self, export: DataFrame) -> None:
         """Store a full export as version 0, unless the history has already begun."""
-        self.table.add(unchanged(with_absent_columns(export, _ROW).select(*_ROW)), "export")
+        if not self.table.versions():
+            self.table.add(unchanged(with_absent_columns(export, _ROW).select(*_ROW)), "export")
 
     def merge(self, changes: DataFrame, label: str) -> None:
         """Add the version that ``changes`` lead to; those without a customer id are set aside."""

@@ -17,6 +17,7 @@ from tallymark.sources.lake import Lake
 DELIVERED_BILLING = "landing/billing"
 
 _BILLING_RULES = {"transaction_id": parse_bigint, "customer_id": parse_bigint, **BILLING.rules}
+_LINES_PER_BLOCK = 1000
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,41 +49,45 @@ def header_drift(files: DataFrame, systems: Sequence[System] = SYSTEMS) -> DataF
     )
 
 
-def records(files: DataFrame) -> DataFrame:
-    """Each non-empty line below a header, with its ``fields``; null if it is malformed."""
-    content = F.col("content")
+def parsed_lines(files: DataFrame) -> DataFrame:
+    """Each non-empty line with its ``fields``, which are null for a header or a malformed line.
+
+    The lines are dealt out in blocks first, so that one huge file is parsed by many tasks.
+    """
+    content, index = F.col("content"), F.col("index")
     lines = (
         files.withColumn("header", header_of(content))
         .select("file_name", "header", F.posexplode(lines_of(content)).alias("index", "line"))
-        .where((F.col("index") > 0) & (F.col("line") != ""))
+        .where(F.col("line") != "")
+        .repartition("file_name", F.floor(index / _LINES_PER_BLOCK))
         .withColumn("fields", fields_of(F.col("line")))
     )
-    complete = F.when(F.size("fields") == F.size("header"), F.col("fields"))
-    return lines.withColumns({"line_no": F.col("index") + 1, "fields": complete}).drop("index")
+    record = F.when((index > 0) & (F.size("fields") == F.size("header")), F.col("fields"))
+    return lines.withColumns({"line_no": index + 1, "fields": record}).drop("index")
 
 
 def infer_types(files: DataFrame) -> DataFrame:
     """Per file and header field: the narrowest type that fits all of its non-empty values."""
-    value = F.col("value")
-    fits = {
-        "integer": value.rlike(rf"\A{WHOLE_NUMBER}\z"),
-        "double": value.rlike(rf"\A{DECIMAL_NUMBER}\z"),
-        "date": value.rlike(r"\A\d{4}-\d\d-\d\d\z") & parse_date(value).isNotNull(),
-    }
-    narrowest = F.coalesce(*(F.when(F.every(kind), kind) for kind in fits), F.lit("string"))
-    each_name = F.posexplode(header_of(F.col("content"))).alias("index", "name")
-    # A plain explode would make Spark parse each line once more, to see if it has any fields.
-    each_value = F.posexplode_outer("fields").alias("index", "value")
-    values = records(files).select("file_name", each_value).where(value != "").withColumns(fits)
+    value, kind = F.col("value"), F.col("kind")
+    kind_of_value = (
+        F.when(value.rlike(rf"\A{WHOLE_NUMBER}\z"), "integer")
+        .when(value.rlike(rf"\A{DECIMAL_NUMBER}\z"), "double")
+        .when(value.rlike(r"\A\d{4}-\d\d-\d\d\z") & parse_date(value).isNotNull(), "date")
+        .when(value != "", "string")
+    )
+    narrowest = (
+        F.when(F.every(kind == "integer"), "integer")
+        .when(F.every(kind.isin("integer", "double")), "double")
+        .when(F.every(kind == "date"), "date")
+        .otherwise("string")
+    )
     return (
-        files.select("file_name", each_name)
-        .unionByName(values, allowMissingColumns=True)
-        .groupBy("file_name", (F.col("index") + 1).alias("position"))
-        .agg(
-            F.max("name").alias("column_name"),
-            F.count(value).alias("value_count"),
-            narrowest.alias("inferred_type"),
-        )
+        parsed_lines(files)
+        .select("file_name", "fields", F.posexplode("header").alias("index", "column_name"))
+        .withColumn("value", F.get("fields", "index"))
+        .withColumn("kind", kind_of_value)
+        .groupBy("file_name", (F.col("index") + 1).alias("position"), "column_name")
+        .agg(F.count(kind).alias("value_count"), narrowest.alias("inferred_type"))
     )
 
 
@@ -92,9 +97,8 @@ def judge_billing_lines(files: DataFrame) -> DataFrame:
     A ``loaded`` line has its typed values. Any other keeps its text instead, and a ``bad_value``
     names the first column at fault.
     """
-    texts = records(files.where(F.col("dataset") == BILLING.name)).withColumns(
-        {f"{name}_text": _field_named(name) for name in BILLING.expected}
-    )
+    records = parsed_lines(files.where(F.col("dataset") == BILLING.name)).where("line_no > 1")
+    texts = records.withColumns({f"{name}_text": _field_named(name) for name in BILLING.expected})
     typed = texts.withColumns(
         {name: _BILLING_RULES.get(name, F.col)(f"{name}_text") for name in BILLING.expected}
     )

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.sources.filesystem import finished_folders
 
+_DIGITS = 8
+
 
 def folder_safe(label: str) -> str:
     """The label, checked so that as part of a folder's name it can't lead anywhere else."""
@@ -37,12 +39,12 @@ class VersionedTable:
 
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
-        names = (name.split("_", 1) for name in finished_folders(self.spark, f"{self.path}/*_*"))
+        names = (name.split("_", 1) for name in self._finished("*"))
         return sorted(Version(int(number), label) for number, label in names)
 
     def has(self, label: str) -> bool:
         """Whether a finished version bears this label."""
-        return any(version.label == label for version in self.versions())
+        return bool(self._finished(folder_safe(label)))
 
     def read(self, number: int | None = None) -> DataFrame:
         """The version of that number, or the latest. A table with a schema starts out empty."""
@@ -62,5 +64,8 @@ class VersionedTable:
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.mode("overwrite").parquet(self._folder(Version(number, label)))
 
+    def _finished(self, labels: str) -> list[str]:
+        return finished_folders(self.spark, f"{self.path}/{'[0-9]' * _DIGITS}_{labels}")
+
     def _folder(self, version: Version) -> str:
-        return f"{self.path}/{version.number:06d}_{folder_safe(version.label)}"
+        return f"{self.path}/{version.number:0{_DIGITS}d}_{folder_safe(version.label)}"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.csv_text import fields_of
 from tallymark.plans.landing import deliveries
-from tests.support import assert_rows, frame_of, write_text
+from tests.support import assert_rows, frame_of, largest_partition_share, write_text
 
 
 def test_fields_agree_with_the_csv_module_on_well_formed_lines(spark):
@@ -29,6 +29,13 @@ def test_very_long_lines_are_read_whole(spark):
     assert fields == ['a"' * 50_000] + ["b"] * 20_000
 
 
+def test_one_huge_file_is_parsed_by_many_tasks(spark):
+    content = "amount\n" + "1.5\n" * 60_000
+    files = frame_of(spark, [("a.csv", content)], "file_name string, content string")
+    assert largest_partition_share(deliveries.parsed_lines(files)) < 1 / 3
+    assert_rows(deliveries.infer_types(files), [("a.csv", 1, "amount", 60_000, "double")])
+
+
 def test_a_folder_of_files_is_inspected_and_loaded(spark, lake, tmp_path):
     lines = ["\ufeffamount,transaction_date,note,_no", '"1.5",2024-1-2,x,1', "", "N/A,,,2", '1,"x']
     write_text(tmp_path / "inbox/billing/a.csv", "\r\n".join(lines) + "\r\n")

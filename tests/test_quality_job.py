@@ -1,11 +1,15 @@
 """The quality job from CSV files to gold. The people in the files are made up for the tests."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallymark.plans.quality import comparison, reconciliation
+from tallymark.plans.quality.drilldowns import rows_per_source_file
 from tallymark.plans.quality.stages import QualityJob
+from tallymark.plans.quality.systems import SYSTEMS
 from tallymark.plans.quality.trust import TrustWeights
 from tests.raw_files import write_raw_files
 from tests.support import assert_rows, frame_of, rows_of, write_text
@@ -57,6 +61,16 @@ def test_bronze_keeps_values_as_delivered_with_their_file(job):
     assert row._source_file.endswith("raw/crm/export.csv")
 
 
+def test_lineage_counts_equal_those_in_the_files_own_footers(spark, odd_tables):
+    expected = [
+        (system.name, f"file:{path}", rows)
+        for system in SYSTEMS
+        for path in Path(system.export.path(odd_tables)).glob("*.parquet")
+        if (rows := pq.read_metadata(path).num_rows)
+    ]
+    assert_rows(rows_per_source_file(spark, odd_tables), expected)
+
+
 def test_a_second_run_gives_the_same_figures_and_tables(job):
     for _ in range(2):
         assert_rows(job.run(), EXPECTED)

@@ -57,7 +57,7 @@ def test_an_unfinished_version_is_not_shown_and_is_written_anew(spark, lake):
     table = lake.versioned("numbers")
     table.add(spark.range(1), "first")
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-    spark.range(9).write.options(**unmarked).parquet(f"{table.path}/000001_second")
+    spark.range(9).write.options(**unmarked).parquet(f"{table.path}/00000001_second")
     assert_rows(table.read(), [(0,)])
 
     table.add(spark.range(3, 4), "second")
