@@ -7,6 +7,7 @@ import inspect
 import json
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,19 @@ def _source(text: str) -> tuple[str, str]:
     return name, path
 
 
+def _settings(kind: type) -> dict[str, object]:
+    """An option that changes fields of a settings class with a JSON object."""
+
+    def parse(text: str) -> object:
+        try:
+            return kind(**json.loads(text))
+        except (TypeError, ValueError) as error:
+            raise ArgumentTypeError(error) from error
+
+    defaults = json.dumps(asdict(kind()))
+    return {"type": parse, "default": kind(), "metavar": "JSON", "help": f"changes to {defaults}"}
+
+
 _OPTIONS = {
     "--base": {"required": True, "help": "the folder under which the job keeps its tables"},
     "--format": {"default": "parquet", "choices": ["parquet", "orc"], "help": "of stored tables"},
@@ -60,14 +74,15 @@ _OPTIONS = {
         "help": "no value holds a line break, so large files may be split among tasks",
     },
     "--tolerance": {"type": float, "default": TOLERANCE, "help": "as a fraction of billing"},
-    "--weights": {"type": json.loads, "default": {}, "help": "as JSON, by trust component"},
-    "--limits": {"type": json.loads, "default": {}, "help": 'of drift, such as {"z_score": 4}'},
+    "--weights": _settings(TrustWeights),
+    "--limits": _settings(DriftLimits),
     "--run-id": {"help": "give a stopped run's id again to continue it"},
     "--label": {"required": True, "help": "names the delivery, which then counts only once"},
     "--unique-keys": {"action": "store_true", "help": "keep one dimension row per id"},
     "--publish": {"metavar": "DATABASE", "help": "also store the star as catalog tables"},
     "--tag": {"default": DEFAULT_SCHEME.tag, "help": "marks the exported rows"},
     "--every": {"help": "keep running at an interval such as '5 minutes'; else catch up and stop"},
+    "--header": {"nargs": "+", "default": (), "help": "the files' columns, if not the usual ones"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "name": {"choices": registry.reports(), "metavar": "NAME", "help": "see the command 'list'"},
 }
@@ -208,13 +223,13 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.parquet(args.output)
 
 
-@_command(*_LAKE, "--input", "--every")
+@_command(*_LAKE, "--input", "--every", "--header")
 def stream_billing(spark: SparkSession, args: Namespace) -> None:
     """Follow billing CSV files through bronze and silver into the watches.
 
     The watches compare with the silver CRM and analytics tables of the batch job.
     """
-    follow_billing(_lake(spark, args), args.input, args.every)
+    follow_billing(_lake(spark, args), args.input, args.every, args.header)
 
 
 @_command(*_LAKE, "--data", "--every")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.arithmetic import percentage
 from tallymark.functions.columns import as_rows
-from tallymark.operators.cleaning import with_absent_columns
 from tallymark.operators.reports import stacked
 from tallymark.plans.quality.systems import SYSTEMS, System
 from tallymark.session import in_parallel
@@ -20,8 +19,7 @@ logger = logging.getLogger(__name__)
 def standardize(lake: Lake, systems: Sequence[System] = SYSTEMS) -> DataFrame:
     """Replace each system's silver table from bronze, and report schema drift and null cells.
 
-    Drift is logged before cleaning starts and stops nothing: extra columns are kept, and missing
-    ones are added empty so that the later stages can run.
+    Drift is logged before cleaning starts and stops nothing.
     """
 
     def refine(system: System) -> DataFrame:
@@ -31,8 +29,7 @@ def standardize(lake: Lake, systems: Sequence[System] = SYSTEMS) -> DataFrame:
             logger.warning(
                 "%s drifted: missing %s, extra %s", system.name, drift.missing, drift.extra
             )
-        whole = with_absent_columns(bronze, {n: system.export.types[n] for n in system.expected})
-        stored = lake.replace(f"silver/{system.name}", system.clean(whole))
+        stored = lake.replace(f"silver/{system.name}", system.clean(bronze))
         nulls = (F.count_if(F.col(name).isNull()) for name in system.rules)
         return stored.agg(
             F.lit(system.name).alias("dataset"),

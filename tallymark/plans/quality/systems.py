@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallymark.functions.parsing import parse_date, parse_double, parse_int, without_placeholders
+from tallymark.operators.cleaning import with_absent_columns
 from tallymark.operators.validation import ColumnDrift
 from tallymark.sources.tables import ANALYTICS_DAILY, BILLING_TRANSACTIONS, CRM_CUSTOMERS, Table
 
@@ -28,8 +29,12 @@ class System:
         return ColumnDrift(self.expected, delivered)
 
     def clean(self, rows: DataFrame) -> DataFrame:
-        """Apply the rules to a table or a stream. Bad values become null; no row is dropped."""
-        return rows.withColumns({name: rule(name) for name, rule in self.rules.items()})
+        """Apply the rules to a table or a stream. Bad values become null; no row is dropped.
+
+        Extra columns are kept, and absent ones are added empty so that later steps can run.
+        """
+        whole = with_absent_columns(rows, self.export.types)
+        return whole.withColumns({name: rule(name) for name, rule in self.rules.items()})
 
     def read_clean(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The system's export in a data folder, cleaned."""

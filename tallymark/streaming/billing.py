@@ -1,5 +1,7 @@
 """All billing streams: from arriving CSV files through bronze and silver to the watches."""
 
+from collections.abc import Sequence
+
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymark.plans.quality.systems import BILLING
@@ -8,7 +10,9 @@ from tallymark.sources.scratch import materialize
 from tallymark.streaming import layers, watches
 
 
-def follow_billing(lake: Lake, inbox: str, every: str | None = None) -> None:
+def follow_billing(
+    lake: Lake, inbox: str, every: str | None = None, header: Sequence[str] = ()
+) -> None:
     """Take in what has arrived in ``inbox``; with an interval, go on until a stream fails.
 
     The watches compare with the batch job's silver CRM and analytics tables as they are at the
@@ -22,7 +26,7 @@ def follow_billing(lake: Lake, inbox: str, every: str | None = None) -> None:
         for query in queries:
             wait(query)
 
-    catch_up(layers.ingest_files(lake, BILLING, inbox, every))
+    catch_up(layers.ingest_files(lake, BILLING, inbox, every, header))
     bronze = layers.bronze_stream(lake, BILLING)
     catch_up(
         layers.refine_rows(lake, BILLING, bronze, every),

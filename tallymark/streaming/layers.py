@@ -1,5 +1,7 @@
 """Feeding the bronze and silver tables as rows arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,10 +27,15 @@ def silver_table(system: System) -> str:
 
 
 def ingest_files(
-    lake: Lake, system: System, inbox: str, every: str | None = None
+    lake: Lake, system: System, inbox: str, every: str | None = None, header: Sequence[str] = ()
 ) -> StreamingQuery:
-    """Append each CSV file that arrives in ``inbox`` to bronze, once, with its lineage."""
-    arriving = stream_csv(lake.spark, inbox, system.export.types)
+    """Append each CSV file that arrives in ``inbox`` to bronze, once, with its lineage.
+
+    A stream's columns are fixed at its start. Pass the files' ``header`` if it isn't the export's.
+    """
+    declared = system.export.types
+    types = {name: declared.get(name, "string") for name in header or declared}
+    arriving = stream_csv(lake.spark, inbox, types)
     return _append(lake, bronze_table(system), with_lineage(arriving), every)
 
 

@@ -1,13 +1,17 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tallymark.cli import main
+from tallymark.plans.quality.systems import BILLING
 from tallymark.sources import tables
 from tallymark.sources.csv_files import write_csv
 from tallymark.streaming import layers, watches
-from tests.raw_files import write_raw_files
-from tests.support import assert_rows, rows_of, sample_folder
+from tests.raw_files import EXPORTS, write_raw_files
+from tests.support import assert_rows, rows_of, sample_folder, write_text
 
 
 @pytest.fixture
@@ -79,6 +83,28 @@ def test_reports_can_be_listed_and_stored(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10
 
 
-def test_an_unknown_system_is_refused(run):
+def test_billing_without_delivery_dates_goes_through_every_job(run, lake):
+    write_raw_files(lake)
+    undelivered = re.sub(r",[^,]*$", "", EXPORTS["billing"].strip(), flags=re.MULTILINE)
+    write_text(Path(lake.path("raw/billing/export.csv")), undelivered)
+    base, files = ("--base", lake.base), ("--input", lake.path("raw/billing"))
+    run("ingest", *base)
+    assert "true" not in run("clean", *base)
+    assert "trusted" in run("quarantine", *base)
+    assert "2024-03-01" in run("add-delivery", *base, *files, "--label", "march")
+    run("stream-billing", *base, *files, "--header", *BILLING.expected)
+    assert watches.OrphanWatch(lake).current().count() == 2
+
+
+@pytest.mark.parametrize(
+    ("argv", "complaint"),
+    [
+        (["ingest", "--source", "erp=somewhere"], "one of crm, billing, analytics"),
+        (["score", "--weights", '{"stability": 0.5}'], "sum to 1"),
+        (["score", "--limits", '{"z": 4}'], "'z'"),
+    ],
+)
+def test_wrong_options_are_refused_before_any_work(run, capsys, argv, complaint):
     with pytest.raises(SystemExit):
-        run("ingest", "--base", "anywhere", "--source", "erp=somewhere")
+        run(*argv, "--base", "anywhere")
+    assert complaint in capsys.readouterr().err
