@@ -83,7 +83,7 @@ _OPTIONS = {
     "--tag": {"default": DEFAULT_SCHEME.tag, "help": "marks the exported rows"},
     "--every": {"help": "keep running at an interval such as '5 minutes'; else catch up and stop"},
     "--header": {"nargs": "+", "default": (), "help": "the files' columns, if not the usual ones"},
-    "--output": {"help": "write the whole result to this new Parquet folder"},
+    "--output": {"help": "store the whole result in OUTPUT/NAME, and its tables beside it"},
     "name": {"choices": registry.reports(), "metavar": "NAME", "help": "see the command 'list'"},
 }
 _LAKE = ("--base", "--format")
@@ -216,11 +216,11 @@ def profile(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("name", "--data", "--output")
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made reports over a folder of input tables."""
-    rows = registry.reports()[args.name](spark, args.data)
+    run = registry.reports()[args.name]
     if args.output is None:
-        return rows
-    rows.write.parquet(args.output)
-    return spark.read.parquet(args.output)
+        return run(spark, args.data)
+    options = {"base": args.output} if "base" in inspect.signature(run).parameters else {}
+    return Lake(spark, args.output).replace(args.name, run(spark, args.data, **options))
 
 
 @_command(*_LAKE, "--input", "--every", "--header")

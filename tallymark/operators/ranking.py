@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallymark.operators.skew import scatter
 from tallymark.session import shuffle_width
 from tallymark.sources.scratch import materialize
 
@@ -75,9 +76,9 @@ def _sliced(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column]
 ) -> tuple[DataFrame, Sequence[str]]:
     width = shuffle_width(rows.sparkSession)
-    # The input partition comes last in the range, so that even a long run of ties is cut.
-    tagged = rows.withColumn(_SLICE, F.spark_partition_id())
-    ranged = tagged.repartitionByRange(width, *groups, *order, _SLICE)
+    # With the scatter last in the range, even a long run of ties is cut.
+    scattered = rows.withColumn(_SLICE, scatter(rows))
+    ranged = scattered.repartitionByRange(width, *groups, *order, _SLICE)
     numbered = ranged.withColumns({_SLICE: F.spark_partition_id(), _WHOLE_TABLE: F.lit(True)})
     # Spark samples the borders of the ranges anew for every read; storing the slices fixes them.
     stored = materialize(numbered).repartitionById(width, _SLICE)

@@ -1,8 +1,8 @@
-"""Joins and per-key choices that stay balanced when one key holds a large share of the rows.
+"""Joins, sorts and per-key choices that stay balanced when one key holds many of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and never
-splits a window. The joins in this library mostly have an aggregate on one side, so they salt their
-hot keys themselves.
+splits a window or a run of ties. The joins in this library mostly have an aggregate on one side,
+so they salt their hot keys themselves.
 """
 
 import math
@@ -11,19 +11,38 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymark.functions.columns import ColumnOrName, column
 from tallymark.session import fits_broadcast, shuffle_width
 
 _SALT = "_salt"
 _PROBE_FRACTION = 0.01
 
+# Pieces land in partitions by their hash, so they must be small enough for several to meet.
+_PIECES_PER_PARTITION = 4
+
+
+def scatter(rows: DataFrame) -> Column:
+    """A number by which to deal out rows that share a key.
+
+    It hashes the row with its input partition, so that even identical rows come apart. Unlike a
+    random number, it is the same when a lost task runs again.
+    """
+    hashable = (column(name) for name, kind in rows.dtypes if "map<" not in kind)
+    return F.xxhash64(F.spark_partition_id(), *hashable)
+
+
+def balanced_sort(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """``orderBy`` for keys that tie a lot: a run of ties may span several tasks."""
+    return rows.withColumn(_SALT, scatter(rows)).orderBy(*order, _SALT).drop(_SALT)
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the keys that would fill over half a partition, and their numbers of pieces.
+    """The hashes of the keys that would fill a good part of a partition, with their pieces.
 
-    There are at most two such keys per shuffle partition, however large the table. Their shares
+    There are at most four such keys per shuffle partition, however large the table. Their shares
     are estimated from a sample, which affects the balance of the work but never its result.
     """
-    pieces = 2 * shuffle_width(rows.sparkSession)
+    pieces = _PIECES_PER_PARTITION * shuffle_width(rows.sparkSession)
     counts = (
         rows.select(*keys)
         .sample(_PROBE_FRACTION, seed=0)
@@ -48,7 +67,7 @@ def balanced_join(
     A lookup within the session's broadcast limit is left to Spark, which then doesn't shuffle
     ``rows`` at all. Otherwise each hot key is split into pieces and its lookup rows are repeated
     for each. If ``rows`` are costly to compute, pass the table they come from as ``probe`` and
-    the hot keys are sought there.
+    the hot keys are sought there. The salt reads every column, so select the needed ones first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join can't be split by the keys of its left side")
@@ -90,8 +109,7 @@ def _pieces(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
 
 
 def _salted(rows: DataFrame, keys: Sequence[str], hot: Mapping[int, int]) -> DataFrame:
-    # The input partition tells apart even identical rows and, unlike a random number, is the
-    # same when a lost task runs again. Null keys match nothing, so they may go anywhere.
-    origin = F.spark_partition_id()
-    salt = F.when(_hash_of(keys).isNull(), origin).otherwise(origin % _pieces(keys, hot))
-    return rows.withColumn(_SALT, salt)
+    # Null keys match nothing, so they may go anywhere.
+    pieces, anywhere = _pieces(keys, hot), scatter(rows)
+    salt = F.when(_hash_of(keys).isNull(), anywhere).when(pieces > 1, F.pmod(anywhere, pieces))
+    return rows.withColumn(_SALT, salt.otherwise(0))

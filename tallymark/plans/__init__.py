@@ -1,5 +1,6 @@
 """The batch jobs, one package per subject.
 
-In each package, ``queries`` holds ready-made reports over a folder of input tables, and ``sql``
-states in plain SQL what those reports return.
+In each package, ``queries`` and ``drilldowns`` hold ready-made reports over a folder of input
+tables, and ``sql`` states in plain SQL what those return. A report that stores tables keeps them
+under its ``base``, or without one in scratch space until the application ends.
 """

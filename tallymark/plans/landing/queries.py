@@ -17,6 +17,6 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.infer_types(LANDING_FILES.read(spark, data_dir))
 
 
-def csv_quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_quarantine_load(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Load the delivered billing files, setting aside the lines that can't be read."""
-    return deliveries.load_billing(Lake.scratch(spark), LANDING_FILES.read(spark, data_dir))
+    return deliveries.load_billing(Lake.at(spark, base), LANDING_FILES.read(spark, data_dir))

@@ -104,10 +104,10 @@ def duplicate_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled("dataset", {name: counts.agg(beyond_first) for name, counts in ids.items()})
 
 
-def repeated_crm_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_crm_ids(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Store the detail table of repeated CRM ids, and return it."""
     repeated = repeated_keys(clean_crm(spark, data_dir), "customer_id")
-    return Lake.scratch(spark).replace(comparison.REPEATED_CRM_IDS, repeated)
+    return Lake.at(spark, base).replace(comparison.REPEATED_CRM_IDS, repeated)
 
 
 def aligned_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,14 +134,14 @@ def figures_beyond_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def one_sided_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_sided_days(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Read from the stored gold table the days that only one system has figures for."""
-    lake = Lake.scratch(spark)
+    lake = Lake.at(spark, base)
     reconciliation.reconcile(lake, clean_billing(spark, data_dir), clean_analytics(spark, data_dir))
     return lake.read(reconciliation.DAILY_COMPARISON).where(reconciliation.is_one_sided())
 
 
-def mismatched_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def mismatched_days(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Export the flagged days as CSV for the systems' owners, and return them."""
     flagged = _compared_days(spark, data_dir).where("mismatch_flag")
-    return write_csv(flagged, Lake.scratch(spark).path("mismatched_days"))
+    return write_csv(flagged, Lake.at(spark, base).path("mismatched_days"))

@@ -29,9 +29,9 @@ def clean_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ANALYTICS.read_clean(spark, data_dir)
 
 
-def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_to_silver(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Land the Parquet exports as bronze, refine them to silver and report their schema drift."""
-    lake = Lake.scratch(spark)
+    lake = Lake.at(spark, base)
     exports = {f"bronze/{s.name}": s.export.read_as_stored(spark, data_dir) for s in SYSTEMS}
     lake.replace_all({table: bronze.with_lineage(rows) for table, rows in exports.items()})
     return silver.standardize(lake)
@@ -42,10 +42,12 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked(silver.completeness(s, s.export.read(spark, data_dir)) for s in SYSTEMS)
 
 
-def crm_billing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def crm_billing_comparison(
+    spark: SparkSession, data_dir: str, base: str | None = None
+) -> DataFrame:
     """Store the orphans and repeated CRM ids, and sum up how CRM and billing fit together."""
     crm, billing = clean_crm(spark, data_dir), clean_billing(spark, data_dir)
-    return comparison.compare(Lake.scratch(spark), crm, billing)
+    return comparison.compare(Lake.at(spark, base), crm, billing)
 
 
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,10 +85,10 @@ def daily_billing_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_figures(clean_billing(spark, data_dir))
 
 
-def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_reconciliation(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Store and return the comparison of reported and billed figures, day by day."""
     billing, analytics = clean_billing(spark, data_dir), clean_analytics(spark, data_dir)
-    return reconciliation.reconcile(Lake.scratch(spark), billing, analytics)
+    return reconciliation.reconcile(Lake.at(spark, base), billing, analytics)
 
 
 def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,10 +117,10 @@ def incremental_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.figures()
 
 
-def trusted_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+def trusted_billing(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Store trusted and quarantined billing rows apart, and return all with their verdicts."""
     billing, crm = clean_billing(spark, data_dir), clean_crm(spark, data_dir)
-    return triage.quarantine(Lake.scratch(spark), billing, crm)
+    return triage.quarantine(Lake.at(spark, base), billing, crm)
 
 
 def monthly_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymark.functions.arithmetic import MONEY, money_mean, money_sum, percentage
 from tallymark.operators import profiling
 from tallymark.operators.ranking import best_per_group, with_ranks, with_row_numbers
+from tallymark.operators.skew import balanced_sort
 from tallymark.plans.retail import dimensions, overview, reports
 from tallymark.plans.retail.queries import LINE_ORDER
 from tallymark.plans.retail.star import Star
@@ -38,7 +39,7 @@ def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def lines_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's lines in their own order."""
     lines = STORE_LINES.read(spark, data_dir).select(*LINE_ORDER)
-    return lines.orderBy(*map(F.asc_nulls_last, LINE_ORDER))
+    return balanced_sort(lines, *map(F.asc_nulls_last, LINE_ORDER))
 
 
 def first_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +52,10 @@ def last_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.tail(STORE_LINES.read(spark, data_dir).select(*LINE_ORDER), LINE_ORDER)
 
 
-def current_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_products(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Store the products with one row per id, and return them."""
     products = dimensions.current_products(STORE_LINES.read(spark, data_dir))
-    return Lake.scratch(spark).replace(dimensions.CURRENT_PRODUCTS, products)
+    return Lake.at(spark, base).replace(dimensions.CURRENT_PRODUCTS, products)
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,15 +53,15 @@ def duplicate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.repeated_lines(STORE_LINES.read(spark, data_dir))
 
 
-def filtered_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def filtered_extracts(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Store the West, Furniture and Technology extracts, and report their sizes and sales."""
-    return overview.store_extracts(Lake.scratch(spark), STORE_LINES.read(spark, data_dir))
+    return overview.store_extracts(Lake.at(spark, base), STORE_LINES.read(spark, data_dir))
 
 
-def store_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_cleaning(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Export the cleaned lines of the West region as CSV, and return them."""
     cleaned = overview.clean_lines(STORE_LINES.read(spark, data_dir), overview.EXTRACTS["west"])
-    return write_csv(cleaned, Lake.scratch(spark).path("cleaned_lines"))
+    return write_csv(cleaned, Lake.at(spark, base).path("cleaned_lines"))
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +79,9 @@ def sales_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.sales_by_region(STORE_LINES.read(spark, data_dir), ["category", "sub_category"])
 
 
-def normalize_star(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_star(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Store customers, products and order lines, and describe their ids."""
-    return _star(spark, data_dir).store(Lake.scratch(spark)).describe()
+    return _star(spark, data_dir).store(Lake.at(spark, base)).describe()
 
 
 def dimension_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +89,10 @@ def dimension_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _star(spark, data_dir).fanout()
 
 
-def unique_key_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+def unique_key_dimensions(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Store customers and products with one row per id, and return the customers."""
-    customers, _ = dimensions.store_current(Lake.scratch(spark), STORE_LINES.read(spark, data_dir))
+    export = STORE_LINES.read(spark, data_dir)
+    customers, _ = dimensions.store_current(Lake.at(spark, base), export)
     return customers
 
 

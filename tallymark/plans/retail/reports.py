@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallymark.functions.arithmetic import MONEY, money_mean, money_sum, money_times
 from tallymark.operators.duplicates import key_counts
 from tallymark.operators.ranking import best_per_group, with_ranks, with_row_numbers
+from tallymark.operators.skew import balanced_sort
 from tallymark.plans.retail.star import Star
 from tallymark.sources.scratch import materialize
 
@@ -52,7 +53,7 @@ class SalesReports:
     def customer_sales_summary(self) -> DataFrame:
         """Orders, sales and profit, from the highest sales down."""
         summary = self._with_details(self.totals).select(*_CUSTOMER, *_TOTALS)
-        return summary.orderBy(F.desc_nulls_last("total_sales"))
+        return balanced_sort(summary, F.desc_nulls_last("total_sales"))
 
     def top_customers(self, count: int = 10) -> DataFrame:
         """The customers with the highest sales."""
@@ -75,16 +76,16 @@ class SalesReports:
         )
         customers = self.star.customers.select("customer_id", *_CUSTOMER).distinct()
         rows = self.star.attach(customers, once, "customer_id").drop("customer_id")
-        return rows.orderBy(F.asc_nulls_last("region"))
+        return balanced_sort(rows, F.asc_nulls_last("region"))
 
     def customers_above_average(self) -> DataFrame:
         """The customers whose sales exceed the mean of all customers' sales."""
-        return self._with_details(self.totals_above_average()).select("customer_id", *_CUSTOMER)
+        return self._with_details(self.totals_above_average())
 
     def above_average_margin(self) -> DataFrame:
         """The same customers with their lead over the mean, from the highest sales down."""
         rows = self._with_details(self.totals_above_average())
-        return rows.select(*_CUSTOMER, "total_sales", "above_avg_by").orderBy(F.desc("total_sales"))
+        return balanced_sort(rows.drop("customer_id"), F.desc("total_sales"))
 
     def totals_above_average(self) -> DataFrame:
         """One row per id whose sales exceed the mean, with its lead."""
@@ -95,22 +96,19 @@ class SalesReports:
     def customer_leaderboard(self) -> DataFrame:
         """Figures and ranks by sales. Ids are ranked, so an id's rows share one place."""
         ranked = with_ranks(self.totals, "total_sales").withColumnsRenamed(_SALES_RANKS)
-        return (
-            self._with_details(ranked)
-            .select("sales_rank", *_CUSTOMER, *_TOTALS, "sales_dense_rank")
-            .orderBy("sales_rank")
-        )
+        columns = ("sales_rank", *_CUSTOMER, *_TOTALS, "sales_dense_rank")
+        return balanced_sort(self._with_details(ranked).select(*columns), "sales_rank")
 
     def customer_sales_rank(self) -> DataFrame:
         """Ranks per id, name and segment, with sales counted once for each address."""
         ranked = with_ranks(self._sales_per_name_and("segment"), "total_sales")
-        return ranked.withColumnsRenamed(_SALES_RANKS).orderBy("sales_rank")
+        return balanced_sort(ranked.withColumnsRenamed(_SALES_RANKS), "sales_rank")
 
     def customer_region_rank(self) -> DataFrame:
         """Ranks within a region per id and name, with sales counted once for each row there."""
         ranked = with_ranks(self._sales_per_name_and("region"), "total_sales", groups=["region"])
         rows = ranked.drop("dense_rank").withColumnRenamed("rank", "region_rank")
-        return rows.orderBy(F.asc_nulls_last("region"), "region_rank")
+        return balanced_sort(rows, F.asc_nulls_last("region"), "region_rank")
 
     def top_product_per_category(self) -> DataFrame:
         """Each category's best-selling products, with sales counted once for each product row."""
@@ -121,13 +119,14 @@ class SalesReports:
     def sales_vs_average(self) -> DataFrame:
         """Each order line against the mean line, from the greatest difference down."""
         mean = self.star.orders.agg(money_mean("sales")).scalar()
-        return self.star.orders.select(
+        lines = self.star.orders.select(
             "order_id",
             "customer_id",
             "sales",
             mean.cast(MONEY).alias("avg_order_sales"),
             (F.col("sales") - mean).cast(MONEY).alias("diff_from_avg"),
-        ).orderBy(F.desc_nulls_last("sales"), "order_id", "customer_id")
+        )
+        return balanced_sort(lines, F.desc_nulls_last("sales"))
 
     def customer_order_ranking(self) -> DataFrame:
         """Each customer's order lines, numbered from the highest sales down."""
@@ -139,7 +138,8 @@ class SalesReports:
         return self.totals.select("customer_id", "total_sales")
 
     def _with_details(self, figures: DataFrame) -> DataFrame:
-        return self.star.attach(self.star.customers, figures, "customer_id")
+        customers = self.star.customers.select("customer_id", *_CUSTOMER)
+        return self.star.attach(customers, figures, "customer_id")
 
     def _first_by_sales(self, order: Column, count: int) -> DataFrame:
         rows = self._with_details(self._sales()).select(*_CUSTOMER, "total_sales")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymark.operators.skew import balanced_sort
 from tallymark.plans.shop import orders, segments
 from tallymark.sources.csv_files import write_csv
 from tallymark.sources.lake import Lake
@@ -13,9 +14,9 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.clean_orders(SHOP_ORDERS.read(spark, data_dir))
 
 
-def order_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_cleaning(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Export the cleaned orders as CSV, and return them."""
-    return write_csv(_cleaned(spark, data_dir), Lake.scratch(spark).path(orders.CLEANED_ORDERS))
+    return write_csv(_cleaned(spark, data_dir), Lake.at(spark, base).path(orders.CLEANED_ORDERS))
 
 
 def customer_total_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,7 @@ def customer_total_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each product has brought in, highest first."""
     revenue = orders.revenue_per_product(_cleaned(spark, data_dir))
-    return revenue.orderBy(F.desc("revenue"), "product")
+    return balanced_sort(revenue, F.desc("revenue"))
 
 
 def product_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:

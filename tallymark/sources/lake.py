@@ -30,6 +30,11 @@ class Lake:
         """A new lake for results that needn't outlive the application."""
         return cls(spark, scratch_folder(spark))
 
+    @classmethod
+    def at(cls, spark: SparkSession, base: str | None) -> "Lake":
+        """The lake at ``base``, or a scratch one if none is given."""
+        return cls(spark, base) if base else cls.scratch(spark)
+
     def path(self, name: str) -> str:
         return f"{self.base.rstrip('/')}/{name}"
 

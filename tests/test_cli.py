@@ -79,8 +79,10 @@ def test_the_change_feed_as_batches_and_then_as_a_stream(run, lake, odd_tables):
 
 def test_reports_can_be_listed_and_stored(spark, run, tmp_path):
     assert "category_kpis" in run("list")
-    run("report", "top_customers", "--data", sample_folder("sf0.001"), "--output", tmp_path / "top")
-    assert spark.read.parquet(str(tmp_path / "top")).count() == 10
+    run("report", "filtered_extracts", "--data", sample_folder("sf0.001"), "--output", tmp_path)
+    sizes = spark.read.parquet(str(tmp_path / "filtered_extracts")).select("selection", "row_count")
+    west = spark.read.parquet(str(tmp_path / "retail/extracts/west"))
+    assert_rows(west.groupBy("region").count(), [("West", dict(sizes.collect())["west"])])
 
 
 def test_billing_without_delivery_dates_goes_through_every_job(run, lake):

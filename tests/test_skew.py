@@ -1,9 +1,9 @@
-"""Joins and per-key choices under hot keys: the right rows, and no overloaded task."""
+"""Joins, sorts and per-key choices under hot keys: the right rows, and no overloaded task."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallymark.operators.skew import balanced_join, flag_first, hot_keys
+from tallymark.operators.skew import balanced_join, balanced_sort, flag_first, hot_keys
 from tests.support import assert_rows, frame_of, largest_partition_share, plan_of, rows_of
 
 
@@ -57,3 +57,10 @@ def test_exactly_one_row_per_key_comes_first(skewed, setting):
     assert_rows(flagged.where("is_first").drop("is_first"), rows_of(expected))
     assert_rows(flagged.drop("is_first"), rows_of(skewed))
     assert largest_partition_share(flagged) < 1 / 8
+
+
+def test_a_sort_spreads_its_ties_and_keeps_its_order(skewed):
+    ordered = balanced_sort(skewed, F.desc_nulls_last("key"))
+    keys = [row.key or 0 for row in ordered.collect()]
+    assert keys == sorted(keys, reverse=True) and len(keys) == 30_000
+    assert largest_partition_share(ordered) < 1 / 5
