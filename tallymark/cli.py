@@ -137,8 +137,8 @@ def quality(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command(*_LAKE, "--tolerance", "--weights", "--limits")
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store billing's volume and distribution drift and the trust score, from silver."""
-    settings = {"limits": DriftLimits(**args.limits), "weights": TrustWeights(**args.weights)}
-    return QualityJob(_lake(spark, args), tolerance=args.tolerance, **settings).score()
+    settings = {"tolerance": args.tolerance, "limits": args.limits, "weights": args.weights}
+    return QualityJob(_lake(spark, args), **settings).score()
 
 
 @_command(*_LAKE)

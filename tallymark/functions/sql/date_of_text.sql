@@ -1,9 +1,8 @@
 -- The date in the outer query's column date_text.
-SELECT try(make_date(
-    nullif(try_cast(parts.y AS INTEGER), 0),
-    coalesce(try_cast(parts.m AS INTEGER), 1),
-    coalesce(try_cast(parts.d AS INTEGER), 1)
-)) AS day
+SELECT CASE WHEN parts.y > '0000' THEN try_cast(
+    concat_ws('-', parts.y, coalesce(nullif(parts.m, ''), '1'), coalesce(nullif(parts.d, ''), '1'))
+    AS DATE
+) END AS day
 FROM (
     SELECT regexp_extract(
         date_text,

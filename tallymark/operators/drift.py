@@ -34,7 +34,7 @@ DEFAULT_LIMITS = DriftLimits()
 
 
 def score_volume(counts: DataFrame, limits: DriftLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Score each date's ``row_count`` against the days just before it.
+    """Score each date's stored ``row_count`` against the days just before it.
 
     Days without a full baseline get no score. After a perfectly steady baseline, any other count
     is flagged.
@@ -62,7 +62,7 @@ def volume_alerts(counts: DataFrame, limits: DriftLimits = DEFAULT_LIMITS) -> Da
 
 
 def fit_weekly_trend(counts: DataFrame, limits: DriftLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Fit daily counts with a straight line plus one level per weekday, and flag the misfits.
+    """Fit stored daily counts with a line plus one level per weekday, and flag the misfits.
 
     The least-squares fit has a closed form: with each weekday centred on its own means, the
     common slope is that of a line through the origin.

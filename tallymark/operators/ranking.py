@@ -37,7 +37,8 @@ def with_running_total(
         .select(*groups, _SLICE, F.sum("_weight").over(_earlier_slices(groups)).alias("_before"))
     )
     so_far = _within_slice(groups, order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = _with_carries(sliced.withColumn(name, F.sum(weight).over(so_far)), carries, groups)
+    summed = _task_per_slice(sliced).withColumn(name, F.sum(weight).over(so_far))
+    summed = _with_carries(summed, carries, groups)
     return summed.select(*rows.columns, (F.col(name) + F.zeroifnull("_before")).alias(name))
 
 
@@ -48,7 +49,7 @@ def with_ranks(
     order = [F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)]
     sliced, groups = _sliced(rows, groups, order)
     within = _within_slice(groups, order)
-    ranked = sliced.withColumns(
+    ranked = _task_per_slice(sliced).withColumns(
         {"_rank": F.rank().over(within), "_dense": F.dense_rank().over(within)}
     )
     rank = F.coalesce(
@@ -75,14 +76,18 @@ def best_per_group(rows: DataFrame, groups: Sequence[str], value: str) -> DataFr
 def _sliced(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column]
 ) -> tuple[DataFrame, Sequence[str]]:
+    """The stored rows with their slice, and the columns to group them by."""
     width = shuffle_width(rows.sparkSession)
     # With the scatter last in the range, even a long run of ties is cut.
     scattered = rows.withColumn(_SLICE, scatter(rows))
     ranged = scattered.repartitionByRange(width, *groups, *order, _SLICE)
     numbered = ranged.withColumns({_SLICE: F.spark_partition_id(), _WHOLE_TABLE: F.lit(True)})
     # Spark samples the borders of the ranges anew for every read; storing the slices fixes them.
-    stored = materialize(numbered).repartitionById(width, _SLICE)
-    return stored, groups or [_WHOLE_TABLE]
+    return materialize(numbered), groups or [_WHOLE_TABLE]
+
+
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    return sliced.repartitionById(shuffle_width(sliced.sparkSession), _SLICE)
 
 
 def _within_slice(groups: Sequence[str], order: Sequence[Column]) -> WindowSpec:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark.operators.duplicates import key_counts
-from tallymark.sources.scratch import materialize
 
 _REACHES_PER_BLOCK = 12
 
@@ -17,8 +16,11 @@ def rows_per_day(rows: DataFrame, day: str) -> DataFrame:
 
 
 def fill_calendar(counts: DataFrame) -> DataFrame:
-    """The count of every day from the first ``date`` to the last, so that outages show as 0."""
-    counts = materialize(counts.select("date", "row_count"))
+    """The count of every day from the first ``date`` to the last, so that outages show as 0.
+
+    ``counts`` are read twice, so they should be a stored table.
+    """
+    counts = counts.select("date", "row_count")
     span = counts.agg(F.min("date").alias("first"), F.max("date").alias("last"))
     steps = span.withColumn("step", F.explode(F.sequence(F.lit(0), F.datediff("last", "first"))))
     calendar = steps.select(F.date_add("first", "step").alias("date"))

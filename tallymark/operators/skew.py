@@ -15,7 +15,10 @@ from tallymark.functions.columns import ColumnOrName, column
 from tallymark.session import fits_broadcast, shuffle_width
 
 _SALT = "_salt"
+
+# Hot keys are sought in this fraction of the rows, and must show up there this often.
 _PROBE_FRACTION = 0.01
+_MIN_SIGHTINGS = 10
 
 # Pieces land in partitions by their hash, so they must be small enough for several to meet.
 _PIECES_PER_PARTITION = 4
@@ -49,6 +52,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         .select(_hash_of(keys).alias("key"))
         .rollup("key")
         .agg(F.count("*").alias("rows"), F.grouping("key").alias("is_total"))
+        .where(F.col("rows") >= _MIN_SIGHTINGS)
     )
     heaviest = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(pieces + 1)
     needs = {row.key: math.ceil(pieces * row.rows / heaviest[0].rows) for row in heaviest}
@@ -72,6 +76,8 @@ def balanced_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join can't be split by the keys of its left side")
     keys = [on] if isinstance(on, str) else list(on)
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"{keys} need the same types on both sides, or their hashes would differ")
     if fits_broadcast(lookup):
         joined = rows.join(lookup, keys, how)
     else:

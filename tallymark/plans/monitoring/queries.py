@@ -7,6 +7,7 @@ from tallymark.operators.outliers import monthly_normal_range
 from tallymark.operators.series import rows_per_day
 from tallymark.plans.quality.billing import completed
 from tallymark.plans.quality.systems import BILLING
+from tallymark.sources.scratch import materialize
 
 # A customer counts as active for this many days after paying.
 ACTIVE_DAYS = 30
@@ -15,15 +16,18 @@ ACTIVE_DAYS = 30
 DOMINANT_SHARE = 0.005
 
 
+def _daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(rows_per_day(BILLING.read_clean(spark, data_dir), "transaction_date"))
+
+
 def volume_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's number of rows, scored against the 30 days before it."""
-    return drift.score_volume(rows_per_day(BILLING.read_clean(spark, data_dir), "transaction_date"))
+    return drift.score_volume(_daily_volume(spark, data_dir))
 
 
 def daily_volume_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's number of rows, against what the trend and the weekday lead one to expect."""
-    counts = rows_per_day(BILLING.read_clean(spark, data_dir), "transaction_date")
-    return drift.fit_weekly_trend(counts)
+    return drift.fit_weekly_trend(_daily_volume(spark, data_dir))
 
 
 def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,15 @@
-WITH amounts AS (
-    SELECT
-        amount,
-        min(transaction_date) OVER () AS earliest,
-        max(transaction_date) OVER () AS latest,
-        ((latest - transaction_date) // 90)::INTEGER AS period
-    FROM $clean_billing
+WITH usable AS MATERIALIZED (
+    SELECT amount, transaction_date FROM $clean_billing
     WHERE amount IS NOT NULL AND transaction_date IS NOT NULL
+), amounts AS (
+    SELECT *, ((latest - transaction_date) // 90)::INTEGER AS period
+    FROM (
+        SELECT
+            *,
+            (SELECT min(transaction_date) FROM usable) AS earliest,
+            (SELECT max(transaction_date) FROM usable) AS latest
+        FROM usable
+    )
 ), periods AS (
     SELECT
         period,

@@ -1,7 +1,6 @@
 """Daily billing figures that are kept current delivery by delivery."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -66,7 +65,7 @@ class DailyLedger:
             self._days.add(days, label)
             applied.append(label)
 
-    def _store_payers(self, delivery: DataFrame, label: str) -> tuple[DataFrame, list[date]]:
+    def _store_payers(self, delivery: DataFrame, label: str) -> tuple[DataFrame, list[str]]:
         """Store the delivery's totals per date and customer, and name the dates it touches."""
         rows = completed(delivery).select(
             F.col("transaction_date").alias("date"),
@@ -77,13 +76,14 @@ class DailyLedger:
             F.col("received_on").alias("last_received_on"),
         )
         payers = rows.groupBy(*_PAYER).agg(*self._totals).sortWithinPartitions("date")
-        touched = Observation()
-        watched = payers.observe(touched, F.collect_set("date").alias("dates"))
+        touched, dates = Observation(), F.collect_set("date").cast("array<string>").alias("dates")
+        watched = payers.observe(touched, dates)
         return self._lake.append_batch(self._payers, label, watched), touched.get["dates"]
 
     def _without_earlier(
-        self, payers: DataFrame, labels: Sequence[str], dates: Sequence[date]
+        self, payers: DataFrame, labels: Sequence[str], dates: Sequence[str]
     ) -> DataFrame:
+        """The pairs of date and customer that none of the labelled deliveries has."""
         if not labels or not dates:
             return payers
         history = self._lake.read_batches(self._payers, labels, payers.schema)
@@ -96,8 +96,11 @@ class DailyLedger:
 
 def by_quarter(billing: DataFrame) -> dict[str, DataFrame]:
     """Past rows as one delivery per calendar quarter of ``received_on``, oldest first."""
-    quarters = billing.groupBy(F.trunc("received_on", "quarter")).agg(F.max("received_on"))
+    quarter = F.trunc("received_on", "quarter")
+    last_days = dict(billing.groupBy(quarter).agg(F.max("received_on")).collect())
+    if None in last_days:
+        raise ValueError("rows without received_on belong to no quarter")
     return {
         f"quarter-{first}": billing.where(F.col("received_on").between(first, last))
-        for first, last in sorted(quarters.collect())
+        for first, last in sorted(last_days.items())
     }

@@ -41,6 +41,7 @@ class System:
         return self.clean(self.export.read(spark, data_dir))
 
 
+# Each system's expected columns, and the rules for those that need cleaning.
 CRM = System(
     "crm",
     CRM_CUSTOMERS,

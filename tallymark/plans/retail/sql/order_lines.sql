@@ -1,6 +1,4 @@
-SELECT * EXCLUDE (
-    row_id, customer_name, segment, country, city, state, postal_code, region,
-    category, sub_category, product_name
-)
+SELECT DISTINCT
+    order_id, order_date, ship_date, ship_mode, customer_id, product_id,
+    sales, quantity, discount, profit
 FROM store_lines
-GROUP BY ALL

@@ -15,7 +15,7 @@ def spend_quartiles(cleaned: DataFrame) -> DataFrame:
     """Each customer's spend and its quartile, 1 being the lowest; equal totals share one."""
     spend = spend_per_customer(cleaned.dropna(subset="customer"))
     ranked = with_ranks(spend, "total_spend", descending=False)
-    return ranked.select(*spend.columns, (1 + _tile(ranked, "rank", 4)).alias("spend_quartile"))
+    return ranked.select(*spend.columns, (1 + _tile("rank", ranked, 4)).alias("spend_quartile"))
 
 
 def cohorts(orders: DataFrame) -> DataFrame:
@@ -65,13 +65,13 @@ def behaviour_clusters(cleaned: DataFrame, count: int = 4) -> DataFrame:
     scaled = standardized(habits, [F.log1p(F.greatest(name, F.lit(0))) for name in figures])
     features = {f"scaled_{name}": value for name, value in zip(figures, scaled)}
     numbered = with_row_numbers(habits, [F.col("recency_days"), F.col("customer")], "place")
-    by_recency = _tile(numbered, "place", count)
+    by_recency = _tile("place", habits, count)
     points = materialize(numbered.withColumns({**features, "start": by_recency}))
     cluster = refine_clusters(points, list(features), F.col("start"), count)
     return points.select(*habits.columns, cluster.alias("cluster"))
 
 
-def _tile(ranked: DataFrame, rank: str, count: int) -> Column:
-    """Which of ``count`` equal parts of the table a rank falls in, from 0."""
-    size = ranked.agg(F.count("*")).scalar()
+def _tile(rank: str, among: DataFrame, count: int) -> Column:
+    """Which of ``count`` equal parts of a table a rank among its rows falls in, from 0."""
+    size = among.agg(F.count("*")).scalar()
     return F.floor(count * (F.col(rank) - 1) / size).cast("int")

@@ -24,6 +24,7 @@ from tallymark.streaming.runner import batch_label, start_stream
 
 COMPARISON = "live/gold/daily_reconciliation"
 DAILY_BILLING = "live/gold/daily_billing"
+DAILY_VOLUME = "live/gold/daily_volume"
 ALERTS = "live/gold/volume_alerts"
 ORPHAN_ROWS = "live/silver/orphan_billing"
 ORPHAN_TALLY = "live/gold/orphan_customers"
@@ -69,7 +70,8 @@ class VolumeWatch:
         """Follow a stream of cleaned billing rows; the state is one count per date."""
 
         def revise(counts: DataFrame, batch_id: int) -> None:
-            self._table.add(volume_alerts(counts, self.limits), batch_label(batch_id))
+            stored = self.lake.replace(DAILY_VOLUME, counts)
+            self._table.add(volume_alerts(stored, self.limits), batch_label(batch_id))
 
         writer = rows_per_day(billing, "transaction_date").writeStream.outputMode("complete")
         return start_stream(writer.foreachBatch(revise), self.lake, ALERTS, every)

@@ -6,7 +6,7 @@ import pytest
 
 from tallymark.operators.comparison import row_differences
 from tallymark.plans.customers.history import CustomerHistory
-from tallymark.plans.quality.incremental import DailyLedger
+from tallymark.plans.quality.incremental import DailyLedger, by_quarter
 from tallymark.sources.tables import CRM_CUSTOMERS, CRM_UPDATES
 from tallymark.sources.versions import VersionedTable
 from tests.support import assert_rows, frame_of
@@ -46,6 +46,18 @@ def test_late_rows_revise_their_day_and_no_delivery_counts_twice(spark, lake, mo
     )
 
 
+def test_payers_are_recognised_at_the_ends_of_the_calendar(spark, lake):
+    payments = [(1, 1.0, day) for day in (date.min, date(1582, 10, 10), date.max)]
+    ledger = DailyLedger(lake)
+    ledger.apply({label: delivery(spark, LATER, *payments) for label in ("first", "again")})
+    assert_rows(ledger.figures().select("billing_total_customers"), [(1,)] * 3)
+
+
+def test_rows_without_a_delivery_date_are_not_silently_left_out(spark):
+    with pytest.raises(ValueError):
+        by_quarter(delivery(spark, None, (1, 1.0, FIRST)))
+
+
 @pytest.fixture
 def history(spark, lake):
     rows = [(1, "old"), (1, "older"), (2, "same"), (3, "idle"), (3, "idle"), (None, "no id")]

@@ -1,4 +1,4 @@
-"""The retail job, and the order of the sorted reports."""
+"""The retail job, and the order of sorted reports. The customers are made up for the tests."""
 
 from decimal import Decimal
 

@@ -50,6 +50,11 @@ def test_joins_that_would_repeat_lookup_rows_are_refused(skewed, lookup):
         balanced_join(skewed, lookup, "key", "full")
 
 
+def test_keys_of_different_types_are_refused_even_while_tables_are_small(skewed, lookup):
+    with pytest.raises(TypeError):
+        balanced_join(skewed, lookup.withColumn("key", F.col("key").cast("int")), "key")
+
+
 def test_exactly_one_row_per_key_comes_first(skewed, setting):
     setting("spark.sql.shuffle.partitions", 32)
     flagged = flag_first(skewed, "key", [F.desc("value")], "is_first")
