@@ -5,10 +5,14 @@ component analysis" (ICDE 2020). Every pass merges a fixed share of the remainin
 so the passes get cheaper and even a long chain needs only logarithmically many.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallymark.operators.skew import balanced_join
+from tallymark.session import fits_broadcast
 from tallymark.sources.scratch import materialize
 
 
@@ -36,9 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         passes.append(leaders)
         links, remaining = _stored(_follow(_follow(links, "a", leaders), "b", leaders, links))
 
-    labels = passes.pop()
-    for leaders in reversed(passes):
-        labels = materialize(_follow(leaders, "leader", labels))
+    labels = _final_leaders(passes)
     clusters = labels.groupBy("leader").agg(
         F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
@@ -70,6 +72,20 @@ def _leaders(links: DataFrame, number: int) -> DataFrame:
     return offers.groupBy("id").agg(F.min_by(candidate, priority(candidate)).alias("leader"))
 
 
+def _final_leaders(passes: Sequence[DataFrame]) -> DataFrame:
+    """Follow each id of the first pass through all later ones.
+
+    Working from the last pass back shuffles each large table only once. Small passes are held
+    back and applied together, since they need no shuffle at all.
+    """
+    chain: list[DataFrame] = []
+    for leaders in reversed(passes):
+        chain.insert(0, leaders)
+        if leaders is passes[0] or not fits_broadcast(leaders):
+            chain = [materialize(reduce(lambda ids, later: _follow(ids, "leader", later), chain))]
+    return chain[0]
+
+
 def _follow(
     rows: DataFrame, name: str, leaders: DataFrame, probe: DataFrame | None = None
 ) -> DataFrame:

@@ -43,7 +43,7 @@ def largest_order_values(orders: DataFrame) -> DataFrame:
 class SalesReports:
     """One method per report. Unless it says otherwise, a report has a row per customer row.
 
-    Ten of them start from the totals per customer; pass those in if they are already stored.
+    Most of them start from the totals per customer; pass those in if they are already stored.
     """
 
     def __init__(self, star: Star, totals: DataFrame | None = None) -> None:
