@@ -7,22 +7,34 @@ from pyspark.sql import functions as F
 
 from tallymark.operators.reports import labelled
 from tallymark.operators.skew import balanced_join
+from tallymark.session import fits_broadcast
+from tallymark.sources.scratch import materialize
 
 
-def matched(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """The rows, repeats included, whose key occurs in ``other``."""
-    return balanced_join(rows, other.select(key).distinct(), key, "left_semi")
+def flag_unmatched(rows: DataFrame, other: DataFrame, key: str, name: str) -> DataFrame:
+    """All rows, with a flag on those whose key occurs nowhere in ``other``.
+
+    Where ``other`` has too many keys to broadcast, the unmatched keys are worked out first. They
+    are usually few enough, and then only keys cross a shuffle instead of whole rows.
+    """
+    known, listed = other.select(key).distinct(), F.col(name).isNotNull()
+    if fits_broadcast(known):
+        keys, flag = known, ~listed
+    else:
+        keys = materialize(rows.select(key).distinct().join(known, key, "left_anti"))
+        flag = listed | F.col(key).isNull()
+    joined = balanced_join(rows, keys.withColumn(name, F.lit(True)), key, "left")
+    return joined.withColumn(name, flag)
 
 
 def unmatched(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows, repeats included, whose key occurs nowhere in ``other``."""
-    return balanced_join(rows, other.select(key).distinct(), key, "left_anti")
+    return flag_unmatched(rows, other, key, "_stray").where("_stray").drop("_stray")
 
 
-def flag_unmatched(rows: DataFrame, other: DataFrame, key: str, name: str) -> DataFrame:
-    """All rows, with a flag on those whose key occurs nowhere in ``other``."""
-    known = other.select(key).distinct().withColumn(name, F.lit(False))
-    return balanced_join(rows, known, key, "left").withColumn(name, F.col(name).isNull())
+def matched(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows, repeats included, whose key occurs in ``other``."""
+    return flag_unmatched(rows, other, key, "_stray").where("NOT _stray").drop("_stray")
 
 
 def field_differences(

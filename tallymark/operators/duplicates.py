@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.arithmetic import total
+from tallymark.functions.columns import column
+from tallymark.session import fits_broadcast
+from tallymark.sources.scratch import materialize
 
 
 def surplus(row_count: str = "row_count") -> Column:
@@ -23,10 +26,22 @@ def repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:
     return key_counts(rows, *keys).where(F.col("row_count") > 1)
 
 
+def possible_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """At least the rows whose key occurs more than once, and if those are few, hardly any others.
+
+    Counting the keys' hashes first is far cheaper than shuffling whole rows that turn out single.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(column(key)))
+    repeated = materialize(repeated_keys(hashed, "_hash").select("_hash"))
+    if not fits_broadcast(repeated):
+        return rows
+    return hashed.join(repeated, "_hash", "left_semi").drop("_hash")
+
+
 def repeated_key_variants(rows: DataFrame, key: str) -> DataFrame:
     """The repeated keys with their ``variants``: 1 for plain copies, more for conflicts."""
     return (
-        key_counts(rows, *rows.columns)
+        key_counts(possible_repeats(rows, key), *rows.columns)
         .groupBy(F.col(key).alias("key_value"))
         .agg(
             F.sum("row_count").alias("row_count"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymark.functions.arithmetic import total
 from tallymark.functions.columns import as_rows, column
 from tallymark.operators.cleaning import with_absent_columns
-from tallymark.operators.duplicates import key_counts, surplus
+from tallymark.operators.duplicates import key_counts, possible_repeats, surplus
 
 _WHOLE_TABLE = "*"
 
@@ -63,7 +63,7 @@ def validate(rows: DataFrame, expected: Sequence[str], key: str) -> DataFrame:
     ]
 
     repeats = (
-        key_counts(rows, *map(column, rows.columns))
+        key_counts(possible_repeats(rows, key), *map(column, rows.columns))
         .groupBy(column(key))
         .agg(F.sum("row_count").alias("key_rows"), surplus().alias("copies"))
         .agg(total("copies").alias("of_rows"), surplus("key_rows").alias("of_keys"))

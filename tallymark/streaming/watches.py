@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymark.functions.arithmetic import exact_sum
-from tallymark.operators.comparison import unmatched
 from tallymark.operators.drift import DEFAULT_LIMITS, DriftLimits, volume_alerts
 from tallymark.operators.series import rows_per_day
+from tallymark.operators.skew import balanced_join
 from tallymark.plans.customers.history import CustomerHistory
 from tallymark.plans.quality.billing import completed
 from tallymark.plans.quality.incremental import DailyLedger
@@ -52,6 +52,7 @@ class ReconciliationWatch:
         return start_stream(writer, self.lake, COMPARISON, every)
 
     def current(self) -> DataFrame:
+        """The comparison as of the last finished micro-batch."""
         return self._table.read()
 
     @property
@@ -77,6 +78,7 @@ class VolumeWatch:
         return start_stream(writer.foreachBatch(revise), self.lake, ALERTS, every)
 
     def current(self) -> DataFrame:
+        """The alerts that stand as of the last finished micro-batch."""
         return self._table.read()
 
     @property
@@ -92,11 +94,12 @@ class OrphanWatch:
 
     def start(self, billing: DataFrame, crm: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of cleaned billing rows against a CRM table."""
+        known = crm.select("customer_id").distinct()
 
         def revise(rows: DataFrame, batch_id: int) -> None:
             label = batch_label(batch_id)
             if not self._table.has(label):
-                found = unmatched(rows, crm, "customer_id")
+                found = balanced_join(rows, known, "customer_id", "left_anti")
                 stored = self.lake.append_batch(ORPHAN_ROWS, label, found)
                 self._table.add(self._tally(stored), label)
 
@@ -104,6 +107,7 @@ class OrphanWatch:
         return start_stream(writer, self.lake, ORPHAN_TALLY, every)
 
     def current(self) -> DataFrame:
+        """The tally per unknown id so far; rows without an id count as one."""
         return self._table.read().withColumn("total_amount", F.round("total_amount", 2))
 
     @property

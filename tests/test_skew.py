@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallymark.operators.comparison import unmatched
 from tallymark.operators.skew import balanced_join, balanced_sort, flag_first, hot_keys
 from tests.support import assert_rows, frame_of, largest_partition_share, plan_of, rows_of
 
@@ -45,6 +46,13 @@ def test_a_small_lookup_is_broadcast_and_a_large_one_is_not(skewed, lookup, sett
     assert "Broadcast" not in plan_of(balanced_join(skewed, lookup, "key"))
 
 
+def test_rows_are_not_shuffled_to_find_a_few_strays_of_a_large_table(spark, skewed, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", 10_000)
+    strays = unmatched(skewed, spark.range(11, 100_000).toDF("key"), "key")
+    assert "hashpartitioning" not in plan_of(strays)
+    assert_rows(strays, rows_of(skewed.where("key IS NULL OR key < 11")))
+
+
 def test_joins_that_would_repeat_lookup_rows_are_refused(skewed, lookup):
     with pytest.raises(ValueError):
         balanced_join(skewed, lookup, "key", "full")
