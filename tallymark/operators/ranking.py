@@ -77,10 +77,8 @@ def _sliced(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column]
 ) -> tuple[DataFrame, Sequence[str]]:
     """The stored rows with their slice, and the columns to group them by."""
-    width = shuffle_width(rows.sparkSession)
     # With the scatter last in the range, even a long run of ties is cut.
-    scattered = rows.withColumn(_SLICE, scatter(rows))
-    ranged = scattered.repartitionByRange(width, *groups, *order, _SLICE)
+    ranged = rows.withColumn(_SLICE, scatter(rows)).repartitionByRange(*groups, *order, _SLICE)
     numbered = ranged.withColumns({_SLICE: F.spark_partition_id(), _WHOLE_TABLE: F.lit(True)})
     # Spark samples the borders of the ranges anew for every read; storing the slices fixes them.
     return materialize(numbered), groups or [_WHOLE_TABLE]
