@@ -8,6 +8,7 @@ import json
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,6 +74,7 @@ _OPTIONS = {
         "action": "store_false",
         "help": "no value holds a line break, so large files may be split among tasks",
     },
+    "--text-ids": {"action": "store_true", "help": "the systems' ids aren't numbers"},
     "--tolerance": {"type": float, "default": TOLERANCE, "help": "as a fraction of billing"},
     "--weights": _settings(TrustWeights),
     "--limits": _settings(DriftLimits),
@@ -87,6 +89,7 @@ _OPTIONS = {
     "name": {"choices": registry.reports(), "metavar": "NAME", "help": "see the command 'list'"},
 }
 _LAKE = ("--base", "--format")
+_RAW_FILES = ("--source", "--text-ids", "--single-line")
 
 _COMMANDS: dict[Command, Sequence[str]] = {}
 
@@ -103,10 +106,18 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
     return Lake(spark, args.base, args.format)
 
 
-@_command(*_LAKE, "--source", "--single-line")
+def _job_on_raw_files(
+    spark: SparkSession, args: Namespace, tolerance: float = TOLERANCE
+) -> QualityJob:
+    paths = dict(args.source or ())
+    systems = [system.with_text_ids() if args.text_ids else system for system in SYSTEMS]
+    return QualityJob(_lake(spark, args), paths, systems, args.multiline, tolerance)
+
+
+@_command(*_LAKE, *_RAW_FILES)
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land the CRM, billing and analytics CSV files as bronze tables."""
-    return QualityJob(_lake(spark, args), dict(args.source or ()), args.multiline).ingest()
+    return _job_on_raw_files(spark, args).ingest()
 
 
 @_command(*_LAKE)
@@ -127,11 +138,10 @@ def reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     return QualityJob(_lake(spark, args), tolerance=args.tolerance).reconcile()
 
 
-@_command(*_LAKE, "--source", "--single-line", "--tolerance", "--run-id")
+@_command(*_LAKE, *_RAW_FILES, "--tolerance", "--run-id")
 def quality(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ingest, clean, compare and reconcile in one run."""
-    job = QualityJob(_lake(spark, args), dict(args.source or ()), args.multiline, args.tolerance)
-    return job.run(args.run_id)
+    return _job_on_raw_files(spark, args, args.tolerance).run(args.run_id)
 
 
 @_command(*_LAKE, "--tolerance", "--weights", "--limits")
@@ -241,6 +251,14 @@ def stream_changes(spark: SparkSession, args: Namespace) -> None:
     follow_changes(history, changes, args.every).awaitTermination()
 
 
+def _list_reports() -> None:
+    by_module = groupby(registry.reports().values(), inspect.getmodule)
+    for module, functions in by_module:
+        print(f"\n{module.__doc__}")
+        for function in functions:
+            print(f"  {function.__name__:30}{function.__doc__}")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("tallymark", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -259,8 +277,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. The cluster and its settings are those that ``spark-submit`` gives."""
     args = _parser().parse_args(argv)
     if args.command is None:
-        for name, function in registry.reports().items():
-            print(f"{name:30}{inspect.getdoc(function)}")
+        _list_reports()
         return
     result = args.command(SparkSession.builder.appName("tallymark").getOrCreate(), args)
     if result is not None:

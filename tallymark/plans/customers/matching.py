@@ -30,6 +30,7 @@ MAX_COINCIDENCE = 2e-4
 _SMALLEST_POPULATION = 10_000
 
 _KEY = ["spelling", "clue"]
+_NAMED_ID = ["customer_id", "plain_name"]
 
 
 def find_duplicate_people(
@@ -48,12 +49,10 @@ def find_duplicate_people(
 
     people = connected_components(matches.select("first_id", "customer_id").toDF("a", "b"))
     kinds = F.sort_array(F.collect_set(F.substring_index("clue", ":", 1)))
-    matched_names = (
-        matches.groupBy("customer_id", "plain_name")
-        .agg(F.array_join(kinds, ",").alias("matched_on"))
-        .join(people.toDF("customer_id", "person_id", "person_ids"), "customer_id")
-    )
-    return balanced_join(records, matched_names, ["customer_id", "plain_name"]).select(
+    evidence = matches.groupBy(*_NAMED_ID).agg(F.array_join(kinds, ",").alias("matched_on"))
+    people = people.toDF("customer_id", "person_id", "person_ids")
+    matched_names = balanced_join(evidence, people, "customer_id", probe=matches)
+    return balanced_join(records, matched_names, _NAMED_ID).select(
         "person_id", "person_ids", "source", "customer_id", *DETAILS, "matched_on"
     )
 

@@ -21,12 +21,12 @@ def _daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's number of rows, scored against the 30 days before it."""
+    """Each day's billing rows against the 30 days before, to catch outages and floods."""
     return drift.score_volume(_daily_volume(spark, data_dir))
 
 
 def daily_volume_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's number of rows, against what the trend and the weekday lead one to expect."""
+    """Each day's billing rows against what the trend and the weekday lead one to expect."""
     return drift.fit_weekly_trend(_daily_volume(spark, data_dir))
 
 
@@ -37,12 +37,12 @@ def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_quantile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same movement seen in quantiles, which single extreme amounts can't distort."""
+    """The quantiles of amounts per 90-day period, which single extreme amounts can't distort."""
     return drift.track_quantiles(BILLING.read_clean(spark, data_dir), "transaction_date", "amount")
 
 
 def amount_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's normal range of completed amounts."""
+    """Each month's normal range of completed amounts, a baseline that anomalies can't inflate."""
     payments = completed(BILLING.read_clean(spark, data_dir))
     return monthly_normal_range(payments, "transaction_date", "amount")
 

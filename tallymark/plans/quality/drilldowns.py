@@ -127,7 +127,7 @@ def figure_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def figures_beyond_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On how many days each figure is the one, or one of those, that raise the flag."""
+    """On how many days each reported figure is off by more than the tolerance."""
     return figure_differences(spark, data_dir).groupBy("figure").agg(
         F.count("difference").alias("days_compared"),
         F.count_if(F.col("difference") > reconciliation.TOLERANCE).alias("days_beyond"),

@@ -1,6 +1,6 @@
 """The quality job from raw files to gold, as stages that share only stored tables."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import dropwhile
 from uuid import uuid4
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallymark.operators import drift
 from tallymark.operators.reports import as_metrics, labelled
 from tallymark.plans.quality import bronze, comparison, reconciliation, silver, triage, trust
+from tallymark.plans.quality.systems import SYSTEMS, System
 from tallymark.sources.lake import Lake
 from tallymark.sources.versions import folder_safe
 
@@ -23,6 +24,7 @@ class QualityJob:
 
     lake: Lake
     paths: Mapping[str, str] = field(default_factory=dict)
+    systems: Sequence[System] = SYSTEMS
     multiline: bool = True
     tolerance: float = reconciliation.TOLERANCE
     limits: drift.DriftLimits = drift.DEFAULT_LIMITS
@@ -30,11 +32,11 @@ class QualityJob:
 
     def ingest(self) -> DataFrame:
         """From CSV files to bronze."""
-        return bronze.ingest(self.lake, self.paths, multiline=self.multiline)
+        return bronze.ingest(self.lake, self.paths, self.systems, self.multiline)
 
     def clean(self) -> DataFrame:
         """From bronze to silver."""
-        return silver.standardize(self.lake)
+        return silver.standardize(self.lake, self.systems)
 
     def compare(self) -> DataFrame:
         """The CRM's silver rows against billing's."""

@@ -1,7 +1,7 @@
 """The systems that are compared: what each should deliver and how its values are cleaned."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -23,6 +23,11 @@ class System:
     expected: tuple[str, ...]
     rules: Mapping[str, Callable[[str], Column]]
 
+    def with_text_ids(self) -> "System":
+        """The same system for exports whose ids aren't numbers, such as ``C-0042``."""
+        ids = {name: "string" for name in self.export.columns if name.endswith("_id")}
+        return replace(self, export=replace(self.export, types={**self.export.types, **ids}))
+
     def drift(self, rows: DataFrame) -> ColumnDrift:
         """How the columns of ``rows`` depart from the expected ones."""
         delivered = [name for name in rows.columns if not name.startswith(TECHNICAL_PREFIX)]

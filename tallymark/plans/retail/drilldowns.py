@@ -1,4 +1,4 @@
-"""Follow-up questions to the retail reports, each counting every order line once."""
+"""Follow-up questions to the retail reports. Their sums count every order line once."""
 
 from uuid import uuid4
 
@@ -32,23 +32,23 @@ def _products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's shape, column types and missing values."""
+    """The retail export's shape, column types and missing values."""
     return profiling.column_profile(STORE_LINES.read_as_stored(spark, data_dir))
 
 
 def lines_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's lines in their own order."""
+    """The retail export's lines in their own order."""
     lines = STORE_LINES.read(spark, data_dir).select(*LINE_ORDER)
     return balanced_sort(lines, *map(F.asc_nulls_last, LINE_ORDER))
 
 
 def first_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five lines of the export."""
+    """The first five lines of the retail export."""
     return profiling.head(STORE_LINES.read(spark, data_dir).select(*LINE_ORDER), LINE_ORDER)
 
 
 def last_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last five lines of the export, which show whether it was cut off."""
+    """The last five lines of the retail export, which show whether it was cut off."""
     return profiling.tail(STORE_LINES.read(spark, data_dir).select(*LINE_ORDER), LINE_ORDER)
 
 
@@ -127,7 +127,7 @@ def segment_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same sales against the region that the customers are in now."""
+    """Sales by the segment against the region that the customers are in now."""
     sales = _customers(spark, data_dir).withColumnRenamed("total_sales", "sales")
     return overview.sales_by_region(sales, ["segment"])
 

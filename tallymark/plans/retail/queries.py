@@ -26,12 +26,12 @@ def _reports(spark: SparkSession, data_dir: str) -> SalesReports:
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A pass or fail for the export's schema, size, nulls and duplicates."""
+    """A pass or fail for the retail export's schema, size, nulls and duplicates."""
     return validate(STORE_LINES.read_as_stored(spark, data_dir), STORE_LINES.columns, "row_id")
 
 
 def head_tail_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first and the last five lines of the export."""
+    """The first and the last five lines of the retail export."""
     lines = STORE_LINES.read(spark, data_dir).select(*LINE_ORDER)
     ends = {"head": profiling.head(lines, LINE_ORDER), "tail": profiling.tail(lines, LINE_ORDER)}
     return labelled("side", ends)
@@ -132,7 +132,7 @@ def customers_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def above_average_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By how much those customers' sales exceed the mean."""
+    """By how much each above-average customer's sales exceed the mean."""
     return _reports(spark, data_dir).above_average_margin()
 
 

@@ -8,12 +8,12 @@ from tallymark.sources.tables import EMPLOYEES
 
 
 def staff_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export with whatever columns it was stored with."""
+    """The staff export with whatever columns it was stored with."""
     return EMPLOYEES.read_as_stored(spark, data_dir)
 
 
 def payroll_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The part of the export that payroll may see."""
+    """The part of the staff export that payroll may see."""
     return EMPLOYEES.read(spark, data_dir).select(*PAYROLL_COLUMNS)
 
 
@@ -28,5 +28,5 @@ def bonus_awards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complete_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records in which nothing is missing."""
+    """The staff records in which nothing is missing."""
     return blanks_to_null(EMPLOYEES.read(spark, data_dir)).dropna()

@@ -85,6 +85,14 @@ def test_reports_can_be_listed_and_stored(spark, run, tmp_path):
     assert_rows(west.groupBy("region").count(), [("West", dict(sizes.collect())["west"])])
 
 
+def test_ids_may_be_text(run, lake):
+    write_raw_files(lake)
+    billing = EXPORTS["billing"].replace("11,9,", "T-11,C-0009,")
+    write_text(Path(lake.path("raw/billing/export.csv")), billing)
+    assert "33.33" in run("quality", "--base", lake.base, "--text-ids")
+    assert_rows(lake.read("silver/orphan_billing").select("customer_id"), [("C-0009",), (None,)])
+
+
 def test_billing_without_delivery_dates_goes_through_every_job(run, lake):
     write_raw_files(lake)
     undelivered = re.sub(r",[^,]*$", "", EXPORTS["billing"].strip(), flags=re.MULTILINE)
