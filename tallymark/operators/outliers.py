@@ -1,5 +1,7 @@
 """The normal range of an amount, found by removing outliers until none is left."""
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from tallymark.operators.duplicates import key_counts
 from tallymark.sources.scratch import materialize
 
 # Squares are summed around a centre. If the mean lies more deviations from it than this, too
-# many digits cancel, and the month is measured again around its mean.
+# many digits cancel, and the month is measured again around its mean. A deviation counts as at
+# least the mean's last digit, so that rounding alone can't keep this going.
 _OFF_CENTRE = 100
 
 # Rounding must not push out an amount that lies exactly on a bound.
@@ -39,7 +42,8 @@ _TIGHTEN = """
     WITH judged AS (
         SELECT
             *,
-            abs(mean_amount - centre) > :off_centre * coalesce(std_amount, 0) AS imprecise,
+            abs(mean_amount - centre)
+                > :off_centre * greatest(std_amount, :last_digit * abs(mean_amount)) AS imprecise,
             if(imprecise, NULL, :deviations * nanvl(nullif(std_amount, 0), NULL)) AS reach,
             greatest(min_amount, mean_amount - reach) AS low,
             least(max_amount, mean_amount + reach) AS high,
@@ -74,7 +78,11 @@ def monthly_normal_range(
         F.max("amount").alias("high"),
         F.avg("amount").alias("centre"),
     )
-    limits = {"off_centre": _OFF_CENTRE, "deviations": deviations * _ROUNDING_SLACK}
+    limits = {
+        "off_centre": _OFF_CENTRE,
+        "last_digit": sys.float_info.epsilon,
+        "deviations": deviations * _ROUNDING_SLACK,
+    }
     while True:
         measured = spark.sql(_MEASURE, amounts=amounts, bounds=bounds)
         state = spark.sql(_TIGHTEN, limits, measured=measured).toArrow()
