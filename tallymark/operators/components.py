@@ -5,7 +5,7 @@ component analysis" (ICDE 2020). Every pass merges a fixed share of the remainin
 so the passes get cheaper and even a long chain needs only logarithmically many.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -33,18 +33,30 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``cluster_id`` is the cluster's smallest id and ``cluster_size`` its number of ids.
     """
+    labels = component_leaders(links)
+    clusters = labels.groupBy("leader").agg(
+        F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
+    return balanced_join(labels, clusters, "leader").drop("leader")
+
+
+def component_leaders(
+    links: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_at: int = 0
+) -> DataFrame:
+    """For each ``id`` linked to another: a ``leader`` that all ids of its cluster share.
+
+    Once at most ``finish_at`` links are left, ``finish`` names their leaders in a single step.
+    """
     passes = []
     links, remaining = _stored(links)
     while remaining or not passes:
+        if finish and remaining <= finish_at:
+            passes.append(finish(links))
+            break
         leaders = _leaders(links, len(passes))
         passes.append(leaders)
         links, remaining = _stored(_follow(_follow(links, "a", leaders), "b", leaders, links))
-
-    labels = _final_leaders(passes)
-    clusters = labels.groupBy("leader").agg(
-        F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size")
-    )
-    return balanced_join(labels, clusters, "leader").drop("leader")
+    return _final_leaders(passes)
 
 
 def _stored(links: DataFrame) -> tuple[DataFrame, int]:
