@@ -6,6 +6,7 @@ degree that the data show the classes to differ on it. The rest of its count goe
 both models back off to, so rare and neutral expressions are about equally likely under both.
 """
 
+import math
 from collections.abc import Iterator
 from string import punctuation
 from typing import NamedTuple
@@ -23,8 +24,9 @@ from tallymark.sources.scratch import materialize
 
 _DISCOUNT = 0.75
 
-# The log odds, before any data, that an expression is more usual in one class than in the other.
-_PRIOR_LOG_ODDS = -6.0
+# Before any data, about so many expressions of each order are taken to tell the classes apart. The
+# more there are to choose from, the more evidence each of them needs.
+_TELLING_EXPRESSIONS = 100
 
 _START_OF_TEXT = 0
 _TRIMMED = punctuation + "«»“”„‘’¿¡…"
@@ -128,13 +130,13 @@ def fit_class_models(examples: DataFrame, max_ngrams: int) -> ClassModels:
         (words, anywhere, "word", "word_texts", one),
         (stems, anywhere, "stem", "stem_texts", F.col("pooled")),
     ]
-    described = [
-        counts.withColumns(
-            {"context": context, "event": F.col(event), "trust": _trust(seen, shares), "forms": forms}
-        )
-        for counts, context, event, seen, forms in orders
-    ]
-    levels = in_parallel(examples.sparkSession, lambda rows: _level(rows, max_ngrams), described)
+
+    def estimate(counts: DataFrame, context: Column, event: str, seen: str, forms: Column) -> Level:
+        trust = _trust(seen, shares, _TELLING_EXPRESSIONS / max(counts.count(), 1))
+        described = {"context": context, "event": F.col(event), "trust": trust, "forms": forms}
+        return _level(counts.withColumns(described), max_ngrams)
+
+    levels = in_parallel(examples.sparkSession, lambda order: estimate(*order), orders)
     return ClassModels(*levels, size)
 
 
@@ -173,7 +175,7 @@ def _continuations(higher: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _trust(seen: str, shares: list[float]) -> Column:
+def _trust(seen: str, shares: list[float], prior_odds: float) -> Column:
     """How likely it isn't chance that an expression is seen in so many texts of each class.
 
     The odds are those of Schwarz's criterion. It is null for an expression seen in a single text.
@@ -181,7 +183,7 @@ def _trust(seen: str, shares: list[float]) -> Column:
     texts = [F.col(f"{seen}{c}") for c in _CLASSES]
     total = texts[0] + texts[1]
     gain = sum(F.zeroifnull(n * F.log(n / (total * share))) for n, share in zip(texts, shares))
-    return F.when(total > 1, 1 / (1 + F.exp(F.log(total) / 2 - gain - _PRIOR_LOG_ODDS)))
+    return F.when(total > 1, 1 / (1 + F.exp(F.log(total) / 2 - gain - math.log(prior_odds))))
 
 
 def _level(counts: DataFrame, max_ngrams: int) -> Level:

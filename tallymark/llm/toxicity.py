@@ -20,17 +20,32 @@ _CALIBRATION_SHARE = 0.25
 _SKETCH_MULTIPLIERS = (0x2545F4914F6CDD1D, 0x5851F42D4C957F2D, 0x369DEA0F31A53F85)
 
 
-class ToxicityModel(NamedTuple):
-    """Both language models, and the logistic curve from their difference to a probability."""
+class Calibration(NamedTuple):
+    """A logistic curve over how far a contrast lies from the ``usual`` one of ordinary texts.
 
-    models: ClassModels
+    The distance counts in units of their ``spread`` and grows only logarithmically, so a long text
+    with a few insults isn't measured against a short one that consists of nothing else.
+    """
+
+    usual: float
+    spread: float
     slope: float
     intercept: float
 
+    def probability(self, contrast: Column) -> Column:
+        log_odds = self.slope * F.asinh((contrast - self.usual) / self.spread) + self.intercept
+        return 1 / (1 + F.exp(-log_odds))
+
+
+class ToxicityModel(NamedTuple):
+    """Both language models, and the curve from their difference to a probability."""
+
+    models: ClassModels
+    calibration: Calibration
+
     def score(self, text: ColumnOrName) -> Column:
         """The probability that the whole text is toxic; 0 if it is null or has no words."""
-        log_odds = self.slope * _contrast(self.models, text) + self.intercept
-        return F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0))
+        return F.coalesce(self.calibration.probability(_contrast(self.models, text)), F.lit(0.0))
 
 
 def fit_toxicity(
@@ -67,9 +82,9 @@ def fit_toxicity(
     held_back = uniform(F.lit("calibration"), F.col("id")) < _CALIBRATION_SHARE
     trial = fit_class_models(examples.where(~held_back), max_ngrams)
     scored = examples.where(held_back).select(_contrast(trial, "text").alias("contrast"), "label")
-    scored = scored.toArrow().drop_null().sort_by([("contrast", "ascending"), ("label", "ascending")])
-    curve = _calibrate(scored["contrast"].to_numpy(), scored["label"].to_numpy(), np.array(totals))
-    return ToxicityModel(fit_class_models(examples, max_ngrams), *curve)
+    contrasts, classes = map(np.asarray, scored.toArrow().drop_null().sort_by("contrast").columns)
+    calibration = _calibrate(contrasts, classes, np.array(totals))
+    return ToxicityModel(fit_class_models(examples, max_ngrams), calibration)
 
 
 def score_toxicity(
@@ -118,25 +133,31 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(materialize(kept.select("id"))), "id", "left_semi")
 
 
-def _calibrate(contrasts: np.ndarray, labels: np.ndarray, totals: np.ndarray) -> tuple[float, float]:
+def _calibrate(contrasts: np.ndarray, labels: np.ndarray, totals: np.ndarray) -> Calibration:
     """Platt's logistic fit, with the classes weighed back to their shares among all labels."""
     counts = np.bincount(labels, minlength=2)
     if not counts.all() or not np.ptp(contrasts):
         with np.errstate(divide="ignore"):
-            return 0.0, float(np.log(totals[1]) - np.log(max(totals[0], 0.5)))
+            return Calibration(0.0, 1.0, 0.0, float(np.log(totals[1] / max(totals[0], 0.5))))
     targets = np.where(labels, (counts[1] + 1) / (counts[1] + 2), 1 / (counts[0] + 2))
-    weights = (totals / counts)[labels]
-    features = np.column_stack([contrasts / contrasts.std(), np.ones(len(labels))])
+    weights = (totals / counts)[labels] * counts.sum() / totals.sum()
+    usual = np.median(contrasts[labels == 0])
+    spread = np.abs(contrasts[labels == 0] - usual).mean() or contrasts.std()
+    features = np.column_stack([np.arcsinh((contrasts - usual) / spread), np.ones(len(labels))])
+
+    # A weak belief in a rising curve keeps a handful of examples from turning it around.
+    belief, firmness = np.array([2.0, 0.0]), np.array([1.0, 0.0])
 
     def loss(curve: np.ndarray) -> float:
         log_odds = features @ curve
-        return weights @ (np.logaddexp(0, log_odds) - targets * log_odds)
+        misfit = weights @ (np.logaddexp(0, log_odds) - targets * log_odds)
+        return misfit + firmness @ (curve - belief) ** 2 / 2
 
     curve = np.zeros(2)
     for _ in range(50):
         fitted = np.exp(-np.logaddexp(0, -features @ curve))
-        gradient = features.T @ (weights * (fitted - targets))
-        curvature = features.T * (weights * fitted * (1 - fitted)) @ features
+        gradient = features.T @ (weights * (fitted - targets)) + firmness * (curve - belief)
+        curvature = features.T * (weights * fitted * (1 - fitted)) @ features + np.diag(firmness)
         step = np.linalg.lstsq(curvature, gradient)[0]
         curve = min((curve - step / 2**halvings for halvings in range(12)), key=loss)
-    return float(curve[0] / contrasts.std()), float(curve[1])
+    return Calibration(*map(float, (usual, spread, *curve)))
