@@ -24,10 +24,9 @@ TRAINING_WINDOW = 1024
 _BYTES_TRAINED_AT_ONCE = 2**20
 _BYTES_SCORED_AT_ONCE = 2**23
 
-# Made-up sightings that keep every probability positive: of each transition, and per state of
-# symbols in proportion to their frequency.
-_PRIOR_TRANSITIONS = 0.1
-_PRIOR_EMISSIONS = 2000.0
+# Made-up sightings that keep every probability positive: so many per transition, and per state so
+# many for each symbol in use, which are then dealt out in proportion to the symbols' frequencies.
+_PRIOR_SIGHTINGS = 0.25
 
 
 class HiddenMarkovModel(NamedTuple):
@@ -63,6 +62,7 @@ def train_hmm(
     come to stand for languages or topics; others move on at once, and learn the order of words.
     """
     background = (frequencies + 1.0)[:, None] / (frequencies + 1.0).sum()
+    in_use = max(np.count_nonzero(frequencies), 1)
     random = np.random.default_rng(seed)
     emissions = background * random.exponential(size=(len(frequencies), states))
     staying = np.linspace(-0.5, 1.5, states).clip(0, 0.9)[:, None]
@@ -73,9 +73,9 @@ def train_hmm(
     )
     for _ in range(iterations):
         counts = expected_counts(sequences, model)
-        moves = counts[: states + 1] + _PRIOR_TRANSITIONS
+        moves = counts[: states + 1] + _PRIOR_SIGHTINGS
         moves /= moves.sum(axis=1, keepdims=True)
-        emissions = counts[states + 1 :] + _PRIOR_EMISSIONS * background
+        emissions = counts[states + 1 :] + _PRIOR_SIGHTINGS * in_use * background
         model = HiddenMarkovModel(moves[0], moves[1:], emissions / emissions.sum(axis=0))
     return model
 
