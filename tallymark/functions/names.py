@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.columns import ColumnOrName, column
 
-# Below this many letters, one slip too easily makes another real name.
-_SHORTEST_WITH_SLIP = 8
-
 # The lower-case Latin, Greek and Cyrillic letters that carry accents, and the same without them.
 _ACCENTED = "".join(
     letter
@@ -34,8 +31,7 @@ def plain_name(name: ColumnOrName) -> Column:
 
 def spelling_count(name: ColumnOrName) -> Column:
     """How many keys :func:`spelling_key` has for a plain name."""
-    letters = F.length(F.replace(column(name), F.lit(" ")))
-    return 2 + F.when(letters >= _SHORTEST_WITH_SLIP, letters).otherwise(0)
+    return 2 + F.length(F.replace(column(name), F.lit(" ")))
 
 
 def spelling_key(name: ColumnOrName, index: Column) -> Column:

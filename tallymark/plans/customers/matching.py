@@ -26,8 +26,8 @@ from tallymark.sources.scratch import materialize
 # A match stands if no more people than this would have the name and the clue by chance.
 MAX_COINCIDENCE = 2e-4
 
-# Among few names every word looks common, so shares are taken of at least this many.
-_SMALLEST_POPULATION = 10_000
+# A word that no one else bears could still come about as a draw from so many letters.
+_LETTERS = 26
 
 _KEY = ["spelling", "clue"]
 _NAMED_ID = ["customer_id", "plain_name"]
@@ -110,22 +110,24 @@ def _sharing_a_key(mentions: DataFrame, spellings: DataFrame) -> DataFrame:
 def _coincidences(candidates: DataFrame, records: DataFrame) -> DataFrame:
     """Per key: how many others would have its rarest name and its clue, were all dealt at random.
 
-    Words and clues are counted over the other distinct names, so that neither a name itself nor
-    one person's many ids make it look common.
+    Words and clues are counted over the distinct names outside the key, so that neither one
+    person's spellings nor their many ids make them look common, in a table of any size.
     """
     words = F.split("plain_name", " ")
     traits = records.select("plain_name", F.explode(F.concat(words, "clues")).alias("trait"))
     bearers = key_counts(traits.distinct(), "trait")
-    names = F.greatest(F.count_distinct("plain_name"), F.lit(_SMALLEST_POPULATION))
-    population = records.agg(names).first()[0]
+    population = records.agg(F.count_distinct("plain_name")).first()[0]
 
     claims = candidates.select(*_KEY, "plain_name").distinct()
     claimed = claims.withColumn("trait", F.explode(F.array_union(words, F.array("clue"))))
-    others = F.col("row_count") - 1
+    others = F.col("row_count") - F.count("*").over(Window.partitionBy(*_KEY, "trait"))
+    drawn = F.when(F.col("trait") != F.col("clue"), F.pow(_LETTERS, -F.length("trait")))
     return (
         balanced_join(claimed, bearers, "trait")
+        .repartition(*_KEY)
+        .withColumn("share", F.greatest(F.try_divide(others, F.lit(population)), drawn))
         .groupBy(*_KEY, "plain_name")
-        .agg((population * F.product(others / population)).alias("chance"))
+        .agg((population * F.product("share")).alias("chance"))
         .groupBy(*_KEY)
         .agg(F.min("chance").alias("chance"))
     )

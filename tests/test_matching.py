@@ -61,6 +61,16 @@ def test_a_match_needs_a_close_name_and_a_shared_clue(spark, no_broadcast):
     )
 
 
+def test_short_names_match_as_far_as_the_evidence_goes(spark):
+    records = [
+        (1, "Ana Diaz", "ana@example.com", date(2020, 1, 1), "Elm"),
+        (2, "Ana Daiz", "ana@example.com", date(2020, 1, 1), "Elm"),
+        (3, "Li", "li@example.com", None, "Elm"),
+        (4, "Lu", "lu@example.com", None, "Elm"),
+    ]
+    assert people_among(spark, records) == {1: 1, 2: 1}
+
+
 def test_long_names_are_compared_to_their_end(spark):
     stem = "Anna " + "lo" * 700
     records = [(n, stem + end, None, None, "Elm") for n, end in enumerate(["berg", "breg", "wick"])]
@@ -75,7 +85,7 @@ def test_keys_find_the_same_people_as_comparing_all_pairs(spark):
     ]
 
     def spellings(name):
-        return {name} | {name[:i] + name[i + 1 :] for i in range(len(name)) if len(name) >= 8}
+        return {name} | {name[:i] + name[i + 1 :] for i in range(len(name))}
 
     pairs = [
         (a[0], b[0])
