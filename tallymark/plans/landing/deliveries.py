@@ -5,6 +5,7 @@ Holding each file as a row lets one job deal with millions of them, each under i
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +22,17 @@ _LINES_PER_BLOCK = 1000
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in ``<folder>/<dataset>/``, one row each. Spark skips files of zero bytes."""
-    path = F.col("_metadata.file_path")
-    return spark.read.text(f"{folder}/*/*", wholetext=True).select(
-        F.substring_index(path, "/", -2).alias("file_name"),
-        F.split_part(path, F.lit("/"), F.lit(-2)).alias("dataset"),
-        F.col("value").alias("content"),
+    """The files in ``<folder>/<dataset>/``, one row each, the empty ones included."""
+    texts = spark.read.text(f"{folder}/*/*", wholetext=True)
+    uri = F.col("_metadata.file_path").alias("uri")
+    # Scans skip files of zero bytes, so those are the listed files that a scan doesn't name.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(texts.inputFiles(), pa.string())}))
+    scanned = spark.read.load(f"{folder}/*/*", "binaryFile").select(uri)
+    name = F.substring_index("uri", "/", -2).alias("file_name")
+    empty = listed.select(name).subtract(scanned.select(name)).withColumn("content", F.lit(""))
+    files = texts.select(uri, "value").select(name, F.col("value").alias("content")).union(empty)
+    return files.select(
+        "file_name", F.substring_index("file_name", "/", 1).alias("dataset"), "content"
     )
 
 

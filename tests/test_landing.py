@@ -61,3 +61,16 @@ def test_a_folder_of_files_is_inspected_and_loaded(spark, lake, tmp_path):
         rejected.select("line_no", "outcome", "bad_column", "line"),
         [(4, "bad_value", "amount", "N/A,,,2"), (5, "malformed", None, '1,"x')],
     )
+
+
+def test_an_empty_file_lacks_every_column(spark, tmp_path):
+    write_text(
+        tmp_path / "analytics/née [1] 5%.csv", "date,total_customers,total_revenue,avg_transaction"
+    )
+    write_text(tmp_path / "analytics/empty.csv", "")
+    report = deliveries.header_drift(deliveries.read_deliveries(spark, str(tmp_path)))
+    assert report.count() == 2
+    assert_rows(
+        report.where("drift_detected").select("file_name", "missing_columns"),
+        [("analytics/empty.csv", "date,total_customers,total_revenue,avg_transaction")],
+    )
