@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.operators.duplicates import key_counts
 from tallymark.operators.reports import labelled
 from tallymark.operators.skew import balanced_join
 from tallymark.session import fits_broadcast
@@ -18,13 +19,13 @@ def flag_unmatched(rows: DataFrame, other: DataFrame, key: str, name: str) -> Da
     are usually few enough, and then only keys cross a shuffle instead of whole rows.
     """
     known, listed = other.select(key).distinct(), F.col(name).isNotNull()
+    marked = known.withColumn(name, F.lit(True))
     if fits_broadcast(known):
-        keys, flag = known, ~listed
-    else:
-        keys = materialize(rows.select(key).distinct().join(known, key, "left_anti"))
-        flag = listed | F.col(key).isNull()
-    joined = balanced_join(rows, keys.withColumn(name, F.lit(True)), key, "left")
-    return joined.withColumn(name, flag)
+        return balanced_join(rows, marked, key, "left").withColumn(name, ~listed)
+    counts = materialize(key_counts(rows, key).join(marked, key, "left"))
+    strays = materialize(counts.where(~listed).select(key, F.lit(True).alias(name)))
+    joined = balanced_join(rows, strays, key, "left", probe=counts, weight="row_count")
+    return joined.withColumn(name, listed | F.col(key).isNull())
 
 
 def unmatched(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallymark.operators.skew import scatter
+from tallymark.operators.skew import in_oversized_group, scatter
 from tallymark.session import shuffle_width
 from tallymark.sources.scratch import materialize
 
@@ -20,10 +20,25 @@ _WHOLE_TABLE = "_whole_table"
 
 
 def with_row_numbers(
-    rows: DataFrame, order: Sequence[Column], name: str, groups: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[Column],
+    name: str,
+    groups: Sequence[str] = (),
+    probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Number each group's rows from 1; rows that tie in ``order`` take consecutive numbers."""
-    return with_running_total(rows, order, F.lit(1), name, groups)
+    """Number each group's rows from 1; rows that tie in ``order`` take consecutive numbers.
+
+    Only groups that outgrow a partition are sliced; the others take a plain window. If ``rows``
+    are costly to compute, pass the table they come from as ``probe`` to find those groups in.
+    """
+    if not groups:
+        return with_running_total(rows, order, F.lit(1), name)
+    number = F.row_number().over(Window.partitionBy(*groups).orderBy(*order)).cast("bigint")
+    oversized = in_oversized_group(rows if probe is None else probe, groups)
+    if oversized is None:
+        return rows.withColumn(name, number)
+    sliced = with_running_total(rows.where(oversized), order, F.lit(1), name, groups)
+    return rows.where(~oversized).withColumn(name, number).unionByName(sliced)
 
 
 def with_running_total(

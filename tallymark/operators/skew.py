@@ -30,8 +30,7 @@ def scatter(rows: DataFrame) -> Column:
     It hashes the row with its input partition, so that even identical rows come apart. Unlike a
     random number, it is the same when a lost task runs again.
     """
-    hashable = (column(name) for name, kind in rows.dtypes if "map<" not in kind)
-    return F.xxhash64(F.spark_partition_id(), *hashable)
+    return F.xxhash64(F.spark_partition_id(), *_hashable(rows))
 
 
 def balanced_sort(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
@@ -39,19 +38,22 @@ def balanced_sort(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     return rows.withColumn(_SALT, scatter(rows)).orderBy(*order, _SALT).drop(_SALT)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> dict[int, int]:
     """The hashes of the keys that would fill a good part of a partition, with their pieces.
 
     There are at most four such keys per shuffle partition, however large the table. Their shares
-    are estimated from a sample, which affects the balance of the work but never its result.
+    are estimated from a sample, which affects the balance of the work but never its result. Rows
+    that are already counted per key name their count as ``weight`` and need no sample.
     """
     pieces = _PIECES_PER_PARTITION * shuffle_width(rows.sparkSession)
+    if weight is None:
+        sightings = rows.select(*keys).sample(_PROBE_FRACTION, seed=0).withColumn("_seen", F.lit(1))
+    else:
+        sightings = rows.select(*keys, (F.col(weight) * _PROBE_FRACTION).alias("_seen"))
     counts = (
-        rows.select(*keys)
-        .sample(_PROBE_FRACTION, seed=0)
-        .select(_hash_of(keys).alias("key"))
+        sightings.select(_hash_of(keys).alias("key"), "_seen")
         .rollup("key")
-        .agg(F.count("*").alias("rows"), F.grouping("key").alias("is_total"))
+        .agg(F.sum("_seen").alias("rows"), F.grouping("key").alias("is_total"))
         .where(F.col("rows") >= _MIN_SIGHTINGS)
     )
     heaviest = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(pieces + 1)
@@ -59,19 +61,29 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: need for key, need in needs.items() if key is not None and need > 1}
 
 
+def in_oversized_group(rows: DataFrame, groups: Sequence[str]) -> Column | None:
+    """A test for the rows whose group, null included, outgrows a partition; None if none does."""
+    group = F.struct(*groups)
+    hot = hot_keys(rows.select(group.alias("group")), ["group"])
+    oversized = [key for key, pieces in hot.items() if pieces > _PIECES_PER_PARTITION]
+    return F.xxhash64(group).isin(oversized) if oversized else None
+
+
 def balanced_join(
     rows: DataFrame,
     lookup: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
     probe: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join for ``rows`` that may have hot keys.
 
     A lookup within the session's broadcast limit is left to Spark, which then doesn't shuffle
     ``rows`` at all. Otherwise each hot key is split into pieces and its lookup rows are repeated
     for each. If ``rows`` are costly to compute, pass the table they come from as ``probe`` and
-    the hot keys are sought there. The salt reads every column, so select the needed ones first.
+    the hot keys are sought there, by its ``weight`` if it holds counts. The salt reads every
+    column, so select the needed ones first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join can't be split by the keys of its left side")
@@ -81,7 +93,7 @@ def balanced_join(
     if fits_broadcast(lookup):
         joined = rows.join(lookup, keys, how)
     else:
-        hot = hot_keys(rows if probe is None else probe, keys)
+        hot = hot_keys(rows if probe is None else probe, keys, weight)
         repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), _pieces(keys, hot) - 1)))
         joined = _salted(rows, keys, hot).join(repeated, [*keys, _SALT], how).drop(_SALT)
     return joined.select(*rows.columns, *(c for c in joined.columns if c not in rows.columns))
@@ -92,13 +104,21 @@ def flag_first(
 ) -> DataFrame:
     """Add a flag that is true on exactly one row per non-null key: its first in ``order``."""
     hot = hot_keys(rows if probe is None else probe, [key])
-    leads_piece = F.row_number().over(Window.partitionBy(key, _SALT).orderBy(*order)) == 1
+    # With ties settled by content, both readers of the shuffle below agree on the leaders.
+    piece = Window.partitionBy(key, _SALT).orderBy(*order, F.xxhash64(*_hashable(rows)))
+    leads_piece = F.row_number().over(piece) == 1
     flagged = _salted(rows, [key], hot).withColumn(name, F.col(key).isNotNull() & leads_piece)
-    if hot:
-        # The leaders of a key's pieces meet in a piece of their own to settle who is first.
-        regrouped = flagged.withColumn(_SALT, F.when(F.col(name), -1).otherwise(F.col(_SALT)))
-        flagged = regrouped.withColumn(name, F.col(name) & leads_piece)
-    return flagged.drop(_SALT)
+    if not hot:
+        return flagged.drop(_SALT)
+    # Only the leaders of a hot key's pieces meet again, to settle which of them is first. As one
+    # expression, the test stays above the window, so the rows are shuffled once for both branches.
+    in_final = F.least(F.col(name), _pieces([key], hot) > 1)
+    finalists = flagged.where(in_final).withColumn(_SALT, F.lit(0)).withColumn(name, leads_piece)
+    return flagged.where(~in_final).unionByName(finalists).drop(_SALT)
+
+
+def _hashable(rows: DataFrame) -> list[Column]:
+    return [column(name) for name, kind in rows.dtypes if "map<" not in kind]
 
 
 def _hash_of(keys: Sequence[str]) -> Column:

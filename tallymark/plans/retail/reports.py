@@ -132,7 +132,7 @@ class SalesReports:
         """Each customer's order lines, numbered from the highest sales down."""
         lines = self.star.orders.select("customer_id", "order_id", "order_date", "sales")
         order = [F.desc_nulls_last("sales"), *map(F.asc_nulls_last, ("order_id", "order_date"))]
-        return with_row_numbers(lines, order, "order_rank", groups=["customer_id"])
+        return with_row_numbers(lines, order, "order_rank", ["customer_id"], self.star.export)
 
     def _sales(self) -> DataFrame:
         return self.totals.select("customer_id", "total_sales")

@@ -70,6 +70,8 @@ def test_exactly_one_row_per_key_comes_first(skewed, setting):
     assert_rows(flagged.where("is_first").drop("is_first"), rows_of(expected))
     assert_rows(flagged.drop("is_first"), rows_of(skewed))
     assert largest_partition_share(flagged) < 1 / 8
+    flagged.collect()
+    assert "ReusedExchange" in plan_of(flagged)
 
 
 def test_a_sort_spreads_its_ties_and_keeps_its_order(skewed):
