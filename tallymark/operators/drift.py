@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.arithmetic import exact_sum, holds, relative_difference
 from tallymark.operators.series import fill_calendar, with_preceding
-from tallymark.operators.sketches import approx_quantiles
+from tallymark.operators.sketches import (
+    in_merge_groups,
+    merged_quantile_sketch,
+    quantile_sketch,
+    quantiles_of,
+)
 from tallymark.sources.scratch import materialize
 
 
@@ -32,6 +37,8 @@ class DriftLimits:
 
 DEFAULT_LIMITS = DriftLimits()
 
+_TRACKED_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
 
 def score_volume(counts: DataFrame, limits: DriftLimits = DEFAULT_LIMITS) -> DataFrame:
     """Score each date's stored ``row_count`` against the days just before it.
@@ -92,15 +99,36 @@ def daily_moments(rows: DataFrame, day: str, amount: str) -> DataFrame:
     The borders of periods are known only once the table has been read. Pooling days into periods
     afterwards saves reading it twice.
     """
-    days = rows.groupBy(F.col(day).alias("date")).agg(
+    days = rows.groupBy(F.col(day).alias("date")).agg(*moments(amount))
+    return materialize(days).dropna(subset="date")
+
+
+def moments(amount: str) -> list[Column]:
+    """The aggregates of :func:`daily_moments`."""
+    return [
         F.count("*").alias("row_count"),
         F.count(amount).alias("size"),
         exact_sum(amount).alias("sum"),
         F.var_pop(amount).alias("variance"),
         F.min(amount).alias("low"),
         F.max(amount).alias("high"),
+    ]
+
+
+def merged_moments(groups: DataFrame) -> DataFrame:
+    """From the :func:`moments` of groups within a ``date``: a few stored rows for each date.
+
+    Groups of equal size weigh the same, so the variance between them is a plain aggregate.
+    """
+    merged = groups.groupBy("date", F.col("size").alias("group_size")).agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("size").alias("size"),
+        exact_sum("sum").alias("sum"),
+        (F.avg("variance") + F.var_pop(F.try_divide("sum", "size"))).alias("variance"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
     )
-    return materialize(days).dropna(subset="date")
+    return materialize(merged.drop("group_size")).dropna(subset="date")
 
 
 def score_distribution(days: DataFrame, limits: DriftLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -151,17 +179,23 @@ def _pooled(days: DataFrame, period_days: int) -> DataFrame:
 def track_quantiles(
     rows: DataFrame, day: str, amount: str, limits: DriftLimits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """The rough median and upper quantiles of an amount per period, and the median's shift."""
-    latest = rows.agg(F.max(F.when(F.col(amount).isNotNull(), F.col(day)))).scalar()
-    # Unusable rows are left out by the count, not by a filter, which would parse their text twice.
+    """The rough median and upper quantiles of an amount per period, and the median's shift.
+
+    The table is read once, into sketches per day that are then merged into periods.
+    """
+    # Unusable rows are left out afterwards; a filter before would parse their text twice.
+    days = in_merge_groups(rows, F.col(day).alias("date")).agg(
+        F.count(amount).alias("size"), quantile_sketch(amount).alias("sketch")
+    )
+    days = materialize(days).where(F.col("date").isNotNull() & (F.col("size") > 0))
+    latest = days.agg(F.max("date")).scalar()
     periods = (
-        rows.withColumn("period", _period(F.col(day), latest, limits.period_days))
+        days.groupBy("date")
+        .agg(F.sum("size").alias("size"), merged_quantile_sketch("sketch").alias("sketch"))
+        .withColumn("period", _period(F.col("date"), latest, limits.period_days))
         .groupBy("period")
-        .agg(
-            F.count_if(F.col("period").isNotNull() & F.col(amount).isNotNull()).alias("row_count"),
-            *approx_quantiles(amount, {"p50": 0.5, "p90": 0.9, "p99": 0.99}),
-        )
-        .where(F.col("row_count") > 0)
+        .agg(F.sum("size").alias("row_count"), merged_quantile_sketch("sketch").alias("sketch"))
+        .select("period", "row_count", *quantiles_of("sketch", _TRACKED_QUANTILES))
     )
     return (
         with_preceding(periods, -F.col("period"), 1, {"before": F.max("p50")})

@@ -2,6 +2,8 @@
 
 import sys
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +72,7 @@ def monthly_normal_range(
         raise ValueError("fewer than one deviation could remove all amounts of a month")
     spark = rows.sparkSession
     counts = key_counts(rows, month_of(day), amount).toDF("month", "amount", "copies")
-    amounts = materialize(counts).dropna()
+    amounts = materialize(counts.sortWithinPartitions("month")).dropna()
     bounds = amounts.groupBy("month").agg(
         F.sum("copies").alias("row_count"),
         F.lit(0).alias("rounds"),
@@ -83,9 +85,15 @@ def monthly_normal_range(
         "last_digit": sys.float_info.epsilon,
         "deviations": deviations * _ROUNDING_SLACK,
     }
+    unsettled, settled = amounts, []
     while True:
-        measured = spark.sql(_MEASURE, amounts=amounts, bounds=bounds)
+        measured = spark.sql(_MEASURE, amounts=unsettled, bounds=bounds)
         state = spark.sql(_TIGHTEN, limits, measured=measured).toArrow()
-        if not any(state["moving"].to_pylist()):
-            return measured.drop("centre")
-        bounds = spark.createDataFrame(state)
+        moves = state["moving"].fill_null(False)
+        settled.append(state.filter(pc.invert(moves)))
+        if not len(moving := state.filter(moves)):
+            bounds = spark.createDataFrame(pa.concat_tables(settled).combine_chunks())
+            return spark.sql(_MEASURE, amounts=amounts, bounds=bounds).drop("centre")
+        bounds = spark.createDataFrame(moving)
+        months = ", ".join(f"DATE '{month}'" for month in moving["month"].to_pylist())
+        unsettled = amounts.where(f"month IN ({months})")

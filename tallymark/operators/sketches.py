@@ -1,47 +1,89 @@
 """Estimates from fixed-size summaries, for tables on which exact answers cost too much.
 
-Each task builds its own summaries and only those are shuffled.
+Each task builds its own summaries and only those are shuffled. They are merged in two levels, so
+that no task receives one from each of a very large number of scan tasks.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tallymark.functions.arithmetic import exact_mean
+from tallymark.functions.arithmetic import exact_sum, total
 from tallymark.functions.columns import ColumnOrName, as_rows, column
 from tallymark.operators.profiling import QUARTILES
+from tallymark.sources.scratch import materialize
 
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+# With this many items per level, a quantile's rank is off by about one part in 5,000.
+_QUANTILE_ITEMS = 16_384
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
 
+# Either level merges about this many summaries per group when there are a million scan tasks.
+_MERGE_FAN_IN = 1000
 
-def approx_quantiles(value: ColumnOrName, shares: Mapping[str, float]) -> list[Column]:
-    """Named aggregates, one per quantile, that share a single summary."""
-    found = F.percentile_approx(column(value), list(shares.values()), _QUANTILE_ACCURACY)
+
+def in_merge_groups(rows: DataFrame, *keys: ColumnOrName) -> GroupedData:
+    """Group by the keys and by runs of neighbouring tasks, for the first level of a merge."""
+    run = F.floor(F.spark_partition_id() / _MERGE_FAN_IN)
+    return rows.withColumn("_run", run).groupBy(*keys, "_run")
+
+
+def quantile_sketch(value: ColumnOrName) -> Column:
+    return F.kll_sketch_agg_double(column(value).cast("double"), _QUANTILE_ITEMS)
+
+
+def merged_quantile_sketch(sketch: ColumnOrName) -> Column:
+    return F.kll_merge_agg_double(column(sketch), _QUANTILE_ITEMS)
+
+
+def quantiles_of(sketch: ColumnOrName, shares: Mapping[str, float]) -> list[Column]:
+    """A named column per quantile; null if the sketch has seen no value."""
+    found = F.kll_sketch_get_quantile_double(column(sketch), F.lit(list(shares.values())))
+    found = F.when(F.kll_sketch_get_n_double(column(sketch)) > 0, found)
     return [found[index].alias(name) for index, name in enumerate(shares)]
 
 
 def approx_summary(rows: DataFrame, group: str, value: str) -> DataFrame:
     """Per group: the exact count, mean, deviation and range of a value, and its rough quartiles."""
-    return rows.groupBy(group).agg(
-        F.count(value).alias("value_count"),
-        exact_mean(value).alias("mean_value"),
-        F.stddev_samp(value).alias("std_value"),
-        F.min(value).alias("min_value"),
-        *approx_quantiles(value, QUARTILES),
-        F.max(value).alias("max_value"),
+    runs = in_merge_groups(rows, group).agg(
+        F.count(value).alias("size"),
+        exact_sum(value).alias("sum"),
+        F.var_pop(value).alias("variance"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+        quantile_sketch(value).alias("sketch"),
+    )
+    size, whole = F.col("size"), Window.partitionBy(group)
+    centre = F.try_divide(F.sum("sum").over(whole), F.sum(size).over(whole))
+    squares = size * (F.col("variance") + (F.try_divide("sum", size) - centre) ** 2)
+    return (
+        runs.withColumn("squares", squares)
+        .groupBy(group)
+        .agg(
+            F.sum(size).alias("value_count"),
+            F.try_divide(exact_sum("sum"), F.sum(size)).alias("mean_value"),
+            F.sqrt(F.try_divide(F.sum("squares"), F.sum(size) - 1)).alias("std_value"),
+            F.min("low").alias("min_value"),
+            *quantiles_of(merged_quantile_sketch("sketch"), QUARTILES),
+            F.max("high").alias("max_value"),
+        )
     )
 
 
 def column_cardinality(rows: DataFrame) -> DataFrame:
     """Per column, in one pass: its exact number of values and about how many of them differ."""
-    counts = rows.agg(
+    runs = in_merge_groups(rows).agg(
         F.array(*(F.count(column(name)) for name in rows.columns)).alias("filled"),
-        F.array(*(F.hll_sketch_estimate(_distinct_sketch(n)) for n in rows.columns)).alias("kinds"),
+        F.array(*map(_distinct_sketch, rows.columns)).alias("seen"),
+    )
+    places = range(len(rows.columns))
+    counts = runs.agg(
+        F.array(*(total(runs.filled[at]) for at in places)).alias("filled"),
+        F.array(*(F.hll_sketch_estimate(F.hll_union_agg(runs.seen[at])) for at in places)).alias(
+            "kinds"
+        ),
     )
     return counts.select(
         as_rows(
@@ -85,16 +127,9 @@ def _distinct_sketch(name: str) -> Column:
 def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
     """The keys that hold at least ``share`` of the rows that have a key.
 
-    A frequent-items summary names at most ``2 / share`` candidates and misses no heavy key. A
-    second pass counts those alone, so no count per key is ever shuffled.
+    One scan counts the rows per key, exactly; both the total and the heavy keys come from that.
     """
-    keys = rows.select(key).dropna()
-    summary = keys.freqItems([key], share / 2).toDF("candidates")
-    candidates = summary.select(F.explode("candidates").alias(key))
-    return (
-        keys.join(F.broadcast(candidates), key, "left_semi")
-        .groupBy(key)
-        .agg(F.count("*").alias("estimated_rows"))
-        .withColumn("total_rows", keys.agg(F.count("*")).scalar())
-        .where(F.try_divide("estimated_rows", "total_rows") >= share)
-    )
+    counts = rows.dropna(subset=key).groupBy(key).agg(F.count("*").alias("estimated_rows"))
+    counts = materialize(counts)
+    counts = counts.withColumn("total_rows", counts.agg(F.sum("estimated_rows")).scalar())
+    return counts.where(F.try_divide("estimated_rows", "total_rows") >= share)
