@@ -20,9 +20,10 @@ from tallymark.plans.catalog.price_list import run_price_report
 from tallymark.plans.customers.history import CustomerHistory
 from tallymark.plans.landing import deliveries
 from tallymark.plans.quality.incremental import DailyLedger
+from tallymark.plans.quality.publishing import MAX_MISSING, PublishedBilling
 from tallymark.plans.quality.reconciliation import TOLERANCE
 from tallymark.plans.quality.stages import QualityJob
-from tallymark.plans.quality.systems import BILLING, SYSTEMS
+from tallymark.plans.quality.systems import BILLING, SYSTEMS, System
 from tallymark.plans.quality.trust import TrustWeights
 from tallymark.plans.retail.analysis import run_analysis
 from tallymark.plans.retail.star import Star
@@ -72,7 +73,7 @@ _OPTIONS = {
     "--single-line": {
         "dest": "multiline",
         "action": "store_false",
-        "help": "no value holds a line break, so large files may be split among tasks",
+        "help": "no value holds a line break, which saves the pass that looks for one",
     },
     "--text-ids": {"action": "store_true", "help": "the systems' ids aren't numbers"},
     "--tolerance": {"type": float, "default": TOLERANCE, "help": "as a fraction of billing"},
@@ -84,7 +85,9 @@ _OPTIONS = {
     "--publish": {"metavar": "DATABASE", "help": "also store the star as catalog tables"},
     "--tag": {"default": DEFAULT_SCHEME.tag, "help": "marks the exported rows"},
     "--every": {"help": "keep running at an interval such as '5 minutes'; else catch up and stop"},
-    "--header": {"nargs": "+", "default": (), "help": "the files' columns, if not the usual ones"},
+    "--max-missing": {
+        "type": float, "default": MAX_MISSING, "help": "share of rows without amount"
+    },
     "--output": {"help": "store the whole result in OUTPUT/NAME, and its tables beside it"},
     "name": {"choices": registry.reports(), "metavar": "NAME", "help": "see the command 'list'"},
 }
@@ -106,12 +109,15 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
     return Lake(spark, args.base, args.format)
 
 
+def _systems(args: Namespace) -> list[System]:
+    return [system.with_text_ids() if args.text_ids else system for system in SYSTEMS]
+
+
 def _job_on_raw_files(
     spark: SparkSession, args: Namespace, tolerance: float = TOLERANCE
 ) -> QualityJob:
     paths = dict(args.source or ())
-    systems = [system.with_text_ids() if args.text_ids else system for system in SYSTEMS]
-    return QualityJob(_lake(spark, args), paths, systems, args.multiline, tolerance)
+    return QualityJob(_lake(spark, args), paths, _systems(args), args.multiline, tolerance)
 
 
 @_command(*_LAKE, *_RAW_FILES)
@@ -120,10 +126,10 @@ def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return _job_on_raw_files(spark, args).ingest()
 
 
-@_command(*_LAKE)
+@_command(*_LAKE, "--text-ids")
 def clean(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check the bronze tables for schema drift and clean them into silver."""
-    return QualityJob(_lake(spark, args)).clean()
+    return QualityJob(_lake(spark, args), systems=_systems(args)).clean()
 
 
 @_command(*_LAKE)
@@ -138,6 +144,12 @@ def reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     return QualityJob(_lake(spark, args), tolerance=args.tolerance).reconcile()
 
 
+@_command(*_LAKE)
+def trace(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Trace each flagged day to the analytics and billing deliveries behind it."""
+    return QualityJob(_lake(spark, args)).trace().orderBy("date", "dataset", "delivery")
+
+
 @_command(*_LAKE, *_RAW_FILES, "--tolerance", "--run-id")
 def quality(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ingest, clean, compare and reconcile in one run."""
@@ -166,6 +178,15 @@ def add_delivery(spark: SparkSession, args: Namespace) -> DataFrame:
     return ledger.figures().orderBy("date", ascending=False)
 
 
+@_command(*_LAKE, "--input", "--label", "--max-missing", "--single-line")
+def publish_billing(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the published billing table with an export, unless too many amounts are missing."""
+    export = read_csv(spark, args.input, BILLING.export.types, args.multiline)
+    table = PublishedBilling(_lake(spark, args), max_missing=args.max_missing)
+    table.refresh(BILLING.clean(export), args.label)
+    return table.attempts()
+
+
 @_command(*_LAKE, "--data")
 def merge_changes(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add a version of the CRM table for each new batch of its change feed."""
@@ -199,10 +220,10 @@ def shop(spark: SparkSession, args: Namespace) -> DataFrame:
     return lake.replace("shop/reports", run_analytics(lake, args.input, args.multiline))
 
 
-@_command(*_LAKE, "--input")
+@_command(*_LAKE, "--input", "--single-line")
 def catalog(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean fetched product listings into a CSV catalog, and profile it."""
-    return column_profile(export_catalog(_lake(spark, args), args.input))
+    return column_profile(export_catalog(_lake(spark, args), args.input, args.multiline))
 
 
 @_command(*_LAKE, "--input", "--single-line")
@@ -233,13 +254,13 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
     return Lake(spark, args.output).replace(args.name, run(spark, args.data, **options))
 
 
-@_command(*_LAKE, "--input", "--every", "--header")
+@_command(*_LAKE, "--input", "--every", "--single-line")
 def stream_billing(spark: SparkSession, args: Namespace) -> None:
     """Follow billing CSV files through bronze and silver into the watches.
 
     The watches compare with the silver CRM and analytics tables of the batch job.
     """
-    follow_billing(_lake(spark, args), args.input, args.every, args.header)
+    follow_billing(_lake(spark, args), args.input, args.every, args.multiline)
 
 
 @_command(*_LAKE, "--data", "--every")

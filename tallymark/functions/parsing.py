@@ -50,7 +50,7 @@ def parse_int(text: ColumnOrName) -> Column:
 def parse_bigint(text: ColumnOrName) -> Column:
     """Digits with an optional sign, if they fit 64 bits."""
     text = column(text)
-    return F.when(_is_padded(text, WHOLE_NUMBER), text.try_cast("bigint"))
+    return F.when(_between_digits(text) | _is_padded(text, WHOLE_NUMBER), text.try_cast("bigint"))
 
 
 def parse_date(text: ColumnOrName) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymark.operators.reports import labelled
 from tallymark.operators.skew import balanced_join
+from tallymark.sources.scratch import materialize
 
 
 def upsert(target: DataFrame, changes: DataFrame, key: str, sequence: Sequence[str]) -> DataFrame:
@@ -15,36 +16,24 @@ def upsert(target: DataFrame, changes: DataFrame, key: str, sequence: Sequence[s
     ``sequence`` names the columns that order changes. The target has them too, null on rows that
     no change has touched. Stored rows thus compete with incoming ones: a late, older change
     overrides nothing, and neither the order nor the repetition of changes matters. Changes with a
-    null key are ignored.
+    null key are ignored. The added ``action`` is ``inserted``, ``updated`` or ``kept``.
 
-    Two columns say what this merge did: ``action`` is ``inserted``, ``updated`` or ``kept``, and
-    ``altered`` tells whether the key's values differ from before.
+    The contest needs only the target's keys and sequence; its whole rows are read once.
     """
-    changes = changes.dropna(subset=key).select(*target.columns)
-    changed_keys = changes.select(key).distinct()
-    untouched = balanced_join(target, changed_keys, key, "left_anti")
-    challenged = balanced_join(target, changed_keys, key, "left_semi")
-
     values = [name for name in target.columns if name != key and name not in sequence]
-    winners = (
-        labelled("_incoming", {False: challenged, True: changes})
+    rivals = {False: target.select(key, *sequence), True: changes.select(*target.columns)}
+    action = F.when(F.col("_all_incoming"), "inserted").otherwise("updated").alias("action")
+    winners = materialize(
+        labelled("_incoming", rivals)
+        .dropna(subset=key)
         .groupBy(key)
         .agg(
             F.max(F.struct(*sequence, "_incoming", *values)).alias("_newest"),
-            F.min(F.when(~F.col("_incoming"), F.struct(*values))).alias("_least_stored"),
-            F.max(F.when(~F.col("_incoming"), F.struct(*values))).alias("_greatest_stored"),
+            F.bool_and("_incoming").alias("_all_incoming"),
         )
-        .select(key, "_newest.*", "_least_stored", "_greatest_stored")
-    )
-    least, greatest = F.col("_least_stored"), F.col("_greatest_stored")
-    is_new = least.isNull()
-    action = F.when(is_new, "inserted").when(F.col("_incoming"), "updated").otherwise("kept")
-    altered = is_new | (least != greatest) | (least != F.struct(*values))
-    return unchanged(untouched).unionByName(
-        winners.select(*target.columns, action.alias("action"), altered.alias("altered"))
+        .where("_newest._incoming")
+        .select(key, "_newest.*", action)
+        .drop("_incoming")
     )
-
-
-def unchanged(rows: DataFrame) -> DataFrame:
-    """``rows`` as :func:`upsert` returns them when no change concerns them."""
-    return rows.withColumns({"action": F.lit("kept"), "altered": F.lit(False)})
+    untouched = balanced_join(target, winners.select(key), key, "left_anti")
+    return untouched.withColumn("action", F.lit("kept")).unionByName(winners)

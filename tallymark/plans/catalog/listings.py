@@ -46,9 +46,9 @@ def clean_listings(listings: DataFrame, columns: Sequence[str] | None = None) ->
     return with_prices(select_from_distinct(rows, [*columns, *_PRICE_COLUMNS]))
 
 
-def export_catalog(lake: Lake, path: str) -> DataFrame:
+def export_catalog(lake: Lake, path: str, multiline: bool = True) -> DataFrame:
     """Replace the CSV catalog with the cleaned listings of CSV files, and return it."""
-    fetched = read_csv(lake.spark, path, PRODUCT_LISTINGS.types)
+    fetched = read_csv(lake.spark, path, PRODUCT_LISTINGS.types, multiline)
     return write_csv(clean_listings(fetched), lake.path(CATALOG))
 
 

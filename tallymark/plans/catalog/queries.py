@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.operators import profiling
-from tallymark.plans.catalog import listings
+from tallymark.plans.catalog import attributes, listings
+from tallymark.sources.lake import Lake
 from tallymark.sources.tables import PRODUCT_LISTINGS
 
 
@@ -21,3 +22,8 @@ def profile_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listing shows the price that its discount implies."""
     return listings.check_prices(PRODUCT_LISTINGS.read(spark, data_dir))
+
+
+def catalog_attributes(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Store the product attributes that the listings' JSON text holds, and return them."""
+    return attributes.store_attributes(Lake.at(spark, base), PRODUCT_LISTINGS.read(spark, data_dir))

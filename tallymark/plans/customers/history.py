@@ -2,79 +2,170 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymark.functions.arithmetic import total
 from tallymark.operators.cleaning import with_absent_columns
-from tallymark.operators.merge import unchanged, upsert
+from tallymark.operators.merge import upsert
 from tallymark.operators.ranking import with_row_numbers
 from tallymark.operators.reports import stacked
-from tallymark.sources.lake import Lake
+from tallymark.operators.skew import balanced_join
+from tallymark.session import estimated_bytes
+from tallymark.sources.lake import Lake, batch_of
+from tallymark.sources.scratch import materialize
 from tallymark.sources.tables import CRM_CUSTOMERS, CRM_UPDATES, schema_of
-from tallymark.sources.versions import VersionedTable
+from tallymark.sources.versions import Version, VersionedTable
 
 # Changes are ordered by the time of the edit, then by their number in the feed.
 _SEQUENCE = ("changed_at", "change_id")
 _ROW = {name: CRM_UPDATES.types[name] for name in (*CRM_CUSTOMERS.columns, *_SEQUENCE)}
-_SCHEMA = schema_of({**_ROW, "action": "string", "altered": "boolean"})
-_BATCH_LABEL = "batch_"
+_LOGGED = {**_ROW, "batch_no": "int"}
+
+
+def with_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Raw CRM rows after the feed's changes, each with the change that it stems from, if any."""
+    return upsert(with_absent_columns(rows, _ROW).select(*_ROW), changes, "customer_id", _SEQUENCE)
 
 
 @dataclass(frozen=True)
 class CustomerHistory:
-    """A merge writes a new version, so the one before stays readable whatever happens to it."""
+    """Version 0 is a full export. Each later one stores only its changes, and none is ever altered.
+
+    A read applies the changes to the last snapshot. Every ``snapshot_every`` versions, a new
+    one is written if the changes since have grown to half its size. So on average a merge costs
+    what its changes cost.
+    """
 
     lake: Lake
     name: str = "crm"
+    snapshot_every: int = 16
 
-    @property
-    def table(self) -> VersionedTable:
-        """The versions: raw CRM rows, each with the change that it stems from, if any."""
-        return self.lake.versioned(f"{self.name}/versions", _SCHEMA)
+    def versions(self) -> list[Version]:
+        """The finished versions, oldest first."""
+        return self._log.versions()
 
     def start_from(self, export: DataFrame) -> None:
         """Store a full export as version 0, unless the history has already begun."""
-        if not self.table.versions():
-            self.table.add(unchanged(with_absent_columns(export, _ROW).select(*_ROW)), "export")
+        if not self.versions():
+            self._add(export, "export")
 
     def merge(self, changes: DataFrame, label: str) -> None:
-        """Add the version that ``changes`` lead to; those without a customer id are set aside."""
-        if self.table.has(label):
+        """Add a version with these changes; those without a customer id are also set aside.
+
+        The label names the delivery, which counts only once however often it is merged.
+        """
+        if self._log.has(label):
             return
+        if not self._log.has("export"):
+            raise LookupError(f"{self.name} has no export yet to merge changes into")
         rejected = changes.where(F.col("customer_id").isNull())
-        self.lake.append_batch(f"{self.name}/rejected_changes", label, rejected)
-        merged = upsert(self.table.read().select(*_ROW), changes, "customer_id", _SEQUENCE)
-        self.table.add(merged, label)
+        self.lake.replace(batch_of(f"{self.name}/rejected_changes", label), rejected)
+        if self._add(changes, label) % self.snapshot_every == 0:
+            base, pending = self._base_and_changes()
+            if 2 * estimated_bytes(pending) >= estimated_bytes(base):
+                self.snapshot()
 
     def merge_batches(self, feed: DataFrame) -> None:
-        """Add one version per ``batch_no`` of the feed that isn't in the history yet."""
-        for (number,) in sorted(feed.select("batch_no").distinct().collect()):
-            self.merge(feed.where(F.col("batch_no") == number), f"{_BATCH_LABEL}{number}")
+        """Add a version for each ``batch_no`` with changes that the history doesn't hold yet.
+
+        Rows that arrive after the rest of their batch was merged thus make a further version.
+        """
+        held = self._log.read_all(self.versions()[1:]).select("change_id").distinct()
+        unseen = balanced_join(feed, held, "change_id", "left_anti")
+        unseen = materialize(unseen, partition_by="batch_no")
+        numbers = sorted(unseen.select("batch_no").distinct().collect())
+        for version, (number,) in enumerate(numbers, len(self.versions())):
+            self.merge(unseen.where(F.col("batch_no") == number), f"batch_{number}-as-{version}")
+
+    def read(self, number: int | None = None) -> DataFrame:
+        """A version, or the latest: raw CRM rows, each with the change it stems from, if any.
+
+        ``action`` tells what the changes since the last snapshot, or the export, did to the row.
+        """
+        return with_changes(*self._base_and_changes(number))
+
+    def snapshot(self) -> DataFrame:
+        """Store the latest version as a whole table, for later reads to start from; return it."""
+        self._snapshots.add(self.read(), str(self.versions()[-1].number))
+        return self._snapshots.read()
 
     def as_of(self, batch_no: int) -> DataFrame:
-        """The CRM rows once all batches up to this number had been merged."""
-        reached = (
-            version.number
-            for version in self.table.versions()
-            if version.label.startswith(_BATCH_LABEL)
-            and int(version.label.removeprefix(_BATCH_LABEL)) <= batch_no
-        )
-        return self.table.read(max(reached, default=0)).select(*CRM_CUSTOMERS.columns)
+        """The CRM rows with all stored changes up to this batch, however and whenever they came."""
+        changes = self._log.read_all(self.versions()[1:]).where(F.col("batch_no") <= batch_no)
+        return with_changes(self._log.read(0), changes).select(*CRM_CUSTOMERS.columns)
 
     def describe(self) -> DataFrame:
-        """Per version: its rows, its customers, and how many differ from the version before."""
-        versions = self.table.versions()
-        return stacked(
-            self.table.read(version.number).agg(
-                F.lit(version.number).alias("version"),
-                F.count("*").alias("row_count"),
-                F.count_distinct("customer_id").alias("distinct_customers"),
-                F.count_if("altered").alias("changed_customers"),
-                F.lit(version == versions[-1]).alias("is_latest"),
+        """Per version: its rows, its customers, and how many differ from the version before.
+
+        One pass over the log follows each customer through the versions that concern them.
+        """
+        versions = self.versions()
+        has_id, first = F.col("customer_id").isNotNull(), F.col("version") == 0
+        content = F.xxhash64(F.to_json(F.struct(*CRM_CUSTOMERS.columns)))
+        steps = (
+            self._log.read_all(versions)
+            .where(has_id | first)
+            .groupBy("customer_id", "version")
+            .agg(
+                F.when(first, F.count("*")).otherwise(1).alias("rows"),
+                F.max(F.struct(*_SEQUENCE, content.alias("content"))).alias("newest"),
+                (first & (F.min(content) != F.max(content))).alias("varied"),
+            )
+        )
+        over_time = Window.partitionBy("customer_id").orderBy("version")
+        steps = steps.withColumn("content", F.max("newest").over(over_time).content)
+        before = F.lag(F.struct("rows", "content", "varied")).over(over_time)
+        changed = before.isNull() | before.varied | (before.content != F.col("content"))
+        effects = steps.select(
+            "version",
+            (F.col("rows") - F.zeroifnull(before.rows)).alias("rows"),
+            (has_id & before.isNull()).cast("int").alias("customers"),
+            (~first & changed).cast("int").alias("changed"),
+        )
+        listed = self.lake.spark.range(0, len(versions), 1, 1).selectExpr("int(id) AS version")
+        sums = (total(name).alias(name) for name in ("rows", "customers", "changed"))
+        so_far = Window.partitionBy(F.lit(0)).orderBy("version")
+        return (
+            stacked([effects, listed])
+            .groupBy("version")
+            .agg(*sums)
+            .select(
+                "version",
+                F.sum("rows").over(so_far).alias("row_count"),
+                F.sum("customers").over(so_far).alias("distinct_customers"),
+                F.col("changed").alias("changed_customers"),
+                (F.col("version") == len(versions) - 1).alias("is_latest"),
             )
-            for version in versions
         )
 
+    @property
+    def _log(self) -> VersionedTable:
+        return self.lake.versioned(f"{self.name}/log", schema_of({**_LOGGED, "version": "int"}))
+
+    @property
+    def _snapshots(self) -> VersionedTable:
+        """Whole tables, each labelled with the number of the version that it holds."""
+        schema = schema_of({**_ROW, "action": "string"})
+        return self.lake.versioned(f"{self.name}/snapshots", schema)
+
+    def _add(self, rows: DataFrame, label: str) -> int:
+        number = len(self.versions())
+        logged = with_absent_columns(rows, _LOGGED).select(*_LOGGED, F.lit(number).alias("version"))
+        self._log.add(logged, label)
+        return number
+
+    def _base_and_changes(self, number: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """The last whole table at or before a version, and the changes that lead on to it."""
+        versions = self.versions()
+        number = len(versions) - 1 if number is None else number
+        if not 0 <= number < len(versions):
+            raise LookupError(f"{self.name} has no finished version {number}")
+        earlier = [found for found in self._snapshots.versions() if int(found.label) <= number]
+        start = int(earlier[-1].label) if earlier else 0
+        base = self._snapshots.read(earlier[-1].number) if earlier else self._log.read(0)
+        return base, self._log.read_all(versions[start + 1 : number + 1])
+
 
 def timeline(feed: DataFrame) -> DataFrame:
     """Each change of a customer with the time for which it held; open-ended for the current one.

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymark.operators.comparison import field_differences, row_differences
 from tallymark.plans.customers import identity
 from tallymark.plans.customers.history import CustomerHistory, timeline
+from tallymark.plans.customers.master import store_master
 from tallymark.plans.customers.matching import find_duplicate_people
 from tallymark.plans.quality.systems import CRM
 from tallymark.sources.lake import Lake
@@ -21,7 +22,7 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored CRM table after the whole feed is merged in, with what happened to each row."""
     history = _new_history(spark, data_dir)
     history.merge(CRM_UPDATES.read(spark, data_dir), "feed")
-    return history.table.read().select(*CRM_CUSTOMERS.columns, "action")
+    return history.snapshot().select(*CRM_CUSTOMERS.columns, "action")
 
 
 def dataset_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +57,12 @@ def crm_resolve_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.most_complete_rows(CRM.read_clean(spark, data_dir))
 
 
+def customer_master_run(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Store one master record per customer, from the CRM, its changes and billing's own list."""
+    tables = (CRM_CUSTOMERS, CRM_UPDATES, BILLING_CUSTOMERS)
+    return store_master(Lake.at(spark, base), *(table.read(spark, data_dir) for table in tables))
+
+
 def duplicate_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CRM ids, grouped where shared emails link them."""
     return identity.email_clusters(CRM_CUSTOMERS.read(spark, data_dir))

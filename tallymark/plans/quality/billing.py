@@ -24,6 +24,12 @@ def is_late() -> Column:
     return F.datediff("received_on", "transaction_date") > DELIVERY_DAYS
 
 
+def quarter_label() -> Column:
+    """A name for the calendar quarter in which a row was received; names sort by time."""
+    quarter = F.concat(F.lit("quarter-"), F.trunc("received_on", "quarter").cast("string"))
+    return F.coalesce(quarter, F.raise_error("rows without received_on belong to no quarter"))
+
+
 def daily_figures(billing: DataFrame) -> DataFrame:
     """Per ``date``: the completed rows, paying customers, revenue and mean amount.
 

@@ -1,17 +1,27 @@
 """Bronze: each system's export, stored exactly as delivered so that it can be audited."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallymark.functions.columns import as_rows, column
+from tallymark.functions.parsing import WHOLE_NUMBER
 from tallymark.operators.reports import stacked
 from tallymark.plans.quality.systems import SYSTEMS, System
 from tallymark.session import in_parallel
-from tallymark.sources.csv_files import read_csv
+from tallymark.sources.csv_files import DAMAGED_TEXT, Paths, read_csv_as_delivered
 from tallymark.sources.lake import Lake
+from tallymark.sources.tables import schema_of
 
-LINEAGE_SCHEMA = "_ingested_at timestamp, _source_file string"
+LINEAGE = {"_ingested_at": "timestamp", "_source_file": "string"}
+
+
+def text_schema(system: System) -> str:
+    """A system's declared columns as bronze holds them."""
+    return schema_of(dict.fromkeys(system.export.columns, "string") | LINEAGE)
 
 
 def with_lineage(files: DataFrame) -> DataFrame:
@@ -26,26 +36,79 @@ def has_lineage() -> Column:
     return F.col("_ingested_at").isNotNull() & F.col("_source_file").isNotNull()
 
 
+def land(
+    lake: Lake,
+    system: System,
+    paths: Paths,
+    table: str,
+    damage_table: str,
+    multiline: bool = True,
+) -> dict[str, object]:
+    """Replace a table with every record of some CSV files, as text, and describe what was stored.
+
+    Records with more or fewer fields than their header are stored too, and are also listed in the
+    ``damage_table`` with their whole text. For that, only the files that have any are read again.
+    """
+    scans = read_csv_as_delivered(lake.spark, paths, system.export.columns, multiline)
+    records = stacked(map(with_lineage, scans))
+    is_damaged, seen = F.col(DAMAGED_TEXT).isNotNull(), Observation()
+    watched = records.observe(
+        seen,
+        F.count("*").alias("rows"),
+        F.count_if(has_lineage()).alias("traced"),
+        F.collect_set(F.when(is_damaged, F.col("_source_file"))).alias("damaged_files"),
+    )
+
+    def list_damage() -> None:
+        files = list(seen.get["damaged_files"])
+        if files or lake.has(damage_table):
+            in_those_files = F.col("_source_file").isin(files)
+            lake.replace(damage_table, records.where(in_those_files & is_damaged))
+
+    columns = [*records.drop(DAMAGED_TEXT, *LINEAGE).columns, *LINEAGE]
+    lake.replace(table, watched.select(*map(column, columns)), check=list_damage)
+    return {
+        "row_count": seen.get["rows"],
+        "column_names": ",".join(columns),
+        "rows_with_lineage": seen.get["traced"],
+    }
+
+
 def ingest(
     lake: Lake,
     paths: Mapping[str, str] | None = None,
     systems: Sequence[System] = SYSTEMS,
     multiline: bool = True,
 ) -> DataFrame:
-    """Replace each system's bronze table from its CSV files, and describe what was stored.
+    """Replace ``bronze/<system>`` and ``damaged/<system>`` from CSV files, and describe the former.
 
     A system's files lie in ``raw/<system>`` of the lake unless ``paths`` names another place.
     """
 
-    def land(system: System) -> DataFrame:
-        path = (paths or {}).get(system.name, lake.path(f"raw/{system.name}"))
-        delivered = read_csv(lake.spark, path, system.export.types, multiline)
-        stored = lake.replace(f"bronze/{system.name}", with_lineage(delivered))
-        return stored.agg(
-            F.lit(system.name).alias("dataset"),
-            F.count("*").alias("row_count"),
-            F.lit(",".join(stored.columns)).alias("column_names"),
-            F.count_if(has_lineage()).alias("rows_with_lineage"),
-        )
-
-    return stacked(in_parallel(lake.spark, land, systems))
+    def landed(system: System) -> dict[str, object]:
+        name = system.name
+        path = (paths or {}).get(name, lake.path(f"raw/{name}"))
+        stored = land(lake, system, path, f"bronze/{name}", f"damaged/{name}", multiline)
+        return {"dataset": name, **stored}
+
+    report = lake.spark.range(0, 1, 1, 1).select(as_rows(in_parallel(lake.spark, landed, systems)))
+    return report.withColumns(
+        {n: F.col(n).cast("bigint") for n in ("row_count", "rows_with_lineage")}
+    )
+
+
+def audit(lake: Lake, system: System, table: str, damage_table: str) -> DataFrame:
+    """One row on a stored bronze table: its rows, and how many of them are odd in which way."""
+    fields, schema = system.export.columns, text_schema(system)
+    nothing = lake.spark.createDataFrame([], schema).limit(0)
+    stored, damaged = (
+        lake.read(name, schema) if lake.has(name) else nothing for name in (table, damage_table)
+    )
+    junk = (~column(name).rlike(rf"\A{WHOLE_NUMBER}\z") for name in fields if name.endswith("_id"))
+    breaks = (column(name).contains("\n") for name in fields)
+    return stored.agg(
+        F.count("*").alias("row_count"),
+        F.count_if(has_lineage()).alias("rows_with_lineage"),
+        F.count_if(reduce(or_, junk, F.lit(False))).alias("junk_id_rows"),
+        F.count_if(reduce(or_, breaks)).alias("multi_line_rows"),
+    ).withColumn("damaged_records", damaged.agg(F.count("*")).scalar())

@@ -1,36 +1,52 @@
 """CRM against billing: duplicates, orphan transactions, idle customers and missing fields."""
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.arithmetic import percentage, total
-from tallymark.operators.comparison import unmatched
-from tallymark.operators.duplicates import repeated_keys, surplus
-from tallymark.operators.reports import labelled, side_by_side
+from tallymark.operators.duplicates import key_counts, surplus
+from tallymark.operators.reports import labelled, side_by_side, stacked
+from tallymark.operators.skew import balanced_join
+from tallymark.session import fits_broadcast
 from tallymark.sources.lake import Lake
+from tallymark.sources.scratch import materialize
 
 ORPHANS = "silver/orphan_billing"
 REPEATED_CRM_IDS = "silver/repeated_crm_ids"
 
 
 def compare(lake: Lake, crm: DataFrame, billing: DataFrame) -> DataFrame:
-    """Replace the detail tables for investigation, and return :func:`comparison_summary`."""
-    lake.replace_all(
-        {
-            ORPHANS: unmatched(billing, crm, "customer_id"),
-            REPEATED_CRM_IDS: repeated_keys(crm, "customer_id"),
-        }
+    """Replace the detail tables for investigation, and return :func:`comparison_summary`.
+
+    The counts per id are stored once. They name the orphaned, the repeated and the hot ids.
+    """
+    ids = materialize(customer_counts(crm, billing))
+    # Inside a struct, the null id joins like any other.
+    key = F.struct("customer_id").alias("_id")
+    orphaned = ids.where(_is_one_sided() & ids.billing_rows.isNotNull()).select(key)
+    orphans = balanced_join(
+        billing.select("*", key),
+        orphaned if fits_broadcast(orphaned) else materialize(orphaned),
+        "_id",
+        "left_semi",
+        probe=ids.select(key, "billing_rows"),
+        weight="billing_rows",
     )
-    return comparison_summary(crm, billing)
+    repeated = ids.where(ids.crm_rows > 1).select("customer_id", ids.crm_rows.alias("row_count"))
+    lake.replace_all({ORPHANS: orphans.drop("_id"), REPEATED_CRM_IDS: repeated})
+    return comparison_summary(ids, billing)
 
 
-def comparison_summary(crm: DataFrame, billing: DataFrame) -> DataFrame:
-    """One row of ten figures on how well the cleaned CRM and billing rows fit together.
+def comparison_summary(ids: DataFrame, billing: DataFrame) -> DataFrame:
+    """From :func:`customer_counts`: ten figures on how well the CRM and billing fit together.
 
     Duplicates are the rows beyond the first per id. A null customer id matches nothing, so it
     makes a billing row an orphan and a CRM row idle.
     """
-    return side_by_side(_by_customer(crm, billing), _by_transaction(billing)).select(
+    return side_by_side(_customer_figures(ids), _by_transaction(billing)).select(
         "crm_row_count",
         "billing_row_count",
         "crm_duplicate_customer_ids",
@@ -44,21 +60,35 @@ def comparison_summary(crm: DataFrame, billing: DataFrame) -> DataFrame:
     )
 
 
-def _by_customer(crm: DataFrame, billing: DataFrame) -> DataFrame:
-    """Counting both systems' rows per id answers both anti joins with one combinable shuffle."""
-    in_crm = F.col("in_crm")
-    sides = {True: crm.select("customer_id", "email", "city"), False: billing.select("customer_id")}
-    ids = (
-        labelled("in_crm", sides)
+def customer_counts(crm: DataFrame, billing: DataFrame, weight: str | None = None) -> DataFrame:
+    """Both systems' cleaned rows per id, which answer both anti joins with one combinable shuffle.
+
+    If billing's rows are already counted in groups, ``weight`` names the count.
+    """
+    billed = (F.col(weight) if weight else F.lit(1)).alias("billed")
+    sides = [
+        crm.select("customer_id", "email", "city", F.lit(1).alias("listed")),
+        billing.select("customer_id", billed),
+    ]
+    return (
+        stacked(sides)
         .groupBy("customer_id")
         .agg(
-            F.nullifzero(F.count_if(in_crm)).alias("crm_rows"),
-            F.nullifzero(F.count_if(~in_crm)).alias("billing_rows"),
+            F.sum("listed").alias("crm_rows"),
+            F.sum("billed").alias("billing_rows"),
             F.count("email").alias("emails"),
             F.count("city").alias("cities"),
         )
     )
-    one_sided = ids.customer_id.isNull() | ids.crm_rows.isNull() | ids.billing_rows.isNull()
+
+
+def _is_one_sided() -> Column:
+    return F.isnull("customer_id") | F.isnull("crm_rows") | F.isnull("billing_rows")
+
+
+def _customer_figures(ids: DataFrame) -> DataFrame:
+    """The figures of :func:`comparison_summary` that depend on the customer list."""
+    one_sided = _is_one_sided()
     return ids.agg(
         total("crm_rows").alias("crm_row_count"),
         surplus("crm_rows").alias("crm_duplicate_customer_ids"),
@@ -69,6 +99,19 @@ def _by_customer(crm: DataFrame, billing: DataFrame) -> DataFrame:
     )
 
 
+def compare_customer_lists(lists: Mapping[str, DataFrame], billing: DataFrame) -> DataFrame:
+    """One row per named ``customer_list`` on how clean it is and how well it covers billing."""
+    payers = materialize(key_counts(billing, "customer_id"))
+    figures = {
+        name: _customer_figures(customer_counts(customers, payers, "row_count"))
+        for name, customers in lists.items()
+    }
+    report = labelled("customer_list", figures)
+    report = report.toDF(*(re.sub("^(crm|billing)_", "", name) for name in report.columns))
+    billed = payers.agg(F.sum("row_count")).scalar()
+    return report.withColumn("orphan_pct", percentage("orphan_records", billed))
+
+
 def _by_transaction(billing: DataFrame) -> DataFrame:
     ids = billing.groupBy("transaction_id").agg(
         F.count("*").alias("rows"), F.count("amount").alias("amounts")

@@ -78,9 +78,10 @@ def billed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def billing_list_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The comparison with billing's own customer list in the CRM's place: is it the better one?"""
+    """The CRM and billing's own customer list, each held against billing: which is better?"""
     own_list = CRM.clean(BILLING_CUSTOMERS.read(spark, data_dir))
-    return comparison.comparison_summary(own_list, clean_billing(spark, data_dir))
+    lists = {"crm": clean_crm(spark, data_dir), "billing": own_list}
+    return comparison.compare_customer_lists(lists, clean_billing(spark, data_dir))
 
 
 def orphan_rate_by_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.arithmetic import exact_sum, total
-from tallymark.operators.reports import stacked
-from tallymark.plans.quality.billing import completed, is_late
-from tallymark.session import in_parallel
+from tallymark.operators.reports import labelled, stacked
+from tallymark.plans.quality.billing import completed, is_late, quarter_label
 from tallymark.sources.lake import Lake
+from tallymark.sources.partitioned_log import PartitionedLog, part_of
+from tallymark.sources.scratch import materialize
 
 _DAY_SCHEMA = """
     date date, customers bigint, revenue double, amounts bigint,
@@ -21,13 +22,12 @@ _PAYER = ["date", "customer_id"]
 class DailyLedger:
     """A stored table of daily figures into which cleaned billing deliveries are merged.
 
-    Sums and counts simply add up. Distinct customers don't, so each delivery also leaves a table
-    of who paid on which date, and a later one counts only the payers that are new to a date.
+    Sums and counts simply add up. Distinct customers don't, so who paid is kept by date as well.
+    A delivery reads only the dates that it touches, and counts the payers that are new to them.
     """
 
     def __init__(self, lake: Lake, name: str = "gold/daily_billing") -> None:
-        self._lake = lake
-        self._payers = f"{name}/payers"
+        self._payers = PartitionedLog(lake, f"{name}/payers")
         self._days = lake.versioned(f"{name}/days", _DAY_SCHEMA)
         # These add up rows to payers just as they add up payers and stored days to days.
         self._totals = [
@@ -54,20 +54,20 @@ class DailyLedger:
         Each delivery gives the table a new version. One whose label is already there is skipped,
         so a stopped run can simply be started again.
         """
-        applied = [version.label for version in self._days.versions()]
-        due = [label for label in deliveries if label not in applied]
-        reduced = in_parallel(self._lake.spark, lambda n: self._store_payers(deliveries[n], n), due)
-        for label, (payers, dates) in zip(due, reduced):
-            newcomers = self._without_earlier(payers.select(*_PAYER).dropna(), applied, dates)
-            newcomers = newcomers.withColumn("customers", F.lit(1))
-            parts = stacked([self._days.read(), payers, newcomers])
-            days = parts.groupBy("date").agg(total("customers").alias("customers"), *self._totals)
-            self._days.add(days, label)
-            applied.append(label)
-
-    def _store_payers(self, delivery: DataFrame, label: str) -> tuple[DataFrame, list[str]]:
-        """Store the delivery's totals per date and customer, and name the dates it touches."""
-        rows = completed(delivery).select(
+        due = {label: rows for label, rows in deliveries.items() if not self._days.has(label)}
+        if due:
+            self._merge(self._payers_of(labelled("batch", due)), list(due))
+
+    def apply_by_quarter(self, billing: DataFrame) -> None:
+        """Merge past rows as one delivery per calendar quarter, reading them only once."""
+        payers = self._payers_of(billing.withColumn("batch", quarter_label()))
+        labels = sorted(label for (label,) in payers.select("batch").distinct().collect())
+        self._merge(payers, [label for label in labels if not self._days.has(label)])
+
+    def _payers_of(self, deliveries: DataFrame) -> DataFrame:
+        """The stored totals per delivery, date and customer."""
+        rows = completed(deliveries).select(
+            "batch",
             F.col("transaction_date").alias("date"),
             "customer_id",
             F.col("amount").alias("revenue"),
@@ -75,32 +75,32 @@ class DailyLedger:
             is_late().cast("int").alias("late_rows"),
             F.col("received_on").alias("last_received_on"),
         )
-        payers = rows.groupBy(*_PAYER).agg(*self._totals).sortWithinPartitions("date")
-        touched, dates = Observation(), F.collect_set("date").cast("array<string>").alias("dates")
-        watched = payers.observe(touched, dates)
-        return self._lake.append_batch(self._payers, label, watched), touched.get["dates"]
-
-    def _without_earlier(
-        self, payers: DataFrame, labels: Sequence[str], dates: Sequence[str]
-    ) -> DataFrame:
-        """The pairs of date and customer that none of the labelled deliveries has."""
-        if not labels or not dates:
-            return payers
-        history = self._lake.read_batches(self._payers, labels, payers.schema)
-        # The files are sorted by date, so this filter skips most of the history unread. The semi
-        # join then lets a small delivery be checked without shuffling what remains.
-        listed = ", ".join(f"DATE '{day}'" for day in dates)
-        repeats = history.where(f"date IN ({listed})").join(payers, _PAYER, "left_semi")
-        return payers.join(repeats, _PAYER, "left_anti")
-
-
-def by_quarter(billing: DataFrame) -> dict[str, DataFrame]:
-    """Past rows as one delivery per calendar quarter of ``received_on``, oldest first."""
-    quarter = F.trunc("received_on", "quarter")
-    last_days = dict(billing.groupBy(quarter).agg(F.max("received_on")).collect())
-    if None in last_days:
-        raise ValueError("rows without received_on belong to no quarter")
-    return {
-        f"quarter-{first}": billing.where(F.col("received_on").between(first, last))
-        for first, last in sorted(last_days.items())
-    }
+        return materialize(rows.groupBy("batch", *_PAYER).agg(*self._totals))
+
+    def _merge(self, payers: DataFrame, labels: Sequence[str]) -> None:
+        if not labels:
+            return
+        payers = payers.where(F.col("batch").isin(*labels))
+        newcomers = materialize(self._newcomers(payers, labels))
+        self._payers.append(newcomers.withColumn("part", part_of(F.col("date"))))
+
+        sums = [total("customers").alias("customers"), *self._totals]
+        additions = stacked([payers, newcomers.withColumn("customers", F.lit(1))])
+        additions = materialize(additions.groupBy("batch", "date").agg(*sums))
+        for label in labels:
+            parts = stacked([self._days.read(), additions.where(F.col("batch") == label)])
+            self._days.add(parts.groupBy("date").agg(*sums), label)
+
+    def _newcomers(self, payers: DataFrame, labels: Sequence[str]) -> DataFrame:
+        """The pairs of date and customer that are new, each with the first delivery that has it."""
+        order = F.lit(list(labels))
+        first = F.element_at(order, F.min(F.array_position(order, F.col("batch"))).cast("int"))
+        firsts = payers.dropna(subset=_PAYER).groupBy(*_PAYER).agg(first.alias("batch"))
+        applied = {version.label for version in self._days.versions()}
+        touched = payers.select(part_of(F.col("date"))).distinct().collect() if applied else ()
+        pairs, parts = payers.select(*_PAYER), (part for (part,) in touched)
+        history = self._payers.read(parts, applied.__contains__, pairs.schema)
+        if history is None:
+            return firsts
+        # The semi join lets a small delivery be checked without shuffling its dates' history.
+        return firsts.join(history.join(pairs, _PAYER, "left_semi"), _PAYER, "left_anti")

@@ -1,15 +1,17 @@
 """Quality reports over a folder with the CRM, billing and analytics exports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymark.operators.comparison import unmatched
 from tallymark.operators.duplicates import repeated_key_variants
 from tallymark.operators.reports import labelled, stacked
 from tallymark.plans.quality import bronze, comparison, reconciliation, redeliveries, silver, triage
 from tallymark.plans.quality.billing import daily_figures
-from tallymark.plans.quality.incremental import DailyLedger, by_quarter
+from tallymark.plans.quality.incremental import DailyLedger
+from tallymark.plans.quality.publishing import PublishedBilling
 from tallymark.plans.quality.systems import ANALYTICS, BILLING, CRM, SYSTEMS
-from tallymark.plans.quality.trust import assess_trust
+from tallymark.plans.quality.trust import BillingActivity, assess_trust
 from tallymark.sources.lake import Lake
 from tallymark.sources.tables import BILLING_CUSTOMERS, BILLING_TRANSACTIONS, CRM_CUSTOMERS
 
@@ -87,8 +89,9 @@ def daily_billing_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_reconciliation(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Store and return the comparison of reported and billed figures, day by day."""
-    billing, analytics = clean_billing(spark, data_dir), clean_analytics(spark, data_dir)
-    return reconciliation.reconcile(Lake.at(spark, base), billing, analytics)
+    analytics = ANALYTICS.clean(bronze.with_lineage(ANALYTICS.export.read(spark, data_dir)))
+    days = reconciliation.reconcile(Lake.at(spark, base), clean_billing(spark, data_dir), analytics)
+    return days.drop(*bronze.LINEAGE)
 
 
 def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,10 +116,18 @@ def mismatch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily figures after billing has been merged in quarter by quarter."""
     ledger = DailyLedger(Lake.scratch(spark))
-    ledger.apply(by_quarter(clean_billing(spark, data_dir)))
+    ledger.apply_by_quarter(clean_billing(spark, data_dir))
     return ledger.figures()
 
 
+def guarded_table_refresh(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Publish each quarter's billing in turn unless it fails its check, and list the attempts."""
+    table = PublishedBilling(Lake.at(spark, base))
+    table.refresh_by_quarter(clean_billing(spark, data_dir))
+    quarter = F.substring("export", -10, 10).cast("date").alias("quarter")
+    return table.attempts().select(quarter, "*").drop("export")
+
+
 def trusted_billing(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Store trusted and quarantined billing rows apart, and return all with their verdicts."""
     billing, crm = clean_billing(spark, data_dir), clean_crm(spark, data_dir)
@@ -145,4 +156,5 @@ def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trust_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trust score and its four components."""
-    return assess_trust(*(system.read_clean(spark, data_dir) for system in SYSTEMS))
+    crm, billing, analytics = (system.read_clean(spark, data_dir) for system in SYSTEMS)
+    return assess_trust(crm, BillingActivity(billing), analytics)

@@ -17,7 +17,9 @@ from tallymark.functions.arithmetic import (
 from tallymark.functions.columns import as_rows
 from tallymark.operators.comparison import flag_unmatched
 from tallymark.operators.duplicates import key_counts
+from tallymark.operators.reports import labelled
 from tallymark.plans.quality.billing import completed, daily_figures, is_late
+from tallymark.plans.quality.bronze import LINEAGE, has_lineage
 from tallymark.sources.lake import Lake
 
 DAILY_COMPARISON = "gold/daily_reconciliation"
@@ -52,8 +54,12 @@ def reconcile(
 
 
 def align_days(billed: DataFrame, analytics: DataFrame) -> DataFrame:
-    """Each analytics row beside its date's billed figures, plus the dates that only billing has."""
-    reported = analytics.select("date", *_REPORTED)
+    """Each analytics row beside its date's billed figures, plus the dates that only billing has.
+
+    An analytics row keeps its lineage, if it has any.
+    """
+    lineage = (name for name in LINEAGE if name in analytics.columns)
+    reported = analytics.select("date", *_REPORTED, *lineage)
     return reported.join(billed.select("date", *_BILLED), "date", "full")
 
 
@@ -105,6 +111,30 @@ def summarize_days(days: DataFrame) -> DataFrame:
     )
 
 
+def trace_flagged_days(days: DataFrame, billing: DataFrame) -> DataFrame:
+    """Per flagged ``date``: the deliveries behind it, from the lineage in gold and silver billing.
+
+    A ``delivery`` is the folder in which a row's source file lay.
+    """
+    flagged = days.where("mismatch_flag")
+    # The dates are bounded by the calendar, so billing needn't be shuffled.
+    dates = F.broadcast(flagged.select("date").distinct())
+    billed = completed(billing).withColumnRenamed("transaction_date", "date")
+    reported = flagged.dropna(subset="_source_file").withColumnRenamed(REVENUE.reported, "amount")
+    sides = {"analytics": reported, "billing": billed.join(dates, "date", "left_semi")}
+    rows = {name: side.select("date", "amount", *LINEAGE) for name, side in sides.items()}
+    delivery = F.split_part("_source_file", F.lit("/"), F.lit(-2)).alias("delivery")
+    return (
+        labelled("dataset", rows)
+        .groupBy("date", "dataset", delivery)
+        .agg(
+            F.count("*").alias("row_count"),
+            exact_sum("amount").alias("revenue"),
+            F.bool_and(has_lineage()).alias("has_lineage"),
+        )
+    )
+
+
 def strict_verdicts(
     billed: DataFrame, analytics: DataFrame, tolerance: float = TOLERANCE
 ) -> DataFrame:

@@ -48,16 +48,21 @@ class QualityJob:
         days = reconciliation.reconcile(self.lake, billing, analytics, self.tolerance)
         return reconciliation.summarize_days(days)
 
+    def trace(self) -> DataFrame:
+        """From gold and silver: the deliveries behind each flagged day."""
+        days = self.lake.read(reconciliation.DAILY_COMPARISON)
+        return reconciliation.trace_flagged_days(days, self._silver("billing"))
+
     def score(self) -> DataFrame:
         """From silver to the gold tables of drift and of the trust score, which is returned."""
         crm, billing, analytics = map(self._silver, ("crm", "billing", "analytics"))
-        days = drift.daily_moments(billing, "transaction_date", "amount")
+        activity = trust.BillingActivity(billing)
         settings = (self.weights, self.tolerance, self.limits)
         score, *_ = self.lake.replace_all(
             {
-                "gold/trust_score": trust.assess_trust(crm, billing, analytics, *settings, days),
-                "gold/volume_drift": drift.score_volume(days, self.limits),
-                "gold/distribution_drift": drift.score_distribution(days, self.limits),
+                "gold/trust_score": trust.assess_trust(crm, activity, analytics, *settings),
+                "gold/volume_drift": activity.volume_drift(self.limits),
+                "gold/distribution_drift": activity.distribution_drift(self.limits),
             }
         )
         return score

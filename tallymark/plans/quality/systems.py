@@ -5,7 +5,13 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallymark.functions.parsing import parse_date, parse_double, parse_int, without_placeholders
+from tallymark.functions.parsing import (
+    parse_bigint,
+    parse_date,
+    parse_double,
+    parse_int,
+    without_placeholders,
+)
 from tallymark.operators.cleaning import with_absent_columns
 from tallymark.operators.validation import ColumnDrift
 from tallymark.sources.tables import ANALYTICS_DAILY, BILLING_TRANSACTIONS, CRM_CUSTOMERS, Table
@@ -13,6 +19,8 @@ from tallymark.sources.tables import ANALYTICS_DAILY, BILLING_TRANSACTIONS, CRM_
 # Columns that describe a delivery, such as lineage, and are no part of a system's schema.
 TECHNICAL_PREFIX = "_"
 
+_PARSERS = {"bigint": parse_bigint, "date": parse_date}
+
 
 @dataclass(frozen=True)
 class System:
@@ -33,13 +41,19 @@ class System:
         delivered = [name for name in rows.columns if not name.startswith(TECHNICAL_PREFIX)]
         return ColumnDrift(self.expected, delivered)
 
-    def clean(self, rows: DataFrame) -> DataFrame:
-        """Apply the rules to a table or a stream. Bad values become null; no row is dropped.
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """Give ids and dates that were landed as text their declared types; junk becomes null.
 
         Extra columns are kept, and absent ones are added empty so that later steps can run.
         """
-        whole = with_absent_columns(rows, self.export.types)
-        return whole.withColumns({name: rule(name) for name, rule in self.rules.items()})
+        texts = {name.lower() for name, kind in rows.dtypes if kind == "string"}
+        declared = self.export.types
+        parsed = {n: _PARSERS[k](n) for n, k in declared.items() if n in texts and k in _PARSERS}
+        return with_absent_columns(rows, declared).withColumns(parsed)
+
+    def clean(self, rows: DataFrame) -> DataFrame:
+        """Apply the types and rules to a table or a stream. No row is dropped."""
+        return self.typed(rows).withColumns({name: rule(name) for name, rule in self.rules.items()})
 
     def read_clean(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The system's export in a data folder, cleaned."""

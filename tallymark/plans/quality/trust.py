@@ -6,18 +6,14 @@ from dataclasses import asdict, astuple, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.functions.arithmetic import weighted_mean
-from tallymark.operators.drift import (
-    DEFAULT_LIMITS,
-    DriftLimits,
-    daily_moments,
-    score_distribution,
-    score_volume,
-)
+from tallymark.functions.arithmetic import exact_sum, weighted_mean
+from tallymark.operators import drift
+from tallymark.operators.drift import DEFAULT_LIMITS, DriftLimits
 from tallymark.operators.reports import side_by_side
-from tallymark.plans.quality.billing import daily_figures
-from tallymark.plans.quality.comparison import comparison_summary
+from tallymark.plans.quality.billing import COMPLETED
+from tallymark.plans.quality.comparison import comparison_summary, customer_counts
 from tallymark.plans.quality.reconciliation import TOLERANCE, compare_days, summarize_days
+from tallymark.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -38,30 +34,57 @@ class TrustWeights:
 DEFAULT_WEIGHTS = TrustWeights()
 
 
+class BillingActivity:
+    """Cleaned billing, read once into totals per date and customer that serve several measures."""
+
+    def __init__(self, billing: DataFrame) -> None:
+        self.rows = billing
+        day, counts = F.col("transaction_date"), F.col("status") == COMPLETED
+        grouped = billing.groupBy(day.alias("date"), "customer_id", counts.alias("completed"))
+        self.groups = materialize(grouped.agg(*drift.moments("amount")))
+        self._days = drift.merged_moments(self.groups)
+
+    def daily_figures(self) -> DataFrame:
+        """The billed side of the reconciliation. A customer has one completed group per date."""
+        return (
+            self.groups.where(F.col("completed") & F.col("date").isNotNull())
+            .groupBy("date")
+            .agg(
+                F.count("customer_id").alias("billing_total_customers"),
+                exact_sum("sum").alias("billing_total_revenue"),
+                F.try_divide(exact_sum("sum"), F.sum("size")).alias("billing_avg_transaction"),
+            )
+        )
+
+    def volume_drift(self, limits: DriftLimits) -> DataFrame:
+        counts = self._days.groupBy("date").agg(F.sum("row_count").alias("row_count"))
+        return drift.score_volume(counts, limits)
+
+    def distribution_drift(self, limits: DriftLimits) -> DataFrame:
+        return drift.score_distribution(self._days, limits)
+
+
 def assess_trust(
     crm: DataFrame,
-    billing: DataFrame,
+    billing: BillingActivity,
     analytics: DataFrame,
     weights: TrustWeights = DEFAULT_WEIGHTS,
     tolerance: float = TOLERANCE,
     limits: DriftLimits = DEFAULT_LIMITS,
-    days: DataFrame | None = None,
 ) -> DataFrame:
     """One row with four components from 0 to 1, and their weighted ``trust_score``.
 
     Each component is one minus a share of defects: missing emails, cities and amounts
     (completeness); repeated ids (uniqueness); orphans and mismatched days (consistency); drifting
     days and periods (stability). One that can't be measured is null, and the others take up its
-    weight. Pass billing's ``daily_moments`` as ``days`` if they are already at hand.
+    weight.
     """
-    if days is None:
-        days = daily_moments(billing, "transaction_date", "amount")
     flagged = F.avg(F.col("drift_flag").cast("int"))
     found = side_by_side(
-        comparison_summary(crm, billing),
-        summarize_days(compare_days(daily_figures(billing), analytics, tolerance)),
-        score_volume(days, limits).dropna(subset="baseline_mean").agg(flagged.alias("odd_days")),
-        score_distribution(days, limits).where("compared").agg(flagged.alias("odd_periods")),
+        comparison_summary(customer_counts(crm, billing.groups, "row_count"), billing.rows),
+        summarize_days(compare_days(billing.daily_figures(), analytics, tolerance)),
+        billing.volume_drift(limits).dropna(subset="baseline_mean").agg(flagged.alias("odd_days")),
+        billing.distribution_drift(limits).where("compared").agg(flagged.alias("odd_periods")),
     )
     crm_rows, billing_rows = found.crm_row_count, found.billing_row_count
     missing = found.crm_missing_email + found.crm_missing_city + found.billing_missing_amount

@@ -1,7 +1,5 @@
 """Follow-up questions to the retail reports. Their sums count every order line once."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,11 +56,12 @@ def current_products(spark: SparkSession, data_dir: str, base: str | None = None
     return Lake.at(spark, base).replace(dimensions.CURRENT_PRODUCTS, products)
 
 
-def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_lines(
+    spark: SparkSession, data_dir: str, base: str | None = None, database: str = "tallymark_retail"
+) -> DataFrame:
     """Publish the star as catalog tables, and return its order lines as SQL users see them."""
-    database = f"retail_{uuid4().hex}"
-    Star.split(STORE_LINES.read(spark, data_dir)).publish(Lake.scratch(spark), database)
-    return spark.table(f"{database}.orders")
+    Star.split(STORE_LINES.read(spark, data_dir)).publish(Lake.at(spark, base), database)
+    return spark.table(f"`{database}`.orders")
 
 
 def sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallymark.functions.arithmetic import money_sum, money_times, total
 from tallymark.operators.duplicates import key_counts, repeated_keys
 from tallymark.operators.reports import labelled
-from tallymark.operators.skew import balanced_join
 from tallymark.sources.lake import Lake
 from tallymark.sources.versions import folder_safe
 
@@ -65,15 +64,24 @@ class Star:
         return Star(*lake.replace_all({f"retail/{n}": rows for n, rows in self.tables.items()}))
 
     def publish(self, lake: Lake, database: str) -> None:
-        """Replace the three tables in a database of the session's catalog, for use from SQL."""
-        folder = lake.path(folder_safe(database))
-        lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{at}}", at=folder)
+        """Store the three tables in the lake and name them in a database of the session's catalog.
+
+        Publishing again replaces them in place. If a write fails, the earlier table stays.
+        """
+        spark, folder = lake.spark, lake.path(folder_safe(database))
+        lake.replace_all({f"{database}/{name}": rows for name, rows in self.tables.items()})
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{at}}", at=folder)
         for name, rows in self.tables.items():
-            rows.write.saveAsTable(f"`{database}`.{name}", lake.table_format, mode="overwrite")
+            table = f"`{database}`.{name}"
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+            spark.catalog.createTable(table, f"{folder}/{name}", lake.table_format, rows.schema)
 
     def attach(self, dimension: DataFrame, figures: DataFrame, key: str) -> DataFrame:
-        """Give each row of a dimension the figures of its id, however many rows the id has."""
-        return balanced_join(dimension, figures, key, probe=self.export)
+        """Give each row of a dimension the figures of its id.
+
+        Both sides are aggregated, so an id with many lines weighs no more here than any other.
+        """
+        return dimension.join(figures, key).select(*dimension.columns, *figures.drop(key).columns)
 
     def describe(self) -> DataFrame:
         """Per table: its rows, and how many of its ids are distinct, repeated or null."""

@@ -2,15 +2,29 @@
 
 Spark's defaults escape quotes with a backslash and trim values on writing. With the options here,
 commas, quotes, backslashes, padding and line breaks all survive a round trip.
+
+Spark can split a file among tasks only if no value in it holds a line break, and keeps such breaks
+exactly only if it is told the file's line end. A quick pass over the lines finds out both for each
+file, so the rows never depend on how a file was read.
 """
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from tallymark.functions.columns import column
+from tallymark.operators.reports import stacked
+from tallymark.sources.filesystem import path_of_uri, replacing
 from tallymark.sources.tables import BYTES_PER_BATCH, schema_of
 
+# Holds the text of a record that has more or fewer fields than its header.
+DAMAGED_TEXT = "_damaged_text"
+
+Paths = str | Sequence[str]
+
 _DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -18,9 +32,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose header differs from the others, or a record that doesn't fit the column types,
-# stops the read. Spark's default would store shifted or nulled values without a word.
-_STRICT = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
+_LINE_ENDS = ("\n", "\r\n", "\r")
+
+# A line that ends inside a quoted value. A quote opens a value only as its first character.
+_OPEN_VALUE = r'\A﻿?(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
 def read_csv(
@@ -28,32 +43,100 @@ def read_csv(
 ) -> DataFrame:
     """Read the columns that the header names, in any order; those not in ``types`` are text.
 
-    Empty text reads as null. A file whose values may hold line breaks is read by one task, so
-    deliver large exports as many files, or pass ``multiline=False`` to let Spark split them.
+    Empty text reads as null. A file whose header differs from the others, or a record that doesn't
+    fit the types, stops the read, where Spark's default would store shifted or nulled values
+    without a word. If no value holds a line break, ``multiline=False`` saves looking for one.
     """
-    options = {**_DIALECT, **_STRICT, "multiLine": multiline}
-    header = spark.read.options(**options).csv(path).columns or types
+    groups = _readers(spark, path, multiline, mode="FAILFAST")
+    reader, files = groups[0]
+    header = reader.csv(files).columns or types
     schema = schema_of({name: types.get(name.lower(), "string") for name in header})
-    return spark.read.options(**options).schema(schema).csv(path)
+    return stacked(reader.schema(schema).csv(files) for reader, files in groups)
 
 
 def read_csv_inferring(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read files of unknown layout, at the price of one more pass to infer the types."""
-    reader = spark.read.options(**_DIALECT, **_STRICT, multiLine=multiline, inferSchema=True)
-    return reader.csv(path)
+    groups = _readers(spark, path, multiline, mode="FAILFAST", inferSchema=True)
+    if len(groups) > 1:
+        schema = _reader(spark, multiLine=True, inferSchema=True).csv(path).schema
+        groups = [(reader.schema(schema), files) for reader, files in groups]
+    return stacked(reader.csv(files) for reader, files in groups)
+
+
+def read_csv_as_delivered(
+    spark: SparkSession, paths: Paths, columns: Sequence[str], multiline: bool = True
+) -> list[DataFrame]:
+    """Every record as text, in one scan per group of files with the same header and line ends.
+
+    No record stops the read. One with too few or too many fields keeps those that have a column,
+    and has its whole text in :data:`DAMAGED_TEXT`. Files without a header get these ``columns``.
+    """
+    scans = []
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": DAMAGED_TEXT}
+    # Where the files are grouped by header, even one with blank or repeated names can be taken.
+    for reader, files in _readers(spark, paths, multiline, enforceSchema=multiline, **options):
+        header = reader.csv(files).columns or columns
+        scans.append(reader.csv(files, schema_of(dict.fromkeys([*header, DAMAGED_TEXT], "string"))))
+    return scans
 
 
-def stream_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """The files that arrive in a folder, each with exactly the columns of ``types``."""
-    reader = spark.readStream.options(**_DIALECT, **_STRICT, multiLine=True)
-    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).schema(schema_of(types)).csv(path)
+def arriving_files(spark: SparkSession, path: str) -> DataFrame:
+    """A stream with the ``uri`` of each file that arrives in a folder."""
+    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.load(path, "binaryFile", schema).select(F.col("_metadata.file_path").alias("uri"))
 
 
 def write_csv(rows: DataFrame, path: str, header: bool = True) -> DataFrame:
-    """Replace a folder of CSV files, one per task, and return the rows as read back from it."""
+    """Replace a folder of CSV files, one per task, and return the rows as read back from it.
+
+    If the write fails, the earlier files stay as they are.
+    """
     options = {**_DIALECT, "header": header, "lineSep": "\n"}
-    rows.write.mode("overwrite").options(**options).csv(path)
+    breaks = (column(name).contains("\n") for name, kind in rows.dtypes if kind == "string")
+    in_header = F.lit(header and "\n" in "".join(rows.columns))
+    seen, broken = Observation(), F.count_if(F.greatest(F.lit(False), in_header, *breaks))
+    with replacing(rows.sparkSession, path) as aside:
+        rows.observe(seen, broken.alias("broken")).write.options(**options).csv(aside)
     # Null is written as nothing and empty text as "". Naming a null marker that never occurs
     # stops the reader from taking one for the other.
-    reader = rows.sparkSession.read.options(**options, multiLine=True, nullValue=uuid4().hex)
-    return reader.schema(rows.schema).csv(path)
+    options |= {"multiLine": seen.get["broken"] > 0, "nullValue": uuid4().hex}
+    return rows.sparkSession.read.options(**options).csv(path, rows.schema)
+
+
+def _reader(spark: SparkSession, **options: object) -> DataFrameReader:
+    return spark.read.options(**{**_DIALECT, "header": True, "enforceSchema": False, **options})
+
+
+def _readers(
+    spark: SparkSession, paths: Paths, multiline: bool, **options: object
+) -> list[tuple[DataFrameReader, Paths]]:
+    """The files in groups that can be read alike, each with its reader."""
+    groups = defaultdict(list)
+    for uri, header, line_end, has_breaks in sorted(_layouts(spark, paths) if multiline else ()):
+        groups[header, _LINE_ENDS[line_end] if has_breaks else None].append(path_of_uri(uri))
+    readers = []
+    for (_, line_end), files in groups.items():
+        whole_files = {"multiLine": True, "lineSep": line_end} if line_end else {}
+        reader = _reader(spark, **options, **whole_files)
+        readers.append((reader, files if len(groups) > 1 else paths))
+    return readers or [(_reader(spark, **options), paths)]
+
+
+def _layouts(spark: SparkSession, paths: Paths) -> list[tuple]:
+    """Per file: a hash of its header, its kind of line end, and whether values hold breaks."""
+    line = F.col("value")
+    text = F.rtrim(line, F.lit("\r"))
+    return_at = F.instr(line, "\r")
+    inner_return = line.contains("\r") & (return_at < F.length(line))
+    # A file's lines are numbered in order within its first split.
+    place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    lines = spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.when(~line.isin("", "\r"), place).alias("place"),
+        F.xxhash64(F.when(line.endswith("\r"), text).otherwise(line)).alias("hash"),
+        F.when(inner_return, 2).otherwise(line.endswith("\r").cast("int")).alias("line_end"),
+        (inner_return | line.contains('"') & line.rlike(_OPEN_VALUE)).alias("breaks"),
+    )
+    first = (F.min_by(name, "place") for name in ("hash", "line_end"))
+    return lines.groupBy("uri").agg(*first, F.bool_or("breaks")).dropna().collect()

@@ -1,12 +1,17 @@
-"""Listing and making folders on any file system that Spark can reach."""
+"""Listing, making and replacing folders on any file system that Spark can reach."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -15,11 +20,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob."""
+    file_system, location = _locate(spark, pattern)
+    return [found.getPath().toString() for found in file_system.globStatus(location) or ()]
+
+
+def literal(path: str) -> str:
+    """A glob that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def path_of_uri(uri: str) -> str:
+    """What to give a reader for the file that ``_metadata.file_path`` names."""
+    return literal(unquote(uri))
+
+
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the folders matching a glob whose write has run to its end."""
-    file_system, markers = _locate(spark, f"{pattern}/_SUCCESS")
-    found = file_system.globStatus(markers) or ()
-    return [marker.getPath().getParent().getName() for marker in found]
+    return [marker.split("/")[-2] for marker in matching(spark, f"{pattern}/_SUCCESS")]
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
@@ -31,16 +50,51 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a folder to write into, which takes the place of ``path`` only if the block succeeds.
+
+    What was there is kept beside it as ``.<name>.<time>.old``, for its owner to restore or expire.
+    """
+    finish_replacing(spark, path)
+    aside = _hidden(path, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}")
+    try:
+        yield f"{aside}.new"
+    except Exception:
+        file_system, unfinished = _locate(spark, f"{aside}.new")
+        file_system.delete(unfinished, True)
+        raise
+    if exists(spark, path):
+        rename(spark, path, f"{aside}.old")
+    rename(spark, f"{aside}.new", path)
+
+
+def finish_replacing(spark: SparkSession, path: str) -> bool:
+    """Complete a switch that stopped between its two renames; tell whether ``path`` exists."""
+    if exists(spark, path):
+        return True
+    for written in matching(spark, _hidden(literal(path), "*.new")):
+        if exists(spark, f"{written.removesuffix('.new')}.old"):
+            rename(spark, written, path)
+            return True
+    return False
+
+
+def _hidden(path: str, suffix: str) -> str:
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}.{name}.{suffix}"
+
+
 def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that Spark has just written into a folder another suffix."""
-    file_system, location = _locate(spark, folder)
-    for status in file_system.listStatus(location):
-        name = status.getPath().getName()
-        if name.endswith(old):
-            rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix(old)}{new}")
+    for path in matching(spark, f"{literal(folder)}/part-*{old}"):
+        rename(spark, path, path.removesuffix(old) + new)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a free name. It is no error if that has just been done."""
     file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
+    if not exists(spark, target):
+        file_system.rename(location, _locate(spark, target)[1])
+    if file_system.exists(location):
         raise OSError(f"could not rename {source} to {target}")

@@ -1,6 +1,6 @@
 """Stored tables, addressed by name under one base path."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymark.session import in_parallel
-from tallymark.sources.filesystem import exists
+from tallymark.sources.filesystem import finish_replacing, literal, replacing
 from tallymark.sources.scratch import scratch_folder
 from tallymark.sources.tables import BYTES_PER_BATCH
 from tallymark.sources.versions import VersionedTable, folder_safe
 
 
+def batch_of(name: str, label: str) -> str:
+    """The name of one batch of a growing table."""
+    return f"{name}/batch={folder_safe(label)}"
+
+
 @dataclass(frozen=True)
 class Lake:
     """The tables of a job, with names such as ``bronze/crm`` or ``gold/daily_reconciliation``.
@@ -39,30 +44,42 @@ class Lake:
         return f"{self.base.rstrip('/')}/{name}"
 
     def has(self, name: str) -> bool:
-        return exists(self.spark, self.path(name))
+        return finish_replacing(self.spark, self.path(name))
 
-    def read(self, *names: str, schema: StructType | str | None = None) -> DataFrame:
-        """A table, or several of one layout. Passing the schema saves a job to look it up."""
-        return self.spark.read.load([self.path(name) for name in names], self.table_format, schema)
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """A table. Passing the schema saves a job to look it up."""
+        finish_replacing(self.spark, self.path(name))
+        return self.spark.read.load(self.path(name), self.table_format, schema)
 
     def stream(self, name: str, schema: StructType | str) -> DataFrame:
-        """The rows of a growing table, present and future."""
-        reader = self.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        return reader.load(self.path(name), self.table_format, schema)
+        """The rows that a stream has written to a table, and will write."""
+        return self._stream(self.path(name), schema)
+
+    def stream_batches(self, name: str, schema: StructType | str) -> DataFrame:
+        """The rows that :meth:`append_batch` has added to a table, and will add."""
+        return self._stream(f"{literal(self.path(name))}/batch=*", schema)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def _stream(self, path: str, schema: StructType | str) -> DataFrame:
+        reader = self.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        return reader.load(path, self.table_format, schema)
+
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        check: Callable[[], None] | None = None,
+    ) -> DataFrame:
         """Replace a table and return it as stored.
 
-        ``rows`` must not be computed from that same table; keep such a table :meth:`versioned`.
+        The rows are written aside first. If that fails, or ``check`` then raises an error, the
+        earlier table stays as it is.
         """
-        rows.write.save(
-            self.path(name),
-            self.table_format,
-            mode="overwrite",
-            partitionBy=partition_by,
-            partitionOverwriteMode="static",
-        )
-        return self.read(name, schema=rows.schema)
+        with replacing(self.spark, self.path(name)) as aside:
+            rows.write.save(aside, self.table_format, partitionBy=partition_by)
+            if check:
+                check()
+        return self.spark.read.load(self.path(name), self.table_format, rows.schema)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Replace several tables side by side and return them as stored, in order."""
@@ -77,22 +94,16 @@ class Lake:
         once and the two tables always stem from the same run.
         """
         routed = rows.withColumn("table", F.when(passes, names[0]).otherwise(names[1]))
-        self.replace(folder, routed, partition_by="table")
-        tables = [f"{folder}/table={name}" for name in names]
-        for table in tables:
-            if not self.has(table):
-                self.replace(table, rows.limit(0))
-        return [self.read(table, schema=rows.schema) for table in tables]
-
-    def append_batch(
-        self, name: str, label: str, rows: DataFrame, partition_by: str | None = None
-    ) -> DataFrame:
-        """Add one batch to a growing table. Adding it again replaces it, so retries are safe."""
-        return self.replace(f"{name}/batch={folder_safe(label)}", rows, partition_by)
-
-    def read_batches(self, name: str, labels: Iterable[str], schema: StructType | str) -> DataFrame:
-        """Some of the batches of a growing table."""
-        return self.read(*(f"{name}/batch={label}" for label in labels), schema=schema)
+        with replacing(self.spark, self.path(folder)) as aside:
+            routed.write.save(aside, self.table_format, partitionBy="table")
+            for name in names:
+                rows.limit(0).write.save(f"{aside}/table={name}", self.table_format, "ignore")
+        return [self.read(f"{folder}/table={name}", rows.schema) for name in names]
+
+    def append_batch(self, name: str, label: str, rows: DataFrame) -> DataFrame:
+        """Add one batch to a growing table, unless it is there already, and return it as stored."""
+        batch = batch_of(name, label)
+        return self.read(batch, rows.schema) if self.has(batch) else self.replace(batch, rows)
 
     def versioned(self, name: str, schema: str | None = None) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name), schema)

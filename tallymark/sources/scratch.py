@@ -20,7 +20,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return make_temporary_folder(spark, shared)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now, once, and continue from a written copy.
 
     Like a checkpoint, the copy cuts the lineage and outlives any executor. Being Parquet, it also
@@ -28,5 +28,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,6 +1,7 @@
 """Tables that change by gaining a new version, so that readers never see a half-made change."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -52,10 +53,16 @@ class VersionedTable:
         if versions:
             return self.spark.read.load(self._folder(versions[-1]), "parquet", self.schema)
         if number is None and self.schema:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return self._empty()
         wanted = "yet" if number is None else number
         raise LookupError(f"{self.path} has no finished version {wanted}")
 
+    def read_all(self, versions: Sequence[Version]) -> DataFrame:
+        """The rows of several versions of a table with a schema, in a single scan."""
+        if not versions:
+            return self._empty()
+        return self.spark.read.load(list(map(self._folder, versions)), "parquet", self.schema)
+
     def add(self, rows: DataFrame, label: str) -> None:
         """Store ``rows`` as the next version, unless a version with this label is finished."""
         versions = self.versions()
@@ -64,6 +71,9 @@ class VersionedTable:
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.mode("overwrite").parquet(self._folder(Version(number, label)))
 
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
     def _finished(self, labels: str) -> list[str]:
         return finished_folders(self.spark, f"{self.path}/{'[0-9]' * _DIGITS}_{labels}")
 

@@ -1,7 +1,5 @@
 """All billing streams: from arriving CSV files through bronze and silver to the watches."""
 
-from collections.abc import Sequence
-
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymark.plans.quality.systems import BILLING
@@ -11,7 +9,7 @@ from tallymark.streaming import layers, watches
 
 
 def follow_billing(
-    lake: Lake, inbox: str, every: str | None = None, header: Sequence[str] = ()
+    lake: Lake, inbox: str, every: str | None = None, multiline: bool = True
 ) -> None:
     """Take in what has arrived in ``inbox``; with an interval, go on until a stream fails.
 
@@ -26,7 +24,7 @@ def follow_billing(
         for query in queries:
             wait(query)
 
-    catch_up(layers.ingest_files(lake, BILLING, inbox, every, header))
+    catch_up(layers.ingest_files(lake, BILLING, inbox, every, multiline))
     bronze = layers.bronze_stream(lake, BILLING)
     catch_up(
         layers.refine_rows(lake, BILLING, bronze, every),

@@ -1,22 +1,25 @@
 """Feeding the bronze and silver tables as rows arrive."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymark.functions.arithmetic import exact_sum
-from tallymark.functions.columns import month_of
 from tallymark.functions.parsing import parse_date
-from tallymark.plans.quality.bronze import LINEAGE_SCHEMA, with_lineage
+from tallymark.plans.quality.bronze import land, text_schema
 from tallymark.plans.quality.systems import BILLING, System
-from tallymark.sources.csv_files import stream_csv
-from tallymark.sources.lake import Lake
+from tallymark.sources.csv_files import arriving_files
+from tallymark.sources.filesystem import path_of_uri
+from tallymark.sources.lake import Lake, batch_of
+from tallymark.sources.partitioned_log import PartitionedLog, part_of
+from tallymark.sources.scratch import materialize
 from tallymark.streaming.runner import batch_label, start_stream
 
 DISTINCT_BILLING = "live/distinct/billing"
 
+# Undated records are filed by their hash instead, in so many parts.
+_UNDATED_PARTS = 64
+
 
 def bronze_table(system: System) -> str:
     return f"live/bronze/{system.name}"
@@ -26,34 +29,42 @@ def silver_table(system: System) -> str:
     return f"live/silver/{system.name}"
 
 
+def damage_table(system: System) -> str:
+    return f"live/damaged/{system.name}"
+
+
 def ingest_files(
-    lake: Lake, system: System, inbox: str, every: str | None = None, header: Sequence[str] = ()
+    lake: Lake, system: System, inbox: str, every: str | None = None, multiline: bool = True
 ) -> StreamingQuery:
     """Append each CSV file that arrives in ``inbox`` to bronze, once, with its lineage.
 
-    A stream's columns are fixed at its start. Pass the files' ``header`` if it isn't the export's.
+    The stream hands out the new files' names, and each micro-batch lands them as the batch job
+    does: every file under its own header, large ones split, and damaged records listed apart.
     """
-    declared = system.export.types
-    types = {name: declared.get(name, "string") for name in header or declared}
-    arriving = stream_csv(lake.spark, inbox, types)
-    return _append(lake, bronze_table(system), with_lineage(arriving), every)
+
+    def append(files: DataFrame, batch_id: int) -> None:
+        tables = (bronze_table(system), damage_table(system))
+        batch, damage = (batch_of(table, batch_label(batch_id)) for table in tables)
+        paths = [path_of_uri(uri) for (uri,) in files.collect()]
+        if paths and not lake.has(batch):
+            land(lake, system, paths, batch, damage, multiline)
+
+    writer = arriving_files(lake.spark, inbox).writeStream.foreachBatch(append)
+    return start_stream(writer, lake, bronze_table(system), every)
 
 
 def bronze_stream(lake: Lake, system: System) -> DataFrame:
-    """What :func:`ingest_files` has appended and will append."""
-    return lake.stream(bronze_table(system), f"{system.export.schema}, {LINEAGE_SCHEMA}")
+    """What :func:`ingest_files` has appended and will append, as the text that was delivered."""
+    return lake.stream_batches(bronze_table(system), text_schema(system))
 
 
 def refine_rows(
     lake: Lake, system: System, bronze: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append each row of a bronze stream to silver, cleaned."""
-    return _append(lake, silver_table(system), system.clean(bronze), every)
-
-
-def _append(lake: Lake, table: str, rows: DataFrame, every: str | None) -> StreamingQuery:
-    writer = rows.writeStream.format(lake.table_format).option("path", lake.path(table))
-    return start_stream(writer, lake, table, every)
+    writer = system.clean(bronze).writeStream.format(lake.table_format)
+    table = silver_table(system)
+    return start_stream(writer.option("path", lake.path(table)), lake, table, every)
 
 
 def drop_redeliveries(lake: Lake, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -61,21 +72,24 @@ def drop_redeliveries(lake: Lake, bronze: DataFrame, every: str | None = None) -
 
     A repeat may come any time later, so ``dropDuplicates`` would have to keep a second copy of
     the whole table as state. Instead the stored table is the memory. A repeat bears the date of
-    its first copy, so a micro-batch is checked only against the months that it has rows for.
+    its first copy, so a micro-batch is checked only against the dates that it has rows for.
     """
+    log = PartitionedLog(lake, DISTINCT_BILLING)
 
     def append_new(rows: DataFrame, batch_id: int) -> None:
         label, records = batch_label(batch_id), rows.distinct()
         if lake.has(DISTINCT_BILLING):
-            months = [month for (month,) in rows.select("month").distinct().collect()]
-            stored = lake.read(DISTINCT_BILLING, schema=f"{rows.schema.toDDL()}, batch string")
-            earlier = stored.where(F.col("month").isin(months) & (F.col("batch") != label))
-            # Finding the repeats first lets Spark check a small batch without shuffling history.
-            records = records.subtract(earlier.select(*rows.columns).intersect(records))
-        lake.append_batch(DISTINCT_BILLING, label, records, partition_by="month")
-
-    month = F.coalesce(month_of(parse_date("transaction_date")).cast("string"), F.lit("undated"))
-    records = bronze.select(*BILLING.expected, month.alias("month"))
+            records = materialize(records)
+            parts = (part for (part,) in records.select(filing).distinct().collect())
+            earlier = log.read(parts, lambda other: other != label, rows.schema)
+            if earlier is not None:
+                # Finding the repeats first checks a small batch without shuffling the history.
+                records = records.subtract(earlier.intersect(records))
+        log.append(records.withColumns({"part": filing, "batch": F.lit(label)}))
+
+    undated = F.concat(F.lit("undated"), F.pmod(F.xxhash64(*BILLING.expected), _UNDATED_PARTS))
+    filing = F.coalesce(part_of(parse_date("transaction_date")), undated)
+    records = bronze.select(*BILLING.expected)
     return start_stream(records.writeStream.foreachBatch(append_new), lake, DISTINCT_BILLING, every)
 
 

@@ -60,4 +60,4 @@ def stream_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     history.start_from(CRM_CUSTOMERS.read(spark, data_dir))
     watches.follow_changes(history, CRM_UPDATES.stream(spark, data_dir)).awaitTermination()
     last_change = F.col("change_id").alias("last_change_id")
-    return history.table.read().select(*CRM_CUSTOMERS.columns, last_change)
+    return history.read().select(*CRM_CUSTOMERS.columns, last_change)

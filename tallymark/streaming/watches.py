@@ -19,6 +19,8 @@ from tallymark.plans.quality.billing import completed
 from tallymark.plans.quality.incremental import DailyLedger
 from tallymark.plans.quality.reconciliation import TOLERANCE, compare_days
 from tallymark.sources.lake import Lake
+from tallymark.sources.scratch import materialize
+from tallymark.sources.tables import schema_of
 from tallymark.sources.versions import VersionedTable
 from tallymark.streaming.runner import batch_label, start_stream
 
@@ -27,7 +29,15 @@ DAILY_BILLING = "live/gold/daily_billing"
 DAILY_VOLUME = "live/gold/daily_volume"
 ALERTS = "live/gold/volume_alerts"
 ORPHAN_ROWS = "live/silver/orphan_billing"
-ORPHAN_TALLY = "live/gold/orphan_customers"
+ORPHAN_TALLY = "live/gold/orphan_tallies"
+
+_TALLY = {
+    "customer_id": "bigint",
+    "orphan_rows": "bigint",
+    "total_amount": "double",
+    "first_received_on": "date",
+    "last_received_on": "date",
+}
 
 
 @dataclass(frozen=True)
@@ -88,55 +98,48 @@ class VolumeWatch:
 
 @dataclass(frozen=True)
 class OrphanWatch:
-    """The billing rows of customers that the CRM doesn't know, and a running tally for each."""
+    """The billing rows of customers that the CRM doesn't know, and a running tally for each.
+
+    A micro-batch stores only its own tallies, so its cost doesn't grow with those before it.
+    """
 
     lake: Lake
 
     def start(self, billing: DataFrame, crm: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of cleaned billing rows against a CRM table."""
-        known = crm.select("customer_id").distinct()
+        """Follow a stream of cleaned billing rows against the CRM's ids as they are now."""
+        known = materialize(crm.select("customer_id").distinct())
 
         def revise(rows: DataFrame, batch_id: int) -> None:
             label = batch_label(batch_id)
             if not self._table.has(label):
-                found = balanced_join(rows, known, "customer_id", "left_anti")
+                # Narrowed to the batch's customers first, a large CRM needn't be shuffled.
+                payers = materialize(rows.select("customer_id").distinct())
+                listed = materialize(known.join(payers, "customer_id", "left_semi"))
+                found = balanced_join(rows, listed, "customer_id", "left_anti")
                 stored = self.lake.append_batch(ORPHAN_ROWS, label, found)
-                self._table.add(self._tally(stored), label)
+                each = stored.select("customer_id", F.lit(1), "amount", *["received_on"] * 2)
+                self._table.add(_added_up(each.toDF(*_TALLY)), label)
 
         writer = billing.writeStream.foreachBatch(revise)
         return start_stream(writer, self.lake, ORPHAN_TALLY, every)
 
     def current(self) -> DataFrame:
         """The tally per unknown id so far; rows without an id count as one."""
-        return self._table.read().withColumn("total_amount", F.round("total_amount", 2))
+        tallies = _added_up(self._table.read_all(self._table.versions()))
+        return tallies.withColumn("total_amount", F.round("total_amount", 2))
 
     @property
     def _table(self) -> VersionedTable:
-        return self.lake.versioned(
-            ORPHAN_TALLY,
-            "customer_id bigint, orphan_rows bigint, total_amount double, "
-            "first_received_on date, last_received_on date",
-        )
-
-    def _tally(self, orphans: DataFrame) -> DataFrame:
-        additions = orphans.select(
-            "customer_id",
-            F.lit(1).alias("orphan_rows"),
-            F.col("amount").alias("total_amount"),
-            F.col("received_on").alias("first_received_on"),
-            F.col("received_on").alias("last_received_on"),
-        )
-        return (
-            self._table.read()
-            .unionByName(additions)
-            .groupBy("customer_id")
-            .agg(
-                F.sum("orphan_rows").alias("orphan_rows"),
-                exact_sum("total_amount").alias("total_amount"),
-                F.min("first_received_on").alias("first_received_on"),
-                F.max("last_received_on").alias("last_received_on"),
-            )
-        )
+        return self.lake.versioned(ORPHAN_TALLY, schema_of(_TALLY))
+
+
+def _added_up(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("customer_id").agg(
+        F.sum("orphan_rows").alias("orphan_rows"),
+        exact_sum("total_amount").alias("total_amount"),
+        F.min("first_received_on").alias("first_received_on"),
+        F.max("last_received_on").alias("last_received_on"),
+    )
 
 
 def follow_changes(

@@ -36,6 +36,10 @@ def local_session(folder: Path) -> SparkSession:
 
 def sample_folder(name: str) -> str:
     """One of the folders of sample tables, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(
+            f"set TEST_DATA_DIR to the folder that holds the sample tables in {name}"
+        )
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

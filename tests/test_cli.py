@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallymark.cli import main
-from tallymark.plans.quality.systems import BILLING
+from tallymark.plans.customers.history import CustomerHistory
 from tallymark.sources import tables
 from tallymark.sources.csv_files import write_csv
 from tallymark.streaming import layers, watches
@@ -30,6 +30,7 @@ def test_each_quality_stage_starts_alone(run, lake):
         "clean": "drift_detected",
         "compare": "33.33",
         "reconcile": "75.0",
+        "trace": "has_lineage",
         "score": "trust_score",
         "quarantine": "superseded",
     }
@@ -56,6 +57,7 @@ def test_streamed_billing_gives_the_gold_table_of_the_batch_job(run, lake):
         ("catalog", tables.PRODUCT_LISTINGS, "calculated_final_price"),
         ("prices", tables.PRICE_LIST, "total_items"),
         ("bonuses --tag spring", tables.EMPLOYEES, "spring"),
+        ("publish-billing --label all --max-missing 0.1", tables.BILLING_TRANSACTIONS, "true"),
         ("add-delivery --label all --single-line", tables.BILLING_TRANSACTIONS, "2024-12-"),
     ],
 )
@@ -74,7 +76,7 @@ def test_files_of_unknown_layout(run, lake):
 def test_the_change_feed_as_batches_and_then_as_a_stream(run, lake, odd_tables):
     assert "is_latest" in run("merge-changes", "--base", lake.base, "--data", odd_tables)
     run("stream-changes", "--base", lake.base, "--data", odd_tables)
-    assert lake.versioned("crm/versions").read().where("altered").isEmpty()
+    assert CustomerHistory(lake).describe().where("is_latest").first().changed_customers == 0
 
 
 def test_reports_can_be_listed_and_stored(spark, run, tmp_path):
@@ -102,7 +104,7 @@ def test_billing_without_delivery_dates_goes_through_every_job(run, lake):
     assert "true" not in run("clean", *base)
     assert "trusted" in run("quarantine", *base)
     assert "2024-03-01" in run("add-delivery", *base, *files, "--label", "march")
-    run("stream-billing", *base, *files, "--header", *BILLING.expected)
+    run("stream-billing", *base, *files)
     assert watches.OrphanWatch(lake).current().count() == 2
 
 

@@ -6,7 +6,13 @@ from itertools import product
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tallymark.sources.csv_files import read_csv, read_csv_inferring, write_csv
+from tallymark.operators.reports import stacked
+from tallymark.sources.csv_files import (
+    read_csv,
+    read_csv_as_delivered,
+    read_csv_inferring,
+    write_csv,
+)
 from tests.support import assert_rows, frame_of, write_text
 
 TYPES = {"id": "bigint", "note": "string"}
@@ -35,6 +41,34 @@ def test_single_line_files_are_split_among_tasks(spark, tmp_path, setting):
     assert_rows(rows, [(1, "a")] * 1000)
 
 
+def test_a_large_file_is_split_beside_one_with_line_breaks(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", 1000)
+    write_text(tmp_path / "large [1].csv", "id,note\r\n" + '1,"a,""b"""\r\n2,5" disk\r\n' * 500)
+    write_text(tmp_path / "with 100% breaks.csv", "id,note\n" + '3,"a\nb"\n' * 500)
+    rows = read_csv(spark, str(tmp_path), TYPES)
+    assert rows.rdd.getNumPartitions() > 10
+    assert_rows(rows, [(1, 'a,"b"'), (2, '5" disk'), (3, "a\nb")] * 500)
+
+
+def test_quoted_line_breaks_stay_exact_whatever_the_line_ends(spark, tmp_path):
+    notes = ["a\r\nb", "a\nb", "a\rb", "a\n\n\r"]
+    for number, end in enumerate(["\n", "\r\n", "\r"]):
+        records = ["id,note", *(f'{number},"{note}"' for note in notes), ""]
+        write_text(tmp_path / f"{number}.csv", end.join(records))
+    assert_rows(read_csv(spark, str(tmp_path), TYPES), list(product(range(3), notes)))
+
+
+@pytest.mark.parametrize("note", ["plain", "two\r\nlines"])
+def test_damaged_records_and_other_headers_are_read_as_delivered(spark, tmp_path, note):
+    write_text(tmp_path / "a.csv", f'id,note\r\nN/A,"{note}"\r\n2\r\n3,x,y\r\n')
+    write_text(tmp_path / "b.csv", "note,id\nz,4\n")
+    records = stacked(read_csv_as_delivered(spark, str(tmp_path), list(TYPES)))
+    assert_rows(
+        [(*row[:2], row[2] and row[2].strip()) for row in records.collect()],
+        [("N/A", note, None), ("2", None, "2"), ("3", "x", "3,x,y"), ("4", "z", None)],
+    )
+
+
 @pytest.mark.parametrize("other", ["note,id\n2,3\n", "id,note\nx,b\n"], ids=["header", "value"])
 def test_a_file_that_would_be_misread_stops_the_read(spark, tmp_path, other):
     write_text(tmp_path / "a.csv", "id,note\n1,4\n")

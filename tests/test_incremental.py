@@ -1,15 +1,20 @@
 """Daily figures and CRM versions that are built up delivery by delivery."""
 
+from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallymark.operators.comparison import row_differences
 from tallymark.plans.customers.history import CustomerHistory
-from tallymark.plans.quality.incremental import DailyLedger, by_quarter
+from tallymark.plans.quality.incremental import DailyLedger
+from tallymark.plans.quality.publishing import PublishedBilling
 from tallymark.sources.tables import CRM_CUSTOMERS, CRM_UPDATES
 from tallymark.sources.versions import VersionedTable
-from tests.support import assert_rows, frame_of
+from tests.support import assert_rows, frame_of, rows_of
 
 FIRST, SECOND, LATER = date(2024, 3, 1), date(2024, 3, 2), date(2024, 5, 1)
 
@@ -53,16 +58,42 @@ def test_payers_are_recognised_at_the_ends_of_the_calendar(spark, lake):
     assert_rows(ledger.figures().select("billing_total_customers"), [(1,)] * 3)
 
 
-def test_rows_without_a_delivery_date_are_not_silently_left_out(spark):
-    with pytest.raises(ValueError):
-        by_quarter(delivery(spark, None, (1, 1.0, FIRST)))
+def test_rows_without_a_delivery_date_are_not_silently_left_out(spark, lake):
+    with pytest.raises(Exception, match="belong to no quarter"):
+        DailyLedger(lake).apply_by_quarter(delivery(spark, None, (1, 1.0, FIRST)))
+
+
+def test_only_a_whole_and_plausible_export_is_published(spark, lake):
+    table = PublishedBilling(lake, max_missing=0.5)
+    good = delivery(spark, SECOND, (1, 2.0, FIRST), (2, None, FIRST))
+    table.refresh(delivery(spark, FIRST, (1, None, FIRST)), "poor")
+    table.refresh(good, "good")
+    with pytest.raises(Exception, match="cut off by the test"):
+        table.refresh(
+            good.withColumn("status", F.expr("string(raise_error('cut off by the test'))")), "next"
+        )
+    table.refresh(delivery(spark, LATER, (1, None, FIRST)), "poor-again")
+    assert_rows(table.read(), rows_of(good))
+
+    table.refresh(delivery(spark, LATER, (3, 7.0, FIRST)), "next")
+    table.refresh(good, "good")
+    assert_rows(lake.read("published/billing/failures").select("export"), [("next",)])
+    assert_rows(
+        table.attempts(),
+        [
+            ("poor", 1, 1, False, 0, None, None),
+            ("good", 2, 1, True, 2, SECOND, 2.0),
+            ("poor-again", 1, 1, False, 2, SECOND, 2.0),
+            ("next", 1, 0, True, 1, LATER, 7.0),
+        ],
+    )
 
 
 @pytest.fixture
 def history(spark, lake):
     rows = [(1, "old"), (1, "older"), (2, "same"), (3, "idle"), (3, "idle"), (None, "no id")]
     history = CustomerHistory(lake)
-    history.start_from(frame_of(spark, rows, "customer_id bigint, name string"))
+    history.start_from(frame_of(spark, rows, "customer_id bigint, name string").coalesce(1))
     return history
 
 
@@ -78,9 +109,11 @@ def feed(spark):
 
 
 def test_a_late_older_change_overrides_nothing(history, feed):
+    history.merge_batches(feed.where("batch_no = 1"))
+    history.snapshot()
     history.merge_batches(feed)
     assert_rows(
-        history.table.read().select("customer_id", "name", "action").distinct(),
+        history.read().select("customer_id", "name", "action").distinct(),
         [
             (1, "new", "kept"),
             (2, "same", "kept"),
@@ -104,10 +137,41 @@ def test_a_stopped_merge_leaves_the_table_readable_and_can_go_on(history, feed,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(VersionedTable, "add", stop)
         history.merge_batches(feed)
-    assert history.table.read().count() == 5
+    assert history.read().count() == 5
 
     history.merge_batches(feed)
     history.merge(feed, "everything-again")
-    assert [version.number for version in history.table.versions()] == [0, 1, 2, 3]
-    latest = history.table.read().select(*CRM_CUSTOMERS.columns)
+    assert [version.number for version in history.versions()] == [0, 1, 2, 3]
+    latest = history.read().select(*CRM_CUSTOMERS.columns)
     assert_rows(row_differences(history.as_of(3), latest), [])
+
+
+def names_of(rows, customer):
+    return sorted(row.name for row in rows.where(F.col("customer_id") == customer).collect())
+
+
+def test_late_rows_of_a_merged_batch_make_a_further_version(history, feed):
+    history.merge_batches(feed.where("customer_id <=> 2"))
+    for _ in range(2):
+        history.merge_batches(feed.where("batch_no = 1"))
+    assert len(history.versions()) == 3
+    assert [names_of(history.read(n), 1) for n in (1, 2)] == [["old", "older"], ["new"]]
+
+
+def test_reading_as_of_a_batch_does_not_depend_on_how_the_batches_came(history, feed):
+    history.merge_batches(feed.where("batch_no = 3"))
+    history.merge(feed.where("batch_no = 1"), "micro-batch-0")
+    assert [names_of(history.as_of(batch), 4) for batch in (2, 3)] == [[], ["joined"]]
+    assert [names_of(history.as_of(batch), 1) for batch in (0, 2)] == [["old", "older"], ["new"]]
+
+
+def test_a_merge_stores_only_its_changes_until_a_snapshot_pays(history, feed):
+    def stored_rows():
+        return sum(pq.read_metadata(f).num_rows for f in Path(history.lake.base).rglob("*.parquet"))
+
+    history = replace(history, snapshot_every=2)
+    history.merge(feed.where("customer_id = 4"), "one-row")
+    assert stored_rows() == 6 + 1
+    history.merge(feed.where("name = 'stale'"), "another")
+    assert stored_rows() == 6 + 2 + 6
+    assert [names_of(history.read(n), 1) for n in (1, 2)] == [["old", "older"], ["stale"]]

@@ -2,9 +2,12 @@
 
 import re
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tallymark.registry import reports
+from tallymark.sources.tables import BILLING_TRANSACTIONS, Table
 from tests.support import plan_of, sample_folder
 
 
@@ -58,3 +61,44 @@ def test_long_catalog_texts_stay_out_of_the_shuffle(spark):
 @pytest.mark.parametrize("name", ["orphan_records", "enrich_orders", "top_customers"])
 def test_no_table_that_grows_is_broadcast_unasked(spark, no_broadcast, name):
     assert "Broadcast" not in plan(spark, name)
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("approx_frequent_customers", 1),
+        ("approx_quantile_drift", 1),
+        ("guarded_table_refresh", 1),
+        ("incremental_daily_kpis", 1),
+        ("trust_score", 2),
+        ("crm_billing_comparison", 3),
+        ("trusted_billing", 3),
+    ],
+)
+def test_billing_rows_read_over_all_jobs(spark, odd_tables, no_broadcast, monkeypatch, name, scans):
+    size = BILLING_TRANSACTIONS.read(spark, odd_tables).count()
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.pandas_udf("boolean")
+    def counted(values: pd.Series) -> pd.Series:
+        rows_read.add(len(values))
+        return pd.Series(True, values.index)
+
+    def read_and_count(table, *args, read=Table.read):
+        rows = read(table, *args)
+        counts = counted.asNondeterministic()("status")
+        return rows.where(counts) if table is BILLING_TRANSACTIONS else rows
+
+    monkeypatch.setattr(Table, "read", read_and_count)
+    reports()[name](spark, odd_tables).collect()
+    assert rows_read.value == scans * size
+
+
+def test_publishing_twice_leaves_one_database(spark, odd_tables, tmp_path):
+    before = {database.name for database in spark.catalog.listDatabases()}
+    sizes = [
+        reports()["order_lines"](spark, data_dir, str(tmp_path), "twice").count()
+        for data_dir in (sample_folder("sf0.001"), odd_tables)
+    ]
+    assert {database.name for database in spark.catalog.listDatabases()} - before == {"twice"}
+    assert sizes[0] != sizes[1] == spark.table("twice.orders").count()

@@ -11,7 +11,7 @@ from tallymark.plans.quality.drilldowns import rows_per_source_file
 from tallymark.plans.quality.stages import QualityJob
 from tallymark.plans.quality.systems import SYSTEMS
 from tallymark.plans.quality.trust import TrustWeights
-from tests.raw_files import write_raw_files
+from tests.raw_files import EXPORTS, write_raw_files
 from tests.support import assert_rows, frame_of, rows_of, write_text
 
 METRICS = {
@@ -57,10 +57,40 @@ def test_bronze_keeps_values_as_delivered_with_their_file(job):
         [("crm", 4, 4), ("billing", 6, 6), ("analytics", 3, 3)],
     )
     row = job.lake.read("bronze/crm").where("customer_id = 2").first()
-    assert row[:5] == (2, 'Quill, "Odo"\nc/o desk', "N/A", " 2020-01-02 ", " N/A")
+    assert row[:5] == ("2", 'Quill, "Odo"\nc/o desk', "N/A", " 2020-01-02 ", " N/A")
     assert row._source_file.endswith("raw/crm/export.csv")
 
 
+def test_junk_ids_and_cut_off_records_stop_nothing(job):
+    # These records are damaged on purpose.
+    path = Path(job.lake.path("raw/billing/export.csv"))
+    write_text(path, EXPORTS["billing"] + "14,N/A,5,2024-03-01,failed,soon\n15,1\n")
+    assert job.run().where("stage = 'ingest' AND metric = 'billing'").first().value == 8
+    assert job.lake.read("bronze/billing").where("customer_id = 'N/A'").count() == 1
+    assert_rows(job.lake.read("damaged/billing").select("_damaged_text"), [("15,1",)])
+    silver = job.lake.read("silver/billing").where("transaction_id > 13")
+    assert_rows(silver.select("customer_id", "received_on"), [(None, None), (1, None)])
+
+    write_text(path, EXPORTS["billing"])
+    job.ingest()
+    assert job.lake.read("damaged/billing").isEmpty()
+
+
+def test_flagged_days_are_traced_to_their_deliveries(job):
+    job.run()
+    files = job.lake.read(reconciliation.DAILY_COMPARISON).select("_source_file").dropna().collect()
+    assert len(files) == 3 and all(file.endswith("raw/analytics/export.csv") for (file,) in files)
+    assert_rows(
+        job.trace().selectExpr("day(date)", "delivery", "revenue", "has_lineage"),
+        [
+            (2, "analytics", 30.0, True),
+            (2, "billing", 20.0, True),
+            (3, "billing", 5.0, True),
+            (5, "analytics", 8.0, True),
+        ],
+    )
+
+
 def test_lineage_counts_equal_those_in_the_files_own_footers(spark, odd_tables):
     expected = [
         (system.name, f"file:{path}", rows)

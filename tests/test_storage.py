@@ -6,6 +6,8 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from tallymark.sources import filesystem
+from tallymark.sources.csv_files import write_csv
 from tallymark.sources.lake import Lake
 from tallymark.sources.scratch import materialize, scratch_folder
 from tallymark.sources.tables import CRM_UPDATES
@@ -33,6 +35,31 @@ def test_a_pair_of_tables_is_replaced_together(spark, lake, setting):
     assert_rows(lake.read("numbers/table=large"), [])
 
 
+@pytest.mark.parametrize("kind", ["table", "pair", "csv"])
+def test_a_write_that_fails_midway_leaves_the_earlier_rows(spark, lake, kind):
+    replace = {
+        "table": lambda rows: lake.replace("numbers", rows),
+        "pair": lambda rows: lake.replace_pair("numbers", rows, F.lit(True), ("in", "out"))[0],
+        "csv": lambda rows: write_csv(rows, lake.path("numbers")),
+    }[kind]
+    earlier = replace(spark.range(2))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        replace(spark.range(0, 1000, 1, 4).selectExpr("1 div (900 - id) AS id"))
+    assert_rows(earlier, [(0,), (1,)])
+
+
+def test_a_switch_that_stopped_halfway_is_finished_by_the_next_reader(spark, lake, monkeypatch):
+    def rename_and_stop(*args, rename=filesystem.rename):
+        rename(*args)
+        raise InterruptedError
+
+    lake.replace("numbers", spark.range(1))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "rename", rename_and_stop)
+        lake.replace("numbers", lake.read("numbers").selectExpr("id + 5 AS id"))
+    assert_rows(lake.read("numbers"), [(5,)])
+
+
 def test_a_batch_that_is_appended_again_counts_once(spark, lake):
     for label in ("a", "b", "b"):
         lake.append_batch("log", label, spark.range(1))

@@ -1,16 +1,20 @@
 """Each stream ends up with the batch answer, whatever the cut into batches and despite failures."""
 
+import os
+from datetime import date
 from functools import partial
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallymark.plain_sql import statement
 from tallymark.plans.customers.history import CustomerHistory
+from tallymark.plans.quality.bronze import audit
 from tallymark.plans.quality.systems import ANALYTICS, BILLING
-from tallymark.sources.lake import Lake
+from tallymark.sources.partitioned_log import PartitionedLog
 from tallymark.sources.tables import BILLING_TRANSACTIONS, CRM_CUSTOMERS, CRM_UPDATES
 from tallymark.sources.versions import VersionedTable
 from tallymark.streaming import layers, watches
@@ -59,6 +63,49 @@ def test_each_file_is_ingested_once(lake, tmp_path):
     assert bronze.where("amount = '$1'").count() == 3
 
 
+def test_damaged_files_hold_nothing_back_and_a_repeated_batch_adds_nothing(
+    lake, tmp_path, monkeypatch
+):
+    # These records are damaged on purpose.
+    write_text(tmp_path / "inbox/0.csv", EXPORTS["billing"] + "N/A,1,5,,,\n14,1,5\n")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(layers, "land", dying_after(layers.land))
+        layers.ingest_files(lake, BILLING, str(tmp_path / "inbox")).awaitTermination()
+    write_text(tmp_path / "inbox/1.csv", 'status,transaction_id\r\n"on\r\nhold",15\r\n')
+    layers.ingest_files(lake, BILLING, str(tmp_path / "inbox")).awaitTermination()
+
+    tables = layers.bronze_table(BILLING), layers.damage_table(BILLING)
+    assert_rows(audit(lake, BILLING, *tables), [(9, 9, 1, 1, 1)])
+    damaged = lake.read(tables[1]).first()
+    assert (damaged._damaged_text, damaged._source_file[-6:]) == ("14,1,5", "/0.csv")
+
+
+def test_a_micro_batch_reads_only_the_dates_that_it_touches(spark, lake, tmp_path, monkeypatch):
+    for day in range(1, 21):
+        dates = [date(2024, 1, day), date(2024, 1, max(day - 2, 1))]
+        rows = [(paid.day, 7, "1", str(paid), "completed", dates[0]) for paid in dates]
+        table = frame_of(spark, rows, BILLING_TRANSACTIONS.schema).toArrow()
+        pq.write_table(table, tmp_path / f"{day}.parquet")
+        os.utime(tmp_path / f"{day}.parquet", (day, day))
+    opened = []
+
+    def watched(log, *args, read=PartitionedLog.read):
+        history = read(log, *args)
+        opened.append(0 if history is None else len(history.inputFiles()))
+        return history
+
+    monkeypatch.setattr(PartitionedLog, "read", watched)
+    reader = spark.readStream.schema(BILLING_TRANSACTIONS.schema).option("maxFilesPerTrigger", 1)
+    bronze, watch = reader.parquet(f"{tmp_path}/*.parquet"), watches.ReconciliationWatch(lake)
+    analytics = ANALYTICS.clean(frame_of(spark, [], ANALYTICS.export.schema))
+    silver = BILLING.clean(bronze)
+    for query in (layers.drop_redeliveries(lake, bronze), watch.start(silver, analytics)):
+        query.awaitTermination()
+    assert len(opened) >= 2 * 19 and max(opened) == 1
+    assert lake.read(layers.DISTINCT_BILLING).count() == 20
+    assert_rows(watch.current().select("billing_total_customers"), [(1,)] * 20)
+
+
 def test_silver_gets_every_row_once(lake, feed, odd_tables):
     feed(BILLING_TRANSACTIONS, lambda rows: layers.refine_rows(lake, BILLING, rows), None)
     silver = lake.read(layers.silver_table(BILLING))
@@ -66,7 +113,7 @@ def test_silver_gets_every_row_once(lake, feed, odd_tables):
 
 
 def test_redeliveries_are_dropped(lake, feed, odd_tables):
-    feed(BILLING_TRANSACTIONS, partial(layers.drop_redeliveries, lake), (Lake, "append_batch"))
+    feed(BILLING_TRANSACTIONS, partial(layers.drop_redeliveries, lake), (PartitionedLog, "append"))
     records = lake.read(layers.DISTINCT_BILLING).select(*BILLING.expected)
     assert_matches_sql(records, statement("stream_deduplicate_billing"), odd_tables)
 
@@ -96,7 +143,7 @@ def test_changes_merge_in_any_order(spark, lake, feed, odd_tables):
     history.start_from(CRM_CUSTOMERS.read(spark, odd_tables))
     feed(CRM_UPDATES, lambda rows: watches.follow_changes(history, rows))
     last_change = F.col("change_id").alias("last_change_id")
-    merged = history.table.read().select(*CRM_CUSTOMERS.columns, last_change)
+    merged = history.read().select(*CRM_CUSTOMERS.columns, last_change)
     assert_matches_sql(merged, statement("stream_merge_upsert"), odd_tables)
     without_id = CRM_UPDATES.read(spark, odd_tables).where("customer_id IS NULL")
     assert lake.read("crm/rejected_changes").count() == without_id.count()
