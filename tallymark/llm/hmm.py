@@ -30,7 +30,7 @@ _PRIOR_SIGHTINGS = 0.25
 
 
 class HiddenMarkovModel(NamedTuple):
-    """P(first state), P(next state | state) by rows, and P(symbol | state) with a row per symbol."""
+    """P(first state), P(next state | state) in rows, and P(symbol | state) in columns."""
 
     initial: np.ndarray
     transitions: np.ndarray

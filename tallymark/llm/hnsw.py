@@ -44,7 +44,7 @@ class Graph(NamedTuple):
 
         From the beam's matches the search spreads along links in both directions for as long as it
         meets matches, so their number isn't limited by the beam. If the queries are the graph's
-        ``own_points``, it also spreads from each query itself. A beam as wide as the graph is exact.
+        ``own_points``, it also spreads from each query. A beam as wide as the graph is exact.
         """
         size = len(self.points)
         bounds, adjacent = _undirected(self.layers[0])
@@ -95,7 +95,8 @@ def build_graph(points: np.ndarray, degree: int, width: int) -> Graph:
 def _similarities(points: np.ndarray, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """The similarity of each query to each node in its row; lowest of all for no node."""
     result = np.empty(nodes.shape, np.float32)
-    for part in blocks(len(nodes), max(_COMPONENTS_AT_ONCE // nodes.shape[1] // points.shape[1], 1)):
+    per_query = nodes.shape[1] * points.shape[1]
+    for part in blocks(len(nodes), max(_COMPONENTS_AT_ONCE // per_query, 1)):
         result[part] = (points.take(nodes[part], axis=0) @ queries[part, :, None])[:, :, 0]
     result[nodes == NO_NODE] = -np.inf
     return result
@@ -130,7 +131,7 @@ def _search_layer(
 
 
 def _choose(points: np.ndarray, nodes: np.ndarray, offers: np.ndarray, count: int) -> np.ndarray:
-    """Each node's neighbours: first the offers nearer to it than to one chosen, then the nearest."""
+    """Each node's neighbours: offers nearer to it than to any chosen, then the nearest."""
     scores = _similarities(points, points[nodes], offers)
     nearest = np.arange(len(nodes))[:, None], np.argsort(-scores, axis=1)
     offers, scores = offers[nearest], scores[nearest]
@@ -139,10 +140,13 @@ def _choose(points: np.ndarray, nodes: np.ndarray, offers: np.ndarray, count: in
     diverse = offers != NO_NODE
     for place in range(offers.shape[1] - 1):
         diverse[:, place + 1 :] &= ~(diverse[:, place, None] & shadows[:, place, place + 1 :])
-    return np.take_along_axis(offers, np.argsort(~diverse, axis=1, kind="stable")[:, :count], axis=1)
+    preferred = np.argsort(~diverse, axis=1, kind="stable")[:, :count]
+    return np.take_along_axis(offers, preferred, axis=1)
 
 
-def _link_back(points: np.ndarray, links: np.ndarray, nodes: np.ndarray, chosen: np.ndarray) -> None:
+def _link_back(
+    points: np.ndarray, links: np.ndarray, nodes: np.ndarray, chosen: np.ndarray
+) -> None:
     """Offer the new nodes to those they chose. A node with too many neighbours chooses again."""
     askers, slots = np.nonzero(chosen != NO_NODE)
     order = np.lexsort((slots, chosen[askers, slots]))

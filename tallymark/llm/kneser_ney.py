@@ -187,7 +187,7 @@ def _trust(seen: str, shares: list[float], prior_odds: float) -> Column:
 
 
 def _level(counts: DataFrame, max_ngrams: int) -> Level:
-    """Estimate one order from its counts; an event's probability is shared by its word ``forms``."""
+    """Estimate one order from its counts; an event's word ``forms`` share its probability."""
     amounts = ["count0", "count1", "pooled"]
     listed = (
         counts.select("context", "event", "trust", "forms", *amounts)

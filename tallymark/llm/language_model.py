@@ -152,7 +152,7 @@ def _lexicon(
 
 def _encoded(batches: Iterator[pa.RecordBatch], lexicon: _Lexicon) -> Iterator[pa.RecordBatch]:
     """Each text as symbols, with the sums that the lexicon settles and the words that it lacks."""
-    counts = np.append(lexicon.counts, 0)
+    counts, log_class_sizes = np.append(lexicon.counts, 0), np.log10(lexicon.class_sizes)
     for batch in batches:
         for part in text_portions(batch["text"], _BYTES_AT_ONCE):
             rows = batch[part]
@@ -161,11 +161,11 @@ def _encoded(batches: Iterator[pa.RecordBatch], lexicon: _Lexicon) -> Iterator[p
             classes, has_symbol = _classes(spellings), ranks < lexicon.own_symbols
             symbols = np.where(has_symbol, _WORD_CLASSES + ranks, classes).astype(SYMBOL)[numbers]
             log_counts = np.log10(counts[ranks] + 1)
-            log_choices = np.where(has_symbol, 0, log_counts - np.log10(lexicon.class_sizes[classes]))
+            log_choices = np.where(has_symbol, 0, log_counts - log_class_sizes[classes])
 
             owners, bounds = owners_of(lengths), bounds_of(lengths)
             rare = (counts[ranks] == 0)[numbers]
-            rare_bounds = bounds_of(rare)[bounds]
+            rare_bounds, rare_words = bounds_of(rare)[bounds], spellings.take(numbers[rare])
             yield pa.record_batch(
                 {
                     "id": rows["id"],
@@ -175,6 +175,6 @@ def _encoded(batches: Iterator[pa.RecordBatch], lexicon: _Lexicon) -> Iterator[p
                     "n_known": lengths - np.diff(rare_bounds),
                     "log_counts": np.bincount(owners, log_counts[numbers]),
                     "log_choices": np.bincount(owners, log_choices[numbers]),
-                    "rare_words": pa.ListArray.from_arrays(rare_bounds, spellings.take(numbers[rare])),
+                    "rare_words": pa.ListArray.from_arrays(rare_bounds, rare_words),
                 }
             )

@@ -126,9 +126,8 @@ def nearest_neighbours(
             break
         confidence = math.inf if probes >= len(centroids) else 1.5 * confidence
         probes *= 2
-    return found.select(
-        "query_id", "rank", F.col("id").alias(id_column), "score", F.lit(recall).alias("audited_recall")
-    )
+    found = found.select("query_id", "rank", F.col("id").alias(id_column), "score")
+    return found.withColumn("audited_recall", F.lit(recall))
 
 
 def _usable(embeddings: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -216,7 +215,7 @@ def _search(
 def _scan_lists(
     queries: DataFrame, entries: DataFrame, grid: list[tuple], k: int, confidence: float
 ) -> DataFrame:
-    """Scan each list in a grid of tasks: so many shares of its queries by so many of its entries."""
+    """Scan each list in a grid of tasks: shares of its queries by shares of its entries."""
     names = ["list", "query_shares", "entry_shares"]
     table = pa.table(list(np.array(grid, np.int32).reshape(-1, len(names)).T), names)
     grid = F.broadcast(queries.sparkSession.createDataFrame(table))

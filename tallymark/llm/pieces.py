@@ -107,17 +107,19 @@ class Vocabulary:
         cut[1:-1] = ~self._joined[values[:-1], values[1:]]
         cut[bounds] = True
         cuts = np.flatnonzero(cut)
-        fragments = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+        buffers = pa.py_buffer(cuts), pa.py_buffer(data)
+        fragments = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
         return fragments, np.searchsorted(cuts, bounds)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         unknown = self._model.unk_id()
         ids = lists.flatten().fill_null(unknown).to_numpy()
-        surfaces = self._surfaces.take(np.where((ids < 0) | (ids >= len(self._model)), unknown, ids))
+        known = (ids >= 0) & (ids < len(self._model))
+        surfaces = self._surfaces.take(np.where(known, ids, unknown))
         bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
         pieces = pa.LargeListArray.from_arrays(bounds, surfaces, mask=lists.is_null())
         texts = pc.binary_join(pieces, pa.scalar(b"", pa.large_binary())).to_pylist()
-        texts = (text and text.decode(errors="replace").removeprefix(self._prefix) for text in texts)
+        texts = (raw and raw.decode(errors="replace").removeprefix(self._prefix) for raw in texts)
         return pa.array(texts, pa.string())
 
     def _add(self, piece: str, number: int, score: float) -> None:

@@ -36,7 +36,7 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SimHash in hexadecimal, and the first document of its group of near copies."""
+    """Each document's SimHash in hexadecimal, and the first of its group of near copies."""
     groups = near_duplicate_groups(DOCUMENTS.read(spark, data_dir), **settings.SIMHASH)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 

@@ -22,14 +22,16 @@ def packed(rows: DataFrame) -> Column:
 
 def unpacked(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     """The packed columns and the ``added`` ones, which replace any of the same name."""
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in rows.select("row.*").columns}
+    names = rows.schema["row"].dataType.names
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
     columns |= {name.lower(): value.alias(name) for name, value in added.items()}
     return rows.select(*columns.values())
 
 
 def uniform(*values: Column) -> Column:
     """A number strictly between 0 and 1 that looks random but depends only on the values."""
-    return (F.shiftrightunsigned(F.xxhash64(*values), 64 - _FRACTION_BITS) + 0.5) / 2**_FRACTION_BITS
+    bits = F.shiftrightunsigned(F.xxhash64(*values), 64 - _FRACTION_BITS)
+    return (bits + 0.5) / 2**_FRACTION_BITS
 
 
 def bounded_sample(rows: DataFrame, total: int, size: int) -> DataFrame:

@@ -65,7 +65,8 @@ def fit_toxicity(
     """
     texts = documents.select(column(id_column).alias("id"), column(text_column).alias("text"))
     known = materialize(
-        labels.select(column(id_column).alias("id"), column(label_column).cast("int").alias("label"))
+        labels.select(column(id_column), column(label_column).cast("int"))
+        .toDF("id", "label")
         .where(F.col("label").isin(0, 1))
         .groupBy("id")
         .agg(F.max("label").alias("label"))

@@ -89,7 +89,9 @@ def test_neighbours_reach_the_recall_with_exact_scores(spark, rows_per_task):
     embeddings = embeddings_of(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())])
     queries = embeddings.where(F.col("vec_id") % 10 == 1)
     found = nearest_neighbours(
-        build_index(embeddings, block_width=8), queries, 5, audited_queries=100, rows_per_task=rows_per_task
+        build_index(
+            embeddings, block_width=8
+        ), queries, 5, audited_queries=100, rows_per_task=rows_per_task
     ).orderBy("query_id", "rank").collect()
     truth = true_neighbours(vectors, range(1, len(vectors), 10), 5)
     assert [row.rank for row in found] == [1, 2, 3, 4, 5] * (len(truth) // 5)
@@ -120,7 +122,14 @@ def test_few_and_odd_candidates(spark):
     embeddings = embeddings_of(spark, rows)
     assert_rows(
         nearest_neighbours(build_index(embeddings, lists=3), embeddings, 5).drop("audited_recall"),
-        [(1, 1, 2, 0.0), (1, 2, 3, 0.0), (2, 1, 1, 0.0), (2, 2, 3, -1.0), (3, 1, 1, 0.0), (3, 2, 2, -1.0)],
+        [
+            (1, 1, 2, 0.0),
+            (1, 2, 3, 0.0),
+            (2, 1, 1, 0.0),
+            (2, 2, 3, -1.0),
+            (3, 1, 1, 0.0),
+            (3, 2, 2, -1.0),
+        ],
     )
 
 

@@ -48,7 +48,9 @@ def expected_base_scores(rows, trains):
             len(text),
             sum(token in counts for token in text),
             total,
-            math.fsum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in text),
+            math.fsum(
+                math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in text
+            ),
         )
         for doc_id, text in tokens
     ]

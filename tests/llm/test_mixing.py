@@ -39,11 +39,14 @@ def test_excess_is_reshared_and_epochs_come_first(spark, no_broadcast):
 def test_draws_follow_quality_whatever_the_partitions(spark):
     rows = [(n, "s", 1 + n % 7, 4.0 if n % 2 else 1.0) for n in range(6000)]
     first, second = (
-        rows_of(plan(spark, rows, cyclic_weights(1), count, budget_share=0.3).select("doc_id", "copies"))
+        rows_of(
+            plan(spark, rows, cyclic_weights(1), count, budget_share=0.3).select("doc_id", "copies")
+        )
         for count in (1, 7)
     )
     assert_rows(first, second)
-    assert abs(sum(rows[n][2] * copies for n, copies in first) - 0.3 * sum(r[2] for r in rows)) <= 3.5
+    taken = sum(rows[n][2] * copies for n, copies in first)
+    assert abs(taken - 0.3 * sum(row[2] for row in rows)) <= 3.5
     poor, good = (sum(copies for n, copies in first if n % 2 == odd) / 3000 for odd in (0, 1))
     assert math.log(1 - good) / math.log(1 - poor) == pytest.approx(4, rel=0.2)
 

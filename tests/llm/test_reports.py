@@ -42,7 +42,9 @@ def sha256(text):
 def test_archived_pages(spark, data_dir):
     pages = [(n, html.encode()) for n, html in table(data_dir, "pages", "page_id", "html")]
     assert_rows(
-        queries.archived_pages(spark, data_dir).select("page_id", "payload_bytes", "payload_digest"),
+        queries.archived_pages(spark, data_dir).select(
+            "page_id", "payload_bytes", "payload_digest"
+        ),
         [(n, len(html), base64.b32encode(hashlib.sha1(html).digest()).decode()) for n, html in pages],
     )
 
@@ -97,7 +99,9 @@ def test_each_stage_takes_effect(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert results[-1].dtypes == results[0].dtypes
         results.append(materialize(stage(spark, results[-1], data_dir)))
-    raw, polite, distinct, redacted, mixed = (rows_of(r.select("doc_id", "text")) for r in results[:5])
+    raw, polite, distinct, redacted, mixed = (
+        rows_of(r.select("doc_id", "text")) for r in results[:5]
+    )
 
     assert set(polite) < set(raw)
     assert {n for n, _ in distinct} == {first for *_, first in expected_groups(polite)}
@@ -108,7 +112,9 @@ def test_each_stage_takes_effect(spark, data_dir):
 
 
 def test_stages_take_odd_rows_and_extra_columns(spark, data_dir):
-    rows = [(n or None, text, None, None, None) for n, text in enumerate([*ODD_TEXTS, prose(0, 50_000)])]
+    rows = [
+        (n or None, text, None, None, None) for n, text in enumerate([*ODD_TEXTS, prose(0, 50_000)])
+    ]
     documents = docs = with_clashing_columns(frame_of(spark, rows * 2, DOCUMENTS.schema))
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == documents.dtypes

@@ -50,7 +50,9 @@ def test_groups_match_brute_force(spark, no_broadcast):
     assert_rows(near_duplicate_groups(documents_of(spark, rows)), expected)
 
 
-@pytest.mark.parametrize(("distance", "capacity"), [(0, 4096), (1, 4096), (3, 4096), (3, 8), (5, 64)])
+@pytest.mark.parametrize(
+    ("distance", "capacity"), [(0, 4096), (1, 4096), (3, 4096), (3, 8), (5, 64)]
+)
 def test_anchors_lose_no_link(spark, distance, capacity):
     chance, prints = random.Random(distance), set()
     for _ in range(300):
@@ -60,7 +62,8 @@ def test_anchors_lose_no_link(spark, distance, capacity):
     prints |= {chance.getrandbits(16) << 32 | 12345 for _ in range(100)}
     nodes = frame_of(spark, zip(prints), "node bigint")
     found = merged_sets(rows_of(fingerprint_links(nodes, distance, capacity)))
-    assert set(map(frozenset, found)) == set(map(frozenset, merged_sets(near_pairs(prints, distance))))
+    expected = merged_sets(near_pairs(prints, distance))
+    assert set(map(frozenset, found)) == set(map(frozenset, expected))
 
 
 def test_a_graph_too_large_for_one_task_is_contracted_first(spark):
@@ -69,11 +72,15 @@ def test_a_graph_too_large_for_one_task_is_contracted_first(spark):
     members = frame_of(spark, zip(order, order), "id bigint, node bigint")
     found = with_component_ids(with_groups(members, links, links_per_task=40))
     chain = set(order[:150])
-    assert_rows(found.select("id", "component_id"), [(i, min(chain) if i in chain else i) for i in order])
+    assert_rows(
+        found.select("id", "component_id"), [(i, min(chain) if i in chain else i) for i in order]
+    )
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
-    rows = [(None, "a b c"), (4, "A b  c"), (4, "A b  c"), (9, "a b c"), (2, None), (1, ""), (None, "x")]
+    rows = [
+        (None, "a b c"), (4, "A b  c"), (4, "A b  c"), (9, "a b c"), (2, None), (1, ""), (None, "x")
+    ]
     documents = documents_of(spark, rows)
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes

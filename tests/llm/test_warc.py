@@ -21,7 +21,9 @@ def member(payload, **headers):
 
 def archived(spark, tmp_path, rows, stream_from=("file",), **options):
     folder = str(tmp_path / "my archives")
-    write_warc(with_clashing_columns(frame_of(spark, rows, PAGES).repartition(2)), folder, **options)
+    write_warc(
+        with_clashing_columns(frame_of(spark, rows, PAGES).repartition(2)), folder, **options
+    )
     records = read_warc(spark, folder, stream_from=stream_from)
     return records.select(
         page_id_of("record_id"), "record_type", page_id_of("refers_to"), "target_uri", "payload"
