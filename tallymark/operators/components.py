@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallymark.operators.skew import balanced_join
 from tallymark.session import fits_broadcast
-from tallymark.sources.scratch import materialize
+from tallymark.sources.scratch import materialize, release
 
 
 def shared_key_links(rows: DataFrame, member: str, key: str) -> DataFrame:
@@ -53,9 +53,10 @@ def component_leaders(
         if finish and remaining <= finish_at:
             passes.append(finish(links))
             break
-        leaders = _leaders(links, len(passes))
+        leaders, before = materialize(_leaders(links, len(passes))), links
         passes.append(leaders)
         links, remaining = _stored(_follow(_follow(links, "a", leaders), "b", leaders, links))
+        release(before)
     return _final_leaders(passes)
 
 

@@ -2,13 +2,16 @@
 
 import tempfile
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymark.sources.filesystem import make_temporary_folder
+from tallymark.sources.filesystem import make_temporary_folder, remove_temporary_folder
 
 _SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that all executors can reach and that lasts as long as the application."""
@@ -27,6 +30,17 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     lets later steps read single columns and plan their joins from its true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _OWN_FOLDERS[stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Free a copy that :func:`materialize` returned, once nothing will read it again.
+
+    Any other DataFrame is left alone.
+    """
+    if folder := _OWN_FOLDERS.pop(stored, None):
+        remove_temporary_folder(stored.sparkSession, folder)

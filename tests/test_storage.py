@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymark.sources import filesystem
 from tallymark.sources.csv_files import write_csv
 from tallymark.sources.lake import Lake
-from tallymark.sources.scratch import materialize, scratch_folder
+from tallymark.sources.scratch import materialize, release, scratch_folder
 from tallymark.sources.tables import CRM_UPDATES
 from tallymark.sources.versions import Version
 from tests.support import assert_rows
@@ -108,6 +108,14 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_
     assert all(tmp_path in Path(f.removeprefix("file://")).parents for f in stored.inputFiles())
 
 
+def test_only_intermediate_tables_can_be_released(spark, lake):
+    intermediate, kept = materialize(spark.range(2)), lake.replace("numbers", spark.range(2))
+    files = [Path(rows.inputFiles()[0].removeprefix("file://")) for rows in (intermediate, kept)]
+    release(intermediate)
+    release(kept)
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
