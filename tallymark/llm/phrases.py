@@ -41,6 +41,7 @@ _KEY = ["id", "variant"]
 _PLACE = "id bigint, variant int, start int, end int"
 
 _LONGEST_STRETCH = 256
+_REMEMBERED_PHRASES = 100_000
 
 
 def remove_repeated_passages(
@@ -76,9 +77,11 @@ def remove_repeated_passages(
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: dict[str, tuple] = {}
         for batch in batches:
             for shard in blocks(len(batch), stretches_per_shard):
-                yield from _search_shard(batch[shard], window)
+                repeats, undecided = _search_shard(batch[shard], window)
+                yield pa.concat_batches([repeats, _settled_within_task(undecided, met)])
 
     found = _sorted_by_seed(stretches).mapInArrow(search, f"{_PLACE}, phrase string")
     result = _map_texts(
@@ -113,6 +116,21 @@ def _with_places(texts: DataFrame, places: DataFrame) -> DataFrame:
     return texts.join(places.groupBy(*_KEY).agg(F.collect_set(place).alias("places")), _KEY, "left")
 
 
+def _settled_within_task(undecided: pa.RecordBatch, met: dict[str, tuple]) -> pa.RecordBatch:
+    """Mark as certain the phrases that the task has ``met`` at an earlier place.
+
+    However common a phrase is, each task thus passes on only about one of its occurrences.
+    """
+    if len(met) > _REMEMBERED_PHRASES:
+        met.clear()
+    places = zip(*undecided.select([*_KEY, "start"]).to_pydict().values())
+    phrases = [
+        phrase if met.setdefault(phrase, place) == place else None
+        for phrase, place in zip(undecided["phrase"].to_pylist(), places)
+    ]
+    return undecided.drop_columns("phrase").append_column("phrase", pa.array(phrases, pa.string()))
+
+
 def _settled(found: DataFrame) -> DataFrame:
     """The certain repeats, and those first occurrences in a shard that another shard precedes."""
     certain = F.col("phrase").isNull()
@@ -188,7 +206,7 @@ def _quoted(rows: pa.RecordBatch, words: Words) -> pa.RecordBatch:
     return _places(rows, owners, starts, lengths, seed=places.field("seed"), text=texts)
 
 
-def _search_shard(shard: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
+def _search_shard(shard: pa.RecordBatch, window: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """The repeats in a shard, and with their ``phrase`` the windows that it can't decide alone.
 
     The stretches of a seed come in the order of the corpus, so a phrase's first match is its
@@ -204,12 +222,12 @@ def _search_shard(shard: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch
     later = np.flatnonzero(repeated)
     begins, counts = runs(later + owners[later] - np.arange(len(later)))
     lead, no_phrase = later[begins], pa.nulls(len(begins), pa.string())
-    yield _places(shard, owners[lead], starts[lead], counts + window - 1, phrase=no_phrase)
+    repeats = _places(shard, owners[lead], starts[lead], counts + window - 1, phrase=no_phrase)
 
     seeds = shard["seed"].to_numpy()
     undecided = np.flatnonzero(~repeated & np.isin(seeds, seeds[[0, -1]])[owners])
     phrases = _quotes(words, firsts[undecided], np.full(len(undecided), window))
-    yield _places(shard, owners[undecided], starts[undecided], window, phrase=phrases)
+    return repeats, _places(shard, owners[undecided], starts[undecided], window, phrase=phrases)
 
 
 def _later_occurrences(words: Words, firsts: np.ndarray, window: int) -> np.ndarray:
