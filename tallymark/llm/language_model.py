@@ -131,12 +131,21 @@ def _classes(words: pa.Array) -> np.ndarray:
     return (np.array(list(map(zlib.crc32, endings.to_pylist()))) % _WORD_CLASSES)[numbers]
 
 
+def _most_frequent(counts: DataFrame, size: int) -> pa.Table:
+    """The top rows by ``n``. Finding their least count first keeps the rest out of the sort."""
+    least, found = 0, 0
+    for least, words in counts.groupBy("n").count().orderBy(F.desc("n")).take(size):
+        if (found := found + words) >= size:
+            break
+    return counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(size).toArrow()
+
+
 def _lexicon(
     counts: DataFrame, word_symbols: int, words_in_memory: int
 ) -> tuple[_Lexicon, np.ndarray, int]:
     """The lexicon, the count of each symbol (classes first), and the number of distinct tokens."""
     classed = counts.withColumn("class", _class_column(F.col("word")))
-    top = classed.orderBy(F.desc("n"), "word").limit(max(word_symbols, words_in_memory)).toArrow()
+    top = _most_frequent(classed, max(word_symbols, words_in_memory))
     classes = classed.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words"))
     classes, own = classes.toArrow(), top[:word_symbols]
 
