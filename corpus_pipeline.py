@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 corpus. All but the last return documents again, so a stage can be run or inspected on its own.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from tallymark.llm.pieces import PieceModel, encode_pieces
 from tallymark.llm.simhash import drop_near_duplicates
 from tallymark.llm.toxicity import drop_toxic
 from tallymark.llm.words import word_count
-from tallymark.sources.scratch import materialize
+from tallymark.sources.lake import Lake
+from tallymark.sources.scratch import materialize, release
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a corpus's documents; each reads what the one before wrote as Parquet."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs, before = materialize(stage(spark, docs, sf_dir)), docs
+        release(before)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder with documents and labels")
+    parser.add_argument("--output", required=True, help="the result goes to OUTPUT/training_mix")
+    args = parser.parse_args()
+    session = SparkSession.builder.appName("tallymark").getOrCreate()
+    Lake(session, args.output).replace("training_mix", run(session, args.data))

@@ -1,8 +1,8 @@
 """The ready-made corpus reports and the pipeline, on the sample tables."""
 
-import base64
 import hashlib
 import zlib
+from base64 import b32encode
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from tallymark.llm import queries
+from tallymark.llm.__main__ import main
 from tallymark.llm.tables import DOCUMENTS, LABELS
 from tallymark.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns, words_of
@@ -45,7 +46,7 @@ def test_archived_pages(spark, data_dir):
         queries.archived_pages(spark, data_dir).select(
             "page_id", "payload_bytes", "payload_digest"
         ),
-        [(n, len(html), base64.b32encode(hashlib.sha1(html).digest()).decode()) for n, html in pages],
+        [(n, len(html), b32encode(hashlib.sha1(html).digest()).decode()) for n, html in pages],
     )
 
 
@@ -126,3 +127,17 @@ def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     for empty in (DOCUMENTS, LABELS):
         frame_of(spark, [], empty.schema).write.parquet(empty.path(str(tmp_path)))
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
+
+
+@pytest.mark.parametrize(
+    ("report", "source", "rows_per_row"),
+    [
+        ("piece_ids", "documents", 1),
+        ("near_duplicate_embeddings", "embeddings", 1),
+        ("nearest_embeddings", "embeddings", 5 / 50),
+    ],
+)
+def test_the_command_line_stores_a_report(spark, data_dir, tmp_path, report, source, rows_per_row):
+    main([report, "--data", data_dir, "--output", str(tmp_path)])
+    size = pq.read_metadata(f"{data_dir}/{source}.parquet").num_rows
+    assert len(pq.read_table(tmp_path / report)) == size * rows_per_row
