@@ -1,8 +1,9 @@
 """Encoding text as SentencePiece ids by a streaming Viterbi search, and decoding it again.
 
-The encoder finds the pieces with the highest total score, which is how a unigram model encodes. A
-BPE model's own encoder merges greedily instead and often picks other pieces of the same vocabulary;
-either decoder reads both.
+For a unigram model, the best path is that whose pieces have the highest total score. The scores of
+a BPE model are only an order of merges. There a step is allowed only if merging would leave its
+piece and the one before it apart, and just one path consists of such steps (Berglund and van der
+Merwe, "Formalizing BPE tokenization", 2023). Either way, the ids are those of SentencePiece itself.
 
 Only the best scores of the last few boundaries are kept, as far back as the longest piece reaches.
 Once the best paths to all of those run through one boundary, nothing that follows can change what
@@ -10,9 +11,10 @@ lies before it, and those ids are committed. That is always so between two chara
 joins. Texts are cut at such places, and the fragments that recur are searched only once.
 """
 
+import math
 import os
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -33,12 +35,54 @@ _DEFAULT_MODEL = "piece_bpe_32k.model"
 # A character that is no piece scores this much below the worst piece, as in SentencePiece.
 _UNKNOWN_PENALTY = 10.0
 
-_REMEMBERED_FRAGMENTS = 2**18
+_REMEMBERED = 2**18
 _LONGEST_REMEMBERED = 64
 
 # Text that any normalisation would change.
 _UNTIDY = " ﬁ  Ａ\tZ "
 
+# A stretch of text and its ids: one for a piece, or one per byte for a character that is none.
+Step = tuple[str, tuple[int, ...]]
+
+
+class MergeOrder:
+    """Which pieces of a BPE model can stand side by side, given the score of every piece."""
+
+    def __init__(self, scores: Mapping[str, float]) -> None:
+        self._scores = scores
+        self._stages = lru_cache(_REMEMBERED)(self._stages)
+        self.allows = lru_cache(_REMEMBERED)(self.allows)
+
+    def allows(self, left: str, right: str) -> bool:
+        """Whether merging the characters of both, best and then leftmost first, gives these two."""
+        lefts, rights = iter(self._stages(left)), iter(self._stages(right))
+        if self._stages(right)[-1][0] != right:
+            return False
+        (_, last, left_next), (first, _, right_next) = next(lefts), next(rights)
+        while left:
+            across = self._scores.get(last + first, -math.inf)
+            if across > left_next and across >= right_next:
+                return False
+            if left_next == right_next == -math.inf:
+                break
+            if left_next >= right_next:
+                _, last, left_next = next(lefts)
+            else:
+                first, _, right_next = next(rights)
+        return True
+
+    def _stages(self, piece: str) -> list[tuple[str, str, float]]:
+        """Before each merge within a piece and after all: its outer parts and the merge's score."""
+        parts, stages = list(piece) or [""], []
+        while True:
+            scores = [self._scores.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
+            best = max(scores, default=-math.inf)
+            stages.append((parts[0], parts[-1], best))
+            if best == -math.inf:
+                return stages
+            at = scores.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+
 
 class Vocabulary:
     """The pieces of a serialised model, arranged for the search."""
@@ -48,13 +92,7 @@ class Vocabulary:
         self._prefix = " " * processor.normalize("a").startswith(_SPACE_MARK)
         self._verbatim = self._normalized(_UNTIDY) == self._prefix + _UNTIDY
         self._byte_ids: dict[int, int] = {}
-        # The pieces, read backwards: character -> [longer endings, id or None, score].
-        self._endings: dict[str, list] = {}
-        self._joined = np.zeros((256, 256), bool)
-        self._joined[:, 0x80:0xC0] = True
-        self.window = 1
-
-        surfaces, worst = [], 0.0
+        surfaces, numbers = [], {}
         for number in range(len(processor)):
             piece = processor.id_to_piece(number).replace(_SPACE_MARK, " ")
             if processor.is_byte(number):
@@ -65,28 +103,43 @@ class Vocabulary:
             else:
                 surfaces.append(piece.encode())
                 if not processor.is_unused(number):
-                    self._add(piece, number, processor.get_score(number))
-                    worst = min(worst, processor.get_score(number))
+                    numbers[piece] = number
         self._surfaces = pa.array(surfaces, pa.large_binary())
-        self._unknown_score = worst - _UNKNOWN_PENALTY
+        self.window = max(map(len, numbers))
+
+        scores = {piece: processor.get_score(number) for piece, number in numbers.items()}
+        if _is_unigram(processor):
+            self._allows = lambda left, right: True
+            self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
+        else:
+            self._allows = MergeOrder(scores).allows
+            self._unknown_score, scores = 0.0, dict.fromkeys(scores, 0.0)
+
+        # The pieces, read backwards: character -> [longer endings, step or None, score].
+        self._endings: dict[str, list] = {}
+        # Whether a piece or a character holds two bytes next to each other.
+        self._joined = np.zeros((256, 256), bool)
+        self._joined[:, 0x80:0xC0] = True
+        for piece, number in numbers.items():
+            self._add(piece, number, scores[piece])
 
     def search(self, characters: Iterable[str]) -> Iterator[int]:
-        """The ids of the best segmentation, each given out as soon as a check shows it is final."""
+        """The ids of the best path, each given out as soon as a check shows that it is final."""
+        # For each boundary in the window: the character after it, its best score and last piece.
         recent = deque(maxlen=self.window)
-        # For each boundary since the last commit: the length and the ids of its best last step.
-        steps = [(0, ())]
-        best, check_at = 0.0, 2 * self.window
+        # For each boundary since the last commit: the last step of the best path to it.
+        steps: list[Step] = [("", ())]
+        best, check_at, allows = 0.0, 2 * self.window, self._allows
         for character in characters:
-            recent.appendleft((character, best))
-            best, step, endings, length = best + self._unknown_score, None, self._endings, 0
-            for earlier, before in recent:
+            recent.appendleft((character, best, steps[-1][0]))
+            best, chosen, endings = best + self._unknown_score, None, self._endings
+            for earlier, before, last_piece in recent:
                 if earlier not in endings:
                     break
-                endings, number, score = endings[earlier]
-                length += 1
-                if number is not None and before + score >= best:
-                    best, step = before + score, (length, (number,))
-            steps.append(step or (1, self._fallback(character)))
+                endings, step, score = endings[earlier]
+                if step and before + score >= best and allows(last_piece, step[0]):
+                    best, chosen = before + score, step
+            steps.append(chosen or (character, self._fallback(character)))
             if len(steps) > check_at:
                 boundary = _meeting_point(steps, self.window)
                 yield from _path_to(boundary, steps)
@@ -126,11 +179,10 @@ class Vocabulary:
         entry = [self._endings]
         for character in reversed(piece):
             entry = entry[0].setdefault(character, [{}, None, 0.0])
-        entry[1:] = number, score
+        entry[1:] = (piece, (number,)), score
         encoded = piece.encode()
         for pair in zip(encoded, encoded[1:]):
             self._joined[pair] = True
-        self.window = max(self.window, len(piece))
 
     def _normalized(self, text: str) -> str:
         return self._model.normalize(text).replace(_SPACE_MARK, " ")
@@ -158,10 +210,10 @@ class PieceModel(NamedTuple):
 def encode_pieces(documents: DataFrame, model: PieceModel, text_column: str = "text") -> DataFrame:
     """Add each text's ``ids``, and ``round_trip``: whether decoding them gives the text again.
 
-    With byte fallback and without normalisation that holds for every text, even one that contains
-    the space mark itself. A null text has null ids and an empty one none. Of two equally good
-    segmentations, that with the longer last piece wins. Rows are encoded independently, and other
-    columns pass through, except those that have the name of an added one.
+    With byte fallback and without normalisation that holds for every text: unlike SentencePiece,
+    this keeps a literal space mark, as bytes. A null text has null ids and an empty one none. Of
+    two equally good paths, that with the longer last piece wins. Rows are encoded independently,
+    and other columns pass through, except those that have the name of an added one.
     """
 
     @F.arrow_udf("ids array<int>, round_trip boolean")
@@ -195,27 +247,35 @@ def decode_pieces(
     return rows.withColumn(text_column, decode(column(ids_column)))
 
 
-def _meeting_point(steps: Sequence[tuple], window: int) -> int:
+def _is_unigram(processor: SentencePieceProcessor) -> bool:
+    """Only a unigram model can rank several segmentations."""
+    try:
+        return bool(processor.nbest_encode_as_ids("a", 2))
+    except RuntimeError:
+        return False
+
+
+def _meeting_point(steps: Sequence[Step], window: int) -> int:
     """The last boundary on the best paths to all boundaries that a coming piece can start at."""
     alive = set(range(len(steps) - window, len(steps)))
     while len(alive) > 1:
         last = max(alive)
         alive.remove(last)
-        alive.add(last - steps[last][0])
+        alive.add(last - len(steps[last][0]))
     return alive.pop()
 
 
-def _path_to(boundary: int, steps: Sequence[tuple]) -> Iterator[int]:
+def _path_to(boundary: int, steps: Sequence[Step]) -> Iterator[int]:
     backwards = []
     while boundary:
-        length, ids = steps[boundary]
+        piece, ids = steps[boundary]
         backwards += ids[::-1]
-        boundary -= length
+        boundary -= len(piece)
     return reversed(backwards)
 
 
 def _remembering(search: Callable[[str], Iterator[int]]) -> Callable[[str], tuple[int, ...]]:
-    short = lru_cache(_REMEMBERED_FRAGMENTS)(lambda fragment: tuple(search(fragment)))
+    short = lru_cache(_REMEMBERED)(lambda fragment: tuple(search(fragment)))
     return lambda text: short(text) if len(text) <= _LONGEST_REMEMBERED else tuple(search(text))
 
 

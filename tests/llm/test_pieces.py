@@ -42,7 +42,20 @@ def test_every_text_comes_back_from_either_decoder(spark, model):
     assert [library.decode(row.ids) for row in rows[1:]] == texts[1:]
 
 
-def test_no_segmentation_scores_higher(spark, model):
+def test_ids_are_those_of_the_merging_encoder(spark, model):
+    chance, library = random.Random(1), SentencePieceProcessor(model_proto=model.content)
+    pieces = [library.id_to_piece(n).replace("▁", " ") for n in range(259, len(library))]
+    texts = [
+        *ODD_TEXTS[1:],
+        *TEXTS,
+        *(f"x{character * count}y" for character in " -a=" for count in range(70)),
+        *("".join(chance.choices(pieces, k=100)) for _ in range(200)),
+    ]
+    assert [row.ids for row in encoded(spark, model, texts).collect()] == library.encode(texts)
+
+
+def test_no_segmentation_of_a_unigram_model_scores_higher(spark, model):
+    model = PieceModel(model.content + AS_UNIGRAM)
     library = SentencePieceProcessor(model_proto=model.content)
     scores = {library.id_to_piece(n): library.get_score(n) for n in range(259, len(library))}
     texts = [TEXTS[0], *TEXTS[2:], "a  b" + " " * 40]
