@@ -10,7 +10,7 @@ from tallymark.operators.reports import labelled, stacked
 from tallymark.plans.quality.billing import completed, is_late, quarter_label
 from tallymark.sources.lake import Lake
 from tallymark.sources.partitioned_log import PartitionedLog, part_of
-from tallymark.sources.scratch import materialize
+from tallymark.sources.scratch import materialize, release
 
 _DAY_SCHEMA = """
     date date, customers bigint, revenue double, amounts bigint,
@@ -77,10 +77,10 @@ class DailyLedger:
         )
         return materialize(rows.groupBy("batch", *_PAYER).agg(*self._totals))
 
-    def _merge(self, payers: DataFrame, labels: Sequence[str]) -> None:
+    def _merge(self, stored: DataFrame, labels: Sequence[str]) -> None:
         if not labels:
             return
-        payers = payers.where(F.col("batch").isin(*labels))
+        payers = stored.where(F.col("batch").isin(*labels))
         newcomers = materialize(self._newcomers(payers, labels))
         self._payers.append(newcomers.withColumn("part", part_of(F.col("date"))))
 
@@ -90,6 +90,7 @@ class DailyLedger:
         for label in labels:
             parts = stacked([self._days.read(), additions.where(F.col("batch") == label)])
             self._days.add(parts.groupBy("date").agg(*sums), label)
+        release(stored, newcomers, additions)
 
     def _newcomers(self, payers: DataFrame, labels: Sequence[str]) -> DataFrame:
         """The pairs of date and customer that are new, each with the first delivery that has it."""

@@ -37,10 +37,11 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return stored
 
 
-def release(stored: DataFrame) -> None:
-    """Free a copy that :func:`materialize` returned, once nothing will read it again.
+def release(*copies: DataFrame) -> None:
+    """Free copies that :func:`materialize` returned, once nothing will read them again.
 
     Any other DataFrame is left alone.
     """
-    if folder := _OWN_FOLDERS.pop(stored, None):
-        remove_temporary_folder(stored.sparkSession, folder)
+    for stored in copies:
+        if folder := _OWN_FOLDERS.pop(stored, None):
+            remove_temporary_folder(stored.sparkSession, folder)

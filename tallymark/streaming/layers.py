@@ -12,7 +12,7 @@ from tallymark.sources.csv_files import arriving_files
 from tallymark.sources.filesystem import path_of_uri
 from tallymark.sources.lake import Lake, batch_of
 from tallymark.sources.partitioned_log import PartitionedLog, part_of
-from tallymark.sources.scratch import materialize
+from tallymark.sources.scratch import materialize, release
 from tallymark.streaming.runner import batch_label, start_stream
 
 DISTINCT_BILLING = "live/distinct/billing"
@@ -77,15 +77,17 @@ def drop_redeliveries(lake: Lake, bronze: DataFrame, every: str | None = None) -
     log = PartitionedLog(lake, DISTINCT_BILLING)
 
     def append_new(rows: DataFrame, batch_id: int) -> None:
-        label, records = batch_label(batch_id), rows.distinct()
+        label = batch_label(batch_id)
+        new = records = rows.distinct()
         if lake.has(DISTINCT_BILLING):
-            records = materialize(records)
+            new = records = materialize(records)
             parts = (part for (part,) in records.select(filing).distinct().collect())
             earlier = log.read(parts, lambda other: other != label, rows.schema)
             if earlier is not None:
                 # Finding the repeats first checks a small batch without shuffling the history.
-                records = records.subtract(earlier.intersect(records))
-        log.append(records.withColumns({"part": filing, "batch": F.lit(label)}))
+                new = records.subtract(earlier.intersect(records))
+        log.append(new.withColumns({"part": filing, "batch": F.lit(label)}))
+        release(records)
 
     undated = F.concat(F.lit("undated"), F.pmod(F.xxhash64(*BILLING.expected), _UNDATED_PARTS))
     filing = F.coalesce(part_of(parse_date("transaction_date")), undated)

@@ -19,7 +19,7 @@ from tallymark.plans.quality.billing import completed
 from tallymark.plans.quality.incremental import DailyLedger
 from tallymark.plans.quality.reconciliation import TOLERANCE, compare_days
 from tallymark.sources.lake import Lake
-from tallymark.sources.scratch import materialize
+from tallymark.sources.scratch import materialize, release
 from tallymark.sources.tables import schema_of
 from tallymark.sources.versions import VersionedTable
 from tallymark.streaming.runner import batch_label, start_stream
@@ -119,6 +119,7 @@ class OrphanWatch:
                 stored = self.lake.append_batch(ORPHAN_ROWS, label, found)
                 each = stored.select("customer_id", F.lit(1), "amount", *["received_on"] * 2)
                 self._table.add(_added_up(each.toDF(*_TALLY)), label)
+                release(payers, listed)
 
         writer = billing.writeStream.foreachBatch(revise)
         return start_stream(writer, self.lake, ORPHAN_TALLY, every)
