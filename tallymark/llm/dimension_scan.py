@@ -26,6 +26,8 @@ def scan_list(queries: pa.Table, entries: pa.Table, k: int, confidence: float) -
     """
     best = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(queries) and len(entries):
+        # What is abandoned depends on the order, which must not be that of arrival.
+        entries = entries.sort_by("id")
         best += (
             _scan(queries[part], entries, k, confidence)
             for part in blocks(len(queries), _QUERIES_AT_ONCE)

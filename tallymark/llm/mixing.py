@@ -125,7 +125,7 @@ def _targets(sources: DataFrame, budget_share: float, max_epochs: float) -> Data
     budget = budget_share * (sources.agg(F.sum(size)).first()[0] or 0)
     ceiling = size * float(max_epochs)
 
-    # Each round fills at least one more source, and gives the others what those leave over.
+    # Each pass fills at least one more source, and gives the others what those leave over.
     per_weight, full_before = 0.0, -1
     while True:
         full = ceiling < weight * per_weight
