@@ -2,6 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 corpus. All but the last return documents again, so a stage can be run or inspected on its own.
+Extra columns of any name pass through those stages, and no documents give no rows.
 """
 
 from argparse import ArgumentParser
@@ -21,27 +22,42 @@ from tallymark.sources.scratch import materialize, release
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learnt from the corpus's labels rejects."""
+    """Drop the documents that a model learnt from the corpus's labels rejects.
+
+    Only the text counts, so repeated rows stay or go together. Null and empty texts stay.
+    """
     return drop_toxic(docs, settings.toxicity_model(spark, sf_dir), settings.TOXICITY_THRESHOLD)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    Null and blank texts form one group. A null id comes last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, **settings.SIMHASH)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder, and correct the length of the texts that this changes."""
+    """Replace secrets by a placeholder, and correct the length of the texts that this changes.
+
+    Every row stays, also if it is repeated or its id or text is null.
+    """
     return redact_secrets(docs, length_column="n_chars")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until each source has its share of the words."""
+    """Repeat and leave out documents until each source has its share of the words.
+
+    Null sources form one source. Null and empty texts have no words, and repeated rows tie.
+    """
     return mix_sources(docs, size=word_count("text"), quality=prose_share("text"), **settings.MIX)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each text into SentencePiece ids, and check that they decode to it."""
+    """Turn each text into SentencePiece ids, and check that they decode to it.
+
+    Every row gives one row. A null text has null ids, and an empty one none.
+    """
     return encode_pieces(docs, PieceModel.load(spark)).select(
         "doc_id", "lang", "source", "ids", F.array_size("ids").alias("n_tokens"), "round_trip"
     )
