@@ -14,9 +14,8 @@ stretch whose seed occurs only once can't match any automaton.
 """
 
 from collections import Counter
-from collections.abc import Callable, Iterator
-from functools import partial
-from itertools import chain
+from collections.abc import Iterator
+from itertools import chain, starmap
 
 import ahocorasick
 import numpy as np
@@ -41,7 +40,9 @@ _KEY = ["id", "variant"]
 _PLACE = "id bigint, variant int, start int, end int"
 
 _LONGEST_STRETCH = 256
-_REMEMBERED_PHRASES = 100_000
+_REMEMBERED_TEXTS = 100_000
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def remove_repeated_passages(
@@ -69,39 +70,64 @@ def remove_repeated_passages(
         F.hash(column(text_column)).alias("variant"),
         column(text_column).alias("text"),
     )
-    cut = partial(_stretches, window=window, seed_words=min(seed_words, window))
-    seeds = _map_texts(texts.dropna(subset="id"), cut, f"{_PLACE}, seed bigint")
-    recurring = _sorted_by_seed(seeds).mapInArrow(_with_recurring_seed, seeds.schema)
-    stretches = _map_texts(
-        _with_places(texts, recurring), _quoted, f"{_PLACE}, seed bigint, text string"
-    )
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met: dict[str, tuple] = {}
+    def cut(batches: Batches) -> Batches:
+        for rows, words in _split(batches):
+            yield _stretches(rows, words, window, min(seed_words, window))
+
+    def quote(batches: Batches) -> Batches:
+        met = _Met()
+        for rows, words in _split(batches):
+            yield from _quoted(rows, words, met)
+
+    def search(batches: Batches) -> Batches:
+        met = _Met()
         for batch in batches:
-            for shard in blocks(len(batch), stretches_per_shard):
-                repeats, undecided = _search_shard(batch[shard], window)
-                yield pa.concat_batches([repeats, _settled_within_task(undecided, met)])
-
-    found = _sorted_by_seed(stretches).mapInArrow(search, f"{_PLACE}, phrase string")
-    result = _map_texts(
-        _with_places(texts, _settled(found)),
-        _shortened,
+            yield batch.filter(batch["text"].is_null()).drop_columns("seed")
+            quoted = batch.drop_null()
+            for shard in blocks(len(quoted), stretches_per_shard):
+                yield _search_shard(quoted[shard], window, met)
+
+    seeds = texts.dropna(subset="id").mapInArrow(cut, f"{_PLACE}, seed bigint")
+    recurring = _sorted_by_seed(seeds).mapInArrow(_with_recurring_seed, seeds.schema)
+    # From here on, a place without its text is certain to be a repeat. Which places those are
+    # depends on the order, so sorting makes a task that runs again send the same rows again.
+    in_order = _with_places(texts, recurring).sortWithinPartitions(*_KEY)
+    stretches = in_order.mapInArrow(quote, f"{_PLACE}, seed bigint, text string")
+    found = _sorted_by_seed(stretches).mapInArrow(search, f"{_PLACE}, text string")
+    result = _with_places(texts, _settled(found)).mapInArrow(
+        lambda batches: starmap(_shortened, _split(batches)),
         "id bigint, n_words bigint, n_removed bigint, "
         "removed array<struct<start: int, end: int>>, kept_text string",
     )
     return result.withColumnRenamed("id", id_column)
 
 
-def _map_texts(
-    texts: DataFrame, step: Callable[[pa.RecordBatch, Words], pa.RecordBatch], schema: str
-) -> DataFrame:
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_portions(batch["text"]):
-                yield step(batch[part], split_words(batch["text"][part]))
+class _Met:
+    """The earliest place at which a task has met each of the texts that it saw last.
+
+    Like a partial aggregate, it lets a task pass on a text about once, however common it is.
+    """
+
+    def __init__(self) -> None:
+        self._earliest: dict[str, tuple] = {}
+
+    def earlier(self, places: pa.RecordBatch) -> np.ndarray:
+        """For each place, whether its ``text`` was met at an earlier one."""
+        if len(self._earliest) > _REMEMBERED_TEXTS:
+            self._earliest.clear()
+        order = zip(*(places[name].to_numpy().tolist() for name in (*_KEY, "start")))
+        known = []
+        for text, place in zip(places["text"].to_numpy(zero_copy_only=False), order):
+            first = self._earliest[text] = min(self._earliest.get(text, place), place)
+            known.append(first < place)
+        return np.array(known, bool)
 
-    return texts.mapInArrow(apply, schema)
+
+def _split(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    for batch in batches:
+        for part in text_portions(batch["text"]):
+            yield batch[part], split_words(batch["text"][part])
 
 
 def _sorted_by_seed(stretches: DataFrame) -> DataFrame:
@@ -116,26 +142,11 @@ def _with_places(texts: DataFrame, places: DataFrame) -> DataFrame:
     return texts.join(places.groupBy(*_KEY).agg(F.collect_set(place).alias("places")), _KEY, "left")
 
 
-def _settled_within_task(undecided: pa.RecordBatch, met: dict[str, tuple]) -> pa.RecordBatch:
-    """Mark as certain the phrases that the task has ``met`` at an earlier place.
-
-    However common a phrase is, each task thus passes on only about one of its occurrences.
-    """
-    if len(met) > _REMEMBERED_PHRASES:
-        met.clear()
-    places = zip(*undecided.select([*_KEY, "start"]).to_pydict().values())
-    phrases = [
-        phrase if met.setdefault(phrase, place) == place else None
-        for phrase, place in zip(undecided["phrase"].to_pylist(), places)
-    ]
-    return undecided.drop_columns("phrase").append_column("phrase", pa.array(phrases, pa.string()))
-
-
 def _settled(found: DataFrame) -> DataFrame:
     """The certain repeats, and those first occurrences in a shard that another shard precedes."""
-    certain = F.col("phrase").isNull()
+    certain = F.col("text").isNull()
     spread = F.when(certain, F.xxhash64(*_KEY, "start"))
-    rank = F.rank().over(Window.partitionBy("phrase", spread).orderBy(*_KEY, "start"))
+    rank = F.rank().over(Window.partitionBy("text", spread).orderBy(*_KEY, "start"))
     ranked = found.withColumn("rank", rank)
     return ranked.where(certain | (F.col("rank") > 1)).select(*_KEY, "start", "end")
 
@@ -183,7 +194,7 @@ def _stretches(rows: pa.RecordBatch, words: Words, window: int, seed_words: int)
     return stretches.take(owners_of(listings))
 
 
-def _with_recurring_seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_recurring_seed(batches: Batches) -> Batches:
     """Drop the seeds that occur once. Those at the ends of a batch may go on in another."""
     for batch in filter(len, batches):
         _, counts = runs(batch["seed"].to_numpy())
@@ -200,14 +211,33 @@ def _listed_places(rows: pa.RecordBatch) -> tuple:
     return places, owners, starts, places.field("end").to_numpy() - starts
 
 
-def _quoted(rows: pa.RecordBatch, words: Words) -> pa.RecordBatch:
+def _covered(words: Words, firsts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Which words some ranges cover, and the row number, start and length of each run of those."""
+    covered = np.zeros(len(words.values), bool)
+    covered[ranges(firsts, lengths)] = True
+    owners = owners_of(words.lengths)
+    begins, counts = runs(2 * owners + covered)
+    begins, counts = begins[covered[begins]], counts[covered[begins]]
+    return covered, owners[begins], begins - words.bounds[owners[begins]], counts
+
+
+def _quoted(rows: pa.RecordBatch, words: Words, met: _Met) -> Batches:
+    """The stretches with their text. Those that the task has already sent need only their place."""
     places, owners, starts, lengths = _listed_places(rows)
-    texts = _quotes(words, words.bounds[owners] + starts, lengths)
-    return _places(rows, owners, starts, lengths, seed=places.field("seed"), text=texts)
+    firsts = words.bounds[owners] + starts
+    texts = _quotes(words, firsts, lengths)
+    order = np.argsort(firsts)
+    stretches = _places(rows, owners, starts, lengths, seed=places.field("seed"), text=texts)
+    known = met.earlier(stretches.take(order))
+    yield stretches.take(order[~known])
 
+    _, owners, starts, lengths = _covered(words, firsts[order[known]], lengths[order[known]])
+    no_text = pa.nulls(len(owners), pa.string())
+    yield _places(rows, owners, starts, lengths, seed=np.zeros_like(owners), text=no_text)
 
-def _search_shard(shard: pa.RecordBatch, window: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-    """The repeats in a shard, and with their ``phrase`` the windows that it can't decide alone.
+
+def _search_shard(shard: pa.RecordBatch, window: int, met: _Met) -> pa.RecordBatch:
+    """The repeats in a shard, and with their ``text`` the windows that it can't decide alone.
 
     The stretches of a seed come in the order of the corpus, so a phrase's first match is its
     earliest occurrence in the shard.
@@ -219,15 +249,17 @@ def _search_shard(shard: pa.RecordBatch, window: int) -> tuple[pa.RecordBatch, p
     starts = shard["start"].to_numpy()[owners] + firsts - words.bounds[owners]
     repeated = np.isin(firsts, _later_occurrences(words, firsts, window), kind="table")
 
+    seeds = shard["seed"].to_numpy()
+    at_ends = np.flatnonzero(~repeated & np.isin(seeds, seeds[[0, -1]])[owners])
+    phrases = _quotes(words, firsts[at_ends], np.full(len(at_ends), window))
+    undecided = _places(shard, owners[at_ends], starts[at_ends], window, text=phrases)
+    repeated[at_ends] = met.earlier(undecided)
+
     later = np.flatnonzero(repeated)
     begins, counts = runs(later + owners[later] - np.arange(len(later)))
-    lead, no_phrase = later[begins], pa.nulls(len(begins), pa.string())
-    repeats = _places(shard, owners[lead], starts[lead], counts + window - 1, phrase=no_phrase)
-
-    seeds = shard["seed"].to_numpy()
-    undecided = np.flatnonzero(~repeated & np.isin(seeds, seeds[[0, -1]])[owners])
-    phrases = _quotes(words, firsts[undecided], np.full(len(undecided), window))
-    return repeats, _places(shard, owners[undecided], starts[undecided], window, phrase=phrases)
+    lead, no_text = later[begins], pa.nulls(len(begins), pa.string())
+    repeats = _places(shard, owners[lead], starts[lead], counts + window - 1, text=no_text)
+    return pa.concat_batches([repeats, undecided.filter(~repeated[at_ends])])
 
 
 def _later_occurrences(words: Words, firsts: np.ndarray, window: int) -> np.ndarray:
@@ -256,21 +288,16 @@ def _later_occurrences(words: Words, firsts: np.ndarray, window: int) -> np.ndar
 
 def _shortened(rows: pa.RecordBatch, words: Words) -> pa.RecordBatch:
     _, owners, starts, lengths = _listed_places(rows)
-    gone = np.zeros(len(words.values), bool)
-    gone[ranges(words.bounds[owners] + starts, lengths)] = True
+    gone, owners, starts, lengths = _covered(words, words.bounds[owners] + starts, lengths)
     kept = Words(words.values.filter(~gone), bounds_of(~gone)[words.bounds])
-
-    texts = owners_of(words.lengths)
-    begins, counts = runs(2 * texts + gone)
-    begins, counts = begins[gone[begins]], counts[gone[begins]]
-    removed = _places(rows, texts[begins], begins - words.bounds[texts[begins]], counts)
+    removed = _places(rows, owners, starts, lengths)
     return pa.record_batch(
         {
             "id": rows["id"],
             "n_words": words.lengths,
             "n_removed": words.lengths - kept.lengths,
             "removed": pa.ListArray.from_arrays(
-                np.searchsorted(begins, words.bounds),
+                np.searchsorted(owners, np.arange(len(rows) + 1)),
                 removed.select(["start", "end"]).to_struct_array(),
             ),
             "kept_text": joined(kept),
