@@ -15,7 +15,8 @@ import math
 import os
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import lru_cache
+from functools import cache, lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -45,22 +46,30 @@ _UNTIDY = " ﬁ  Ａ\tZ "
 Step = tuple[str, tuple[int, ...]]
 
 
-class MergeOrder:
-    """Which pieces of a BPE model can stand side by side, given the score of every piece."""
+def merge_rule(scores: Mapping[str, float]) -> Callable[[str, str], bool]:
+    """Whether merging the characters of two pieces, best and leftmost first, gives those two."""
 
-    def __init__(self, scores: Mapping[str, float]) -> None:
-        self._scores = scores
-        self._stages = lru_cache(_REMEMBERED)(self._stages)
-        self.allows = lru_cache(_REMEMBERED)(self.allows)
+    @cache
+    def stages(piece: str) -> list[tuple[str, str, float]]:
+        """Before each merge within a piece and after all: its outer parts and the merge's score."""
+        parts, found = list(piece) or [""], []
+        while True:
+            merges = [scores.get(a + b, -math.inf) for a, b in pairwise(parts)]
+            best = max(merges, default=-math.inf)
+            found.append((parts[0], parts[-1], best))
+            if best == -math.inf:
+                return found
+            at = merges.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def allows(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both, best and then leftmost first, gives these two."""
-        lefts, rights = iter(self._stages(left)), iter(self._stages(right))
-        if self._stages(right)[-1][0] != right:
+    @lru_cache(_REMEMBERED)
+    def allows(left: str, right: str) -> bool:
+        if stages(right)[-1][0] != right:
             return False
+        lefts, rights = iter(stages(left)), iter(stages(right))
         (_, last, left_next), (first, _, right_next) = next(lefts), next(rights)
         while left:
-            across = self._scores.get(last + first, -math.inf)
+            across = scores.get(last + first, -math.inf)
             if across > left_next and across >= right_next:
                 return False
             if left_next == right_next == -math.inf:
@@ -71,17 +80,7 @@ class MergeOrder:
                 first, _, right_next = next(rights)
         return True
 
-    def _stages(self, piece: str) -> list[tuple[str, str, float]]:
-        """Before each merge within a piece and after all: its outer parts and the merge's score."""
-        parts, stages = list(piece) or [""], []
-        while True:
-            scores = [self._scores.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
-            best = max(scores, default=-math.inf)
-            stages.append((parts[0], parts[-1], best))
-            if best == -math.inf:
-                return stages
-            at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return allows
 
 
 class Vocabulary:
@@ -112,7 +111,7 @@ class Vocabulary:
             self._allows = lambda left, right: True
             self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         else:
-            self._allows = MergeOrder(scores).allows
+            self._allows = merge_rule(scores)
             self._unknown_score, scores = 0.0, dict.fromkeys(scores, 0.0)
 
         # The pieces, read backwards: character -> [longer endings, step or None, score].
