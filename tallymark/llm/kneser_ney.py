@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallymark.llm.arrays import owners_of, positions_in
 from tallymark.llm.words import distinct_words, hashes_of, split_words, text_portions
 from tallymark.session import in_parallel
-from tallymark.sources.scratch import materialize
+from tallymark.sources.scratch import materialize, release
 
 _DISCOUNT = 0.75
 
@@ -117,26 +117,26 @@ def fit_class_models(examples: DataFrame, max_ngrams: int) -> ClassModels:
             )
         )
     )
-    words = materialize(_continuations(bigrams, "word", "stem"))
+    words = _continuations(bigrams, "word", "stem")
     stems = _continuations(words, "stem")
 
     size, *texts = words.agg(F.count("*"), F.sum("word_texts0"), F.sum("word_texts1")).first()
     texts = [(count or 0) + 1 for count in texts]
     shares = [count / sum(texts) for count in texts]
-    anywhere, one = F.lit(0).cast("bigint"), F.lit(1)
     pooled = F.col("count0") + F.col("count1")
     orders = [
-        (bigrams.withColumn("pooled", pooled), F.col("previous"), "word", "count", one),
-        (words, anywhere, "word", "word_texts", one),
-        (stems, anywhere, "stem", "stem_texts", F.col("pooled")),
+        (bigrams.withColumn("pooled", pooled), "word", "count", F.lit(1)),
+        (words, "word", "word_texts", F.lit(1)),
+        (stems, "stem", "stem_texts", F.col("pooled")),
     ]
 
-    def estimate(counts: DataFrame, context: Column, event: str, seen: str, forms: Column) -> Level:
+    def estimate(counts: DataFrame, event: str, seen: str, forms: Column) -> Level:
         trust = _trust(seen, shares, _TELLING_EXPRESSIONS / max(counts.count(), 1))
-        described = {"context": context, "event": F.col(event), "trust": trust, "forms": forms}
-        return _level(counts.withColumns(described), max_ngrams)
+        described = counts.withColumns({"event": F.col(event), "trust": trust, "forms": forms})
+        return _level(described.withColumnRenamed("previous", "context"), max_ngrams)
 
     levels = in_parallel(examples.sparkSession, lambda order: estimate(*order), orders)
+    release(bigrams, words, stems)
     return ClassModels(*levels, size)
 
 
@@ -168,11 +168,13 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _continuations(higher: DataFrame, *keys: str) -> DataFrame:
     """Kneser-Ney counts an expression by how many different ones of the higher order it is in."""
     texts = [f"{key}_texts{c}" for key in keys for c in _CLASSES]
-    return higher.groupBy(*keys).agg(
+    lower = higher.groupBy(*keys).agg(
+        F.lit(0).cast("bigint").alias("previous"),
         F.count("*").alias("pooled"),
         *(F.count_if(F.col(f"count{c}") > 0).alias(f"count{c}") for c in _CLASSES),
         *(F.sum(name).alias(name) for name in texts),
     )
+    return materialize(lower)
 
 
 def _trust(seen: str, shares: list[float], prior_odds: float) -> Column:
@@ -196,7 +198,7 @@ def _level(counts: DataFrame, max_ngrams: int) -> Level:
         .limit(max_ngrams)
     )
     totals = counts.groupBy("context").agg(*(F.sum(name).alias(f"all_{name}") for name in amounts))
-    rows = listed.join(materialize(totals), "context").toArrow().to_pandas()
+    rows = listed.join(totals, "context").toArrow().to_pandas()
     rows = rows.assign(event=_pair_hashes(rows.context, rows.event)).sort_values("event")
 
     contexts, first, context = np.unique(rows.context, return_index=True, return_inverse=True)
