@@ -28,6 +28,9 @@ _DETOUR = 0.03
 
 _AUDITED_QUERIES = 200
 
+# Long vectors get smaller shards, so that two of them always fit a task.
+_NUMBERS_PER_SHARD = 2**23
+
 
 def embedding_duplicate_groups(
     embeddings: DataFrame,
@@ -119,7 +122,8 @@ def audited_beam(
 
 def _indexed_shards(nodes: DataFrame, shard_size: int, degree: int, beam: int) -> DataFrame:
     """Each node with its ``shard``, its ``position`` there and its ``neighbours`` per layer."""
-    sizes = nodes.groupBy("family").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
+    room = F.least(F.lit(shard_size), F.ceil(_NUMBERS_PER_SHARD / F.col("family.dimensions")))
+    sizes = nodes.groupBy("family").agg(F.ceil(F.count("*") / room).alias("shards"))
     dealt = balanced_join(nodes, materialize(sizes), "family").select(
         "family",
         "shards",
