@@ -6,6 +6,7 @@ hidden Markov models", 1989), so a sequence of any length gets its exact likelih
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.llm.arrays import bounds_of, owners_of, ranges
+from tallymark.llm.arrays import bounds_of, owners_of, portions, ranges
 from tallymark.llm.words import text_portions
 
 SYMBOL = np.dtype("<u2")
@@ -23,6 +24,7 @@ TRAINING_WINDOW = 1024
 
 _BYTES_TRAINED_AT_ONCE = 2**20
 _BYTES_SCORED_AT_ONCE = 2**23
+_SYMBOLS_COUNTED_AT_ONCE = 2**15
 
 # Made-up sightings that keep every probability positive: so many per transition, and per state so
 # many for each symbol in use, which are then dealt out in proportion to the symbols' frequencies.
@@ -110,20 +112,21 @@ def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _forward(
     model: HiddenMarkovModel, symbols: np.ndarray, lengths: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Advance all sequences together, the longest first.
+    """Advance all sequences together, the longest first, each in a column of its own.
 
     Each step gives the places of its symbols, the belief in each state given the symbols so far,
     and the scale: the probability of each symbol given those before it.
     """
     starts = bounds_of(lengths)[np.argsort(-lengths, kind="stable")]
-    expected = np.tile(model.initial, (len(lengths), 1))
-    ones = np.ones(len(model.initial))
+    emissions = np.ascontiguousarray(model.emissions.T)
+    expected = model.initial[:, None]
     for step, running in enumerate(len(lengths) - np.cumsum(np.bincount(lengths))[:-1]):
         places = starts[:running] + step
-        belief = expected[:running] * model.emissions.take(symbols[places], axis=0)
-        scale = belief @ ones
-        belief /= scale[:, None]
-        expected = belief @ model.transitions
+        belief = emissions.take(symbols[places], axis=1)
+        belief *= expected[:, :running]
+        scale = belief.sum(axis=0)
+        belief *= 1 / scale
+        expected = model.transitions.T @ belief
         yield places, belief, scale
 
 
@@ -133,18 +136,19 @@ def _forward_backward(
     windows = -(-lengths // TRAINING_WINDOW)
     before = ranges(np.zeros_like(windows), windows) * TRAINING_WINDOW
     lengths = np.minimum(np.repeat(lengths, windows) - before, TRAINING_WINDOW)
-
-    states = len(model.initial)
-    posteriors = np.empty((len(symbols), states))
-    moves, ahead = np.zeros((states, states)), np.empty((0, states))
-    for places, belief, scale in reversed(list(_forward(model, symbols, lengths))):
-        backward = np.ones_like(belief)
-        backward[: len(ahead)] = ahead @ model.transitions.T
-        moves += belief[: len(ahead)].T @ ahead
-        posteriors[places] = belief * backward
-        ahead = backward * model.emissions.take(symbols[places], axis=0) / scale[:, None]
-
-    symbols = symbols.astype(np.intp)
-    emitted = [np.bincount(symbols, weights, len(model.emissions)) for weights in posteriors.T]
-    starts = posteriors[bounds_of(lengths)[:-1]].sum(axis=0)
-    return np.vstack([starts, moves * model.transitions, np.column_stack(emitted)])
+    places, beliefs, _ = zip(*_forward(model, symbols, lengths))
+
+    # Going back, each belief becomes that given the whole window, by how far the next one moved.
+    moves = np.zeros_like(model.transitions)
+    for belief, following in reversed(list(pairwise(beliefs))):
+        continued = belief[:, : following.shape[1]]
+        surprise = following / (model.transitions.T @ continued)
+        moves += continued @ surprise.T
+        continued *= model.transitions @ surprise
+
+    emitted = np.zeros(model.emissions.T.shape)
+    for steps in portions(np.array(list(map(len, places))), _SYMBOLS_COUNTED_AT_ONCE):
+        shown = symbols[np.concatenate(places[steps])].astype(np.intp)
+        for counts, weights in zip(emitted, np.hstack(beliefs[steps])):
+            counts += np.bincount(shown, weights, len(counts))
+    return np.vstack([beliefs[0].sum(axis=1), moves * model.transitions, emitted.T])
