@@ -19,7 +19,10 @@ from tallymark.sources.scratch import materialize
 
 
 class Kind(NamedTuple):
-    """A pattern and its role. A match is dropped if ``group`` is shorter than ``shortest``."""
+    """A pattern and its role. A match is dropped if ``group`` is shorter than ``shortest``.
+
+    If there are ``cues``, every match holds one. They are far quicker to look for than the pattern.
+    """
 
     name: str
     role: str
@@ -27,8 +30,14 @@ class Kind(NamedTuple):
     weak: bool = False
     group: int = 0
     shortest: int = 1
+    cues: tuple[str, ...] = ()
+
+    def occurs_in(self, text: Column) -> Column:
+        cued = reduce(or_, map(text.contains, self.cues)) if self.cues else F.lit(True)
+        return cued & text.rlike(self.pattern)
 
 
+_SIGNS = (":", "=")
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _SECRET_NAMES = "password|passwd|secret|token|api_?key"
 _SECRET_CHARACTER = "[A-Za-z0-9+/_.=-]"
@@ -41,8 +50,9 @@ KINDS = (
         f"(?i)({_SECRET_NAMES}){_IS}({_SECRET_CHARACTER}+)",
         group=2,
         shortest=12,
+        cues=_SIGNS,
     ),
-    Kind("access", "identifier", "AKIA[A-Z0-9]{14,}"),
+    Kind("access", "identifier", "AKIA[A-Z0-9]{14,}", cues=("AKIA",)),
     Kind("hex", "secret", "[0-9a-f]{16,}"),
     Kind(
         "password",
@@ -50,6 +60,7 @@ KINDS = (
         rf"(?i)(?:(?:{_SECRET_NAMES}){_IS}(?!{_SECRET_CHARACTER}{{12}})|(?:pwd|passphrase){_IS})"
         r"""[^\s"',;]{4,}""",
         weak=True,
+        cues=_SIGNS,
     ),
     Kind(
         "key",
@@ -58,12 +69,13 @@ KINDS = (
         r"(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z]).{40}",
         weak=True,
     ),
-    Kind("url_password", "secret", r"://[^\s:/@]*:[^\s/@]+@", weak=True),
+    Kind("url_password", "secret", r"://[^\s:/@]*:[^\s/@]+@", weak=True, cues=("://",)),
     Kind(
         "account",
         "identifier",
         rf"(?i)(?:user(?:_?name|_?id)?|login|account|(?:client|key)_?id){_IS}[\w.@+-]{{2,}}",
         weak=True,
+        cues=_SIGNS,
     ),
     Kind(
         "endpoint",
@@ -71,6 +83,7 @@ KINDS = (
         rf"(?i)(?<![a-z])(?:(?:{_SERVICES})://|https?://(?=api\.|[^\s/@]+@|[^\s/]+\.amazonaws\.com)"
         rf"""|(?:host|hostname|endpoint|server|url){_IS})[^\s"',;<>]{{3,}}""",
         weak=True,
+        cues=_SIGNS,
     ),
 )
 
@@ -136,7 +149,7 @@ def _parts(texts: DataFrame) -> DataFrame:
     """One row per match, with its ``start``, its ``end`` and the number of its ``scope``."""
     text = F.col("text")
     matches = (
-        texts.where(reduce(or_, (text.rlike(kind.pattern) for kind in KINDS)))
+        texts.where(reduce(or_, (kind.occurs_in(text) for kind in KINDS)))
         .select("key", F.inline(F.concat(*map(_matches, (*KINDS, _BORDER)))))
         .distinct()
         .repartition("key")
@@ -178,7 +191,7 @@ def _matches(kind: Kind) -> Column:
         )
 
     matches = F.transform(F.filter(found, lambda each: each.match.isNotNull()), described)
-    return F.when(text.rlike(kind.pattern), matches).otherwise(F.array())
+    return F.when(kind.occurs_in(text), matches).otherwise(F.array())
 
 
 def _complemented(parts: DataFrame, max_gap: int) -> DataFrame:
