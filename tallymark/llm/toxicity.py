@@ -143,7 +143,8 @@ def _calibrate(contrasts: np.ndarray, labels: np.ndarray, totals: np.ndarray) ->
     targets = np.where(labels, (counts[1] + 1) / (counts[1] + 2), 1 / (counts[0] + 2))
     weights = (totals / counts)[labels] * counts.sum() / totals.sum()
     usual = np.median(contrasts[labels == 0])
-    spread = np.abs(contrasts[labels == 0] - usual).mean() or contrasts.std()
+    # Only the upper side counts: spam can lie very far on the other.
+    spread = 2 * (contrasts[labels == 0] - usual).clip(0).mean() or contrasts.std()
     features = np.column_stack([np.arcsinh((contrasts - usual) / spread), np.ones(len(labels))])
 
     # A weak belief in a rising curve keeps a handful of examples from turning it around.
