@@ -7,10 +7,12 @@ windows have equal seeds, so sharding by seed brings all occurrences of a phrase
 stretch whose seed occurs only once can't match any automaton.
 
 1. All documents are cut into stretches, of which only the seeds and places are shuffled.
-2. Each shard confirms, word for word, which phrases recur in it and compiles them.
-3. The shard's text streams through the automaton, which locates every occurrence.
-4. Shards have a fixed size, so a common seed spans many. The first occurrences that they found
-   for such a seed are then compared with each other.
+2. A recurring seed is given a home, the place where it first occurs. The seeds of a copied passage
+   share theirs, so its overlapping stretches travel to their shard as one piece of text.
+3. Each shard confirms, word for word, which phrases recur in it and compiles them.
+4. The shard's text streams through the automaton, which locates every occurrence.
+5. Shards have a fixed size, so a common passage spans many. The first occurrences that they found
+   of its phrases are then compared with each other.
 """
 
 from collections import Counter
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark.functions.columns import column
-from tallymark.llm.arrays import blocks, bounds_of, owners_of, ranges, runs
+from tallymark.llm.arrays import bounds_of, owners_of, portions, ranges, runs
 from tallymark.llm.words import (
     Words,
     distinct_words,
@@ -49,7 +51,7 @@ def remove_repeated_passages(
     documents: DataFrame,
     window: int = 20,
     seed_words: int = 8,
-    stretches_per_shard: int = 500,
+    shard_words: int = 4000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -58,7 +60,7 @@ def remove_repeated_passages(
     Earlier means under a smaller id, or further up in the same text. Returns for each row its
     integer id, ``n_words``, ``n_removed``, the ``removed`` ranges of word numbers (end exclusive)
     and ``kept_text``, the other words with one space between them. ``seed_words`` and
-    ``stretches_per_shard`` affect only the cost.
+    ``shard_words`` affect only the cost.
 
     Null texts count as empty, and texts shorter than a window lose nothing. Repeated rows are one
     document and each get its result; different texts under one id follow each other in a fixed
@@ -76,25 +78,19 @@ def remove_repeated_passages(
             yield _stretches(rows, words, window, min(seed_words, window))
 
     def quote(batches: Batches) -> Batches:
-        met = _Met()
         for rows, words in _split(batches):
-            yield from _quoted(rows, words, met)
+            yield _passages(rows, words, window)
 
     def search(batches: Batches) -> Batches:
         met = _Met()
-        for batch in batches:
-            yield batch.filter(batch["text"].is_null()).drop_columns("seed")
-            quoted = batch.drop_null()
-            for shard in blocks(len(quoted), stretches_per_shard):
-                yield _search_shard(quoted[shard], window, met)
+        for batch in filter(len, batches):
+            for shard, whole in _shards(batch, shard_words):
+                yield _search_shard(shard, whole, window, met)
 
     seeds = texts.dropna(subset="id").mapInArrow(cut, f"{_PLACE}, seed bigint")
-    recurring = _sorted_by_seed(seeds).mapInArrow(_with_recurring_seed, seeds.schema)
-    # From here on, a place without its text is certain to be a repeat. Which places those are
-    # depends on the order, so sorting makes a task that runs again send the same rows again.
-    in_order = _with_places(texts, recurring).sortWithinPartitions(*_KEY)
-    stretches = in_order.mapInArrow(quote, f"{_PLACE}, seed bigint, text string")
-    found = _sorted_by_seed(stretches).mapInArrow(search, f"{_PLACE}, text string")
+    recurring = _sorted_by("seed", seeds).mapInArrow(_with_homes, f"{_PLACE}, home bigint")
+    passages = _with_places(texts, recurring).mapInArrow(quote, f"{_PLACE}, home long, text string")
+    found = _sorted_by("home", passages).mapInArrow(search, f"{_PLACE}, text string")
     result = _with_places(texts, _settled(found)).mapInArrow(
         lambda batches: starmap(_shortened, _split(batches)),
         "id bigint, n_words bigint, n_removed bigint, "
@@ -130,10 +126,10 @@ def _split(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Words]]:
             yield batch[part], split_words(batch["text"][part])
 
 
-def _sorted_by_seed(stretches: DataFrame) -> DataFrame:
-    """Ranges of equal size, so that a seed that a third of the corpus shares is split up."""
-    order = ["seed", *_KEY, "start"]
-    return stretches.repartitionByRange(*order).sortWithinPartitions(*order)
+def _sorted_by(key: str, places: DataFrame) -> DataFrame:
+    """Ranges of equal size, so that a key that a third of the corpus shares is split up."""
+    order = [key, *_KEY, "start"]
+    return places.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def _with_places(texts: DataFrame, places: DataFrame) -> DataFrame:
@@ -194,13 +190,19 @@ def _stretches(rows: pa.RecordBatch, words: Words, window: int, seed_words: int)
     return stretches.take(owners_of(listings))
 
 
-def _with_recurring_seed(batches: Batches) -> Batches:
-    """Drop the seeds that occur once. Those at the ends of a batch may go on in another."""
+def _with_homes(batches: Batches) -> Batches:
+    """The stretches whose seed recurs, with a ``home`` that all stretches of a seed share.
+
+    A seed at either end of a batch may go on in another, so it stays and is its own home.
+    """
     for batch in filter(len, batches):
-        _, counts = runs(batch["seed"].to_numpy())
-        may_recur = counts > 1
-        may_recur[[0, -1]] = True
-        yield batch.filter(np.repeat(may_recur, counts))
+        seeds, ids, starts = (batch[name].to_numpy() for name in ("seed", "id", "start"))
+        firsts, counts = runs(seeds)
+        homes = ids[firsts] * np.int64(0x2545F4914F6CDD1D) + starts[firsts] // _LONGEST_STRETCH
+        may_recur, ends = counts > 1, [0, -1]
+        homes[ends], may_recur[ends] = seeds[ends], True
+        placed = batch.drop_columns("seed").append_column("home", pa.array(homes.repeat(counts)))
+        yield placed.filter(may_recur.repeat(counts))
 
 
 def _listed_places(rows: pa.RecordBatch) -> tuple:
@@ -211,55 +213,59 @@ def _listed_places(rows: pa.RecordBatch) -> tuple:
     return places, owners, starts, places.field("end").to_numpy() - starts
 
 
-def _covered(words: Words, firsts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Which words some ranges cover, and the row number, start and length of each run of those."""
-    covered = np.zeros(len(words.values), bool)
-    covered[ranges(firsts, lengths)] = True
-    owners = owners_of(words.lengths)
-    begins, counts = runs(2 * owners + covered)
-    begins, counts = begins[covered[begins]], counts[covered[begins]]
-    return covered, owners[begins], begins - words.bounds[owners[begins]], counts
-
-
-def _quoted(rows: pa.RecordBatch, words: Words, met: _Met) -> Batches:
-    """The stretches with their text. Those that the task has already sent need only their place."""
+def _passages(rows: pa.RecordBatch, words: Words, window: int) -> pa.RecordBatch:
+    """The text of each run of neighbouring stretches that have the same home."""
     places, owners, starts, lengths = _listed_places(rows)
-    firsts = words.bounds[owners] + starts
-    texts = _quotes(words, firsts, lengths)
-    order = np.argsort(firsts)
-    stretches = _places(rows, owners, starts, lengths, seed=places.field("seed"), text=texts)
-    known = met.earlier(stretches.take(order))
-    yield stretches.take(order[~known])
-
-    _, owners, starts, lengths = _covered(words, firsts[order[known]], lengths[order[known]])
-    no_text = pa.nulls(len(owners), pa.string())
-    yield _places(rows, owners, starts, lengths, seed=np.zeros_like(owners), text=no_text)
-
-
-def _search_shard(shard: pa.RecordBatch, window: int, met: _Met) -> pa.RecordBatch:
+    order = np.argsort(words.bounds[owners] + starts)
+    owners, starts, ends = owners[order], starts[order], (starts + lengths)[order]
+    homes = places.field("home").to_numpy()[order]
+
+    new = (starts % _LONGEST_STRETCH == 0) | (starts != np.roll(ends, 1) - window + 1)
+    new[runs(homes)[0]] = new[runs(owners)[0]] = True
+    owners, starts, lengths = owners[new], starts[new], ends[np.roll(new, -1)] - starts[new]
+    texts = _quotes(words, words.bounds[owners] + starts, lengths)
+    return _places(rows, owners, starts, lengths, home=homes[new], text=texts)
+
+
+def _shards(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Cut sorted passages into shards, and tell for each whether its shard has its whole home."""
+    place = np.column_stack([batch[name] for name in (*_KEY, "start")])
+    batch = batch.filter(np.append(True, (place[1:] != place[:-1]).any(axis=1)))
+    lengths = batch["end"].to_numpy() - batch["start"].to_numpy()
+    firsts, counts = runs(batch["home"].to_numpy())
+    sizes, bounds = np.add.reduceat(lengths, firsts), bounds_of(counts)
+    whole = sizes <= size
+    whole[[0, -1]] = False
+    whole = whole.repeat(counts)
+    for homes in portions(sizes, size):
+        rows = slice(bounds[homes.start], bounds[homes.stop])
+        for part in portions(lengths[rows], size):
+            yield batch[rows][part], whole[rows][part]
+
+
+def _search_shard(
+    shard: pa.RecordBatch, whole: np.ndarray, window: int, met: _Met
+) -> pa.RecordBatch:
     """The repeats in a shard, and with their ``text`` the windows that it can't decide alone.
 
-    The stretches of a seed come in the order of the corpus, so a phrase's first match is its
+    The passages of a home come in the order of the corpus, so a phrase's first match is its
     earliest occurrence in the shard.
     """
-    place = np.column_stack([shard[name] for name in (*_KEY, "start")])
-    shard = shard.filter(np.append(True, (place[1:] != place[:-1]).any(axis=1)))
     words = split_words(shard["text"])
     firsts, owners = _windows(words, window)
     starts = shard["start"].to_numpy()[owners] + firsts - words.bounds[owners]
     repeated = np.isin(firsts, _later_occurrences(words, firsts, window), kind="table")
 
-    seeds = shard["seed"].to_numpy()
-    at_ends = np.flatnonzero(~repeated & np.isin(seeds, seeds[[0, -1]])[owners])
-    phrases = _quotes(words, firsts[at_ends], np.full(len(at_ends), window))
-    undecided = _places(shard, owners[at_ends], starts[at_ends], window, text=phrases)
-    repeated[at_ends] = met.earlier(undecided)
+    unsure = np.flatnonzero(~repeated & ~whole[owners])
+    phrases = _quotes(words, firsts[unsure], np.full(len(unsure), window))
+    undecided = _places(shard, owners[unsure], starts[unsure], window, text=phrases)
+    repeated[unsure] = met.earlier(undecided)
 
     later = np.flatnonzero(repeated)
     begins, counts = runs(later + owners[later] - np.arange(len(later)))
     lead, no_text = later[begins], pa.nulls(len(begins), pa.string())
     repeats = _places(shard, owners[lead], starts[lead], counts + window - 1, text=no_text)
-    return pa.concat_batches([repeats, undecided.filter(~repeated[at_ends])])
+    return pa.concat_batches([repeats, undecided.filter(~repeated[unsure])])
 
 
 def _later_occurrences(words: Words, firsts: np.ndarray, window: int) -> np.ndarray:
@@ -288,16 +294,21 @@ def _later_occurrences(words: Words, firsts: np.ndarray, window: int) -> np.ndar
 
 def _shortened(rows: pa.RecordBatch, words: Words) -> pa.RecordBatch:
     _, owners, starts, lengths = _listed_places(rows)
-    gone, owners, starts, lengths = _covered(words, words.bounds[owners] + starts, lengths)
+    gone = np.zeros(len(words.values), bool)
+    gone[ranges(words.bounds[owners] + starts, lengths)] = True
     kept = Words(words.values.filter(~gone), bounds_of(~gone)[words.bounds])
-    removed = _places(rows, owners, starts, lengths)
+
+    owners = owners_of(words.lengths)
+    firsts, lengths = runs(2 * owners + gone)
+    firsts, lengths = firsts[gone[firsts]], lengths[gone[firsts]]
+    removed = _places(rows, owners[firsts], firsts - words.bounds[owners[firsts]], lengths)
     return pa.record_batch(
         {
             "id": rows["id"],
             "n_words": words.lengths,
             "n_removed": words.lengths - kept.lengths,
             "removed": pa.ListArray.from_arrays(
-                np.searchsorted(owners, np.arange(len(rows) + 1)),
+                np.searchsorted(firsts, words.bounds),
                 removed.select(["start", "end"]).to_struct_array(),
             ),
             "kept_text": joined(kept),

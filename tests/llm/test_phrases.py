@@ -21,9 +21,9 @@ def expected_removal(rows, window):
     return [results[doc_id] for doc_id, _ in rows]
 
 
-@pytest.mark.parametrize(("window", "shard"), [(20, 500), (20, 3), (5, 7), (1, 50)])
+@pytest.mark.parametrize(("window", "shard"), [(20, 4000), (20, 60), (5, 40), (1, 50)])
 def test_removal_matches_brute_force(spark, setting, window, shard):
-    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 20 * shard)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", shard)
     passage = prose(0, 60)
     texts = [
         *ODD_TEXTS,
@@ -34,11 +34,11 @@ def test_removal_matches_brute_force(spark, setting, window, shard):
         "la " * 700,
         *(f"{prose(90 + period, period)} " * (24 // period + 1) for period in range(1, 16)),
         prose(51, 3000, vocabulary=3),
-        prose(52, 20_000 if shard > 10 else 100),
+        prose(52, 20_000 if window == 1 or shard > 100 else 100),
     ]
     rows = [(1000 - 7 * number % 101, text) for number, text in enumerate(texts)]
     rows += rows[-3:]
-    found = remove_repeated_passages(documents_of(spark, rows), window, stretches_per_shard=shard)
+    found = remove_repeated_passages(documents_of(spark, rows), window, shard_words=shard)
     assert_rows(found.drop("removed"), expected_removal(rows, window))
 
 
