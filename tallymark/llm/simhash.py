@@ -91,9 +91,11 @@ def drop_near_duplicates(
     members = _members(documents, shingle_words, max_distance, id_column, text_column)
     first = F.min_by("key", F.struct(F.isnull("key.id"), "key"))
     kept = members.groupBy("group").agg(first.alias("key"))
-    rows = documents.select(document_key(id_column, text_column).alias("key"), packed(documents))
+    # With keys of exactly one type, the join and the window share a shuffle of the texts.
+    key = document_key(id_column, text_column).cast(kept.schema["key"].dataType)
+    rows = documents.select(key.alias("key"), packed(documents))
     copy = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
-    once = rows.join(kept, "key", "left_semi").withColumn("copy", copy).where(F.col("copy") == 1)
+    once = rows.join(kept, "key").withColumn("copy", copy).where(F.col("copy") == 1)
     return unpacked(once, {})
 
 
