@@ -26,6 +26,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Only the text counts, so repeated rows stay or go together. Null and empty texts stay.
     """
+    settings.limit_batches(spark)
     return drop_toxic(docs, settings.toxicity_model(spark, sf_dir), settings.TOXICITY_THRESHOLD)
 
 
@@ -34,6 +35,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Null and blank texts form one group. A null id comes last, and of repeated rows one stays.
     """
+    settings.limit_batches(spark)
     return drop_near_duplicates(docs, **settings.SIMHASH)
 
 
@@ -58,6 +60,7 @@ def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row gives one row. A null text has null ids, and an empty one none.
     """
+    settings.limit_batches(spark)
     return encode_pieces(docs, PieceModel.load(spark)).select(
         "doc_id", "lang", "source", "ids", F.array_size("ids").alias("n_tokens"), "round_trip"
     )

@@ -14,7 +14,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = ArgumentParser("python -m tallymark.llm", description=__doc__)
     reports = parser.add_subparsers(required=True, metavar="REPORT")
     for name, report in inspect.getmembers(queries, inspect.isfunction):
-        if report.__module__ == queries.__name__:
+        if report.__module__ == queries.__name__ and not name.startswith("_"):
             command = reports.add_parser(name, help=report.__doc__)
             command.set_defaults(report=report)
             command.add_argument("--data", required=True, help="the folder of Parquet input tables")

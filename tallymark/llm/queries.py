@@ -37,14 +37,14 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the first of its group of near copies."""
-    groups = near_duplicate_groups(DOCUMENTS.read(spark, data_dir), **settings.SIMHASH)
+    groups = near_duplicate_groups(_documents(spark, data_dir), **settings.SIMHASH)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether it was held out from training."""
-    model = settings.toxicity_model(spark, data_dir)
-    return score_toxicity(DOCUMENTS.read(spark, data_dir), model).select(
+    documents = _documents(spark, data_dir)
+    return score_toxicity(documents, settings.toxicity_model(spark, data_dir)).select(
         "doc_id",
         settings.held_out(settings.TOXICITY_FOLDS).alias("held_out"),
         "score",
@@ -54,7 +54,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeats of 20 words, and a digest of what is left."""
-    return remove_repeated_passages(DOCUMENTS.read(spark, data_dir), window=20).select(
+    return remove_repeated_passages(_documents(spark, data_dir), window=20).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
 
@@ -95,14 +95,14 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    encoded = encode_pieces(DOCUMENTS.read(spark, data_dir), PieceModel.load(spark, model_path))
+    encoded = encode_pieces(_documents(spark, data_dir), PieceModel.load(spark, model_path))
     return encoded.select("doc_id", "ids", F.array_size("ids").alias("n_tokens"), "round_trip")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likelihood under a hidden Markov model and under word frequencies alone."""
     training = ~settings.held_out(settings.LANGUAGE_MODEL_FOLDS)
-    scores = score_documents(DOCUMENTS.read(spark, data_dir), training)
+    scores = score_documents(_documents(spark, data_dir), training)
     return scores.select("doc_id", (~F.col("in_training")).alias("held_out"), *scores.columns[2:])
 
 
@@ -111,3 +111,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = EMBEDDINGS.read(spark, data_dir)
     queries = embeddings.where(F.col("vec_id") % 50 == 0)
     return nearest_neighbours(build_index(embeddings), queries, k=5)
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, for an operator that hands their texts to Python."""
+    settings.limit_batches(spark)
+    return DOCUMENTS.read(spark, data_dir)

@@ -17,6 +17,16 @@ MIX = {"weights": cyclic_weights(3, 1, 2), "budget_share": 1.5, "max_epochs": 2}
 
 _HELD_OUT_FOLD = 2
 
+# An executor holds each batch several times over, all of it outside its heap.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand Python tasks less text at a time than Spark would, unless the session says how much."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def held_out(folds: int) -> Column:
     """Whether a document lies in the one of so many folds that models don't learn from."""
