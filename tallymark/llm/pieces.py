@@ -214,11 +214,15 @@ def encode_pieces(documents: DataFrame, model: PieceModel, text_column: str = "t
     two equally good paths, that with the longer last piece wins. Rows are encoded independently,
     and other columns pass through, except those that have the name of an added one.
     """
+    # A worker keeps a broadcast value from task to task, and with it the fragments it has searched.
+    per_worker = documents.sparkSession.sparkContext.broadcast([])
 
     @F.arrow_udf("ids array<int>, round_trip boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = Vocabulary(model.content)
-        search = _remembering(vocabulary.search)
+        if not per_worker.value:
+            vocabulary = Vocabulary(model.content)
+            per_worker.value.extend([vocabulary, _remembering(vocabulary.search)])
+        vocabulary, search = per_worker.value
         for batch in batches:
             for part in text_portions(batch):
                 texts = batch[part]
