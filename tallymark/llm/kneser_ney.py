@@ -2,7 +2,7 @@
 
 Models counted apart disagree by chance on every rare expression, and over a long text that noise
 drowns the few words that matter. Here an expression keeps its own count in each class only to the
-degree that the data show the classes to differ on it. The rest of its count goes into a pool that
+degree that the data show it to be a sign of class 1. The rest of its count goes into a pool that
 both models back off to, so rare and neutral expressions are about equally likely under both.
 """
 
@@ -28,11 +28,17 @@ _DISCOUNT = 0.75
 # more there are to choose from, the more evidence each of them needs.
 _TELLING_EXPRESSIONS = 100
 
+# A telling expression is so many times as frequent in class 1. One that only belongs to a language
+# or topic of which that class happens to have more leans a little, and has these odds to do so.
+_TELLING_RATIO = 50
+_LEANING_RATIO = 3
+_LEANING_ODDS = 1 / 9
+
 _START_OF_TEXT = 0
 _TRIMMED = punctuation + "«»“”„‘’¿¡…"
 _STEM_LETTERS = 4
 _CLASSES = (0, 1)
-_MENTION = "previous long, word long, stem long, label int, new_word boolean, new_stem boolean"
+_MENTION = "previous long, word long, stem long, label int, new_word boolean"
 
 
 class Level(NamedTuple):
@@ -107,7 +113,7 @@ def fit_class_models(examples: DataFrame, max_ngrams: int) -> ClassModels:
     frequent. As with any count cutoff, the probability of the others goes to the backoff.
     """
     mentions = examples.select("text", "label").mapInArrow(_mentions, _MENTION)
-    flags = {"count": F.lit(True), "word_texts": F.col("new_word"), "stem_texts": F.col("new_stem")}
+    flags = {"count": F.lit(True), "texts": F.col("new_word")}
     bigrams = materialize(
         mentions.groupBy("previous", "word", "stem").agg(
             *(
@@ -120,14 +126,14 @@ def fit_class_models(examples: DataFrame, max_ngrams: int) -> ClassModels:
     words = _continuations(bigrams, "word", "stem")
     stems = _continuations(words, "stem")
 
-    size, *texts = words.agg(F.count("*"), F.sum("word_texts0"), F.sum("word_texts1")).first()
+    size, *texts = words.agg(F.count("*"), F.sum("texts0"), F.sum("texts1")).first()
     texts = [(count or 0) + 1 for count in texts]
     shares = [count / sum(texts) for count in texts]
     pooled = F.col("count0") + F.col("count1")
     orders = [
         (bigrams.withColumn("pooled", pooled), "word", "count", F.lit(1)),
-        (words, "word", "word_texts", F.lit(1)),
-        (stems, "stem", "stem_texts", F.col("pooled")),
+        (words, "word", "texts", F.lit(1)),
+        (stems, "stem", "texts", F.col("pooled")),
     ]
 
     def estimate(counts: DataFrame, event: str, seen: str, forms: Column) -> Level:
@@ -159,33 +165,40 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             columns = tokens._asdict() | {
                 "label": batch["label"][part].take(owners),
                 "new_word": is_new(tokens.word, owners),
-                "new_stem": is_new(tokens.stem, owners),
             }
             bigrams = _pair_hashes(tokens.previous, tokens.word)
             yield pa.record_batch(columns).filter(is_new(bigrams, owners))
 
 
 def _continuations(higher: DataFrame, *keys: str) -> DataFrame:
-    """Kneser-Ney counts an expression by how many different ones of the higher order it is in."""
-    texts = [f"{key}_texts{c}" for key in keys for c in _CLASSES]
+    """Kneser-Ney counts an expression by how many different ones of the higher order it is in.
+
+    A stem's ``texts`` add up those of its forms, so a few texts with many forms are good evidence.
+    """
     lower = higher.groupBy(*keys).agg(
         F.lit(0).cast("bigint").alias("previous"),
         F.count("*").alias("pooled"),
         *(F.count_if(F.col(f"count{c}") > 0).alias(f"count{c}") for c in _CLASSES),
-        *(F.sum(name).alias(name) for name in texts),
+        *(F.sum(f"texts{c}").alias(f"texts{c}") for c in _CLASSES),
     )
     return materialize(lower)
 
 
 def _trust(seen: str, shares: list[float], prior_odds: float) -> Column:
-    """How likely it isn't chance that an expression is seen in so many texts of each class.
+    """How likely an expression is telling, given in how many texts of each class it is seen.
 
-    The odds are those of Schwarz's criterion. It is null for an expression seen in a single text.
+    The odds are against the better of two other explanations: that it is neutral, or that it merely
+    leans. It is null for an expression seen only once.
     """
-    texts = [F.col(f"{seen}{c}") for c in _CLASSES]
-    total = texts[0] + texts[1]
-    gain = sum(F.zeroifnull(n * F.log(n / (total * share))) for n, share in zip(texts, shares))
-    return F.when(total > 1, 1 / (1 + F.exp(F.log(total) / 2 - gain - math.log(prior_odds))))
+    marked = F.col(f"{seen}1")
+    total = F.col(f"{seen}0") + marked
+
+    def log_odds(ratio: float, prior: float) -> Column:
+        gain = marked * math.log(ratio) - total * math.log(shares[0] + ratio * shares[1])
+        return gain + math.log(prior)
+
+    otherwise = F.greatest(F.lit(0.0), log_odds(_LEANING_RATIO, _LEANING_ODDS))
+    return F.when(total > 1, 1 / (1 + F.exp(otherwise - log_odds(_TELLING_RATIO, prior_odds))))
 
 
 def _level(counts: DataFrame, max_ngrams: int) -> Level:

@@ -15,6 +15,12 @@ from tallymark.llm.words import text_portions
 from tallymark.sources.scratch import materialize
 
 _CALIBRATION_SHARE = 0.25
+_CALIBRATION_PASSES = 60
+
+# A weak belief keeps a handful of examples from bending the curve out of shape: a slope and an
+# intercept, how firmly each is held, and the floor of a single made-up text.
+_BELIEF, _FIRMNESS = np.array([2.0, -7.0]), np.array([1.0, 0.25])
+_FLOOR_BELIEF = 0.05
 
 # Arbitrary odd numbers; each gives one order of the word pairs for a min-hash.
 _SKETCH_MULTIPLIERS = (0x2545F4914F6CDD1D, 0x5851F42D4C957F2D, 0x369DEA0F31A53F85)
@@ -24,17 +30,19 @@ class Calibration(NamedTuple):
     """A logistic curve over how far a contrast lies from the ``usual`` one of ordinary texts.
 
     The distance counts in units of their ``spread`` and grows only logarithmically, so a long text
-    with a few insults isn't measured against a short one that consists of nothing else.
+    with a few insults isn't measured against a short one that consists of nothing else. The curve
+    rises from a ``floor``, the chance that a text is toxic in a way that the models can't see.
     """
 
     usual: float
     spread: float
     slope: float
     intercept: float
+    floor: float
 
     def probability(self, contrast: Column) -> Column:
         log_odds = self.slope * F.asinh((contrast - self.usual) / self.spread) + self.intercept
-        return 1 / (1 + F.exp(-log_odds))
+        return self.floor + (1 - self.floor) / (1 + F.exp(-log_odds))
 
 
 class ToxicityModel(NamedTuple):
@@ -135,31 +143,45 @@ def _without_copies(examples: DataFrame) -> DataFrame:
 
 
 def _calibrate(contrasts: np.ndarray, labels: np.ndarray, totals: np.ndarray) -> Calibration:
-    """Platt's logistic fit, with the classes weighed back to their shares among all labels."""
+    """Fit the curve, with the classes weighed back to their shares among all labels.
+
+    Each pass shares the toxic texts out between the floor and the rise, and then improves both.
+    Those that look like any other text thus raise the floor instead of flattening the rise.
+    """
     counts = np.bincount(labels, minlength=2)
     if not counts.all() or not np.ptp(contrasts):
-        with np.errstate(divide="ignore"):
-            return Calibration(0.0, 1.0, 0.0, float(np.log(totals[1] / max(totals[0], 0.5))))
-    targets = np.where(labels, (counts[1] + 1) / (counts[1] + 2), 1 / (counts[0] + 2))
+        return Calibration(0.0, 1.0, 0.0, -np.inf, float(totals[1] / (totals.sum() + 0.5)))
     weights = (totals / counts)[labels] * counts.sum() / totals.sum()
     usual = np.median(contrasts[labels == 0])
     # Only the upper side counts: spam can lie very far on the other.
     spread = 2 * (contrasts[labels == 0] - usual).clip(0).mean() or contrasts.std()
     features = np.column_stack([np.arcsinh((contrasts - usual) / spread), np.ones(len(labels))])
 
-    # A weak belief in a rising curve keeps a handful of examples from turning it around.
-    belief, firmness = np.array([2.0, 0.0]), np.array([1.0, 0.0])
+    curve, floor = _BELIEF, _FLOOR_BELIEF
+    for _ in range(_CALIBRATION_PASSES):
+        rise = _logistic(features @ curve)
+        visible = labels * rise / (rise + (1 - rise) * floor)
+        floor = (weights @ (labels - visible) + _FLOOR_BELIEF) / (weights @ (1 - visible) + 1)
+        curve = _improved(curve, features, visible, weights)
+    return Calibration(*map(float, (usual, spread, *curve, floor)))
+
 
-    def loss(curve: np.ndarray) -> float:
-        log_odds = features @ curve
+def _improved(
+    curve: np.ndarray, features: np.ndarray, targets: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """One Newton step of a logistic regression, shortened if that fits better."""
+
+    def loss(tried: np.ndarray) -> float:
+        log_odds = features @ tried
         misfit = weights @ (np.logaddexp(0, log_odds) - targets * log_odds)
-        return misfit + firmness @ (curve - belief) ** 2 / 2
-
-    curve = np.zeros(2)
-    for _ in range(50):
-        fitted = np.exp(-np.logaddexp(0, -features @ curve))
-        gradient = features.T @ (weights * (fitted - targets)) + firmness * (curve - belief)
-        curvature = features.T * (weights * fitted * (1 - fitted)) @ features + np.diag(firmness)
-        step = np.linalg.lstsq(curvature, gradient)[0]
-        curve = min((curve - step / 2**halvings for halvings in range(12)), key=loss)
-    return Calibration(*map(float, (usual, spread, *curve)))
+        return misfit + _FIRMNESS @ (tried - _BELIEF) ** 2 / 2
+
+    fitted = _logistic(features @ curve)
+    gradient = features.T @ (weights * (fitted - targets)) + _FIRMNESS * (curve - _BELIEF)
+    curvature = features.T * (weights * fitted * (1 - fitted)) @ features + np.diag(_FIRMNESS)
+    step = np.linalg.solve(curvature, gradient)
+    return min((curve - step / 2**halvings for halvings in range(12)), key=loss)
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))

@@ -50,6 +50,30 @@ def test_odd_texts_get_a_score_and_long_ones_are_read_to_the_end(spark, model):
     assert all(0 <= score < 0.3 for score in scores[:-1]) and 0.3 < scores[-1] <= 1
 
 
+def flagged(spark, examples, texts):
+    """Which of the texts a model learnt from these pairs of text and label rejects."""
+    documents = documents_of(spark, enumerate(text for text, _ in examples))
+    labels = frame_of(spark, enumerate(label for _, label in examples), LABELS)
+    scored = score_toxicity(documents_of(spark, enumerate(texts)), fit_toxicity(documents, labels))
+    return [row.score >= 0.3 for row in scored.orderBy("doc_id").collect()]
+
+
+def test_two_texts_teach_the_unseen_forms_of_an_insult(spark):
+    def cursing(number):
+        return " ".join(f"{prose(number + n, 20)} grum{number}x{n}" for n in range(6))
+
+    examples = [(example(n), int(n % 5 == 0)) for n in range(300)]
+    examples += [(cursing(1000), 1), (cursing(2000), 1)]
+    assert flagged(spark, examples, [cursing(3000), prose(3000, 120)]) == [True, False]
+
+
+def test_toxic_labels_without_any_sign_hide_no_insults(spark):
+    examples = [(example(n), int(n % 5 == 0)) for n in range(400) if n % 5 or n < 60]
+    examples += [(example(5 * n + 1), 1) for n in range(200, 236)]
+    unseen = range(5000, 5050)
+    assert flagged(spark, examples, map(example, unseen)) == [n % 5 == 0 for n in unseen]
+
+
 @pytest.mark.parametrize("max_ngrams", [10, 10_000])
 def test_both_models_are_distributions(spark, max_ngrams):
     texts = [prose(n, 30, vocabulary=40) + f" snarf{n % 7}" * (n % 2) for n in range(60)]
