@@ -1,6 +1,7 @@
 """Writing pages to web archives, and reading archives into a table of verified records."""
 
 import io
+import math
 import re
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
@@ -9,7 +10,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -41,11 +42,15 @@ def write_warc(
     min_revisit_bytes: int = 0,
     captured_at: datetime | None = None,
     compression_level: int = 4,
+    bytes_per_file: int = 2**28,
     id_column: str = "page_id",
     url_column: str = "url",
     html_column: str = "html",
 ) -> None:
-    """Write a record per row into ``.warc.gz`` files, one per task, in a new folder.
+    """Write a record per row into ``.warc.gz`` files in a new folder.
+
+    A file is read by a single task, so it takes only as many records as, at their mean size, make
+    up ``bytes_per_file`` before compression.
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the smallest id
     is a ``response`` and the others are ``revisit`` records that refer to it and hold no payload.
@@ -61,7 +66,9 @@ def write_warc(
         payload.alias("payload"),
         F.when(F.length(payload) >= min_revisit_bytes, F.sha2(payload, 256)).alias("content"),
     )
-    contents = materialize(rows.select("id", "content"))
+    seen, mean_size = Observation(), F.zeroifnull(F.avg(F.length("payload"))).alias("mean_size")
+    contents = materialize(rows.observe(seen, mean_size).select("id", "content"))
+    records_per_file = math.ceil(bytes_per_file / (_BYTES_PER_HEAD + seen.get["mean_size"]))
     repeated = (
         contents.groupBy("content")
         .agg(F.min("id").alias("original"), F.count("content").alias("pages"))
@@ -78,7 +85,8 @@ def write_warc(
                 yield pa.record_batch({"value": members})
 
     members = rows.select("id", "url", "payload", "original").mapInArrow(lines, "value binary")
-    members.select(F.col("value").cast("string")).write.text(folder, "none", lineSep="\0")
+    writer = members.select(F.col("value").cast("string")).write
+    writer.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep="\0")
     change_suffixes(pages.sparkSession, folder, ".txt", ".warc.gz")
 
 

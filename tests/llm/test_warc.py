@@ -108,3 +108,14 @@ def test_damage_stops_a_strict_read_only(spark, tmp_path):
     assert read_warc(spark, str(tmp_path), strict=False).where("error is null").count() == 1
     with pytest.raises(Exception, match="the file ends inside it"):
         read_warc(spark, str(tmp_path)).collect()
+
+
+def test_the_pages_of_one_task_fill_several_files(spark, tmp_path):
+    rows = [(number, None, f"{number:09}" * 1000) for number in range(40)]
+    pages = frame_of(spark, rows, "page_id bigint, url string, html string").coalesce(1)
+    folder = tmp_path / "archives"
+    write_warc(pages, str(folder), bytes_per_file=100_000)
+    sizes = [len(gzip.decompress(file.read_bytes())) for file in folder.glob("*.warc.gz")]
+    assert len(sizes) == 4 and max(sizes) <= 100_000
+    payloads = read_warc(spark, str(folder)).select("payload")
+    assert_rows(payloads, [(html.encode(),) for *_, html in rows])
