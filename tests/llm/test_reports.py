@@ -96,7 +96,7 @@ def outcomes(spark):
     return Counter((labels.get(row.doc_id), row.predicted) for row in scored)
 
 
-@pytest.mark.xfail(strict=True, reason="not reached on this sample: recall 95%, precision 92%")
+@pytest.mark.xfail(strict=True, reason="not reached on this sample: recall 95%, precision 94%")
 def test_toxicity_recall_and_precision_exceed_95_percent(outcomes):
     assert outcomes[1, 1] > 19 * max(outcomes[1, 0], outcomes[0, 1])
 
