@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymark.operators.skew import scatter
+from tallymark.session import shuffle_width
 from tallymark.sources.filesystem import literal, matching
 from tallymark.sources.lake import Lake
 
@@ -26,8 +28,13 @@ class PartitionedLog:
     name: str
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows by their ``part`` and ``batch``. Adding them again replaces them."""
-        rows.hint("rebalance", "part", "batch").write.save(
+        """Add rows by their ``part`` and ``batch``. Adding them again replaces them.
+
+        Each task takes a range of the parts. A large part is thus split among several tasks, and
+        many small ones, whose cost lies in opening their files, aren't all left to the same task.
+        """
+        salted, tasks = rows.withColumn("_salt", scatter(rows)), shuffle_width(self.lake.spark)
+        salted.repartitionByRange(tasks, "part", "batch", "_salt").drop("_salt").write.save(
             self.lake.path(self.name),
             self.lake.table_format,
             mode="overwrite",
