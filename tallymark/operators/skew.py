@@ -23,6 +23,23 @@ _MIN_SIGHTINGS = 10
 # Pieces land in partitions by their hash, so they must be small enough for several to meet.
 _PIECES_PER_PARTITION = 4
 
+# A task's hash tables and sort buffers take several times the size of the rows that it is given.
+_BYTES_PER_TASK = 32 * 2**20
+_BYTES_PER_FIELD = 8
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """The number of tasks among which to deal out flat ``rows``, so that each can hold its share.
+
+    It is never below the session's shuffle width. The rows are read once to weigh them, as the
+    size of compressed files says little about their size in memory.
+    """
+    texts = [column(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    fixed = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
+    size = sum((F.coalesce(F.octet_length(text), F.lit(0)) for text in texts), fixed)
+    (total,) = rows.agg(F.sum(size)).first()
+    return max(shuffle_width(rows.sparkSession), math.ceil((total or 0) / _BYTES_PER_TASK))
+
 
 def scatter(rows: DataFrame) -> Column:
     """A number by which to deal out rows that share a key.

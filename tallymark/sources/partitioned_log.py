@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymark.operators.skew import scatter
-from tallymark.session import shuffle_width
+from tallymark.operators.skew import scatter, tasks_for
 from tallymark.sources.filesystem import literal, matching
 from tallymark.sources.lake import Lake
 
@@ -27,14 +26,23 @@ class PartitionedLog:
     lake: Lake
     name: str
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, distinct: bool = False) -> None:
         """Add rows by their ``part`` and ``batch``. Adding them again replaces them.
 
         Each task takes a range of the parts. A large part is thus split among several tasks, and
         many small ones, whose cost lies in opening their files, aren't all left to the same task.
+        More rows get more tasks, so a task's memory doesn't grow with them.
+
+        With ``distinct``, copies among the rows meet in the task that writes them, which keeps one.
         """
-        salted, tasks = rows.withColumn("_salt", scatter(rows)), shuffle_width(self.lake.spark)
-        salted.repartitionByRange(tasks, "part", "batch", "_salt").drop("_salt").write.save(
+        tasks = tasks_for(rows)
+        if distinct:
+            salted = rows.withColumn("_salt", F.xxhash64("*"))
+            dealt = salted.repartitionByRange(tasks, "part", "_salt").distinct()
+        else:
+            salted = rows.withColumn("_salt", scatter(rows))
+            dealt = salted.repartitionByRange(tasks, "part", "batch", "_salt")
+        dealt.drop("_salt").write.save(
             self.lake.path(self.name),
             self.lake.table_format,
             mode="overwrite",

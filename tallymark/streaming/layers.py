@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymark.functions.arithmetic import exact_sum
 from tallymark.functions.parsing import parse_date
+from tallymark.operators.duplicates import collapse_hot_rows, unseen_rows
 from tallymark.plans.quality.bronze import land, text_schema
 from tallymark.plans.quality.systems import BILLING, System
 from tallymark.sources.csv_files import arriving_files
@@ -78,16 +79,15 @@ def drop_redeliveries(lake: Lake, bronze: DataFrame, every: str | None = None) -
 
     def append_new(rows: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
-        new = records = rows.distinct()
+        new = records = collapse_hot_rows(rows)
         if lake.has(DISTINCT_BILLING):
             new = records = materialize(records)
             parts = (part for (part,) in records.select(filing).distinct().collect())
             earlier = log.read(parts, lambda other: other != label, rows.schema)
             if earlier is not None:
-                # Finding the repeats first checks a small batch without shuffling the history.
-                new = records.subtract(earlier.intersect(records))
-        log.append(new.withColumns({"part": filing, "batch": F.lit(label)}))
-        release(records)
+                new = materialize(unseen_rows(records, earlier))
+        log.append(new.withColumns({"part": filing, "batch": F.lit(label)}), distinct=True)
+        release(records, new)
 
     undated = F.concat(F.lit("undated"), F.pmod(F.xxhash64(*BILLING.expected), _UNDATED_PARTS))
     filing = F.coalesce(part_of(parse_date("transaction_date")), undated)

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallymark.operators import skew
 from tallymark.operators.comparison import unmatched
+from tallymark.operators.duplicates import collapse_hot_rows, unseen_rows
 from tallymark.operators.skew import balanced_join, balanced_sort, flag_first, hot_keys
 from tests.support import assert_rows, frame_of, largest_partition_share, plan_of, rows_of
 
@@ -74,6 +76,22 @@ def test_exactly_one_row_per_key_comes_first(skewed, setting):
     assert "ReusedExchange" in plan_of(flagged)
 
 
+def test_only_the_copies_of_a_hot_row_are_collapsed(skewed):
+    others = rows_of(skewed.where("key IS DISTINCT FROM 7"))
+    assert_rows(collapse_hot_rows(skewed), [(7, 0), *others])
+
+
+def test_a_long_history_is_searched_by_more_tasks(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(skew, "_BYTES_PER_TASK", 1600)
+    seen, rows = (
+        spark.range(*ids).selectExpr("id", "nullif(id % 2, 0) AS value")
+        for ids in ((0, 3000), (2500, 3500))
+    )
+    unseen = unseen_rows(rows, seen)
+    assert_rows(unseen, rows_of(rows.where("id >= 3000")))
+    assert largest_partition_share(unseen) < 1 / 16
+
+
 def test_a_sort_spreads_its_ties_and_keeps_its_order(skewed):
     ordered = balanced_sort(skewed, F.desc_nulls_last("key"))
     keys = [row.key or 0 for row in ordered.collect()]

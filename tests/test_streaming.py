@@ -1,13 +1,16 @@
 """Each stream ends up with the batch answer, whatever the cut into batches and despite failures."""
 
 import os
+import re
 from datetime import date
 from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallymark.plain_sql import statement
@@ -19,7 +22,7 @@ from tallymark.sources.tables import BILLING_TRANSACTIONS, CRM_CUSTOMERS, CRM_UP
 from tallymark.sources.versions import VersionedTable
 from tallymark.streaming import layers, watches
 from tests.raw_files import EXPORTS
-from tests.support import assert_matches_sql, assert_rows, frame_of, write_text
+from tests.support import assert_matches_sql, assert_rows, frame_of, plan_of, write_text
 
 
 @pytest.fixture
@@ -118,6 +121,46 @@ def test_redeliveries_are_dropped(lake, feed, odd_tables):
     assert_matches_sql(records, statement("stream_deduplicate_billing"), odd_tables)
 
 
+def test_redeliveries_are_dropped_from_batches_too_large_to_broadcast(
+    lake, feed, odd_tables, no_broadcast
+):
+    feed(BILLING_TRANSACTIONS, partial(layers.drop_redeliveries, lake), (PartitionedLog, "append"))
+    records = lake.read(layers.DISTINCT_BILLING).select(*BILLING.expected)
+    assert_matches_sql(records, statement("stream_deduplicate_billing"), odd_tables)
+
+
+def test_a_large_delivery_gets_more_tasks_than_the_session_asks_for(spark, lake, tmp_path, setting):
+    setting("spark.sql.shuffle.partitions", 1)
+    inbox = str(tmp_path / "inbox")
+    # These records are made up: each comes twice, and its long status makes the delivery 100 MB.
+    delivery = spark.range(20_000).selectExpr(
+        "id % 10000 AS transaction_id",
+        "bigint(NULL) AS customer_id",
+        "'1' AS amount",
+        "'2024-01-01' AS transaction_date",
+        "repeat('x', 5000) AS status",
+        "DATE '2024-01-02' AS received_on",
+    )
+    delivery.write.parquet(BILLING_TRANSACTIONS.path(inbox))
+    layers.drop_redeliveries(lake, BILLING_TRANSACTIONS.stream(spark, inbox)).awaitTermination()
+
+    files = Path(lake.path(layers.DISTINCT_BILLING)).rglob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) < 5_000
+    stored = lake.read(layers.DISTINCT_BILLING).select("transaction_id")
+    assert_rows(stored, [(number,) for number in range(10_000)])
+
+
+def test_copies_are_dropped_by_the_tasks_that_write(spark, lake, monkeypatch):
+    plans = []
+    monkeypatch.setattr(
+        DataFrameWriter, "save", lambda writer, *_, **__: plans.append(plan_of(writer._df))
+    )
+    rows = spark.range(100).selectExpr("id % 10 AS id", "string(id % 2) AS part", "'a' AS batch")
+    PartitionedLog(lake, "log").append(rows, distinct=True)
+    steps = re.findall(r"\(\d+\) (Exchange|HashAggregate)", *plans)
+    assert steps == ["Exchange", "HashAggregate", "HashAggregate"]
+
+
 def test_reconciliation_stays_current(spark, lake, feed, odd_tables):
     watch, analytics = watches.ReconciliationWatch(lake), ANALYTICS.read_clean(spark, odd_tables)
     feed(BILLING_TRANSACTIONS, lambda rows: watch.start(BILLING.clean(rows), analytics))
